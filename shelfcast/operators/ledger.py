@@ -1,0 +1,95 @@
+"""Keeping stored monthly tables current as sales are added, corrected and deleted.
+
+The tables form a chain, and each update hands the keys it touched to the next::
+
+    demand (by sale) -> rollup (by series and month) -> products -> extract -> features
+
+A touched group is recomputed from its current rows instead of adjusted by a difference, so taking a
+sale back never leaves a rounding residue. Only touched rows are aggregated and written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.operators.changes import as_unchanged, changed_lines, unapplied_changes
+from shelfcast.operators.features import add_features
+from shelfcast.operators.joins import restrict_to
+from shelfcast.operators.rollup import demand_lines, monthly_rollup, product_regularity
+from shelfcast.schemas import COMPANY_PRODUCT, MEASURES, SERIES, SERIES_MONTH
+from shelfcast.settings import FeatureSpec, SalesScope
+from shelfcast.sources.store import Tables
+
+DEMAND, ROLLUP, PRODUCTS, EXTRACT, FEATURES = "demand", "rollup", "products", "extract", "features"
+
+
+def open_rollup(tables: Tables, lines: DataFrame, scope: SalesScope) -> None:
+    """Store the opening demand lines and their roll-up."""
+    tables.replace(DEMAND, _demand(as_unchanged(lines), scope))
+    tables.replace(ROLLUP, monthly_rollup(tables.read(DEMAND)))
+
+
+def open_products(tables: Tables, scope: SalesScope) -> None:
+    """Store how regularly each product of the opening roll-up sells."""
+    tables.replace(PRODUCTS, product_regularity(tables.read(ROLLUP), scope.min_months))
+
+
+def open_extract(tables: Tables, lines: DataFrame, scope: SalesScope) -> None:
+    """Store the opening state of the chain as far as the extract."""
+    open_rollup(tables, lines, scope)
+    open_products(tables, scope)
+    tables.replace(EXTRACT, _eligible_rows(tables, tables.read(ROLLUP)))
+
+
+def update_rollup(tables: Tables, changes: DataFrame, scope: SalesScope) -> DataFrame:
+    """Apply changes to the demand lines and the roll-up. Returns the series-months that were touched."""
+    before = tables.read(DEMAND)
+    fresh = unapplied_changes(changes, before)
+    # Every changed sale keeps a row without a month. It remembers the change_id even if no line is
+    # left, so that an older change that arrives later cannot bring the sale back.
+    markers = fresh.select("sale_id", "change_id")
+    rows = _demand(changed_lines(fresh), scope).unionByName(markers, allowMissingColumns=True)
+    written = tables.upsert(DEMAND, rows, ["sale_id"])
+
+    replaced = restrict_to(before, written.select("sale_id").distinct())
+    touched = replaced.unionByName(written).dropna(subset="month_start").select(*SERIES_MONTH).distinct()
+    recomputed = monthly_rollup(restrict_to(tables.read(DEMAND), touched))
+    return tables.upsert(ROLLUP, recomputed, SERIES_MONTH, clearing=touched).select(*SERIES_MONTH)
+
+
+def update_products(tables: Tables, touched: DataFrame, scope: SalesScope) -> DataFrame:
+    """Recount the months of the touched products. Returns those that gained or lost their eligibility."""
+    products = touched.select(*COMPANY_PRODUCT).distinct()
+    before = restrict_to(tables.read(PRODUCTS), products)
+    recounted = product_regularity(restrict_to(tables.read(ROLLUP), products), scope.min_months)
+    after = tables.upsert(PRODUCTS, recounted, COMPANY_PRODUCT, clearing=products)
+    times_eligible = before.unionByName(after).where("eligible").groupBy(*COMPANY_PRODUCT).count()
+    return times_eligible.where(F.col("count") == 1).drop("count")
+
+
+def update_extract(tables: Tables, changes: DataFrame, scope: SalesScope) -> DataFrame:
+    """Apply changes to the chain as far as the extract. Returns the series that were touched.
+
+    A product whose eligibility turns enters or leaves with its whole history.
+    """
+    touched = update_rollup(tables, changes, scope)
+    turned = update_products(tables, touched, scope)
+    rollup = tables.read(ROLLUP)
+    affected = touched.unionByName(restrict_to(rollup, turned).select(*SERIES_MONTH)).distinct()
+    rows = _eligible_rows(tables, restrict_to(rollup, affected))
+    return tables.upsert(EXTRACT, rows, SERIES_MONTH, clearing=affected).select(*SERIES).distinct()
+
+
+def update_features(tables: Tables, series: DataFrame, spec: FeatureSpec) -> None:
+    """Derive the touched series anew, since one corrected month shifts the lags of all that follow it."""
+    tables.upsert(FEATURES, add_features(restrict_to(tables.read(EXTRACT), series), spec), SERIES, clearing=series)
+
+
+def _demand(lines: DataFrame, scope: SalesScope) -> DataFrame:
+    return demand_lines(lines, scope).select("sale_id", "change_id", *SERIES_MONTH, *MEASURES)
+
+
+def _eligible_rows(tables: Tables, rollup: DataFrame) -> DataFrame:
+    eligible = tables.read(PRODUCTS).where("eligible").select(*COMPANY_PRODUCT)
+    return restrict_to(rollup, eligible).select(*SERIES_MONTH, *MEASURES)
