@@ -67,7 +67,9 @@ class ModelStore:
         spec = FeatureSpec(**{**features, "lags": tuple(features["lags"]), "windows": tuple(features["windows"])})
         encodings = None
         if description.get("has_encodings"):
-            encodings = Encodings.read(folder / "encodings", spec.category_columns, description["global_mean"])
+            encodings = Encodings.read(
+                folder / "encodings", spec.category_columns, description["global_mean"], description["train_rows"]
+            )
         return Forecaster(
             trees=GBTRegressionModel.load(str(folder / "trees")),
             spec=spec,

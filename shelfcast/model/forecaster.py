@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import product
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistory, ShelfcastError
 from shelfcast.functions.numbers import whole_units
 from shelfcast.model.learner import VECTOR, fit_trees, training_vectors, with_vector
 from shelfcast.model.tuning import FoldedVectors, SearchResult, cross_validate
+from shelfcast.operators.accuracy import split_metrics
 from shelfcast.operators.encoding import Encodings, fit_encodings
 from shelfcast.operators.folds import time_order
 from shelfcast.schemas import PREDICTION
@@ -23,6 +26,23 @@ from shelfcast.settings import FeatureSpec, Settings, TreeSettings
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Accuracy:
+    """A model's errors in units, for each split that has rows."""
+
+    splits: Mapping[str, Row]
+
+    def rows(self, split: str) -> int:
+        return self.figure(split, "n") or 0
+
+    def figure(self, split: str, name: str) -> float | None:
+        return self.splits[split][name] if split in self.splits else None
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        schema = "split string, n bigint, actual_variance double, mae double, rmse double, r2 double"
+        return small_frame(spark, self.splits.values(), schema)
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """A model that was fitted on ``train_rows`` rows from before ``split_date``.
@@ -58,10 +78,18 @@ class Forecaster:
             raise NotEnoughHistory("there are no training rows to rebuild the encodings from")
         return replace(self, encodings=encodings)
 
-    def with_metrics(self, metrics: DataFrame) -> Forecaster:
-        """The same model, remembering its per-split accuracy as ``train_mae``, ``test_r2`` and so on."""
-        figures = {f"{row.split}_{name}": row[name] for row in metrics.collect() for name in ("mae", "rmse", "r2")}
-        return replace(self, metrics=figures)
+    def measure(self, examples: DataFrame) -> Accuracy:
+        """Score the examples once, and log and return the accuracy in each of their splits."""
+        metrics = split_metrics(self.score(examples))
+        splits = {row.split: row for row in sorted(metrics.collect(), reverse=True)}
+        for row in splits.values():
+            logger.info("%s: %d rows, MAE %.3f, RMSE %.3f, R2 %s", row.split, row.n, row.mae, row.rmse, row.r2)
+        return Accuracy(splits)
+
+    def with_metrics(self, accuracy: Accuracy) -> Forecaster:
+        """The same model, remembering its accuracy as ``train_mae``, ``test_r2`` and so on."""
+        figures = product(accuracy.splits, ("mae", "rmse", "r2"))
+        return replace(self, metrics={f"{split}_{name}": accuracy.figure(split, name) for split, name in figures})
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by the squared error that splits on them remove."""
@@ -76,10 +104,11 @@ class Forecaster:
 
 def fit_forecaster(train: DataFrame, settings: Settings) -> Forecaster:
     """Fit encodings and trees on complete feature rows, with the learner's settings as given."""
-    rows, spec = train.count(), settings.features
+    spec = settings.features
+    encodings = fit_encodings(train, spec)
+    rows = encodings.train_rows
     if rows == 0:
         raise NotEnoughHistory("there are no training rows")
-    encodings = fit_encodings(train, spec)
     vectors = training_vectors(encodings.apply(train), spec, rows, time_order(train, spec))
     trees = fit_trees(vectors, settings.learner)
     return Forecaster(trees, spec, settings.learner, settings.split_date, rows, encodings)

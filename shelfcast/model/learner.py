@@ -41,7 +41,8 @@ def training_vectors(
     shared_folder(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
     partitions = max(busy_cores, math.ceil(rows / MAX_TASK_ROWS), 1)
-    laid_out = encoded.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    placed = encoded.withColumn("_place", F.xxhash64(*identity))
+    laid_out = placed.repartition(partitions, "_place").sortWithinPartitions("_place")
     return with_vector(laid_out, spec).select(VECTOR, LABEL, *keep).checkpoint()
 
 

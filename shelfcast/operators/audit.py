@@ -14,7 +14,7 @@ from shelfcast.settings import SalesScope
 
 
 def source_faults(header: DataFrame, detail: DataFrame, scope: SalesScope) -> DataFrame:
-    """One row per check, with the rows checked and the rows that fail it. Each table is read once.
+    """One row per check, with the rows checked and the rows that fail it.
 
     Lines are reduced to one row per sale before they meet the headers, so neither a huge sale nor a
     mass of lines without a sale skews the join.
@@ -35,20 +35,22 @@ def source_faults(header: DataFrame, detail: DataFrame, scope: SalesScope) -> Da
         "header_without_lines": F.isnull("lines"),
     }
     alike = detail.groupBy(*detail.drop("sale_detail_id").columns).agg(F.count("*").alias("lines"))
-    per_sale = alike.groupBy("sale_id").agg(
-        F.sum("lines").alias("lines"), F.sum(F.col("lines") - 1).alias("line_repeated"), *_tally(line_faults, "lines")
+    line_totals = alike.agg(
+        F.sum("lines").alias("lines"), *_tally(line_faults, "lines"), F.sum(F.col("lines") - 1).alias("line_repeated")
     )
+    per_sale = detail.groupBy("sale_id").agg(F.count("*").alias("lines"))
     sales = header.withColumn("headers", F.lit(1)).join(per_sale, "sale_id", "full")
-    totals = sales.agg(
-        *(F.sum(name).alias(name) for name in ("headers", "lines", "line_repeated", *line_faults)),
+    sale_totals = sales.agg(
+        F.sum("lines").alias("lines"),
+        F.sum("headers").alias("headers"),
         *_tally(header_faults, "headers"),
         *_tally({"line_without_header": F.isnull("headers")}, "lines"),
-    ).fillna(0)
-
-    checks = [*header_faults, "line_without_header", *line_faults, "line_repeated"]
+    )
+    report = sale_totals.unpivot(["lines", "headers"], None, "check_name", "failing_rows").unionByName(
+        line_totals.unpivot("lines", None, "check_name", "failing_rows"), allowMissingColumns=True
+    )
     checked = F.when(F.col("check_name").isin(*header_faults), F.col("headers")).otherwise(F.col("lines"))
-    report = totals.unpivot(["headers", "lines"], checks, "check_name", "failing_rows")
-    return report.select("check_name", checked.alias("checked_rows"), "failing_rows")
+    return report.select("check_name", checked.alias("checked_rows"), "failing_rows").fillna(0)
 
 
 def rollup_with_rest(lines: DataFrame, scope: SalesScope) -> DataFrame:

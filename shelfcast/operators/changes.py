@@ -19,9 +19,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The last change of every sale, unless ``applied`` records that ``change_id`` or a later one for it."""
-    records = restrict_to(applied.where(F.col("change_id").isNotNull()), changes.select("sale_id").distinct())
-    known = records.groupBy("sale_id").agg(F.max("change_id").alias("_applied"))
+    """The last change of every sale, unless its one row in ``applied`` has that ``change_id`` or a later one."""
+    # Narrowing the records to the changed sales first keeps a small batch from shuffling all of them.
+    records = restrict_to(applied, changes.select("sale_id").distinct())
+    known = records.select("sale_id", F.col("change_id").alias("_applied"))
     outdated = F.col("change_id") <= F.col("_applied")
     return join_on_keys(latest_changes(changes), known, ["sale_id"], "left_anti", outdated)
 

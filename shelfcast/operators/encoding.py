@@ -29,6 +29,7 @@ class Encodings:
 
     maps: Mapping[str, DataFrame]
     global_mean: float | None
+    train_rows: int
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_te`` for every encoded column."""
@@ -57,8 +58,9 @@ class Encodings:
         _write_by_key(self.table(), folder, list(self.maps))
 
     @classmethod
-    def read(cls, folder: Location, keys: Sequence[str], global_mean: float | None) -> Encodings:
-        return cls(_read_by_key(folder, keys, "category string, n bigint, encoded_value double"), global_mean)
+    def read(cls, folder: Location, keys: Sequence[str], global_mean: float | None, train_rows: int) -> Encodings:
+        maps = _read_by_key(folder, keys, "category string, n bigint, encoded_value double")
+        return cls(maps, global_mean, train_rows)
 
 
 def categories_of(rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +95,7 @@ def fit_encodings(train: DataFrame, spec: FeatureSpec) -> Encodings:
         key: values.where(F.col("category").isNotNull()).select("category", "n", smoothed.alias("encoded_value"))
         for key, values in stored.items()
     }
-    return Encodings(maps, global_mean)
+    return Encodings(maps, global_mean, (measured["n"] or 0) // len(keys))
 
 
 def _write_by_key(table: DataFrame, folder: Location, keys: Sequence[str]) -> None:

@@ -30,7 +30,9 @@ def spelling_columns(panel: DataFrame) -> list[str]:
 
 def series_window(panel: DataFrame, spec: FeatureSpec) -> WindowSpec:
     """Each series in time order. Partitioning by id and name keeps nameless products apart."""
-    return Window.partitionBy(*spec.series_columns).orderBy("month_start", *spelling_columns(panel))
+    # The sort compares its first key fastest, so the most selective column goes first.
+    columns = sorted(spec.series_columns, key=lambda column: column != "product_id")
+    return Window.partitionBy(*columns).orderBy("month_start", *spelling_columns(panel))
 
 
 def add_calendar(panel: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Equi-joins in which null keys match each other, as they do in a ``groupBy``."""
+"""Equi-joins in which null keys match each other, as they do in a ``groupBy``.
+
+They also suit joining a table with its own aggregate. Spark rewrites null-safe keys, so each side gets
+a plain shuffle of its own, and only that shape lets adaptive execution split a hot key's partition.
+"""
 
 from __future__ import annotations
 

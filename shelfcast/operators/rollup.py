@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,22 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_literal, month_start
 from shelfcast.functions.names import clean_name
 from shelfcast.functions.numbers import finite, mean_price
-from shelfcast.schemas import COMPANY_PRODUCT, MEASURES, PRICE, SERIES_MONTH, SERIES_MONTH_BY_ID
+from shelfcast.schemas import COMPANY_PRODUCT, PRICE, SERIES_MONTH, SERIES_MONTH_BY_ID
 from shelfcast.settings import SalesScope
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import Measured, stage
 
 RAW_SERIES_MONTH = (*SERIES_MONTH_BY_ID, "raw_name", "product_name")
 
 
+@dataclass(frozen=True)
+class Extract:
+    """The monthly rows of the regularly sold products, with two facts noted while finding those products."""
+
+    rows: DataFrame
+    row_count: int
+    latest_month: date | None
+
+
 def join_sale_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Give every line its sale's date, site and status. Lines without a sale drop."""
     return detail.join(header, "sale_id")
@@ -61,6 +72,7 @@ def product_regularity(rollup: DataFrame, min_months: int) -> DataFrame:
         rollup.groupBy(*COMPANY_PRODUCT)
         .agg(
             F.sum("line_count").alias("line_count"),
+            F.count("*").alias("rollup_rows"),
             F.count_distinct("month_start").alias("months_sold"),
             F.min("month_start").alias("first_month"),
             F.max("month_start").alias("last_month"),
@@ -69,13 +81,15 @@ def product_regularity(rollup: DataFrame, min_months: int) -> DataFrame:
     )
 
 
-def keep_eligible(rollup: DataFrame, min_months: int) -> DataFrame:
+def keep_eligible(rollup: DataFrame, min_months: int) -> Extract:
     """The rows of products sold in at least ``min_months`` months. Reads ``rollup`` twice.
 
     A join does this where a window would put a best-seller's rows of every site into one task.
     """
-    products = product_regularity(rollup, min_months).where("eligible").select(*COMPANY_PRODUCT)
-    return rollup.join(stage(products, "eligible"), list(COMPANY_PRODUCT), "left_semi")
+    products = product_regularity(rollup, min_months).where("eligible")
+    eligible = Measured(products, rows=F.sum("rollup_rows"), latest=F.max("last_month"))
+    kept = rollup.join(stage(eligible.table.select(*COMPANY_PRODUCT), "eligible"), list(COMPANY_PRODUCT), "left_semi")
+    return Extract(kept.select(*rollup.columns), eligible["rows"] or 0, eligible["latest"])
 
 
 def with_qualifying_month(rollup: DataFrame, min_months: int) -> DataFrame:
@@ -86,11 +100,12 @@ def with_qualifying_month(rollup: DataFrame, min_months: int) -> DataFrame:
     return rollup.join(stage(products.dropna(), "qualifying"), list(COMPANY_PRODUCT))
 
 
-def monthly_extract(lines: DataFrame, scope: SalesScope) -> DataFrame:
+def monthly_extract(lines: DataFrame, scope: SalesScope) -> Extract:
     """Roll the lines in scope up to months and keep the regularly sold products.
 
     The lines are read once; eligibility comes from the much smaller roll-up.
     """
     keys = RAW_SERIES_MONTH if scope.by_raw_name else SERIES_MONTH
     rollup = stage(monthly_rollup(demand_lines(lines, scope), keys), "rollup")
-    return keep_eligible(rollup, scope.min_months).select(*keys, *MEASURES)
+    extract = keep_eligible(rollup, scope.min_months)
+    return replace(extract, rows=extract.rows.drop("line_count"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import to_units
 from shelfcast.model.forecaster import tune_forecaster
-from shelfcast.model.review import measure
 from shelfcast.operators import accuracy
 from shelfcast.operators.export_rollup import compare_price_floors, export_panel
 from shelfcast.operators.features import add_calendar
@@ -42,12 +41,12 @@ def comparison_report(
     if export_csv is None:
         export = read_table(spark, data_dir, "sales_export")
     else:
-        export = conform(FLAT_EXPORT.read(Location(spark, export_csv), line_end=None), SALES_EXPORT, str(export_csv))
+        export = conform(FLAT_EXPORT.read(Location(spark, export_csv)), SALES_EXPORT, str(export_csv))
     folder = output_folder(spark, output_dir)
     set_aside_undated(export, folder)
     history = History(export_panel(export, settings.scope.price_floor), settings)
     model, _ = tune_forecaster(history.train, settings)
-    measure(model, history.examples)
+    model.measure(history.examples)
     rows = accuracy.comparison_rows(model.score(history.test), SERIES_BY_ID)
     COMPARISON_REPORT.publish(rows, folder / "comparison_report")
     return rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import fit_forecaster
-from shelfcast.model.review import measure, review_fresh
+from shelfcast.model.review import review_fresh
 from shelfcast.operators.features import TRAIN, add_features, add_row_features, split_complete
 from shelfcast.operators.horizon import upcoming_features
 from shelfcast.operators.purchasing import in_list_order, purchase_rows
@@ -62,7 +62,7 @@ def forecast_all_companies(
 def _prepare(spark: SparkSession, data_dir: PathName, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All companies' complete rows and next month's rows, and one row per company on whether to train it."""
     spec = settings.features
-    panel = monthly_extract(stored_lines(spark, data_dir), replace(settings.scope, company_id=None))
+    panel = monthly_extract(stored_lines(spark, data_dir), replace(settings.scope, company_id=None)).rows
     calendar = stage(panel.groupBy("company_id").agg(F.max("month_start").alias("latest_month")), "company-months")
     # Ranges of the series key suit the series windows and also keep each company in few files.
     panel = panel.join(calendar, "company_id").repartitionByRange(*SERIES)
@@ -83,12 +83,12 @@ def _train_and_publish(
 ) -> dict:
     """Fit, judge and save one company's model and publish its list. Returns the quality verdict."""
     model = fit_forecaster(examples.where(F.col("split") == TRAIN), settings)
-    metrics = measure(model, examples)
-    ModelStore(home / "model").save(model.with_metrics(metrics))
+    accuracy = model.measure(examples)
+    ModelStore(home / "model").save(model.with_metrics(accuracy))
 
     train_rows = F.lit(model.train_rows).cast("bigint")
     forecast = model.forecast(upcoming).select("date", *SERIES, train_rows.alias("train_rows"), "predicted_quantity")
     forecast.write.parquet(str(forecast_folder))
     stored = home.spark.read.schema(forecast.schema).parquet(str(forecast_folder))
     PURCHASE_LIST.publish(in_list_order(purchase_rows(stored, settings.missing_name)), home / "purchase_list")
-    return review_fresh(metrics, settings.quality, f"The model of {home.name}").asDict()
+    return review_fresh(home.spark, accuracy, settings.quality, f"The model of {home.name}").asDict()

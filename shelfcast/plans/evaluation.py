@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal, month_range, shift_month
 from shelfcast.model.forecaster import Forecaster, fit_forecaster
-from shelfcast.model.review import measure, review_fresh
+from shelfcast.model.review import gate_table, review_fresh
 from shelfcast.operators import accuracy
-from shelfcast.operators.quality import gate, is_low_quality
+from shelfcast.operators.quality import is_low_quality
 from shelfcast.operators.rollup import demand_lines
 from shelfcast.plans.history import History, lines_after_changes
 from shelfcast.session import side_by_side, small_frame
@@ -55,9 +55,9 @@ def holdout_evaluate(
 def quality_gate(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
     """Fit a model and warn if it overfits or explains too little of the test period."""
     history = History.stored(spark, data_dir, settings)
-    metrics = measure(history.fit(), history.examples)
-    review_fresh(metrics, settings.quality)
-    return gate(metrics, settings.quality)
+    measured = history.fit().measure(history.examples)
+    review_fresh(spark, measured, settings.quality)
+    return gate_table(spark, measured, settings.quality)
 
 
 def error_by_product(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:

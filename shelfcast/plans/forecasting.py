@@ -99,7 +99,7 @@ def baseline_purchase_list(
         return purchases
     target = output_folder(spark, output_dir) / "purchase_list"
     PURCHASE_LIST.publish(purchases, target)
-    return in_list_order(PURCHASE_LIST.read(target))
+    return in_list_order(PURCHASE_LIST.read_back(target))
 
 
 def purchase_list(forecast: DataFrame, settings: Settings) -> DataFrame:

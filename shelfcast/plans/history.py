@@ -12,11 +12,10 @@ from shelfcast.errors import ShelfcastError
 from shelfcast.functions.dates import day_literal
 from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import Forecaster, fit_forecaster
-from shelfcast.model.review import measure
 from shelfcast.operators import horizon
 from shelfcast.operators.changes import current_lines
 from shelfcast.operators.features import TEST, TRAIN, add_features, add_row_features, split_complete
-from shelfcast.operators.rollup import join_sale_lines, monthly_extract
+from shelfcast.operators.rollup import Extract, join_sale_lines, monthly_extract
 from shelfcast.settings import Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder, stage
@@ -40,14 +39,24 @@ class History:
         self.panel = panel
         self.settings = settings
 
+    @classmethod
+    def of_extract(cls, extract: Extract, settings: Settings) -> History:
+        history = cls(extract.rows, settings)
+        history.row_count, history.latest_month = extract.row_count, extract.latest_month
+        return history
+
     @classmethod
     def of_lines(cls, lines: DataFrame, settings: Settings) -> History:
-        return cls(monthly_extract(lines, settings.scope), settings)
+        return cls.of_extract(monthly_extract(lines, settings.scope), settings)
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: PathName, settings: Settings) -> History:
         return cls.of_lines(stored_lines(spark, data_dir), settings)
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.panel.count()
+
     @cached_property
     def latest_month(self) -> date | None:
         return horizon.latest_month(self.panel)
@@ -99,7 +108,7 @@ class History:
     def fit_and_save(self, models: ModelStore) -> Forecaster:
         """Fit without tuning, measure, and save the model with its metrics."""
         model = self.fit()
-        model = model.with_metrics(measure(model, self.examples))
+        model = model.with_metrics(model.measure(self.examples))
         models.save(model)
         return model
 

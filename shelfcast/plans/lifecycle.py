@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.errors import NotEnoughHistory
 from shelfcast.functions.dates import shift_month
 from shelfcast.model.bundle import ModelStore
-from shelfcast.model.review import measure
+from shelfcast.model.forecaster import Forecaster
+from shelfcast.operators.features import TEST
 from shelfcast.operators.quality import retraining_verdicts, with_health
 from shelfcast.plans.history import History, lines_after_changes
 from shelfcast.schemas import PREDICTION, SERIES, SERIES_MONTH
-from shelfcast.session import small_frame
+from shelfcast.session import side_by_side, small_frame
 from shelfcast.settings import PRODUCTION, QUICK, Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder
@@ -82,20 +84,26 @@ def retrain_and_promote(
     If ``model_dir`` holds no model yet, one is first fitted on the stored sales and saved there.
     """
     models = ModelStore(output_folder(spark, model_dir))
-    current = History.of_lines(lines_after_changes(spark, data_dir), settings)
-    saved = current.adopt(models.find() or History.stored(spark, data_dir, settings).fit_and_save(models))
-    if current.latest_month is None:
-        raise NotEnoughHistory("the current sales have no rows to retrain on")
 
-    trial = History(current.panel, replace(settings, split_date=shift_month(current.latest_month, 1 - trial_months)))
-    retrained = trial.fit()
-    retrained = retrained.with_metrics(measure(retrained, trial.examples))
-    saved_mae = saved.with_metrics(measure(saved, trial.test)).metrics.get("test_mae")
-    retrained_mae, test_rows = retrained.metrics.get("test_mae"), trial.test.count()
+    def find_saved() -> Forecaster:
+        return models.find() or History.stored(spark, data_dir, settings).fit_and_save(models)
+
+    def retrain() -> tuple[History, History, Forecaster]:
+        current = History.of_lines(lines_after_changes(spark, data_dir), settings)
+        if current.latest_month is None:
+            raise NotEnoughHistory("the current sales have no rows to retrain on")
+        trial_start = shift_month(current.latest_month, 1 - trial_months)
+        trial = History(current.panel, replace(settings, split_date=trial_start))
+        return current, trial, trial.fit()
+
+    saved, (current, trial, retrained) = side_by_side(spark, operator.call, [find_saved, retrain], workers=2)
+    saved, accuracy = current.adopt(saved), retrained.measure(trial.examples)
+    saved_mae, retrained_mae = saved.measure(trial.test).figure(TEST, "mae"), accuracy.figure(TEST, "mae")
+    test_rows = accuracy.rows(TEST)
 
     promoted = test_rows > 0 and retrained_mae < saved_mae
     if promoted:
-        models.save(retrained)
+        models.save(retrained.with_metrics(accuracy))
     logger.info("Keeping the %s model", "retrained" if promoted else "saved")
     contenders = [("saved", saved, saved_mae, not promoted), ("retrained", retrained, retrained_mae, promoted)]
     return small_frame(

@@ -13,8 +13,10 @@ MODEL_HEALTH = """
                     WHEN last_metrics.r2 IS NOT NULL THEN 'legacy'
                     ELSE 'no_metrics'
                END AS basis,
-               nullif(coalesce(last_metrics.test_r2, last_metrics.r2), CAST('NaN' AS DOUBLE)) AS r2,
-               nullif(last_metrics.train_r2 - last_metrics.test_r2, CAST('NaN' AS DOUBLE)) AS gap
+               coalesce(last_metrics.test_r2, last_metrics.r2) AS chosen,
+               last_metrics.train_r2 - last_metrics.test_r2 AS difference,
+               CASE WHEN NOT isnan(chosen) THEN chosen END AS r2,
+               CASE WHEN NOT isnan(difference) THEN difference END AS gap
         FROM saved_model
     )
 """

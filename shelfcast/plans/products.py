@@ -19,7 +19,7 @@ def product_name_variants(spark: SparkSession, data_dir: PathName) -> DataFrame:
 
 def reused_product_ids(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The product ids that were sold under several names, and whose history is therefore split."""
-    return catalog.reused_ids(monthly_extract(stored_lines(spark, data_dir), settings.scope))
+    return catalog.reused_ids(monthly_extract(stored_lines(spark, data_dir), settings.scope).rows)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:

@@ -32,14 +32,14 @@ def stage_row_counts(spark: SparkSession, data_dir: PathName, *, settings: Setti
     The lines are joined once; the later line counts are sums over their monthly roll-up.
     """
     rollup = stage(audit.rollup_with_rest(stored_lines(spark, data_dir), settings.scope), "rollup")
-    panel = keep_eligible(rollup, settings.scope.min_months)
+    extract = keep_eligible(rollup, settings.scope.min_months)
     lines, train, test = F.sum("line_count"), F.sum("train_rows"), F.sum("test_rows")
     dated_lines = F.sum(F.when(F.isnotnull("month_start"), F.col("line_count")))
     counts = [
         read_table(spark, data_dir, "sale_detail").agg(F.count("*").alias("detail_lines")),
         rollup.agg(lines.alias("joined_lines"), dated_lines.alias("in_scope_lines")),
-        panel.agg(lines.alias("eligible_lines"), F.count("*").alias("monthly_rows")),
-        _series_profiles(History(panel, settings)).agg(
+        extract.rows.agg(lines.alias("eligible_lines"), F.count("*").alias("monthly_rows")),
+        _series_profiles(History.of_extract(extract, settings)).agg(
             (train + test).alias("complete_rows"),
             train.alias("train_rows"),
             test.alias("test_rows"),

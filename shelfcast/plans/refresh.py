@@ -7,23 +7,27 @@ was, has no effect, so the feed may be repeated, reordered or cut into batches a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import ledger
-from shelfcast.operators.changes import as_unchanged, changed_headers, changed_lines, unapplied_changes
+from shelfcast.operators.changes import as_unchanged, changed_headers, changed_lines
 from shelfcast.operators.features import add_features
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.operators.rollup import join_sale_lines
 from shelfcast.plans.history import stored_lines
-from shelfcast.schemas import ID, SALE_DETAIL, SALE_LINE, SERIES_MONTH, record
+from shelfcast.plans.ledger import DerivedTable, ExtractLedger, accept_changes
+from shelfcast.schemas import SALE_DETAIL, SALE_LINE, SERIES, SERIES_MONTH
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
-from shelfcast.sources.scratch import output_folder, stage
+from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.store import transaction
 from shelfcast.sources.tables import read_sales, read_table
 
-HEADER, DETAIL, APPLIED = "sale_header", "sale_detail", "applied_changes"
+HEADER, DETAIL = "sale_header", "sale_detail"
+EXTRACT = DerivedTable("monthly_extract", SERIES_MONTH)
+FEATURES = DerivedTable("features", SERIES)
 
 
 def merge_sale_changes(spark: SparkSession, data_dir: PathName, *, output_dir: PathName | None = None) -> DataFrame:
@@ -36,11 +40,9 @@ def merge_sale_changes(spark: SparkSession, data_dir: PathName, *, output_dir: P
             header, detail = read_sales(spark, data_dir)
             tables.replace(HEADER, as_unchanged(header))
             tables.replace(DETAIL, detail)
-            tables.declare(APPLIED, record(sale_id=ID, change_id=ID))
-        fresh = stage(unapplied_changes(read_table(spark, data_dir, "sale_change"), tables.read(APPLIED)), "changes")
-        tables.upsert(HEADER, changed_headers(fresh), ["sale_id"], clearing=fresh)
-        tables.upsert(DETAIL, changed_lines(fresh).select(*SALE_DETAIL.names), ["sale_id"], clearing=fresh)
-        tables.upsert(APPLIED, fresh.select("sale_id", "change_id"), ["sale_id"])
+        fresh = accept_changes(tables, read_table(spark, data_dir, "sale_change"))
+        tables.replace_groups(HEADER, fresh.select("sale_id"), changed_headers(fresh))
+        tables.replace_groups(DETAIL, fresh.select("sale_id"), changed_lines(fresh).select(*SALE_DETAIL.names))
     lines = join_sale_lines(tables.read(HEADER), tables.read(DETAIL))
     return lines.select("sale_id", "sale_detail_id", "change_id", "status_id", *SALE_LINE.names)
 
@@ -49,23 +51,30 @@ def refresh_monthly_panel(
     spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, output_dir: PathName | None = None
 ) -> DataFrame:
     """Bring the stored monthly extract up to date, and show beside each row what it was before."""
+    ledger = ExtractLedger(settings.scope)
     with transaction(output_folder(spark, output_dir) / "panel_ledger") as tables:
-        if ledger.EXTRACT not in tables:
-            ledger.open_extract(tables, stored_lines(spark, data_dir), settings.scope)
-        before = tables.read(ledger.EXTRACT)
-        ledger.update_extract(tables, read_table(spark, data_dir, "sale_change"), settings.scope)
+        if not ledger.is_open(tables):
+            ledger.open(tables, stored_lines(spark, data_dir))
+            EXTRACT.replace(tables, ledger.extract(tables))
+        before = EXTRACT.read(tables)
+        touched = ledger.update(tables, read_table(spark, data_dir, "sale_change"))
+        EXTRACT.refresh(tables, touched, ledger.extract(tables), lambda rows: rows)
     earlier = before.select(*SERIES_MONTH, F.lit(False).alias("is_new"), F.col("quantity").alias("previous_quantity"))
-    return join_on_keys(tables.read(ledger.EXTRACT), earlier, SERIES_MONTH, "left").fillna({"is_new": True})
+    return join_on_keys(EXTRACT.read(tables), earlier, SERIES_MONTH, "left").fillna({"is_new": True})
 
 
 def refresh_features(
     spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, output_dir: PathName | None = None
 ) -> DataFrame:
-    """Bring the stored feature table up to date, rewriting only the series that the changes touch."""
+    """Bring the stored feature table up to date, rewriting only the series that the changes touch.
+
+    A touched series is derived anew as a whole, since one corrected month shifts the lags of those after it.
+    """
+    ledger, derive = ExtractLedger(settings.scope), partial(add_features, spec=settings.features)
     with transaction(output_folder(spark, output_dir) / "feature_ledger") as tables:
-        if ledger.FEATURES not in tables:
-            ledger.open_extract(tables, stored_lines(spark, data_dir), settings.scope)
-            tables.replace(ledger.FEATURES, add_features(tables.read(ledger.EXTRACT), settings.features))
-        series = ledger.update_extract(tables, read_table(spark, data_dir, "sale_change"), settings.scope)
-        ledger.update_features(tables, series, settings.features)
-    return tables.read(ledger.FEATURES)
+        if not ledger.is_open(tables):
+            ledger.open(tables, stored_lines(spark, data_dir))
+            FEATURES.replace(tables, derive(ledger.extract(tables)))
+        touched = ledger.update(tables, read_table(spark, data_dir, "sale_change"))
+        FEATURES.refresh(tables, touched, ledger.extract(tables), derive)
+    return FEATURES.read(tables)

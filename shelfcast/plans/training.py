@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import tune_forecaster
-from shelfcast.model.review import measure
 from shelfcast.model.tuning import FoldedVectors, error_curve
 from shelfcast.operators.encoding import fit_encodings
 from shelfcast.plans.history import History
@@ -32,9 +31,9 @@ def train_forecaster(
     """Tune, train and save the demand model, and return its train and test accuracy in units."""
     history = History.stored(spark, data_dir, settings)
     model, _ = tune_forecaster(history.train, settings)
-    metrics = measure(model, history.examples)
-    ModelStore(output_folder(spark, model_dir)).save(model.with_metrics(metrics))
-    return metrics
+    accuracy = model.measure(history.examples)
+    ModelStore(output_folder(spark, model_dir)).save(model.with_metrics(accuracy))
+    return accuracy.table(spark)
 
 
 def grid_search_mae(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID) -> DataFrame:

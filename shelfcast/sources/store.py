@@ -12,16 +12,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from shelfcast.errors import ConcurrentWrite
 from shelfcast.operators.joins import join_on_keys
+from shelfcast.schemas import record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import Location, unique_name
 
 # A table is rewritten in one piece after this many upserts, which bounds the work of reading it.
 MAX_PATCHES = 16
 
+# A patch holds new rows and, once for each key it replaces, a claim that hides that key's older rows.
+_PATCH_COLUMNS = record(_patch=IntegerType(), _is_row=BooleanType(), _claims_key=BooleanType())
+
 
 class CommitLog:
     """The numbered descriptions of a folder's states. There is one writer at a time."""
@@ -64,12 +68,11 @@ class Tables:
         base = self._scan(layout["base"], schema)
         if not layout["patches"]:
             return base
-        patch_schema = StructType(list(schema)).add("_patch", "integer").add("_cleared", "boolean")
-        patches = self._scan(layout["patches"], patch_schema)
-        newest = patches.groupBy(*layout["key"]).agg(F.max("_patch").alias("_newest"))
-        rows = base.withColumn("_patch", F.lit(0)).unionByName(patches.where(~F.col("_cleared")).drop("_cleared"))
-        superseded = F.col("_patch") < F.col("_newest")
-        return join_on_keys(rows, newest, layout["key"], "left_anti", superseded).drop("_patch")
+        patches = self._scan(layout["patches"], StructType([*schema, *_PATCH_COLUMNS]))
+        claims = patches.where("_claims_key").select(*layout["key"], F.col("_patch").alias("_claimed_in"))
+        rows = base.withColumn("_patch", F.lit(0)).unionByName(patches.where("_is_row").drop("_is_row", "_claims_key"))
+        superseded = F.col("_patch") < F.col("_claimed_in")
+        return join_on_keys(rows, claims, layout["key"], "left_anti", superseded).drop("_patch")
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make ``name`` an empty table unless it exists."""
@@ -86,30 +89,31 @@ class Tables:
         self._layouts[name]["base"].append(folder)
         return self._scan([folder], rows.schema)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], clearing: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace all earlier rows with the same ``key``; nulls match each other.
-
-        Earlier rows whose key is in ``clearing`` go too, even if nothing replaces them. Returns the
-        patch as stored: the new rows, and a row that is null but for its key for each cleared key.
-        """
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Insert or replace rows by their unique ``key``, in which nulls match. Returns the rows as stored."""
         self.declare(name, rows.schema)
-        layout = self._layouts[name]
-        patch = rows.withColumn("_cleared", F.lit(False))
-        if clearing is not None:
-            cleared = clearing.select(*key, F.lit(True).alias("_cleared"))
-            patch = patch.unionByName(cleared, allowMissingColumns=True)
-        folder = self._write(name, patch.withColumn("_patch", F.lit(len(layout["patches"]) + 1)))
-        layout["key"] = list(key)
-        layout["patches"].append(folder)
-        if len(layout["patches"]) >= MAX_PATCHES:
-            self.replace(name, self.read(name))
-        return self._scan([folder], rows.schema)
+        return self._patch(name, key, _flagged(rows, is_row=True, claims_key=True))
+
+    def replace_groups(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Remove all rows of the distinct ``keys`` and put ``rows`` in their place. Returns the rows as stored."""
+        claims = _flagged(keys, is_row=False, claims_key=True)
+        patch = _flagged(rows, is_row=True, claims_key=False).unionByName(claims, allowMissingColumns=True)
+        return self._patch(name, keys.columns, patch)
 
     def commit(self) -> None:
         """Make every change so far visible to other readers, all at once."""
         CommitLog(self._root).commit(self.version + 1, {"notes": self.notes, "tables": self._layouts})
         self.version += 1
 
+    def _patch(self, name: str, key: Sequence[str], patch: DataFrame) -> DataFrame:
+        if len(self._layouts[name]["patches"]) >= MAX_PATCHES:
+            self.replace(name, self.read(name))
+        layout = self._layouts[name]
+        folder = self._write(name, patch.withColumn("_patch", F.lit(len(layout["patches"]) + 1)))
+        layout.update(key=list(key), patches=[*layout["patches"], folder])
+        stored = self._scan([folder], StructType([*StructType.fromJson(layout["schema"]), *_PATCH_COLUMNS]))
+        return stored.where("_is_row").drop(*_PATCH_COLUMNS.names)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{unique_name('part')}"
         rows.write.parquet(str(self._root / folder))
@@ -128,3 +132,7 @@ def transaction(root: Location) -> Iterator[Tables]:
     tables = Tables(root)
     yield tables
     tables.commit()
+
+
+def _flagged(rows: DataFrame, is_row: bool, claims_key: bool) -> DataFrame:
+    return rows.withColumns({"_is_row": F.lit(is_row), "_claims_key": F.lit(claims_key)})

@@ -6,18 +6,19 @@ jobs therefore apply each micro-batch to the same stored ledger that the batch r
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import Forecaster
-from shelfcast.operators import ledger
 from shelfcast.operators.changes import changed_lines
 from shelfcast.operators.features import add_row_features
 from shelfcast.operators.horizon import upcoming_features
-from shelfcast.operators.joins import restrict_to
 from shelfcast.plans.history import History, stored_lines
+from shelfcast.plans.ledger import DerivedTable, ExtractLedger, RollupLedger
 from shelfcast.schemas import COMPANY_PRODUCT, ISSUED_FORECAST, SALE_CHANGE, SERIES
 from shelfcast.session import small_frame
 from shelfcast.settings import PRODUCTION, QUICK, Settings
@@ -26,7 +27,8 @@ from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.store import Tables, transaction
 from shelfcast.streaming.feed import Feed, follow
 
-OPENING_PRODUCTS, FORECAST = "opening_products", "forecast"
+OPENING_PRODUCTS = "opening_products"
+FORECAST = DerivedTable("forecast", SERIES)
 
 
 def stream_monthly_rollup(
@@ -38,15 +40,11 @@ def stream_monthly_rollup(
     output_dir: PathName | None = None,
 ) -> DataFrame:
     """Keep monthly quantity and mean price of the feed's sales, taking back those later corrected or deleted."""
-    home, scope = output_folder(spark, output_dir) / "live_rollup", settings.scope
-    if ledger.ROLLUP not in Tables(home):
-        with transaction(home) as opening:
-            ledger.open_rollup(opening, changed_lines(small_frame(spark, [], SALE_CHANGE)), scope)
-
-    def apply_batch(tables: Tables, changes: DataFrame) -> None:
-        ledger.update_rollup(tables, changes, scope)
-
-    return follow(spark, data_dir, "sale_change", feed, home, apply_batch).read(ledger.ROLLUP)
+    home, ledger = output_folder(spark, output_dir) / "live_rollup", RollupLedger(settings.scope)
+    with transaction(home) as start:
+        if not ledger.is_open(start):
+            ledger.open(start, changed_lines(small_frame(spark, [], SALE_CHANGE)))
+    return ledger.rollup.read(follow(spark, data_dir, "sale_change", feed, home, ledger.update))
 
 
 def stream_eligible_products(
@@ -59,17 +57,13 @@ def stream_eligible_products(
 ) -> DataFrame:
     """Track which products have gained or lost, since the stored sales, the months needed to be forecast."""
     home, scope = output_folder(spark, output_dir) / "live_eligibility", settings.scope
-    if ledger.PRODUCTS not in Tables(home):
-        with transaction(home) as opening:
-            ledger.open_rollup(opening, stored_lines(spark, data_dir), scope)
-            ledger.open_products(opening, scope)
-            opening.replace(OPENING_PRODUCTS, opening.read(ledger.PRODUCTS))
-
-    def apply_batch(tables: Tables, changes: DataFrame) -> None:
-        ledger.update_products(tables, ledger.update_rollup(tables, changes, scope), scope)
-
-    current = follow(spark, data_dir, "sale_change", feed, home, apply_batch)
-    moves = eligibility_moves(current.read(OPENING_PRODUCTS), current.read(ledger.PRODUCTS), scope.min_months)
+    ledger = ExtractLedger(scope, grain=("month_start", *COMPANY_PRODUCT))
+    with transaction(home) as start:
+        if not ledger.is_open(start):
+            ledger.open(start, stored_lines(spark, data_dir))
+            start.replace(OPENING_PRODUCTS, ledger.products.read(start))
+    current = follow(spark, data_dir, "sale_change", feed, home, ledger.update)
+    moves = eligibility_moves(current.read(OPENING_PRODUCTS), ledger.products.read(current), scope.min_months)
     return moves if scope.company_id is None else moves.drop("company_id")
 
 
@@ -86,41 +80,44 @@ def stream_forecast_refresh(
 
     If no model is saved yet, one is first fitted on the stored sales. The stream never retrains it.
     """
-    home, scope = output_folder(spark, output_dir) / "live_forecast", settings.scope
-    if ledger.EXTRACT not in Tables(home):
-        with transaction(home) as opening:
-            ledger.open_extract(opening, stored_lines(spark, data_dir), scope)
-
+    home, ledger = output_folder(spark, output_dir) / "live_forecast", ExtractLedger(settings.scope)
     models = ModelStore(home / "model" if model_dir is None else Location(spark, model_dir))
-    history = History(Tables(home).read(ledger.EXTRACT), settings)
-    if not models.exists():
-        history.fit_and_save(models)
-    model = history.adopt(models.load())
-
-    def apply_batch(tables: Tables, changes: DataFrame) -> None:
-        update_forecast(tables, model, settings, ledger.update_extract(tables, changes, scope))
-
-    # The saved model may have been replaced since the last run, so every series is scored once at the start.
     with transaction(home) as start:
-        update_forecast(start, model, settings, touched=None)
-    return follow(spark, data_dir, "sale_change", feed, home, apply_batch).read(FORECAST)
-
-
-def update_forecast(tables: Tables, model: Forecaster, settings: Settings, touched: DataFrame | None) -> None:
-    """Score the ``touched`` series again, or all of them if it is ``None`` or the forecast month has moved."""
-    latest = tables.read(ledger.PRODUCTS).where("eligible").agg(F.max("last_month")).first()[0]
-
-    def forecast(panel: DataFrame) -> DataFrame:
-        history = add_row_features(panel, model.spec)
-        upcoming = upcoming_features(history, model.spec, day_literal(latest), settings.recency_months)
-        return model.forecast(upcoming).select(*ISSUED_FORECAST.names)
-
-    extract = tables.read(ledger.EXTRACT)
-    if touched is None or tables.notes["latest_month"] != str(latest):
-        tables.replace(FORECAST, forecast(extract))
-    else:
-        tables.upsert(FORECAST, forecast(restrict_to(extract, touched)), SERIES, clearing=touched)
-    tables.notes["latest_month"] = str(latest)
+        if not ledger.is_open(start):
+            ledger.open(start, stored_lines(spark, data_dir))
+        history = History(ledger.extract(start), settings)
+        if not models.exists():
+            history.fit_and_save(models)
+        live = LiveForecast(ledger, history.adopt(models.load()), settings.recency_months)
+        # The saved model may have been replaced since the last run, so every series is scored once.
+        live.score(start, touched=None)
+    return FORECAST.read(follow(spark, data_dir, "sale_change", feed, home, live.update))
+
+
+@dataclass(frozen=True)
+class LiveForecast:
+    """Keeps the stored forecast in step with a ledger."""
+
+    ledger: ExtractLedger
+    model: Forecaster
+    recency_months: int
+
+    def update(self, tables: Tables, changes: DataFrame) -> None:
+        self.score(tables, self.ledger.update(tables, changes))
+
+    def score(self, tables: Tables, touched: DataFrame | None) -> None:
+        """Score the ``touched`` series again, or all of them if it is ``None`` or the forecast month has moved."""
+        latest, extract, spec = self.ledger.latest_month(tables), self.ledger.extract(tables), self.model.spec
+
+        def forecast(panel: DataFrame) -> DataFrame:
+            upcoming = upcoming_features(add_row_features(panel, spec), spec, day_literal(latest), self.recency_months)
+            return self.model.forecast(upcoming).select(*ISSUED_FORECAST.names)
+
+        if touched is None or tables.notes["latest_month"] != str(latest):
+            FORECAST.replace(tables, forecast(extract))
+        else:
+            FORECAST.refresh(tables, touched, extract, forecast)
+        tables.notes["latest_month"] = str(latest)
 
 
 def eligibility_moves(before: DataFrame, after: DataFrame, min_months: int) -> DataFrame:
