@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.settings import BACKTEST, PRODUCTION, Search, TreeSettings
 from shelfcast.sources.tables import TABLE_SCHEMAS
 
+# For tests of what surrounds a model. Its accuracy is tested with each job's default settings.
+SMALL_TREES = TreeSettings(trees=2, leaves=8, min_leaf_rows=2)
+STUMP = replace(SMALL_TREES, leaves=2)
+SMALL = replace(PRODUCTION, learner=SMALL_TREES, search=Search((STUMP, SMALL_TREES), folds=5, metric="mae"))
+SMALL_BACKTEST = replace(BACKTEST, learner=SMALL_TREES, search=Search((STUMP, SMALL_TREES), folds=3, metric="r2"))
+
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
@@ -30,7 +41,7 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 def values(result: DataFrame | pa.Table, *columns: str) -> list:
     """The named columns' values, sorted with nulls first: tuples for several columns, plain values for one."""
-    rows = sorted((tuple(row[name] for name in columns) for row in records(result)), key=_sort_key)
+    rows = sorted((tuple(row.values()) for row in records(result.select(list(columns)))), key=_sort_key)
     return rows if len(columns) > 1 else [row[0] for row in rows]
 
 
@@ -61,6 +72,27 @@ def folder_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in config}
+    for key, value in config.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
