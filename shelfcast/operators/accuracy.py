@@ -116,9 +116,8 @@ def reconcile(forecast: DataFrame, realized_lines: DataFrame) -> DataFrame:
     both = forecast.select(*SERIES, "predicted_quantity").unionByName(
         realized_lines.select(*SERIES, "quantity", F.lit(True).alias("_sold")), allowMissingColumns=True
     )
-    outcome = (
-        F.when(F.count("_sold") == 0, "unsold").when(F.count("predicted_quantity") == 0, "unforecast").otherwise("matched")
-    )
+    unsold, unforecast = F.count("_sold") == 0, F.count("predicted_quantity") == 0
+    outcome = F.when(unsold, "unsold").when(unforecast, "unforecast").otherwise("matched")
     return (
         both.groupBy(*SERIES)
         .agg(

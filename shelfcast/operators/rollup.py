@@ -33,15 +33,17 @@ def join_sale_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
     return detail.join(header, "sale_id")
 
 
+def is_counted_sale(scope: SalesScope) -> Column:
+    """Whether a sale's company, status and date are in scope."""
+    company = F.col("company_id")
+    ours = company.isNotNull() if scope.company_id is None else company == scope.company_id
+    counted = ours & (F.col("created_at") >= day_literal(scope.history_start).cast("timestamp_ntz"))
+    return counted if scope.status_id is None else counted & (F.col("status_id") == scope.status_id)
+
+
 def in_scope(scope: SalesScope) -> Column:
     """Whether a line counts as demand. Only stored columns are compared, so the test reaches the scans."""
-    company = F.col("company_id")
-    condition = (
-        (company.isNotNull() if scope.company_id is None else company == scope.company_id)
-        & (F.col("created_at") >= day_literal(scope.history_start).cast("timestamp_ntz"))
-        & (F.col("unit_price") > F.lit(scope.price_floor).cast(PRICE))
-    )
-    return condition if scope.status_id is None else condition & (F.col("status_id") == scope.status_id)
+    return is_counted_sale(scope) & (F.col("unit_price") > F.lit(scope.price_floor).cast(PRICE))
 
 
 def with_series_month(lines: DataFrame) -> DataFrame:

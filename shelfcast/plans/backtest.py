@@ -14,11 +14,11 @@ from shelfcast.operators.export_rollup import compare_price_floors, export_panel
 from shelfcast.operators.features import add_calendar
 from shelfcast.operators.folds import time_order
 from shelfcast.plans.history import History
-from shelfcast.plans.ingestion import set_aside_undated
+from shelfcast.plans.ingestion import load_export, set_aside_undated
 from shelfcast.plans.preparation import encoded_examples
-from shelfcast.schemas import LABEL, SALES_EXPORT, SERIES_BY_ID, SERIES_MONTH_BY_ID, conform
+from shelfcast.schemas import LABEL, SERIES_BY_ID, SERIES_MONTH_BY_ID
 from shelfcast.settings import BACKTEST, QUICK_BACKTEST, QUICK_TREES, Settings, backtest_search
-from shelfcast.sources.csv_files import COMPARISON_REPORT, FLAT_EXPORT
+from shelfcast.sources.csv_files import COMPARISON_REPORT
 from shelfcast.sources.files import Location, PathName
 from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.tables import read_table
@@ -38,12 +38,12 @@ def comparison_report(
 
     The export is the table in ``data_dir``, or else the CSV file or folder ``export_csv``.
     """
+    folder = output_folder(spark, output_dir)
     if export_csv is None:
         export = read_table(spark, data_dir, "sales_export")
+        set_aside_undated(export, folder)
     else:
-        export = conform(FLAT_EXPORT.read(Location(spark, export_csv)), SALES_EXPORT, str(export_csv))
-    folder = output_folder(spark, output_dir)
-    set_aside_undated(export, folder)
+        export = load_export(Location(spark, export_csv), folder)
     history = History(export_panel(export, settings.scope.price_floor), settings)
     model, _ = tune_forecaster(history.train, settings)
     model.measure(history.examples)

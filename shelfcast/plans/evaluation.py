@@ -108,12 +108,7 @@ def rolling_origin_backtest(
 def forecast_vs_realized(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
     """The forecast from the stored sales against what the change feed then brought for that month."""
     history = History.stored(spark, data_dir, settings)
-    month = F.add_months(day_literal(history.latest_month), 1)
-    if history.latest_month is None:
-        forecast = history.placeholders.withColumn("predicted_quantity", F.lit(0).cast("bigint"))
-    else:
-        forecast = history.fit().forecast(history.upcoming)
-
+    forecast, month = history.forecast(history.fit), F.add_months(day_literal(history.latest_month), 1)
     start, end = month.cast("timestamp_ntz"), F.add_months(month, 1).cast("timestamp_ntz")
     lines = lines_after_changes(spark, data_dir).where((F.col("created_at") >= start) & (F.col("created_at") < end))
     return accuracy.reconcile(forecast, demand_lines(lines, settings.scope)).select(month.alias("date"), "*")

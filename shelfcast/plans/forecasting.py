@@ -31,8 +31,7 @@ def forecast_next_month(
     ``model_dir`` must hold a model. Without one, a model is first fitted and saved in a new folder.
     """
     history = History.stored(spark, data_dir, settings)
-    forecast = history.saved_model(model_dir).forecast(history.upcoming)
-    return forecast.select("date", *SERIES, PREDICTION, "predicted_quantity")
+    return history.forecast(lambda: history.saved_model(model_dir))
 
 
 def forecast_next_quarter(
@@ -83,7 +82,7 @@ def forecast_intervals(
 def purchase_totals(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
     """One order quantity per warehouse and product, with totals per product and per warehouse."""
     history = History.stored(spark, data_dir, settings)
-    return order_totals(history.fit().forecast(history.upcoming))
+    return order_totals(history.forecast(history.fit))
 
 
 def baseline_purchase_list(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
@@ -16,6 +17,7 @@ from shelfcast.operators import horizon
 from shelfcast.operators.changes import current_lines
 from shelfcast.operators.features import TEST, TRAIN, add_features, add_row_features, split_complete
 from shelfcast.operators.rollup import Extract, join_sale_lines, monthly_extract
+from shelfcast.schemas import PREDICTION
 from shelfcast.settings import Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder, stage
@@ -95,6 +97,15 @@ class History:
         spec, latest = self.settings.features, day_literal(self.latest_month)
         return horizon.upcoming_features(add_row_features(self.panel, spec), spec, latest, self.settings.recency_months)
 
+    def forecast(self, get_model: Callable[[], Forecaster]) -> DataFrame:
+        """Next month's forecast per series. A history without rows has none, and needs no model for that."""
+        if self.latest_month is None:
+            blank = {"date": "date", PREDICTION: "double", "predicted_quantity": "bigint"}
+            rows = self.panel.withColumns({name: F.lit(None).cast(kind) for name, kind in blank.items()})
+        else:
+            rows = get_model().forecast(self.upcoming)
+        return rows.select("date", *self.settings.features.series_columns, PREDICTION, "predicted_quantity")
+
     def fit(self) -> Forecaster:
         """A model fitted on the training period, without tuning."""
         return fit_forecaster(self.train, self.settings)

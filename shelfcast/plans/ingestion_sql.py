@@ -25,7 +25,7 @@ FLAT_EXPORT_LINES = f"""
 _HEADERS = "CreateDate IdCompany IdBranchCompany IdWarehouse IdProduct NameProduct Quantity UnitPrice".split()
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
-JUDGED_LINES = rf"""
+VALIDATED_LINES = rf"""
     WITH files AS (
         SELECT file_name,
                string_split(CASE WHEN starts_with(csv_text, chr(65279)) THEN csv_text[2:] ELSE csv_text END, chr(10))
@@ -77,8 +77,8 @@ ACCEPTED_LINES = f"""
            TRY_CAST(IdWarehouse AS BIGINT) AS warehouse_id, TRY_CAST(IdProduct AS BIGINT) AS product_id,
            NameProduct AS product_name, TRY_CAST(Quantity AS DOUBLE) AS quantity,
            TRY_CAST(UnitPrice AS DECIMAL(18, 6)) AS unit_price
-    FROM ({JUDGED_LINES})
+    FROM ({VALIDATED_LINES})
     WHERE reason IS NULL
 """
 
-QUARANTINED_LINES = f"SELECT file_name, line_no, reason, raw_line FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL"
+QUARANTINED_LINES = f"SELECT file_name, line_no, reason, raw_line FROM ({VALIDATED_LINES}) WHERE reason IS NOT NULL"

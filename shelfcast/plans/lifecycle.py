@@ -61,8 +61,8 @@ def encodings_rebuild(
 
 def saved_model_health(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Every registered model's stored metrics, checked for overfitting and low quality."""
-    judged = with_health(read_table(spark, data_dir, "saved_model"), settings.quality)
-    return judged.select("model_id", "company_id", "basis", "r2", "gap", "overfit", "low_quality")
+    rated = with_health(read_table(spark, data_dir, "saved_model"), settings.quality)
+    return rated.select("model_id", "company_id", "basis", "r2", "gap", "overfit", "low_quality")
 
 
 def retrain_queue(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:

@@ -12,6 +12,7 @@ from shelfcast.plans.history import History
 from shelfcast.schemas import LABEL, SERIES_MONTH
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
+from shelfcast.sources.scratch import stage
 
 
 def build_features(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
@@ -26,8 +27,7 @@ def split_complete_rows(spark: SparkSession, data_dir: PathName, *, settings: Se
 
 def target_encode_fit(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The smoothed mean log demand of each company, product, branch and warehouse in the training period."""
-    train = History.stored(spark, data_dir, settings).complete_rows.where(F.col("split") == TRAIN)
-    encodings = fit_encodings(train, settings.features)
+    encodings = fit_encodings(_training_rows(History.stored(spark, data_dir, settings)), settings.features)
     return encodings.with_global_mean(encodings.table())
 
 
@@ -38,8 +38,8 @@ def model_input(spark: SparkSession, data_dir: PathName, *, settings: Settings =
 
 def time_series_folds(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Each training row's position in time order, and the fold that validates on it."""
-    train, spec = History.stored(spark, data_dir, settings).train, settings.features
-    folds, _ = assign_folds(train.select(*time_order(train, spec)), spec, settings.search.folds)
+    train, spec = _training_rows(History.stored(spark, data_dir, settings)), settings.features
+    folds, _ = assign_folds(stage(train.select(*time_order(train, spec)), "train-keys"), spec, settings.search.folds)
     return folds
 
 
@@ -51,7 +51,7 @@ def active_series(spark: SparkSession, data_dir: PathName, *, settings: Settings
 def next_month_model_input(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Next month's features for every active series, from its whole history."""
     history = History.stored(spark, data_dir, settings)
-    encodings = fit_encodings(history.complete_rows.where(F.col("split") == TRAIN), settings.features)
+    encodings = fit_encodings(_training_rows(history), settings.features)
     return encodings.apply(history.upcoming).select(*SERIES_MONTH, *settings.features.model_columns)
 
 
@@ -60,3 +60,8 @@ def encoded_examples(history: History) -> DataFrame:
     spec = history.settings.features
     encoded = fit_encodings(history.train, spec).apply(history.examples)
     return encoded.select("month_start", *spec.series_columns, "split", *spec.model_columns, LABEL)
+
+
+def _training_rows(history: History) -> DataFrame:
+    """The training rows without staging them, for a job that reads them only once."""
+    return history.complete_rows.where(F.col("split") == TRAIN)

@@ -88,7 +88,8 @@ FALLBACK_SHARES = f"""
 
 FEATURE_DRIFT = f"""
     WITH observed AS (
-        SELECT * FROM ({COMPLETE_ROWS}) UNPIVOT (value FOR feature IN ({HISTORY_FEATURES}, unit_price_log, quantity_log))
+        SELECT * FROM ({COMPLETE_ROWS})
+        UNPIVOT (value FOR feature IN ({HISTORY_FEATURES}, unit_price_log, quantity_log))
     ),
     train AS (
         SELECT feature, avg(value) AS train_mean, stddev_pop(value) AS train_stddev

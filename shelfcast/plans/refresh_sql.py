@@ -3,7 +3,9 @@
 from shelfcast.plans.extraction_sql import MONTHLY_EXTRACT, SERIES, STORED_LINES, extract_of
 from shelfcast.plans.preparation_sql import features_of
 
-LATEST_CHANGES = "SELECT * FROM sale_change QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY change_id DESC) = 1"
+LATEST_CHANGES = """
+    SELECT * FROM sale_change QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY change_id DESC) = 1
+"""
 
 CHANGED_LINES = f"""
     SELECT sale_id, change_id, status_id, created_at, company_id, branch_id, warehouse_id, line.*

@@ -122,7 +122,7 @@ def production_search(
     leaves: tuple[int, ...] = (31, 64, 127),
     min_leaf_rows: tuple[int, ...] = (30, 50, 100, 300, 400),
 ) -> Search:
-    """The monthly job's grid: five folds, judged by mean absolute error."""
+    """The monthly job's grid: five folds, rated by mean absolute error."""
     grid = product(min_leaf_rows, leaves)
     return Search(tuple(TreeSettings(trees, size, rows) for rows, size in grid), folds=5, metric="mae")
 
@@ -133,7 +133,7 @@ def backtest_search(
     min_leaf_rows: tuple[int, ...] = (20, 50),
     learning_rates: tuple[float, ...] = (0.01, 0.05),
 ) -> Search:
-    """The back-test's grid: three folds, judged by R2."""
+    """The back-test's grid: three folds, rated by R2."""
     grid = product(learning_rates, min_leaf_rows, trees, leaves)
     return Search(tuple(TreeSettings(count, size, rows, rate) for rate, rows, count, size in grid), 3, "r2")
 

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 PathName = str | PathLike
 
@@ -60,8 +62,15 @@ class Location:
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self._open()
-        statuses = system.listStatus(path) if system.exists(path) else []
-        return sorted(status.getPath().getName() for status in statuses)
+        if not system.exists(path):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        return sorted(_base_names(self.spark, paths))
+
+    def size(self) -> int:
+        """The bytes in this file or under this folder."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
 
     def make_folder(self) -> Location:
         system, path = self._open()
@@ -103,11 +112,16 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def _open(self):
+    def _open(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def input_file_names(table: DataFrame) -> list[str]:
+    """The URL-encoded names of the files that Spark has listed for a table."""
+    return _base_names(table.sparkSession, table._jdf.inputFiles())
+
+
 def put_in_place(finished: Location, target: Location) -> None:
     """Make a finished folder the new ``target``. An earlier one is kept in ``_superseded`` beside it."""
     if target.exists():
@@ -125,3 +139,9 @@ def publishing(target: Location) -> Iterator[Location]:
     incoming = target.parent / unique_name("_incoming")
     yield incoming
     put_in_place(incoming, target)
+
+
+def _base_names(spark: SparkSession, paths: JavaArray) -> list[str]:
+    # Joined in the JVM, because fetching a long listing element by element takes a call for each.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]

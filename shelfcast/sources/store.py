@@ -20,8 +20,9 @@ from shelfcast.schemas import record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import Location, unique_name
 
-# A table is rewritten in one piece after this many upserts, which bounds the work of reading it.
+# These bound the work of reading a table: how many patches it may have, and their size next to its base.
 MAX_PATCHES = 16
+MAX_PATCH_SHARE = 0.25
 
 # A patch holds new rows and, once for each key it replaces, a claim that hides that key's older rows.
 _PATCH_COLUMNS = record(_patch=IntegerType(), _is_row=BooleanType(), _claims_key=BooleanType())
@@ -64,15 +65,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         layout = self._layouts[name]
-        schema = StructType.fromJson(layout["schema"])
-        base = self._scan(layout["base"], schema)
-        if not layout["patches"]:
-            return base
-        patches = self._scan(layout["patches"], StructType([*schema, *_PATCH_COLUMNS]))
-        claims = patches.where("_claims_key").select(*layout["key"], F.col("_patch").alias("_claimed_in"))
-        rows = base.withColumn("_patch", F.lit(0)).unionByName(patches.where("_is_row").drop("_is_row", "_claims_key"))
-        superseded = F.col("_patch") < F.col("_claimed_in")
-        return join_on_keys(rows, claims, layout["key"], "left_anti", superseded).drop("_patch")
+        base = self._scan(layout["base"], StructType.fromJson(layout["schema"]))
+        return _overlay(base, self._patches(layout, layout["patches"]), layout["key"]) if layout["patches"] else base
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make ``name`` an empty table unless it exists."""
@@ -105,14 +99,34 @@ class Tables:
         CommitLog(self._root).commit(self.version + 1, {"notes": self.notes, "tables": self._layouts})
         self.version += 1
 
+    def unused_folders(self) -> list[Location]:
+        """What stopped runs and compactions left behind. It may be removed once no job reads or writes here."""
+        used = {folder for layout in self._layouts.values() for folder in layout["base"] + layout["patches"]}
+        found = (f"{name}/{child}" for name in self._layouts for child in (self._root / name).children())
+        return [self._root / folder for folder in found if folder not in used]
+
     def _patch(self, name: str, key: Sequence[str], patch: DataFrame) -> DataFrame:
         if len(self._layouts[name]["patches"]) >= MAX_PATCHES:
-            self.replace(name, self.read(name))
+            self._compact(name)
         layout = self._layouts[name]
         folder = self._write(name, patch.withColumn("_patch", F.lit(len(layout["patches"]) + 1)))
         layout.update(key=list(key), patches=[*layout["patches"], folder])
-        stored = self._scan([folder], StructType([*StructType.fromJson(layout["schema"]), *_PATCH_COLUMNS]))
-        return stored.where("_is_row").drop(*_PATCH_COLUMNS.names)
+        return self._patches(layout, [folder]).where("_is_row").drop(*_PATCH_COLUMNS.names)
+
+    def _compact(self, name: str) -> None:
+        """Merge a table's patches into one, or into its base once they are a fair share of it."""
+        layout = self._layouts[name]
+        size = {part: sum((self._root / folder).size() for folder in layout[part]) for part in ("base", "patches")}
+        if size["patches"] > MAX_PATCH_SHARE * size["base"]:
+            self.replace(name, self.read(name))
+            return
+        patches, key = self._patches(layout, layout["patches"]), layout["key"]
+        rows = _overlay(self._scan([], StructType.fromJson(layout["schema"])), patches, key)
+        layout["patches"] = []
+        self.replace_groups(name, patches.where("_claims_key").select(*key).distinct(), rows)
+
+    def _patches(self, layout: dict, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, StructType([*StructType.fromJson(layout["schema"]), *_PATCH_COLUMNS]))
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{unique_name('part')}"
@@ -134,5 +148,12 @@ def transaction(root: Location) -> Iterator[Tables]:
     tables.commit()
 
 
+def _overlay(base: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the base and the patches whose key no later patch has claimed."""
+    claims = patches.where("_claims_key").select(*key, F.col("_patch").alias("_claimed_in"))
+    rows = base.withColumn("_patch", F.lit(0)).unionByName(patches.where("_is_row").drop("_is_row", "_claims_key"))
+    return join_on_keys(rows, claims, key, "left_anti", F.col("_patch") < F.col("_claimed_in")).drop("_patch")
+
+
 def _flagged(rows: DataFrame, is_row: bool, claims_key: bool) -> DataFrame:
     return rows.withColumns({"_is_row": F.lit(is_row), "_claims_key": F.lit(claims_key)})

@@ -1,9 +1,10 @@
-"""Reading a feed as a stream, and applying each micro-batch to stored tables exactly once."""
+"""Reading a feed as a stream, and applying each micro-batch to stored tables."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,8 @@ from shelfcast.sources.tables import TABLE_SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
 
-# State is kept for ever because no change may be dropped as late, so it belongs on disk, not in the
-# heap. These apply unless the session has settings of its own.
-_STATE_DEFAULTS = {
+# State is kept for ever because no change may be dropped as late, so it belongs on disk, not in the heap.
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -68,25 +68,21 @@ def follow(
     """Stream ``feed``, or else a replay of the stored ``table``, into the tables kept in ``home``.
 
     ``transform`` shapes the stream and may keep state; ``apply_batch`` gets the rows that each
-    micro-batch updates. The tables commit together with the batch's number, so a batch that Spark
-    delivers again after a restart is recognised and changes nothing.
+    micro-batch updates. All that a batch does to the tables is one commit. After a stop Spark may
+    deliver the last batch again, so applying a batch twice must equal applying it once.
     """
     feed = feed or replay(read_table(spark, data_dir, table), home / "replay")
-    stream = feed.read(_streaming_session(spark), TABLE_SCHEMAS[table])
+    stream, tables = feed.read(spark, TABLE_SCHEMAS[table]), Tables(home)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = Tables(home)
-        if batch_id <= tables.notes.get("batch_id", -1):
-            # The batch still has to run, or Spark's own state would miss it.
-            batch.write.format("noop").mode("append").save()
-            return
         apply_batch(tables, batch)
         tables.notes["batch_id"] = batch_id
         tables.commit()
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = (transform(stream) if transform else stream).writeStream.outputMode("update").trigger(**trigger)
-    query = writer.foreachBatch(commit_batch).start(checkpointLocation=str(home / "checkpoint"))
+    with _state_defaults(spark):
+        query = writer.foreachBatch(commit_batch).start(checkpointLocation=str(home / "checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -108,12 +104,16 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     return changes.mapInArrow(without_copies, changes.schema).dropDuplicates(["change_id"])
 
 
-def _streaming_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings and the state defaults, so that the caller's own is left as it is."""
-    session = spark.newSession()
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves unset, just while a query starts and copies them."""
     # A stream's state partitions are never coalesced, so by default there is one for each core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in {**_STATE_DEFAULTS, **partitions, **spark.conf.getAll}.items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
-    return session
+    defaults = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.export_rollup import combine_totals, monthly_totals, with_mean_price
 from shelfcast.operators.joins import restrict_to
-from shelfcast.operators.uploads import accepted_lines, judge_uploads, rejected_lines
+from shelfcast.operators.uploads import accepted_lines, validate_uploads, rejected_lines
 from shelfcast.schemas import SALE_LINE, SERIES_MONTH_BY_ID, TEXT, record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import PathName
@@ -31,15 +31,15 @@ def stream_export_files(
 
 
 def take_in_files(tables: Tables, files: DataFrame) -> None:
-    """Judge the files whose text is new, keep their lines, and add the accepted ones to the monthly totals.
+    """Validate the files whose text is new, keep their lines, and add the accepted ones to the monthly totals.
 
     Copies are found by digest, so the texts themselves are never grouped.
     """
     digests = files.groupBy(F.sha2("csv_text", 256).alias("digest")).agg(F.min("file_name").alias("file_name"))
     new_files = tables.append(FILES, digests.join(tables.read(FILES), "digest", "left_anti"))
-    judged = tables.append(LINES, judge_uploads(files.join(new_files, "file_name", "left_semi")))
+    validated = tables.append(LINES, validate_uploads(files.join(new_files, "file_name", "left_semi")))
 
-    added = monthly_totals(accepted_lines(judged))
+    added = monthly_totals(accepted_lines(validated))
     so_far = restrict_to(tables.read(TOTALS), added.select(*SERIES_MONTH_BY_ID))
     tables.upsert(TOTALS, combine_totals(so_far, added), SERIES_MONTH_BY_ID)
 

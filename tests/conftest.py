@@ -16,17 +16,24 @@ from tests import shops
 settings.register_profile("spark", deadline=None, max_examples=6, database=None, derandomize=True)
 settings.load_profile("spark")
 
+JVM_OPTIONS = (
+    # The JVM and the session run in a zone with daylight saving time, so that any shift of sale times shows.
+    "-Duser.timezone=America/Santiago",
+    # On tiny inputs, starting fast matters more than peak speed.
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # On tiny inputs, starting fast matters more than peak speed.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "1m",
-        # A zone with daylight saving time, so that any zone shift of the local sale times shows.
         "spark.sql.session.timeZone": "America/Santiago",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = start_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")

@@ -20,7 +20,7 @@ from shelfcast.sources.tables import TABLE_SCHEMAS
 UPLOAD_HEADER = "CreateDate,IdCompany,IdBranchCompany,IdWarehouse,IdProduct,NameProduct,Quantity,UnitPrice"
 
 
-def item(product_id: int | None = 1, name: str | None = "tea", quantity: float | None = 1.0, price: object = 10) -> dict:
+def item(product_id: int | None = 1, name: str | None = "tea", quantity: float | None = 1, price: object = 10) -> dict:
     """One line of a sale."""
     unit_price = None if price is None else Decimal(str(price))
     return {"product_id": product_id, "product_name": name, "quantity": quantity, "unit_price": unit_price}
@@ -161,11 +161,11 @@ def untidy_shop(seed: int = 7) -> Shop:
     shop.rows["sale_change"] += chance.sample(shop.rows["sale_change"], 30)
     chance.shuffle(shop.rows["sale_change"])
 
-    bad_dates = ("2024-02-30", "2024-1-05", " 2024-01-05", "2024-01-05\n", "0000-01-01", "2024-01-05 24:00:00", "", None)
+    bad_dates = ("2024-02-30", "2024-1-05", " 2024-01-05", "2024-01-05\n", "0000-01-01", "2024-01-05 24:00:00")
     good_dates = ("2024-02-29", "2024-03-01T01:02:03", "0001-01-01", "2024-03-01 01:02:03.5")
 
     def date_text() -> str | None:
-        return mostly(str(moment()), *bad_dates, *good_dates, "2024-03-01 01:02:03.1234567", rate=0.1)
+        return mostly(str(moment()), *bad_dates, *good_dates, "", None, "2024-03-01 01:02:03.1234567", rate=0.1)
 
     shop.rows["sales_export"] = [{"create_date": date_text(), **site(), **line()} for _ in range(1200)]
     shop.rows["sales_export"] += shop.rows["sales_export"][:40]

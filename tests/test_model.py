@@ -155,6 +155,6 @@ def test_a_model_with_other_features_is_refused(history, model):
         (None, "no_metrics", "no metrics"),
     ],
 )
-def test_a_loaded_model_is_judged_by_its_stored_metrics(spark, model, caplog, metrics, basis, warning):
+def test_a_loaded_model_is_rated_by_its_stored_metrics(spark, model, caplog, metrics, basis, warning):
     assert review_saved(spark, replace(model, metrics=metrics), QualityLimits()).basis == basis
     assert [warning in message for message in caplog.messages] == [True]

@@ -45,6 +45,10 @@ def pick(row, *names):
     return [row[name] for name in names]
 
 
+def rounded_units(log_value):
+    return round(math.expm1(log_value) * 100) / 100
+
+
 def unit_errors(rows, prediction="prediction_log"):
     return [math.expm1(row["quantity_log"]) - math.expm1(row[prediction]) for row in rows]
 
@@ -88,7 +92,8 @@ def test_the_tuned_model_beats_the_mean_and_serves_later_jobs_unchanged(spark, l
     forecast = by_key(forecasting.forecast_next_month(spark, larger_sample_shop, model_dir=tmp_path))
     features = by_key(run_sql(NEXT_MONTH_MODEL_INPUT, larger_sample_shop))
     complete = [key for key, row in features.items() if None not in row.values()]
-    units, means = [forecast[key]["predicted_quantity"] for key in complete], [features[key]["roll_6"] for key in complete]
+    units = [forecast[key]["predicted_quantity"] for key in complete]
+    means = [features[key]["roll_6"] for key in complete]
     assert correlation([math.log1p(value) for value in units], means) > 0.5
     assert 0.5 < sum(units) / sum(map(math.expm1, means)) < 2
     assert folder_contents(tmp_path) == saved
@@ -100,7 +105,8 @@ def test_the_back_test_model_beats_the_mean(spark, larger_sample_shop):
 
 
 def test_history_and_product_bring_most_of_the_gain(spark, larger_sample_shop):
-    ranks, features, shares = zip(*values(backtest.feature_importance(spark, larger_sample_shop), "gain_rank", "feature", "pct"))
+    importance = backtest.feature_importance(spark, larger_sample_shop)
+    ranks, features, shares = zip(*values(importance, "gain_rank", "feature", "pct"))
     assert ranks == tuple(range(1, 14))
     assert list(shares) == sorted(shares, reverse=True)
     assert sum(shares) == pytest.approx(100)
@@ -117,7 +123,8 @@ def test_every_example_is_scored(untidy_shop, scored):
     assert Counter(tuple(pick(row, *SERIES_MONTH)) for row in scored) == Counter(
         values(run_sql(MODEL_INPUT, untidy_shop), *SERIES_MONTH)
     )
-    labels, predictions = zip(*(pick(row, "quantity_log", "prediction_log") for row in scored if row["split"] == "train"))
+    train = [row for row in scored if row["split"] == "train"]
+    labels, predictions = zip(*(pick(row, "quantity_log", "prediction_log") for row in train))
     assert math.dist(labels, predictions) ** 2 / len(labels) < pvariance(labels)
 
 
@@ -126,12 +133,12 @@ def test_every_active_series_is_forecast_in_whole_units(next_month, upcoming):
     assert any(None in key for key in next_month)
     for key, row in next_month.items():
         assert row["date"] == upcoming[key]["month_start"]
-        assert row["predicted_quantity"] == math.ceil(round(math.expm1(row["prediction_log"]) * 100) / 100)
+        assert row["predicted_quantity"] == math.ceil(rounded_units(row["prediction_log"]))
 
 
 def test_the_validation_report_rounds_before_it_subtracts(spark, untidy_shop, tested, tmp_path):
     report = evaluation.validation_report(spark, untidy_shop, settings=SMALL, output_dir=tmp_path)
-    rounded = [[round(math.expm1(row[name]) * 100) / 100 for name in ("quantity_log", "prediction_log")] for row in tested]
+    rounded = [(rounded_units(row["quantity_log"]), rounded_units(row["prediction_log"])) for row in tested]
     expected = sorted((actual, predicted, actual - predicted) for actual, predicted in rounded)
     assert values(report, "actual_quantity", "predicted_quantity", "error") == expected
     header, rows = read_csv_folder(tmp_path / "validation_report")
@@ -154,7 +161,8 @@ def test_without_test_rows_nothing_is_validated_and_the_gate_warns(spark, season
     assert values(gate, "test_rows", "test_r2", "gap", "overfit", "low_quality") == [(0, None, None, False, True)]
     assert "no test rows" in caplog.text
     ranges = forecasting.forecast_intervals(spark, seasonal_shop, settings=settings)
-    assert set(values(ranges, "residual_rows", "low_offset", "low_quantity", "high_quantity")) == {(0, None, None, None)}
+    bounds = values(ranges, "residual_rows", "low_offset", "low_quantity", "high_quantity")
+    assert set(bounds) == {(0, None, None, None)}
 
 
 def test_errors_by_product(spark, untidy_shop, tested):
@@ -162,7 +170,8 @@ def test_errors_by_product(spark, untidy_shop, tested):
     assert report.keys() == {(row["product_id"],) for row in tested}
     for (product,), row in report.items():
         errors = unit_errors(each for each in tested if each["product_id"] == product)
-        assert pick(row, "test_rows", "mae", "bias") == pytest.approx([len(errors), fmean(map(abs, errors)), fmean(errors)])
+        expected = [len(errors), fmean(map(abs, errors)), fmean(errors)]
+        assert pick(row, "test_rows", "mae", "bias") == pytest.approx(expected)
         assert row["beats_baseline"] == (row["mae"] < row["baseline_mae"])
 
 
@@ -195,7 +204,8 @@ def test_each_horizon_reads_the_predictions_before_it(spark, untidy_shop, next_m
 
 def test_order_totals_add_up_the_forecast(spark, untidy_shop, next_month):
     def matching(order, *names):
-        return [max(row["predicted_quantity"], 0) for row in next_month.values() if pick(row, *names) == pick(order, *names)]
+        alike = (row for row in next_month.values() if pick(row, *names) == pick(order, *names))
+        return [max(row["predicted_quantity"], 0) for row in alike]
 
     orders = records(forecasting.purchase_totals(spark, untidy_shop, settings=SMALL))
     assert sum(order["series_count"] for order in orders) == len(next_month) > len(orders)
@@ -216,7 +226,8 @@ def test_realized_sales_are_matched_with_the_forecast(spark, untidy_shop, empty_
     assert report.keys() == realized.keys() | next_month.keys()
     assert {row["outcome"] for row in report.values()} == {"matched", "unsold", "unforecast"}
     for key, row in report.items():
-        actual, predicted = realized.get(key, {}).get("quantity", 0), next_month.get(key, {}).get("predicted_quantity", 0)
+        actual = realized.get(key, {}).get("quantity", 0)
+        predicted = next_month.get(key, {}).get("predicted_quantity", 0)
         assert row["outcome"] == ("unsold" if key not in realized else "matched" if key in next_month else "unforecast")
         assert pick(row, "actual_quantity", "predicted_quantity", "error") == [actual, predicted, actual - predicted]
     assert evaluation.forecast_vs_realized(spark, empty_shop).isEmpty()
@@ -245,7 +256,9 @@ def test_each_origin_trains_on_earlier_rows_and_tests_on_a_quarter(spark, untidy
 
 
 @pytest.mark.parametrize(
-    ("job", "settings"), [(training.grid_search_mae, SMALL), (backtest.grid_search_r2, SMALL_BACKTEST)], ids=["mae", "r2"]
+    ("job", "settings"),
+    [(training.grid_search_mae, SMALL), (backtest.grid_search_r2, SMALL_BACKTEST)],
+    ids=["mae", "r2"],
 )
 def test_a_search_prefers_real_trees_to_stumps(spark, seasonal_shop, job, settings):
     rows, metric = records(job(spark, seasonal_shop, settings=settings)), settings.search.metric
@@ -283,7 +296,8 @@ def test_the_comparison_is_the_same_from_a_table_and_from_a_csv_file(spark, seas
     columns = ("unit_price", "quantity", "product_id", "warehouse_id", "branch_id", "company_id", "create_date")
     lines = (",".join(str(row.get(name, "")) for name in columns) for row in shops.seasonal_shop().rows["sales_export"])
     export = tmp_path / "export.csv"
-    export.write_text("\n".join(["UnitPrice,Quantity,IdProduct,IdWarehouse,IdBranchCompany,IdCompany,CreateDate", *lines]))
+    export_header = "UnitPrice,Quantity,IdProduct,IdWarehouse,IdBranchCompany,IdCompany,CreateDate"
+    export.write_text("\n".join([export_header, *lines]))
 
     report = backtest.comparison_report(spark, "", settings=SMALL_BACKTEST, output_dir=tmp_path, export_csv=export)
     assert_same_rows(report, backtest.comparison_report(spark, seasonal_shop, settings=SMALL_BACKTEST))
@@ -360,4 +374,5 @@ def test_each_company_gets_its_own_month_model_list_and_verdict(spark, seasonal_
     newcomer = everyone.where("company_id = 152")
     assert values(newcomer, "date", "train_rows", "predicted_quantity") == [(date(2026, 1, 1), 0, None)]
     reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("company_*/runs/*.json"))]
-    assert [(report["trained"], report.get("low_quality")) for report in reports] == [(True, False)] * 2 + [(False, None)]
+    verdicts = [(report["trained"], report.get("low_quality")) for report in reports]
+    assert verdicts == [(True, False), (True, False), (False, None)]

@@ -20,6 +20,7 @@ from shelfcast.settings import Search
 from shelfcast.sources.database import embedded_copy
 from shelfcast.sources.files import Location
 from shelfcast.sources.tables import read_sales
+from tests.shops import UPLOAD_HEADER
 from tests.support import SMALL, STUMP, assert_same_rows, folder_contents, read_csv_folder, run_sql, values
 
 
@@ -54,7 +55,8 @@ def test_the_list_names_every_active_series_in_order(first_list, first_folder):
     assert header == ["date", "IdProduct", "NameProduct", "IdWarehouse", "Predicted_Quantity"]
     items = [[f"item {product:02d}", warehouse] for product in range(1, 21) for warehouse in ("1", "2")]
     items.insert(2, ["item 01", ""])
-    assert [row[2:4] for row in rows] == [["", "1"], ["SIN NOMBRE", "1"], *items, ["newcomer", "1"], ['ñandú, 1"\nlarge', "1"]]
+    expected = [["", "1"], ["SIN NOMBRE", "1"], *items, ["newcomer", "1"], ['ñandú, 1"\nlarge', "1"]]
+    assert [row[2:4] for row in rows] == expected
     assert {row[0] for row in rows} == {"2026-01-01"}
     assert [int(row[4]) for row in rows] == first_list["predicted_quantity"].to_pylist()
 
@@ -128,7 +130,7 @@ def test_a_missing_input_fails_the_run(spark, outputs, tmp_path, source):
 
 
 def test_an_export_without_names_cannot_feed_production(spark, outputs, tmp_path):
-    (tmp_path / "export.csv").write_text("CreateDate,IdCompany,IdBranchCompany,IdWarehouse,IdProduct,Quantity,UnitPrice")
+    (tmp_path / "export.csv").write_text(UPLOAD_HEADER.replace("NameProduct,", ""))
     with pytest.raises(SchemaError, match="product_name is missing"):
         run_monthly_forecast(spark, ExportedSales(tmp_path / "export.csv"), outputs, SMALL)
 

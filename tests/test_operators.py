@@ -28,7 +28,8 @@ def test_metrics_and_the_edge_cases_of_r2(spark):
     rows = [(name, *pair) for name, pairs in cases.items() for pair in pairs]
     pairs = small_frame(spark, rows, "name string, actual double, predicted double")
     metrics = {row["name"]: row for row in records(accuracy.regression_metrics(pairs, ["name"]))}
-    assert [metrics["usual"][name] for name in ("mae", "rmse", "bias")] == pytest.approx([2 / 3, (4 / 3) ** 0.5, -2 / 3])
+    usual = metrics["usual"]
+    assert [usual["mae"], usual["rmse"], usual["bias"]] == pytest.approx([2 / 3, (4 / 3) ** 0.5, -2 / 3])
     assert [metrics[name]["r2"] for name in cases] == pytest.approx([-1, 1, 0, None])
     assert accuracy.regression_metrics(pairs.where("actual > 9"), []).isEmpty()
 

@@ -23,7 +23,7 @@ from shelfcast.sources.store import Tables, transaction
 from shelfcast.sources.tables import read_sales
 from shelfcast.sources.upload_folder import read_upload_folder, unpack_uploads
 from tests.shops import UPLOAD_HEADER, Shop, item
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, configured, final_plan, values
 
 SPARK_FAILURES = (Py4JJavaError, PySparkException)
 
@@ -72,15 +72,23 @@ def test_concurrent_actions_keep_their_order_their_job_properties_and_their_erro
         side_by_side(spark, lambda number: 1 / number, [1, 0, 2], workers=2)
 
 
-def test_upserts_equal_a_dictionary_through_compactions(spark, root, monkeypatch):
+@pytest.mark.parametrize(("patch_share", "unused_folders"), [(0, 6), (1000, 8)], ids=["into base", "into one patch"])
+def test_upserts_equal_a_dictionary_through_compactions(spark, root, monkeypatch, patch_share, unused_folders):
     monkeypatch.setattr(store, "MAX_PATCHES", 2)
-    expected = {}
+    monkeypatch.setattr(store, "MAX_PATCH_SHARE", patch_share)
+    expected = {"key 0": -1, "untouched": -1}
+    with transaction(root) as tables:
+        tables.replace("table", pairs(spark, *expected.items()))
     for step in range(6):
-        update = {None: step, f"key {step % 4}": step}
+        update = {None: step, f"key {step % 5}": step}
         expected |= update
         with transaction(root) as tables:
             tables.upsert("table", pairs(spark, *update.items()), ["key"])
-        assert values(Tables(root).read("table"), "key", "value") == values(pairs(spark, *expected.items()), "key", "value")
+        assert_same_rows(Tables(root).read("table"), pairs(spark, *expected.items()))
+
+    unused = [str(folder) for folder in tables.unused_folders()]
+    assert len(unused) == unused_folders
+    assert not any(folder in file for folder in unused for file in tables.read("table").inputFiles())
 
 
 def test_replacing_groups_removes_emptied_keys_and_leaves_earlier_reads_alone(spark, root):
@@ -124,13 +132,15 @@ def test_any_name_survives_a_csv_round_trip(spark, root):
     assert_same_rows(PURCHASE_LIST.read_back(target), rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_foreign_export_is_bound_by_header_name(root, tmp_path, multiline):
-    text = BYTE_ORDER_MARK + 'Quantity,Note,NameProduct,TotalSale,IdProduct\r\n2.5,x,"tea, green",9,7\r\n,,,,8\r\n'
+@pytest.mark.parametrize("name", ["tea, green", "tea,\ngreen"])
+def test_a_foreign_export_is_bound_by_header_name_and_split_where_it_can_be(spark, root, tmp_path, name):
+    text = f'{BYTE_ORDER_MARK}Quantity,Note,NameProduct,TotalSale,IdProduct\r\n2.5,x,"{name}",9,7\r\n,,,,8\r\n'
     (tmp_path / "export.csv").write_bytes(text.encode())
-    export = FLAT_EXPORT.read(root / "export.csv", multiline)
-    assert export.columns == ["quantity", "product_name", "product_id"]
-    assert values(export, "product_id", "product_name", "quantity") == [(7, "tea, green", 2.5), (8, None, None)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "60"}):
+        export = FLAT_EXPORT.read(root / "export.csv")
+        assert export.columns == ["quantity", "product_name", "product_id"]
+        assert values(export, "product_id", "product_name", "quantity") == [(7, name, 2.5), (8, None, None)]
+        assert export.rdd.getNumPartitions() == (1 if "\n" in name else 2)
 
 
 def test_export_files_with_different_headers_fail_instead_of_mixing_columns(root, tmp_path):
@@ -186,19 +196,21 @@ def test_extreme_values_survive_the_database(spark, tmp_path):
     shop.sell("9999-12-31 23:59:59.999999", *(item(None, *pair, "1.000001") for pair in zip(names, quantities)))
     for line, line_id in zip(shop.rows["sale_detail"], (-(2**63), -1, 0, 2**63 - 1)):
         line["sale_detail_id"] = line_id
-    lines = values(ingestion.read_sales_database(spark, shop.write(tmp_path)), "sale_detail_id", "product_name", "quantity")
+    stored = ingestion.read_sales_database(spark, shop.write(tmp_path))
+    lines = values(stored, "sale_detail_id", "product_name", "quantity")
     assert [line[1:] for line in lines] == list(zip(names, [None, None, 5e-324, 1.7e308]))
 
 
 def test_a_database_with_the_tills_own_names_is_read_in_parallel(spark, seasonal_shop):
     header, detail = read_sales(spark, seasonal_shop)
     with embedded_copy(header.limit(0), detail.limit(0)) as embedded:
-        embedded.create_table("Sale", header.withColumnsRenamed(TILL_NAMES))
-        embedded.create_table("SaleDetails", detail.withColumnsRenamed(TILL_NAMES))
-        till = replace(embedded, header_table="Sale", detail_table="SaleDetails", connections=3)
+        till = replace(embedded, header_table="Sale", detail_table="SaleDetails", columns=TILL_NAMES, connections=3)
+        till.create_table(till.header_table, header)
+        till.create_table(till.detail_table, detail)
         with pytest.raises(SchemaError, match="sale_id is missing"):
-            till.read_sales(spark)
-        for read, stored in zip(replace(till, columns=TILL_NAMES).read_sales(spark), (header, detail)):
+            replace(till, columns={}).read_sales(spark)
+        assert "*GreaterThanOrEqual(CreateDate" in final_plan(till.read_sales(spark, since=date(2025, 1, 1))[0])
+        for read, stored in zip(till.read_sales(spark), (header, detail)):
             assert read.rdd.getNumPartitions() == 3
             assert_same_rows(read, stored)
 
@@ -207,7 +219,7 @@ def test_the_embedded_database_is_dropped_even_after_a_failure(spark, empty_shop
     with pytest.raises(ZeroDivisionError), embedded_copy(*read_sales(spark, empty_shop)) as embedded:
         raise ZeroDivisionError
     with pytest.raises(SPARK_FAILURES):
-        replace(embedded, url=embedded.url.removesuffix(";create=true")).read_sales(spark)
+        embedded.read_sales(spark)
 
 
 def test_connection_details_stay_out_of_logs_and_run_records():
