@@ -15,6 +15,7 @@ from shelfcast.errors import ShelfcastError
 from shelfcast.jobs import all_jobs
 from shelfcast.plans.monthly import (
     ExportedSales,
+    MonthlySales,
     Outputs,
     SalesSource,
     StoredSales,
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--changed-sales", metavar="DIR", help="the same, with its sale_change table applied")
     source.add_argument("--uploads", metavar="DIR", help="a folder of uploaded CSV files")
     source.add_argument("--export", metavar="PATH", help="a flat CSV export")
+    source.add_argument("--extract", metavar="DIR", help="a stored monthly extract")
     source.add_argument("--database", type=Path, metavar="FILE", help="a JSON file with the connection settings")
     forecast.add_argument("--output", required=True, metavar="DIR", help="where the model and the reports are kept")
     forecast.add_argument("--retrain", action="store_true", help="train even if a model is saved")
@@ -125,6 +127,8 @@ def _source(options: argparse.Namespace) -> SalesSource:
         return UploadedSales(options.uploads)
     if options.export:
         return ExportedSales(options.export)
+    if options.extract:
+        return MonthlySales(options.extract)
     return StoredSales(options.sales or options.changed_sales, with_changes=bool(options.changed_sales))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import product
@@ -61,7 +61,7 @@ class Forecaster:
     def score(self, features: DataFrame) -> DataFrame:
         """Add the encodings and ``prediction_log`` to feature rows."""
         if self.encodings is None:
-            raise ShelfcastError("this model has no encodings; call with_encodings() first")
+            raise ShelfcastError("this model has no encodings; call ready_for() first")
         return self.trees.transform(with_vector(self.encodings.apply(features), self.spec)).drop(VECTOR)
 
     def forecast(self, upcoming: DataFrame) -> DataFrame:
@@ -70,10 +70,14 @@ class Forecaster:
             {"date": F.col("month_start"), "predicted_quantity": whole_units(PREDICTION)}
         )
 
-    def with_encodings(self, train: DataFrame) -> Forecaster:
-        """The same trees with encodings fitted anew on ``train``, for a model that was saved without."""
+    def ready_for(self, spec: FeatureSpec, training_rows: Callable[[], DataFrame]) -> Forecaster:
+        """Check that a loaded model reads the features of ``spec``, and rebuild its encodings if it has none."""
+        if self.spec.model_columns != spec.model_columns:
+            raise ShelfcastError(f"the saved model expects other features than the settings give: {self.spec}")
+        if self.encodings:
+            return self
         logger.warning("The saved model has no encodings; rebuilding them from the rows before the split date")
-        encodings = fit_encodings(train, self.spec)
+        encodings = fit_encodings(training_rows(), self.spec)
         if encodings.global_mean is None:
             raise NotEnoughHistory("there are no training rows to rebuild the encodings from")
         return replace(self, encodings=encodings)

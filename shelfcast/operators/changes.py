@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import join_on_keys, restrict_to
-from shelfcast.operators.rollup import join_sale_lines
+from shelfcast.operators.rollup import is_counted_sale, join_counted_sales
 from shelfcast.schemas import ID, SALE_HEADER
+from shelfcast.settings import SalesScope
 
 DELETE = "delete"
 
@@ -47,11 +48,12 @@ def as_unchanged(stored: DataFrame) -> DataFrame:
     return stored.withColumn("change_id", F.lit(None).cast(ID))
 
 
-def current_lines(header: DataFrame, detail: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sale lines once all changes are applied.
+def current_lines(header: DataFrame, detail: DataFrame, changes: DataFrame, scope: SalesScope) -> DataFrame:
+    """The lines of the sales that are in scope once all changes are applied.
 
     Removing a changed sale's header is enough to drop its stored lines, so the large detail table
     passes through one join only.
     """
     untouched = header.join(changes.select("sale_id").distinct(), "sale_id", "left_anti")
-    return as_unchanged(join_sale_lines(untouched, detail)).unionByName(changed_lines(latest_changes(changes)))
+    changed = changed_lines(latest_changes(changes).where(is_counted_sale(scope)))
+    return as_unchanged(join_counted_sales(untouched, detail, scope)).unionByName(changed)

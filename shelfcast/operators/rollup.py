@@ -13,6 +13,7 @@ from shelfcast.functions.dates import day_literal, month_start
 from shelfcast.functions.names import clean_name
 from shelfcast.functions.numbers import finite, mean_price
 from shelfcast.schemas import COMPANY_PRODUCT, PRICE, SERIES_MONTH, SERIES_MONTH_BY_ID
+from shelfcast.session import fits_broadcast
 from shelfcast.settings import SalesScope
 from shelfcast.sources.scratch import Measured, stage
 
@@ -33,11 +34,15 @@ def join_sale_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
     return detail.join(header, "sale_id")
 
 
+def is_company(scope: SalesScope) -> Column:
+    """Whether a row belongs to the scope's company or, if that is every company, to any."""
+    company = F.col("company_id")
+    return company.isNotNull() if scope.company_id is None else company == scope.company_id
+
+
 def is_counted_sale(scope: SalesScope) -> Column:
     """Whether a sale's company, status and date are in scope."""
-    company = F.col("company_id")
-    ours = company.isNotNull() if scope.company_id is None else company == scope.company_id
-    counted = ours & (F.col("created_at") >= day_literal(scope.history_start).cast("timestamp_ntz"))
+    counted = is_company(scope) & (F.col("created_at") >= day_literal(scope.history_start).cast("timestamp_ntz"))
     return counted if scope.status_id is None else counted & (F.col("status_id") == scope.status_id)
 
 
@@ -46,6 +51,21 @@ def in_scope(scope: SalesScope) -> Column:
     return is_counted_sale(scope) & (F.col("unit_price") > F.lit(scope.price_floor).cast(PRICE))
 
 
+def join_counted_sales(header: DataFrame, detail: DataFrame, scope: SalesScope) -> DataFrame:
+    """:func:`join_sale_lines` for the sales in scope only, moving as little of the detail table as possible.
+
+    The planner cannot tell how few headers a company has, and would shuffle every company's lines to
+    find out. Staging those headers shows their size, so a small company's are broadcast instead. Their
+    id range lets the scan skip the lines of older history.
+    """
+    sales = header.where(is_counted_sale(scope))
+    if fits_broadcast(sales):
+        return join_sale_lines(sales, detail)
+    ids = Measured(sales, first=F.min("sale_id"), last=F.max("sale_id"))
+    staged = stage(ids.table, "sales")
+    return join_sale_lines(staged, detail.where(F.col("sale_id").between(ids["first"], ids["last"])))
+
+
 def with_series_month(lines: DataFrame) -> DataFrame:
     """Add ``month_start`` and clean ``product_name``, keeping the name as typed in ``raw_name``."""
     name = F.col("product_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,10 @@ def comparison_report(
         export = load_export(Location(spark, export_csv), folder)
     history = History(export_panel(export, settings.scope.price_floor), settings)
     model, _ = tune_forecaster(history.train, settings)
-    model.measure(history.examples)
+    model = model.with_metrics(model.measure(history.examples))
     rows = accuracy.comparison_rows(model.score(history.test), SERIES_BY_ID)
     COMPARISON_REPORT.publish(rows, folder / "comparison_report")
+    (folder / "runs").add_json("backtest", {"learner": asdict(model.learner), "metrics": model.metrics})
     return rows
 
 
@@ -77,11 +78,11 @@ def export_model_input(spark: SparkSession, data_dir: PathName, *, settings: Set
     return encoded_examples(_history(spark, data_dir, settings))
 
 
-def grid_search_r2(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID) -> DataFrame:
+def grid_search_r2(
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID, model_dir: PathName | None = None
+) -> DataFrame:
     """Every back-test candidate's R2 on every time-ordered fold, with the winner marked."""
-    by_r2 = replace(settings, search=replace(settings.search, metric="r2"))
-    _, result = tune_forecaster(_history(spark, data_dir, settings).train, by_r2)
-    return result.table(spark)
+    return _history(spark, data_dir, settings).search("r2", model_dir)
 
 
 def backtest_metrics(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_BACKTEST) -> DataFrame:

@@ -10,31 +10,39 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.model.bundle import ModelStore
-from shelfcast.model.forecaster import fit_forecaster
-from shelfcast.model.review import review_fresh
+from shelfcast.model.forecaster import Forecaster, fit_forecaster
+from shelfcast.model.review import review_fresh, review_saved
 from shelfcast.operators.features import TRAIN, add_features, add_row_features, split_complete
 from shelfcast.operators.horizon import upcoming_features
 from shelfcast.operators.purchasing import in_list_order, purchase_rows
-from shelfcast.operators.rollup import monthly_extract
-from shelfcast.plans.history import stored_lines
-from shelfcast.schemas import SERIES
+from shelfcast.plans.history import stored_extract
+from shelfcast.schemas import COUNT, DAY, SERIES, SERIES_COLUMNS, record
 from shelfcast.session import side_by_side
 from shelfcast.settings import QUICK, Settings
 from shelfcast.sources.csv_files import PURCHASE_LIST
-from shelfcast.sources.files import Location, PathName, unique_name
+from shelfcast.sources.files import Location, PathName
 from shelfcast.sources.scratch import output_folder, scratch_folder, stage
+from shelfcast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+_RESULT = record(date=DAY, **SERIES_COLUMNS, train_rows=COUNT, predicted_quantity=COUNT)
+
 
 def forecast_all_companies(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, output_dir: PathName | None = None
+    spark: SparkSession,
+    data_dir: PathName,
+    *,
+    settings: Settings = QUICK,
+    output_dir: PathName | None = None,
+    force_retrain: bool = False,
 ) -> DataFrame:
     """Give every company its own model, verdict and purchase list, and return all their forecasts.
 
     Extraction and features are computed for all companies together and stored by company. Each model
     is then a distributed fit that reads only its company's files, so a company with most of the sales
-    gets most of the cluster. One with too little history is skipped and keeps null quantities.
+    gets most of the cluster. A saved model is used as it is, so a stopped run does not start over. A
+    company with too little history is skipped and keeps null quantities.
     """
     examples, upcoming, companies = _prepare(spark, data_dir, settings)
     folder, scored = output_folder(spark, output_dir), scratch_folder(spark, "company-forecasts").make_folder()
@@ -42,27 +50,29 @@ def forecast_all_companies(
     def serve(company: Row) -> None:
         own, home = F.col("company_id") == company.company_id, folder / f"company_{company.company_id}"
         report = company.asDict()
-        if company.trained:
-            report |= _train_and_publish(examples.where(own), upcoming.where(own), settings, home, scored / home.name)
-        else:
+        if company.skipped:
             logger.warning("Company %d is skipped: it has %d training rows", company.company_id, company.train_rows)
-        (home / "runs" / f"{unique_name('run')}.json").write_json(report)
+        else:
+            model, verdict = _load_or_fit(examples.where(own), home, settings, force_retrain)
+            forecast = model.forecast(upcoming.where(own)).withColumn("train_rows", F.lit(company.train_rows))
+            stored = write_table(forecast.to(_RESULT), scored / home.name)
+            PURCHASE_LIST.publish(in_list_order(purchase_rows(stored, settings.missing_name)), home / "purchase_list")
+            report |= verdict.asDict()
+        (home / "runs").add_json("run", report)
 
     # The largest companies start first, so that the small ones fill the gaps they leave.
     queue = sorted(companies.collect(), key=lambda company: -company.train_rows)
     side_by_side(spark, serve, queue, settings.parallel_fits)
 
-    no_quantity = F.lit(None).cast("bigint").alias("predicted_quantity")
-    skipped = upcoming.join(companies.where(~F.col("trained")), "company_id").select(
-        F.col("month_start").alias("date"), *SERIES, "train_rows", no_quantity
-    )
-    return spark.read.schema(skipped.schema).parquet(str(scored), recursiveFileLookup=True).unionByName(skipped)
+    skipped = upcoming.join(companies.where("skipped"), "company_id").withColumnRenamed("month_start", "date")
+    forecasts = spark.read.schema(_RESULT).parquet(str(scored), recursiveFileLookup=True)
+    return forecasts.unionByName(skipped.select("date", *SERIES, "train_rows"), allowMissingColumns=True)
 
 
 def _prepare(spark: SparkSession, data_dir: PathName, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All companies' complete rows and next month's rows, and one row per company on whether to train it."""
     spec = settings.features
-    panel = monthly_extract(stored_lines(spark, data_dir), replace(settings.scope, company_id=None)).rows
+    panel = stored_extract(spark, data_dir, replace(settings.scope, company_id=None)).rows
     calendar = stage(panel.groupBy("company_id").agg(F.max("month_start").alias("latest_month")), "company-months")
     # Ranges of the series key suit the series windows and also keep each company in few files.
     panel = panel.join(calendar, "company_id").repartitionByRange(*SERIES)
@@ -74,21 +84,18 @@ def _prepare(spark: SparkSession, data_dir: PathName, settings: Settings) -> tup
 
     sizes = examples.groupBy("company_id").agg(F.count_if(F.col("split") == TRAIN).alias("train_rows"))
     companies = calendar.select("company_id").join(sizes, "company_id", "left").fillna({"train_rows": 0})
-    companies = companies.withColumn("trained", F.col("train_rows") > settings.search.folds)
+    companies = companies.withColumn("skipped", F.col("train_rows") <= settings.search.folds)
     return examples, upcoming, stage(companies, "companies")
 
 
-def _train_and_publish(
-    examples: DataFrame, upcoming: DataFrame, settings: Settings, home: Location, forecast_folder: Location
-) -> dict:
-    """Fit, judge and save one company's model and publish its list. Returns the quality verdict."""
-    model = fit_forecaster(examples.where(F.col("split") == TRAIN), settings)
+def _load_or_fit(examples: DataFrame, home: Location, settings: Settings, refit: bool) -> tuple[Forecaster, Row]:
+    """One company's model and the verdict on it."""
+    models, subject = ModelStore(home / "model"), f"The model of {home.name}"
+    train = examples.where(F.col("split") == TRAIN)
+    if not refit and (saved := models.find()):
+        model = saved.ready_for(settings.features, lambda: train)
+        return model, review_saved(home.spark, model, settings.quality, subject)
+    model = fit_forecaster(train, settings)
     accuracy = model.measure(examples)
-    ModelStore(home / "model").save(model.with_metrics(accuracy))
-
-    train_rows = F.lit(model.train_rows).cast("bigint")
-    forecast = model.forecast(upcoming).select("date", *SERIES, train_rows.alias("train_rows"), "predicted_quantity")
-    forecast.write.parquet(str(forecast_folder))
-    stored = home.spark.read.schema(forecast.schema).parquet(str(forecast_folder))
-    PURCHASE_LIST.publish(in_list_order(purchase_rows(stored, settings.missing_name)), home / "purchase_list")
-    return review_fresh(home.spark, accuracy, settings.quality, f"The model of {home.name}").asDict()
+    models.save(model.with_metrics(accuracy))
+    return model, review_fresh(home.spark, accuracy, settings.quality, subject)

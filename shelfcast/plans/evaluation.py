@@ -108,7 +108,8 @@ def rolling_origin_backtest(
 def forecast_vs_realized(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
     """The forecast from the stored sales against what the change feed then brought for that month."""
     history = History.stored(spark, data_dir, settings)
-    forecast, month = history.forecast(history.fit), F.add_months(day_literal(history.latest_month), 1)
-    start, end = month.cast("timestamp_ntz"), F.add_months(month, 1).cast("timestamp_ntz")
-    lines = lines_after_changes(spark, data_dir).where((F.col("created_at") >= start) & (F.col("created_at") < end))
-    return accuracy.reconcile(forecast, demand_lines(lines, settings.scope)).select(month.alias("date"), "*")
+    month = history.latest_month and shift_month(history.latest_month, 1)
+    scope = replace(settings.scope, history_start=month or date.max)
+    lines = demand_lines(lines_after_changes(spark, data_dir, scope), scope)
+    realized = lines.where(F.col("month_start") == day_literal(month))
+    return accuracy.reconcile(history.forecast(history.fit), realized).select(day_literal(month).alias("date"), "*")

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.rollup import demand_lines, monthly_extract, product_regularity
-from shelfcast.plans.history import stored_lines
+from shelfcast.operators.rollup import product_regularity
+from shelfcast.plans.history import stored_demand, stored_extract
 from shelfcast.schemas import SERIES
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
@@ -18,12 +18,12 @@ from shelfcast.sources.tables import publish_table
 
 def extract_monthly_sales(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Monthly quantity and mean price per regularly sold product, branch and warehouse, newest month first."""
-    return monthly_extract(stored_lines(spark, data_dir), settings.scope).rows.orderBy(F.desc("month_start"), *SERIES)
+    return stored_extract(spark, data_dir, settings.scope).rows.orderBy(F.desc("month_start"), *SERIES)
 
 
 def extract_by_raw_name(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The monthly extract with one row per name as typed, to reconcile it with a roll-up made in the database."""
-    return monthly_extract(stored_lines(spark, data_dir), replace(settings.scope, by_raw_name=True)).rows
+    return stored_extract(spark, data_dir, replace(settings.scope, by_raw_name=True)).rows
 
 
 def extract_all_companies(
@@ -33,13 +33,13 @@ def extract_all_companies(
 
     Ranges of the series key spread a large company over many tasks and keep a small one in few files.
     """
-    extract = monthly_extract(stored_lines(spark, data_dir), replace(settings.scope, company_id=None))
+    extract = stored_extract(spark, data_dir, replace(settings.scope, company_id=None))
     target = output_folder(spark, output_dir) / "monthly_extract"
     return publish_table(extract.rows.repartitionByRange(*SERIES), target, partition_by=["company_id"])
 
 
 def eligible_products(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """In how many months each product sold, and whether that is enough to forecast it."""
-    lines = demand_lines(stored_lines(spark, data_dir), settings.scope).withColumn("line_count", F.lit(1))
+    lines = stored_demand(spark, data_dir, settings.scope).withColumn("line_count", F.lit(1))
     products = product_regularity(lines, settings.scope.min_months).drop("rollup_rows")
     return products if settings.scope.company_id is None else products.drop("company_id")

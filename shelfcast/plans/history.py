@@ -3,35 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ShelfcastError
 from shelfcast.functions.dates import day_literal
 from shelfcast.model.bundle import ModelStore
-from shelfcast.model.forecaster import Forecaster, fit_forecaster
+from shelfcast.model.forecaster import Forecaster, fit_forecaster, tune_forecaster
 from shelfcast.operators import horizon
 from shelfcast.operators.changes import current_lines
 from shelfcast.operators.features import TEST, TRAIN, add_features, add_row_features, split_complete
-from shelfcast.operators.rollup import Extract, join_sale_lines, monthly_extract
+from shelfcast.operators.rollup import (
+    Extract,
+    demand_lines,
+    in_scope,
+    join_counted_sales,
+    join_sale_lines,
+    monthly_extract,
+)
 from shelfcast.schemas import PREDICTION
-from shelfcast.settings import Settings
-from shelfcast.sources.files import PathName
+from shelfcast.settings import SalesScope, Settings
+from shelfcast.sources.files import Location, PathName
 from shelfcast.sources.scratch import output_folder, stage
 from shelfcast.sources.tables import read_sales, read_table
 
 
-def stored_lines(spark: SparkSession, data_dir: PathName) -> DataFrame:
+def all_stored_lines(spark: SparkSession, data_dir: PathName) -> DataFrame:
     """Every stored sale line with its header's columns."""
     return join_sale_lines(*read_sales(spark, data_dir))
 
 
-def lines_after_changes(spark: SparkSession, data_dir: PathName) -> DataFrame:
-    """The stored sale lines with the change feed applied."""
-    return current_lines(*read_sales(spark, data_dir), read_table(spark, data_dir, "sale_change"))
+def stored_lines(spark: SparkSession, data_dir: PathName, scope: SalesScope) -> DataFrame:
+    """The stored sale lines in scope."""
+    return join_counted_sales(*read_sales(spark, data_dir), scope).where(in_scope(scope))
+
+
+def lines_after_changes(spark: SparkSession, data_dir: PathName, scope: SalesScope) -> DataFrame:
+    """The sale lines in scope once the change feed is applied."""
+    changes = read_table(spark, data_dir, "sale_change")
+    return current_lines(*read_sales(spark, data_dir), changes, scope).where(in_scope(scope))
+
+
+def stored_demand(spark: SparkSession, data_dir: PathName, scope: SalesScope) -> DataFrame:
+    """The stored lines in scope that name a product, with their month and cleaned name."""
+    return demand_lines(stored_lines(spark, data_dir, scope), scope)
+
+
+def stored_extract(spark: SparkSession, data_dir: PathName, scope: SalesScope) -> Extract:
+    """The monthly extract of the stored sales."""
+    return monthly_extract(stored_lines(spark, data_dir, scope), scope)
 
 
 class History:
@@ -53,7 +76,7 @@ class History:
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: PathName, settings: Settings) -> History:
-        return cls.of_lines(stored_lines(spark, data_dir), settings)
+        return cls.of_extract(stored_extract(spark, data_dir, settings.scope), settings)
 
     @cached_property
     def row_count(self) -> int:
@@ -112,9 +135,7 @@ class History:
 
     def adopt(self, saved: Forecaster) -> Forecaster:
         """Make a loaded model ready to score this history, rebuilding its encodings if it has none."""
-        if saved.spec.model_columns != self.settings.features.model_columns:
-            raise ShelfcastError(f"the saved model expects other features than the settings give: {saved.spec}")
-        return saved if saved.encodings else saved.with_encodings(self.train)
+        return saved.ready_for(self.settings.features, lambda: self.train)
 
     def fit_and_save(self, models: ModelStore) -> Forecaster:
         """Fit without tuning, measure, and save the model with its metrics."""
@@ -123,6 +144,15 @@ class History:
         models.save(model)
         return model
 
+    def search(self, metric: str, model_dir: PathName | None) -> DataFrame:
+        """Tune by ``metric`` and return every score. The refitted winner is saved if there is a ``model_dir``."""
+        spark, settings = self.panel.sparkSession, self.settings
+        model, result = tune_forecaster(self.train, replace(settings, search=replace(settings.search, metric=metric)))
+        accuracy = model.measure(self.examples)
+        if model_dir is not None:
+            ModelStore(Location(spark, model_dir)).save(model.with_metrics(accuracy))
+        return result.table(spark)
+
     def saved_model(self, model_dir: PathName | None) -> Forecaster:
         """The model saved in ``model_dir``, which must exist. With ``None``, one is fitted and saved first."""
         models = ModelStore(output_folder(self.panel.sparkSession, model_dir))

@@ -89,7 +89,7 @@ def retrain_and_promote(
         return models.find() or History.stored(spark, data_dir, settings).fit_and_save(models)
 
     def retrain() -> tuple[History, History, Forecaster]:
-        current = History.of_lines(lines_after_changes(spark, data_dir), settings)
+        current = History.of_lines(lines_after_changes(spark, data_dir, settings.scope), settings)
         if current.latest_month is None:
             raise NotEnoughHistory("the current sales have no rows to retrain on")
         trial_start = shift_month(current.latest_month, 1 - trial_months)

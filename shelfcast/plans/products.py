@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import catalog
-from shelfcast.operators.rollup import demand_lines, monthly_extract
-from shelfcast.plans.history import stored_lines
+from shelfcast.plans.history import stored_demand, stored_extract
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.tables import read_table
@@ -19,9 +18,9 @@ def product_name_variants(spark: SparkSession, data_dir: PathName) -> DataFrame:
 
 def reused_product_ids(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The product ids that were sold under several names, and whose history is therefore split."""
-    return catalog.reused_ids(monthly_extract(stored_lines(spark, data_dir), settings.scope).rows)
+    return catalog.reused_ids(stored_extract(spark, data_dir, settings.scope).rows)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Product ids grouped by shared or handed-on names, so that renumbered products can be reviewed."""
-    return catalog.identity_groups(demand_lines(stored_lines(spark, data_dir), settings.scope))
+    return catalog.identity_groups(stored_demand(spark, data_dir, settings.scope))

@@ -12,8 +12,8 @@ from shelfcast.functions.dates import day_literal
 from shelfcast.operators import audit, monitoring, sketches
 from shelfcast.operators.encoding import fit_encodings
 from shelfcast.operators.features import add_row_features
-from shelfcast.operators.rollup import in_scope, keep_eligible
-from shelfcast.plans.history import History, stored_lines
+from shelfcast.operators.rollup import keep_eligible
+from shelfcast.plans.history import History, all_stored_lines, stored_lines
 from shelfcast.schemas import LABEL, MEASURES
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
@@ -31,7 +31,7 @@ def stage_row_counts(spark: SparkSession, data_dir: PathName, *, settings: Setti
 
     The lines are joined once; the later line counts are sums over their monthly roll-up.
     """
-    rollup = stage(audit.rollup_with_rest(stored_lines(spark, data_dir), settings.scope), "rollup")
+    rollup = stage(audit.rollup_with_rest(all_stored_lines(spark, data_dir), settings.scope), "rollup")
     extract = keep_eligible(rollup, settings.scope.min_months)
     lines, train, test = F.sum("line_count"), F.sum("train_rows"), F.sum("test_rows")
     dated_lines = F.sum(F.when(F.isnotnull("month_start"), F.col("line_count")))
@@ -75,7 +75,7 @@ def feature_drift(spark: SparkSession, data_dir: PathName, *, settings: Settings
 def approx_monthly_assortment(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """About how many sales, products and product-sites each company has per month, to size its forecast run."""
     every_company = replace(settings.scope, company_id=None)
-    return sketches.monthly_assortment(stored_lines(spark, data_dir).where(in_scope(every_company)))
+    return sketches.monthly_assortment(stored_lines(spark, data_dir, every_company))
 
 
 def approx_feature_quantiles(
@@ -94,7 +94,7 @@ def approx_frequent_products(
     spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, min_share: float = 0.01
 ) -> DataFrame:
     """The products that dominate each warehouse's sale lines, where a wrong forecast matters most."""
-    return sketches.frequent_products(stored_lines(spark, data_dir).where(in_scope(settings.scope)), min_share)
+    return sketches.frequent_products(stored_lines(spark, data_dir, settings.scope), min_share)
 
 
 def _series_profiles(history: History) -> DataFrame:

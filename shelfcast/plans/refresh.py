@@ -54,7 +54,7 @@ def refresh_monthly_panel(
     ledger = ExtractLedger(settings.scope)
     with transaction(output_folder(spark, output_dir) / "panel_ledger") as tables:
         if not ledger.is_open(tables):
-            ledger.open(tables, stored_lines(spark, data_dir))
+            ledger.open(tables, stored_lines(spark, data_dir, settings.scope))
             EXTRACT.replace(tables, ledger.extract(tables))
         before = EXTRACT.read(tables)
         touched = ledger.update(tables, read_table(spark, data_dir, "sale_change"))
@@ -73,7 +73,7 @@ def refresh_features(
     ledger, derive = ExtractLedger(settings.scope), partial(add_features, spec=settings.features)
     with transaction(output_folder(spark, output_dir) / "feature_ledger") as tables:
         if not ledger.is_open(tables):
-            ledger.open(tables, stored_lines(spark, data_dir))
+            ledger.open(tables, stored_lines(spark, data_dir, settings.scope))
             FEATURES.replace(tables, derive(ledger.extract(tables)))
         touched = ledger.update(tables, read_table(spark, data_dir, "sale_change"))
         FEATURES.refresh(tables, touched, ledger.extract(tables), derive)

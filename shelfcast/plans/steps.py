@@ -9,28 +9,30 @@ from shelfcast.functions.dates import day_literal
 from shelfcast.operators.export_rollup import export_panel, parse_dates
 from shelfcast.operators.horizon import is_recent
 from shelfcast.operators.joins import restrict_to
-from shelfcast.operators.rollup import demand_lines, in_scope, monthly_rollup, product_regularity
-from shelfcast.plans.history import History, stored_lines
+from shelfcast.operators.rollup import monthly_rollup, product_regularity
+from shelfcast.plans.history import History, all_stored_lines, stored_demand, stored_lines
 from shelfcast.schemas import COMPANY_PRODUCT, MEASURES, SALE_LINE, SERIES, SERIES_MONTH
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import read_table
 
+_LINE_COLUMNS = ("sale_detail_id", "sale_id", "status_id", *SALE_LINE.names)
+
 
 def joined_sale_lines(spark: SparkSession, data_dir: PathName) -> DataFrame:
     """Every stored line that has a sale, with that sale's date, site and status."""
-    return stored_lines(spark, data_dir).select("sale_detail_id", "sale_id", "status_id", *SALE_LINE.names)
+    return all_stored_lines(spark, data_dir).select(*_LINE_COLUMNS)
 
 
 def scoped_sale_lines(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The lines that pass the tests on company, status, price and date."""
-    return joined_sale_lines(spark, data_dir).where(in_scope(settings.scope))
+    return stored_lines(spark, data_dir, settings.scope).select(*_LINE_COLUMNS)
 
 
 def eligible_sale_lines(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The lines behind the monthly extract, each with the month and cleaned name that it is counted under."""
-    demand = demand_lines(stored_lines(spark, data_dir), settings.scope)
+    demand = stored_demand(spark, data_dir, settings.scope)
     lines = stage(demand.select("sale_detail_id", "sale_id", *SERIES_MONTH, *MEASURES), "demand")
     products = product_regularity(lines.withColumn("line_count", F.lit(1)), settings.scope.min_months)
     return restrict_to(lines, stage(products.where("eligible").select(*COMPANY_PRODUCT), "eligible"))
@@ -38,7 +40,7 @@ def eligible_sale_lines(spark: SparkSession, data_dir: PathName, *, settings: Se
 
 def all_products_rollup(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The monthly roll-up with its line counts, including the products that sell too rarely to be forecast."""
-    return monthly_rollup(demand_lines(stored_lines(spark, data_dir), settings.scope))
+    return monthly_rollup(stored_demand(spark, data_dir, settings.scope))
 
 
 def forecast_calendar(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:

@@ -36,11 +36,12 @@ def train_forecaster(
     return accuracy.table(spark)
 
 
-def grid_search_mae(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID) -> DataFrame:
+def grid_search_mae(
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID, model_dir: PathName | None = None
+) -> DataFrame:
     """Every production candidate's mean absolute error on every time-ordered fold, with the winner marked."""
-    by_mae = replace(settings, search=replace(settings.search, metric="mae"))
-    _, result = tune_forecaster(History.stored(spark, data_dir, settings).train, by_mae)
-    return result.table(spark).select(
+    scores = History.stored(spark, data_dir, settings).search("mae", model_dir)
+    return scores.select(
         "leaves", "min_leaf_rows", "fold", "trees", "train_rows", "valid_rows", "mae", "mean_mae", "is_best"
     )
 

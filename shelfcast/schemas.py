@@ -19,7 +19,8 @@ MEASURES = ("quantity", "unit_price")
 LABEL = "quantity_log"
 PREDICTION = "prediction_log"
 
-ID = T.LongType()
+ID = COUNT = T.LongType()
+DAY = T.DateType()
 TEXT = T.StringType()
 DOUBLE = T.DoubleType()
 PRICE = T.DecimalType(18, 6)
@@ -32,6 +33,7 @@ def record(**columns: T.DataType) -> T.StructType:
 
 
 _SITE_COLUMNS = dict.fromkeys(SITE, ID)
+SERIES_COLUMNS = {**_SITE_COLUMNS, "product_id": ID, "product_name": TEXT}
 _SALE_COLUMNS = {"created_at": LOCAL_TIME, **_SITE_COLUMNS, "status_id": T.IntegerType()}
 _ITEM_COLUMNS = {"product_id": ID, "product_name": TEXT, "quantity": DOUBLE, "unit_price": PRICE}
 
@@ -47,6 +49,7 @@ SALE_CHANGE = record(
 )
 SALE_LINE = record(created_at=LOCAL_TIME, **_SITE_COLUMNS, **_ITEM_COLUMNS)
 SALES_EXPORT = record(create_date=TEXT, **_SITE_COLUMNS, product_id=ID, quantity=DOUBLE, unit_price=PRICE)
+MONTHLY_PANEL = record(month_start=DAY, **SERIES_COLUMNS, quantity=DOUBLE, unit_price=DOUBLE)
 EXPORT_FILE = record(file_name=TEXT, csv_text=TEXT)
 
 # Accuracy saved with a model. Older models carry only the three figures without a prefix.
@@ -59,14 +62,7 @@ SAVED_MODEL = record(
 
 # A forecast as it is kept on record, with the figures that explain it best.
 ISSUED_FORECAST = record(
-    date=T.DateType(),
-    **_SITE_COLUMNS,
-    product_id=ID,
-    product_name=TEXT,
-    unit_price=DOUBLE,
-    lag_1=DOUBLE,
-    roll_6=DOUBLE,
-    predicted_quantity=T.LongType(),
+    date=DAY, **SERIES_COLUMNS, unit_price=DOUBLE, lag_1=DOUBLE, roll_6=DOUBLE, predicted_quantity=COUNT
 )
 
 # What the till system calls the columns, in its database and in the headers of its CSV files.

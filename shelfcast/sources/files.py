@@ -112,6 +112,10 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def add_json(self, label: str, content: dict) -> None:
+        """Add a JSON file to this folder, under a name that sorts by time."""
+        (self / f"{unique_name(label)}.json").write_json(content)
+
     def _open(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

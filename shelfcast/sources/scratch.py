@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from shelfcast.errors import ShelfcastError
 from shelfcast.session import is_local
 from shelfcast.sources.files import Location, PathName, unique_name
+from shelfcast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -65,10 +66,7 @@ def output_folder(spark: SparkSession, output_dir: PathName | Location | None) -
 
 def stage(table: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once and return it as stored."""
-    spark, schema = table.sparkSession, table.schema
-    path = str(scratch_folder(spark, label))
-    table.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(schema).parquet(path)
+    return write_table(table, scratch_folder(table.sparkSession, label), partition_by)
 
 
 class Measured:

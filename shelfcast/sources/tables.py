@@ -30,8 +30,20 @@ def read_sales(spark: SparkSession, data_dir: PathName) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "sale_header"), read_table(spark, data_dir, "sale_detail")
 
 
+def write_table(table: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``table`` as Parquet into a new folder, and return it as stored."""
+    table.write.parquet(str(folder), partitionBy=list(partition_by))
+    return _read_back(table, folder)
+
+
 def publish_table(table: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``table`` as Parquet in place of an earlier one, and return it as stored."""
+    """Like :func:`write_table`, in place of an earlier table."""
     with publishing(target) as incoming:
         table.write.parquet(str(incoming), partitionBy=list(partition_by))
-    return table.sparkSession.read.schema(table.schema).parquet(str(target)).select(*table.columns)
+    return _read_back(table, target)
+
+
+def _read_back(table: DataFrame, folder: Location) -> DataFrame:
+    stored = table.sparkSession.read.schema(table.schema).parquet(str(folder))
+    # Spark puts partition columns last.
+    return stored if stored.columns == table.columns else stored.select(*table.columns)

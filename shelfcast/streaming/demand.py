@@ -60,7 +60,7 @@ def stream_eligible_products(
     ledger = ExtractLedger(scope, grain=("month_start", *COMPANY_PRODUCT))
     with transaction(home) as start:
         if not ledger.is_open(start):
-            ledger.open(start, stored_lines(spark, data_dir))
+            ledger.open(start, stored_lines(spark, data_dir, settings.scope))
             start.replace(OPENING_PRODUCTS, ledger.products.read(start))
     current = follow(spark, data_dir, "sale_change", feed, home, ledger.update)
     moves = eligibility_moves(current.read(OPENING_PRODUCTS), ledger.products.read(current), scope.min_months)
@@ -84,7 +84,7 @@ def stream_forecast_refresh(
     models = ModelStore(home / "model" if model_dir is None else Location(spark, model_dir))
     with transaction(home) as start:
         if not ledger.is_open(start):
-            ledger.open(start, stored_lines(spark, data_dir))
+            ledger.open(start, stored_lines(spark, data_dir, settings.scope))
         history = History(ledger.extract(start), settings)
         if not models.exists():
             history.fit_and_save(models)

@@ -42,7 +42,8 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark ignores a file that is dated a week before the newest one.
+        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.parquet(str(Location(spark, self.folder).require()))
 
 

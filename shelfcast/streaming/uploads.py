@@ -11,7 +11,7 @@ from shelfcast.operators.uploads import accepted_lines, validate_uploads, reject
 from shelfcast.schemas import SALE_LINE, SERIES_MONTH_BY_ID, TEXT, record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import PathName
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import output_folder, stage
 from shelfcast.sources.store import Tables, transaction
 from shelfcast.streaming.feed import Feed, follow
 
@@ -33,13 +33,16 @@ def stream_export_files(
 def take_in_files(tables: Tables, files: DataFrame) -> None:
     """Validate the files whose text is new, keep their lines, and add the accepted ones to the monthly totals.
 
-    Copies are found by digest, so the texts themselves are never grouped.
+    Copies are found by digest, so the texts themselves are never grouped. The batch's digests and totals
+    are staged, which lets Spark look them up in the large tables without shuffling those.
     """
-    digests = files.groupBy(F.sha2("csv_text", 256).alias("digest")).agg(F.min("file_name").alias("file_name"))
-    new_files = tables.append(FILES, digests.join(tables.read(FILES), "digest", "left_anti"))
+    first_copies = files.groupBy(F.sha2("csv_text", 256).alias("digest")).agg(F.min("file_name").alias("file_name"))
+    digests = stage(first_copies, "digests")
+    seen = restrict_to(tables.read(FILES), digests.select("digest"))
+    new_files = tables.append(FILES, digests.join(seen, "digest", "left_anti"))
     validated = tables.append(LINES, validate_uploads(files.join(new_files, "file_name", "left_semi")))
 
-    added = monthly_totals(accepted_lines(validated))
+    added = stage(monthly_totals(accepted_lines(validated)), "added")
     so_far = restrict_to(tables.read(TOTALS), added.select(*SERIES_MONTH_BY_ID))
     tables.upsert(TOTALS, combine_totals(so_far, added), SERIES_MONTH_BY_ID)
 

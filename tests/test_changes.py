@@ -143,7 +143,7 @@ def test_the_live_forecast_equals_a_batch_forecast_with_the_same_model(spark, tm
             spark, inputs, settings=SMALL, feed=feed, output_dir=tmp_path, model_dir=tmp_path / "model"
         )
         model = ModelStore(Location(spark, tmp_path / "model")).load()
-        upcoming = History.of_lines(lines_after_changes(spark, inputs), SMALL).upcoming
+        upcoming = History.of_lines(lines_after_changes(spark, inputs, SMALL.scope), SMALL).upcoming
         assert_same_rows(live, model.forecast(upcoming).select(*live.columns))
     assert {34, 35} & set(values(live, "product_id")) == {34}
     assert len(list(tmp_path.glob("model/bundle-*"))) == 1

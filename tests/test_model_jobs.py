@@ -374,5 +374,9 @@ def test_each_company_gets_its_own_month_model_list_and_verdict(spark, seasonal_
     newcomer = everyone.where("company_id = 152")
     assert values(newcomer, "date", "train_rows", "predicted_quantity") == [(date(2026, 1, 1), 0, None)]
     reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("company_*/runs/*.json"))]
-    verdicts = [(report["trained"], report.get("low_quality")) for report in reports]
-    assert verdicts == [(True, False), (True, False), (False, None)]
+    verdicts = [(report["skipped"], report.get("low_quality")) for report in reports]
+    assert verdicts == [(False, False), (False, False), (True, None)]
+
+    again = companies.forecast_all_companies(spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
+    assert_same_rows(again, everyone)
+    assert len(list(tmp_path.glob("company_*/model/bundle-*"))) == 2

@@ -12,8 +12,16 @@ from shelfcast import cli
 from shelfcast.errors import NotEnoughHistory, SchemaError
 from shelfcast.jobs import all_jobs
 from shelfcast.model.bundle import ModelStore
-from shelfcast.plans import monthly_runs
-from shelfcast.plans.monthly import ExportedSales, Outputs, Step, StoredSales, UploadedSales, run_monthly_forecast
+from shelfcast.plans import extraction, monthly_runs
+from shelfcast.plans.monthly import (
+    ExportedSales,
+    MonthlySales,
+    Outputs,
+    Step,
+    StoredSales,
+    UploadedSales,
+    run_monthly_forecast,
+)
 from shelfcast.plans.monthly_runs import DrillStop, stop_at
 from shelfcast.plans.profiling_sql import STAGE_ROW_COUNTS
 from shelfcast.settings import Search
@@ -108,11 +116,14 @@ def test_the_earlier_list_outlives_a_stop_and_a_month_without_sales(spark, seaso
     assert folder_contents(published) == earlier
 
 
-def test_a_database_and_a_flat_export_give_the_same_list(spark, seasonal_shop, first_list, trained_outputs, tmp_path):
+def test_every_source_gives_the_same_list(spark, seasonal_shop, first_list, trained_outputs, tmp_path):
     with embedded_copy(*read_sales(spark, seasonal_shop)) as database:
         assert_same_rows(run_monthly_forecast(spark, database, trained_outputs, SMALL).purchases, first_list)
     offline = monthly_runs.monthly_forecast_from_export(spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
     assert_same_rows(offline, first_list)
+    extraction.extract_all_companies(spark, seasonal_shop, output_dir=tmp_path)
+    extract = MonthlySales(tmp_path / "monthly_extract")
+    assert_same_rows(run_monthly_forecast(spark, extract, trained_outputs, SMALL).purchases, first_list)
 
 
 def test_uploads_are_quarantined_trained_on_and_forecast(spark, seasonal_shop, tmp_path):
@@ -122,7 +133,7 @@ def test_uploads_are_quarantined_trained_on_and_forecast(spark, seasonal_shop, t
     assert values(quarantine, "reason", "raw_line") == [("bad_header", "not a header")]
 
 
-@pytest.mark.parametrize("source", [StoredSales, UploadedSales, ExportedSales])
+@pytest.mark.parametrize("source", [StoredSales, UploadedSales, ExportedSales, MonthlySales])
 def test_a_missing_input_fails_the_run(spark, outputs, tmp_path, source):
     with pytest.raises(FileNotFoundError):
         run_monthly_forecast(spark, source(tmp_path / "nowhere"), outputs, SMALL)
