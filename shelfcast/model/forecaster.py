@@ -87,7 +87,8 @@ class Forecaster:
         metrics = split_metrics(self.score(examples))
         splits = {row.split: row for row in sorted(metrics.collect(), reverse=True)}
         for row in splits.values():
-            logger.info("%s: %d rows, MAE %.3f, RMSE %.3f, R2 %s", row.split, row.n, row.mae, row.rmse, row.r2)
+            r2 = "undefined" if row.r2 is None else f"{row.r2:.3f}"
+            logger.info("%s: %d rows, MAE %.3f, RMSE %.3f, R2 %s", row.split, row.n, row.mae, row.rmse, r2)
         return Accuracy(splits)
 
     def with_metrics(self, accuracy: Accuracy) -> Forecaster:

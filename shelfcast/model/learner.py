@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import LABEL, PREDICTION
 from shelfcast.settings import FeatureSpec, TreeSettings
-from shelfcast.sources.scratch import shared_folder
+from shelfcast.sources.scratch import enable_checkpoints
 
 VECTOR = "feature_vector"
 
@@ -24,8 +24,8 @@ MAX_TASK_ROWS = 2_000_000
 
 def with_vector(encoded: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Pack the features into one vector. A missing feature, as a short series has, counts as 0."""
-    values = [F.coalesce(name, F.lit(0.0)) for name in spec.model_columns]
-    return encoded.withColumn(VECTOR, array_to_vector(F.array(*values)))
+    values = ", ".join(f"coalesce({name}, 0D)" for name in spec.model_columns)
+    return encoded.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
 def training_vectors(
@@ -38,7 +38,7 @@ def training_vectors(
     passes of a fit recover from a lost executor without going back to the sale lines.
     """
     spark = encoded.sparkSession
-    shared_folder(spark)
+    enable_checkpoints(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
     partitions = max(busy_cores, math.ceil(rows / MAX_TASK_ROWS), 1)
     placed = encoded.withColumn("_place", F.xxhash64(*identity))

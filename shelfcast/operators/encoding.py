@@ -33,11 +33,9 @@ class Encodings:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_te`` for every encoded column."""
-        for key, values in self.maps.items():
-            lookup = values.select(F.col("category").alias("_category"), F.col("encoded_value").alias(f"{key}_te"))
-            rows = rows.join(lookup, F.col(key).cast("string") == F.col("_category"), "left").drop("_category")
-        fallback = F.lit(self.global_mean).cast("double")
-        return rows.withColumns({f"{key}_te": F.coalesce(f"{key}_te", fallback) for key in self.maps})
+        for key in self.maps:
+            rows = self._look_up(rows, key, f"{key}_te")
+        return rows if self.global_mean is None else rows.fillna(self.global_mean, [f"{key}_te" for key in self.maps])
 
     def with_global_mean(self, rows: DataFrame) -> DataFrame:
         """Add ``global_mean`` as a column, for reports that show it beside the encodings."""
@@ -45,9 +43,7 @@ class Encodings:
 
     def with_unseen_flag(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``unseen``: whether a row's value of ``key`` has no encoding of its own."""
-        known = self.maps[key].select(F.col("category").alias("_category"))
-        matched = rows.join(known, F.col(key).cast("string") == F.col("_category"), "left")
-        return matched.withColumn("unseen", F.isnull("_category")).drop("_category")
+        return self._look_up(rows, key, "_value").withColumn("unseen", F.isnull("_value")).drop("_value")
 
     def table(self) -> DataFrame:
         """All maps in one table, told apart by ``key_name``."""
@@ -62,6 +58,10 @@ class Encodings:
         maps = _read_by_key(folder, keys, "category string, n bigint, encoded_value double")
         return cls(maps, global_mean, train_rows)
 
+    def _look_up(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        values = self.maps[key].selectExpr("category AS _category", f"encoded_value AS {name}")
+        return rows.join(values, F.expr(f"CAST({key} AS STRING) = _category"), "left").drop("_category")
+
 
 def categories_of(rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``key_name`` and textual ``category`` per input row and key, with the ``keep`` columns."""

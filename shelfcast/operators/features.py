@@ -7,9 +7,8 @@ partition by the calendar however skewed the sale lines were.
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -54,7 +53,7 @@ def history_features(window: WindowSpec, spec: FeatureSpec, rows_ahead: int = 0)
     Training and forecasting share this one definition. A series with an unknown name or site has no
     trustworthy history, so its features are null.
     """
-    identified = reduce(operator.and_, (F.col(column).isNotNull() for column in spec.series_columns))
+    identified = none_null(spec.series_columns)
     lags = [F.lag(LABEL, rows - rows_ahead).over(window) for rows in spec.lags]
     means = [F.avg(LABEL).over(window.rowsBetween(rows_ahead - rows, rows_ahead - 1)) for rows in spec.windows]
     return {name: F.when(identified, value) for name, value in zip(spec.history_columns, lags + means, strict=True)}
@@ -65,9 +64,9 @@ def add_features(panel: DataFrame, spec: FeatureSpec) -> DataFrame:
     return add_row_features(panel, spec).withColumns(history_features(series_window(panel, spec), spec))
 
 
-def is_complete(features: DataFrame) -> Column:
-    """Whether a row has no null in any column, as training requires."""
-    return reduce(operator.and_, (F.col(column).isNotNull() for column in features.columns))
+def none_null(columns: Sequence[str]) -> Column:
+    """Whether a row has a value in every one of the columns."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def split_of(split_date: date) -> Column:
@@ -76,5 +75,5 @@ def split_of(split_date: date) -> Column:
 
 
 def split_complete(features: DataFrame, split_date: date) -> DataFrame:
-    """The complete rows with their ``split``. Test rows keep the lags they read from train months."""
-    return features.where(is_complete(features)).withColumn("split", split_of(split_date))
+    """The rows without nulls, with their ``split``. Test rows keep the lags they read from train months."""
+    return features.dropna().withColumn("split", split_of(split_date))

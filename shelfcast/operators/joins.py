@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """Join on equally named ``keys`` and keep the left side's copy of them. For inner and left joins."""
+    """Join on equally named ``keys`` and keep the left side's copy of them. Not for right or full joins."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    if condition is not None:
-        matches.append(condition)
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    match = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    on = match if condition is None else match & condition
+    return left.join(right.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
 
 
 def restrict_to(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import months_apart
 from shelfcast.operators.accuracy import NEGLIGIBLE
 from shelfcast.operators.encoding import Encodings, categories_of
-from shelfcast.operators.features import TEST, TRAIN, is_complete, series_window, split_of
+from shelfcast.operators.features import TEST, TRAIN, none_null, series_window, split_of
 from shelfcast.operators.horizon import is_recent
 from shelfcast.session import small_frame
 from shelfcast.settings import Settings
@@ -27,7 +27,7 @@ def series_profiles(features: DataFrame, latest: Column, settings: Settings) ->
     marked = features.withColumns(
         {
             "_gap": F.greatest(months_apart(previous, month) - 1, F.lit(0)).cast("bigint"),
-            "_split": F.when(is_complete(features), split_of(settings.split_date)),
+            "_split": F.when(none_null(features.columns), split_of(settings.split_date)),
         }
     )
     profiles = marked.groupBy(*settings.features.series_columns).agg(

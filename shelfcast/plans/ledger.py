@@ -17,7 +17,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.errors import ShelfcastError
 from shelfcast.operators.changes import changed_lines, unapplied_changes
 from shelfcast.operators.joins import restrict_to
 from shelfcast.operators.rollup import demand_lines, monthly_rollup, product_regularity
@@ -77,15 +76,12 @@ class RollupLedger:
         self.rollup = DerivedTable("monthly_rollup", grain)
 
     def is_open(self, tables: Tables) -> bool:
-        """Whether the ledger has been opened. One that was opened under other rules cannot be continued."""
-        opened_for = tables.notes.get("scope")
-        if opened_for not in (None, repr(self.scope)):
-            raise ShelfcastError(f"these tables were built for {opened_for}; use a new folder for {self.scope}")
-        return opened_for is not None
+        """Whether the tables hold this ledger already. One of another scope is an error."""
+        tables.pin("scope", self.scope)
+        return DEMAND in tables
 
     def open(self, tables: Tables, lines: DataFrame) -> None:
         """Store the state that ``lines`` give before any change."""
-        tables.notes["scope"] = repr(self.scope)
         tables.replace(DEMAND, self._demand(lines))
         self.rollup.replace(tables, self._roll_up(tables.read(DEMAND)))
 

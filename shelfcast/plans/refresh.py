@@ -72,6 +72,7 @@ def refresh_features(
     """
     ledger, derive = ExtractLedger(settings.scope), partial(add_features, spec=settings.features)
     with transaction(output_folder(spark, output_dir) / "feature_ledger") as tables:
+        tables.pin("features", settings.features)
         if not ledger.is_open(tables):
             ledger.open(tables, stored_lines(spark, data_dir, settings.scope))
             FEATURES.replace(tables, derive(ledger.extract(tables)))

@@ -29,22 +29,26 @@ _staging_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDicti
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``, with Spark's own checkpoints enabled in it.
-
-    Only a local session may go without the setting; it then gets a temporary folder.
-    """
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without; it gets a temporary one."""
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
             if not is_local(spark):
                 raise ShelfcastError("set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="shelfcast-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+            folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's reliable checkpoints at the shared folder, unless they have a place already."""
+    with _setup_lock:
+        folder = shared_folder(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(str(folder))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """An unused path for intermediate data, which lasts until the application ends."""
     shared = shared_folder(spark)

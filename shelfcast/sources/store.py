@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from shelfcast.errors import ConcurrentWrite
+from shelfcast.errors import ConcurrentWrite, ShelfcastError
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.schemas import record
 from shelfcast.session import small_frame
@@ -68,6 +68,11 @@ class Tables:
         base = self._scan(layout["base"], StructType.fromJson(layout["schema"]))
         return _overlay(base, self._patches(layout, layout["patches"]), layout["key"]) if layout["patches"] else base
 
+    def pin(self, name: str, rules: object) -> None:
+        """Note the rules that the tables are built by. Tables that were built by others cannot be continued."""
+        if self.notes.setdefault(name, repr(rules)) != repr(rules):
+            raise ShelfcastError(f"{self._root} was built for {self.notes[name]}; use a new folder for {rules!r}")
+
     def declare(self, name: str, schema: StructType) -> None:
         """Make ``name`` an empty table unless it exists."""
         self._layouts.setdefault(name, {"schema": schema.jsonValue(), "base": [], "patches": []})

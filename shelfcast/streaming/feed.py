@@ -50,7 +50,7 @@ class Feed:
 def replay(table: DataFrame, folder: Location, batches: int = REPLAY_BATCHES) -> Feed:
     """Deal a stored table out into a feed of several batches. A restarted job finds the same files again."""
     if not folder.exists():
-        files_per_batch = max(math.ceil(table.rdd.getNumPartitions() / batches), 1)
+        files_per_batch = math.ceil(folder.spark.sparkContext.defaultParallelism / batches)
         with publishing(folder) as incoming:
             table.repartition(files_per_batch * batches).write.parquet(str(incoming))
     files = sum(name.endswith(".parquet") for name in folder.children())
