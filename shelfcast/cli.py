@@ -136,5 +136,7 @@ def _settings(options: argparse.Namespace, quick: Settings) -> Settings:
     full = PRODUCTION if quick.features.by_name else BACKTEST
     settings = quick if options.quick else full
     if options.company is not None:
+        if settings.scope.company_id is None:
+            raise ShelfcastError("the back-test always covers every company in the export")
         settings = replace(settings, scope=replace(settings.scope, company_id=options.company))
     return replace(settings, split_date=options.split_date or settings.split_date)

@@ -46,6 +46,7 @@ class ModelStore:
             "folder": name,
             "features": asdict(model.spec),
             "learner": asdict(model.learner),
+            "company_id": model.company_id,
             "split_date": model.split_date.isoformat(),
             "train_rows": model.train_rows,
             "has_encodings": model.encodings is not None,
@@ -74,6 +75,7 @@ class ModelStore:
             trees=GBTRegressionModel.load(str(folder / "trees")),
             spec=spec,
             learner=TreeSettings(**description["learner"]),
+            company_id=description["company_id"],
             split_date=date.fromisoformat(description["split_date"]),
             train_rows=description["train_rows"],
             encodings=encodings,

@@ -45,7 +45,7 @@ class Accuracy:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A model that was fitted on ``train_rows`` rows from before ``split_date``.
+    """A model that was fitted on ``train_rows`` rows of ``company_id`` from before ``split_date``.
 
     ``encodings`` and ``metrics`` are ``None`` if it was saved without them.
     """
@@ -53,6 +53,7 @@ class Forecaster:
     trees: GBTRegressionModel
     spec: FeatureSpec
     learner: TreeSettings
+    company_id: int | None
     split_date: date
     train_rows: int
     encodings: Encodings | None
@@ -70,9 +71,11 @@ class Forecaster:
             {"date": F.col("month_start"), "predicted_quantity": whole_units(PREDICTION)}
         )
 
-    def ready_for(self, spec: FeatureSpec, training_rows: Callable[[], DataFrame]) -> Forecaster:
-        """Check that a loaded model reads the features of ``spec``, and rebuild its encodings if it has none."""
-        if self.spec.model_columns != spec.model_columns:
+    def ready_for(self, settings: Settings, training_rows: Callable[[], DataFrame]) -> Forecaster:
+        """Check that a loaded model suits the settings, and rebuild its encodings if it has none."""
+        if self.company_id not in (None, settings.scope.company_id):
+            raise ShelfcastError(f"the saved model is company {self.company_id}'s; give each company its own folder")
+        if self.spec.model_columns != settings.features.model_columns:
             raise ShelfcastError(f"the saved model expects other features than the settings give: {self.spec}")
         if self.encodings:
             return self
@@ -115,8 +118,7 @@ def fit_forecaster(train: DataFrame, settings: Settings) -> Forecaster:
     if rows == 0:
         raise NotEnoughHistory("there are no training rows")
     vectors = training_vectors(encodings.apply(train), spec, rows, time_order(train, spec))
-    trees = fit_trees(vectors, settings.learner)
-    return Forecaster(trees, spec, settings.learner, settings.split_date, rows, encodings)
+    return _fit(vectors, settings.learner, encodings, settings)
 
 
 def tune_forecaster(train: DataFrame, settings: Settings) -> tuple[Forecaster, SearchResult]:
@@ -132,5 +134,16 @@ def tune_forecaster(train: DataFrame, settings: Settings) -> tuple[Forecaster, S
         result.mean_scores[result.best_index],
         result.best,
     )
-    trees = fit_trees(vectors.all, result.best)
-    return Forecaster(trees, spec, result.best, settings.split_date, vectors.plan.rows, encodings), result
+    return _fit(vectors.all, result.best, encodings, settings), result
+
+
+def _fit(vectors: DataFrame, learner: TreeSettings, encodings: Encodings, settings: Settings) -> Forecaster:
+    return Forecaster(
+        trees=fit_trees(vectors, learner),
+        spec=settings.features,
+        learner=learner,
+        company_id=settings.scope.company_id,
+        split_date=settings.split_date,
+        train_rows=encodings.train_rows,
+        encodings=encodings,
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import join_on_keys, restrict_to
+from shelfcast.operators.joins import join_on_keys
 from shelfcast.operators.rollup import is_counted_sale, join_counted_sales
 from shelfcast.schemas import ID, SALE_HEADER
 from shelfcast.settings import SalesScope
@@ -21,9 +21,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The last change of every sale, unless its one row in ``applied`` has that ``change_id`` or a later one."""
-    # Narrowing the records to the changed sales first keeps a small batch from shuffling all of them.
-    records = restrict_to(applied, changes.select("sale_id").distinct())
-    known = records.select("sale_id", F.col("change_id").alias("_applied"))
+    known = applied.select("sale_id", F.col("change_id").alias("_applied"))
     outdated = F.col("change_id") <= F.col("_applied")
     return join_on_keys(latest_changes(changes), known, ["sale_id"], "left_anti", outdated)
 

@@ -59,10 +59,11 @@ def forecast_backfill(
 
 def _store_months(forecasts: DataFrame, months: Sequence[date], table: Location) -> None:
     """Write all months at once, then move them in one by one. A month without rows gets an empty folder."""
-    incoming = table.parent.temporary_child("_incoming") / "months"
-    forecasts.write.parquet(str(incoming), partitionBy="date")
-    for month in months:
-        put_in_place((incoming / _partition(month)).make_folder(), table / _partition(month))
+    with table.parent.temporary_child("_incoming") as workspace:
+        incoming = workspace / "months"
+        forecasts.write.parquet(str(incoming), partitionBy="date")
+        for month in months:
+            put_in_place((incoming / _partition(month)).make_folder(), table / _partition(month))
 
 
 def _partition(month: date) -> str:

@@ -53,7 +53,8 @@ def forecast_all_companies(
         if company.skipped:
             logger.warning("Company %d is skipped: it has %d training rows", company.company_id, company.train_rows)
         else:
-            model, verdict = _load_or_fit(examples.where(own), home, settings, force_retrain)
+            own_settings = replace(settings, scope=replace(settings.scope, company_id=company.company_id))
+            model, verdict = _load_or_fit(examples.where(own), home, own_settings, force_retrain)
             forecast = model.forecast(upcoming.where(own)).withColumn("train_rows", F.lit(company.train_rows))
             stored = write_table(forecast.to(_RESULT), scored / home.name)
             PURCHASE_LIST.publish(in_list_order(purchase_rows(stored, settings.missing_name)), home / "purchase_list")
@@ -93,7 +94,7 @@ def _load_or_fit(examples: DataFrame, home: Location, settings: Settings, refit:
     models, subject = ModelStore(home / "model"), f"The model of {home.name}"
     train = examples.where(F.col("split") == TRAIN)
     if not refit and (saved := models.find()):
-        model = saved.ready_for(settings.features, lambda: train)
+        model = saved.ready_for(settings, lambda: train)
         return model, review_saved(home.spark, model, settings.quality, subject)
     model = fit_forecaster(train, settings)
     accuracy = model.measure(examples)

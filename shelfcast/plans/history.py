@@ -135,7 +135,7 @@ class History:
 
     def adopt(self, saved: Forecaster) -> Forecaster:
         """Make a loaded model ready to score this history, rebuilding its encodings if it has none."""
-        return saved.ready_for(self.settings.features, lambda: self.train)
+        return saved.ready_for(self.settings, lambda: self.train)
 
     def fit_and_save(self, models: ModelStore) -> Forecaster:
         """Fit without tuning, measure, and save the model with its metrics."""

@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.changes import changed_lines, unapplied_changes
@@ -23,7 +24,7 @@ from shelfcast.operators.rollup import demand_lines, monthly_rollup, product_reg
 from shelfcast.schemas import COMPANY_PRODUCT, MEASURES, SERIES_MONTH
 from shelfcast.settings import SalesScope
 from shelfcast.sources.scratch import stage
-from shelfcast.sources.store import Tables
+from shelfcast.sources.store import Narrowing, Tables, all_rows, rows_of
 
 CHANGES, DEMAND = "latest_changes", "demand_lines"
 
@@ -34,7 +35,8 @@ def accept_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     Deletes stay on record, so that an older change that arrives later cannot bring a sale back.
     """
     tables.declare(CHANGES, changes.schema)
-    return tables.upsert(CHANGES, unapplied_changes(changes, tables.read(CHANGES)), ["sale_id"])
+    applied = tables.read(CHANGES, rows_of(changes.select("sale_id").distinct()))
+    return tables.upsert(CHANGES, unapplied_changes(changes, applied), ["sale_id"])
 
 
 @dataclass(frozen=True)
@@ -48,24 +50,28 @@ class DerivedTable:
     name: str
     key: tuple[str, ...]
 
-    def read(self, tables: Tables) -> DataFrame:
-        return tables.read(self.name).drop("key_hash")
+    def read(self, tables: Tables, narrow: Narrowing = all_rows) -> DataFrame:
+        return tables.read(self.name, narrow).drop("key_hash")
 
     def replace(self, tables: Tables, rows: DataFrame) -> None:
         tables.replace(self.name, self._hashed(rows))
 
-    def refresh(
-        self, tables: Tables, touched: DataFrame, source: DataFrame, derive: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Derive the ``touched`` keys again from ``source``, and return those keys without repeats."""
+    def refresh(self, tables: Tables, touched: DataFrame, derive: Callable[[Narrowing], DataFrame]) -> DataFrame:
+        """Replace the rows of the ``touched`` keys, and return those keys without repeats.
+
+        ``derive`` computes the table's rows from its source, read with the narrowing that it is given.
+        """
         keys = stage(touched.select(*self.key).distinct(), "touched")
         hashes = self._hashed(keys).select("key_hash")
-        rows = derive(self._hashed(source).join(hashes, "key_hash", "left_semi").drop("key_hash"))
+        rows = derive(lambda source: source.join(hashes.toDF("_hash"), self._hash() == F.col("_hash"), "left_semi"))
         tables.replace_groups(self.name, hashes, self._hashed(rows))
         return keys
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("key_hash", F.xxhash64(*self.key))
+        return rows.withColumn("key_hash", self._hash())
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*self.key)
 
 
 class RollupLedger:
@@ -89,9 +95,10 @@ class RollupLedger:
         """Apply changes, and return the keys of the roll-up that they touched."""
         fresh = accept_changes(tables, changes)
         sales = fresh.select("sale_id")
-        taken_back = tables.read(DEMAND).join(sales, "sale_id", "left_semi")
+        taken_back = tables.read(DEMAND, rows_of(sales))
         added = tables.replace_groups(DEMAND, sales, self._demand(changed_lines(fresh)))
-        return self.rollup.refresh(tables, taken_back.unionByName(added), tables.read(DEMAND), self._roll_up)
+        touched = taken_back.unionByName(added)
+        return self.rollup.refresh(tables, touched, lambda narrow: self._roll_up(tables.read(DEMAND, narrow)))
 
     def _demand(self, lines: DataFrame) -> DataFrame:
         return demand_lines(lines, self.scope).select("sale_id", *self.rollup.key, *MEASURES)
@@ -107,7 +114,7 @@ class ExtractLedger(RollupLedger):
 
     def open(self, tables: Tables, lines: DataFrame) -> None:
         super().open(tables, lines)
-        self.products.replace(tables, self._count_months(self.rollup.read(tables)))
+        self.products.replace(tables, self._count_months(tables, all_rows))
 
     def update(self, tables: Tables, changes: DataFrame) -> DataFrame:
         """Apply changes, and return the keys at which the extract may now differ.
@@ -116,15 +123,15 @@ class ExtractLedger(RollupLedger):
         """
         eligible_before = self._eligible(tables)
         touched = super().update(tables, changes)
-        rollup = self.rollup.read(tables)
-        products = self.products.refresh(tables, touched, rollup, self._count_months)
+        products = self.products.refresh(tables, touched, partial(self._count_months, tables))
         states = restrict_to(eligible_before.unionByName(self._eligible(tables)), products)
         turned = states.groupBy(*COMPANY_PRODUCT).count().where(F.col("count") == 1).drop("count")
-        return touched.unionByName(restrict_to(rollup, turned).select(*self.rollup.key))
+        return touched.unionByName(self.rollup.read(tables, rows_of(turned)).select(*self.rollup.key))
 
-    def extract(self, tables: Tables) -> DataFrame:
+    def extract(self, tables: Tables, narrow: Narrowing = all_rows) -> DataFrame:
         """The current monthly extract: the roll-up of the eligible products."""
-        return restrict_to(self.rollup.read(tables), self._eligible(tables)).select(*self.rollup.key, *MEASURES)
+        rows = restrict_to(self.rollup.read(tables, narrow), self._eligible(tables))
+        return rows.select(*self.rollup.key, *MEASURES)
 
     def latest_month(self, tables: Tables) -> date | None:
         """The extract's last month, read off the small table of products."""
@@ -133,5 +140,5 @@ class ExtractLedger(RollupLedger):
     def _eligible(self, tables: Tables) -> DataFrame:
         return self.products.read(tables).where("eligible").select(*COMPANY_PRODUCT)
 
-    def _count_months(self, rollup: DataFrame) -> DataFrame:
-        return product_regularity(rollup, self.scope.min_months)
+    def _count_months(self, tables: Tables, narrow: Narrowing) -> DataFrame:
+        return product_regularity(self.rollup.read(tables, narrow), self.scope.min_months)

@@ -58,7 +58,7 @@ def refresh_monthly_panel(
             EXTRACT.replace(tables, ledger.extract(tables))
         before = EXTRACT.read(tables)
         touched = ledger.update(tables, read_table(spark, data_dir, "sale_change"))
-        EXTRACT.refresh(tables, touched, ledger.extract(tables), lambda rows: rows)
+        EXTRACT.refresh(tables, touched, partial(ledger.extract, tables))
     earlier = before.select(*SERIES_MONTH, F.lit(False).alias("is_new"), F.col("quantity").alias("previous_quantity"))
     return join_on_keys(EXTRACT.read(tables), earlier, SERIES_MONTH, "left").fillna({"is_new": True})
 
@@ -77,5 +77,5 @@ def refresh_features(
             ledger.open(tables, stored_lines(spark, data_dir, settings.scope))
             FEATURES.replace(tables, derive(ledger.extract(tables)))
         touched = ledger.update(tables, read_table(spark, data_dir, "sale_change"))
-        FEATURES.refresh(tables, touched, ledger.extract(tables), derive)
+        FEATURES.refresh(tables, touched, lambda narrow: derive(ledger.extract(tables, narrow)))
     return FEATURES.read(tables)

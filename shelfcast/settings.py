@@ -172,6 +172,7 @@ class Settings:
 
 PRODUCTION = Settings()
 BACKTEST = Settings(
+    scope=SalesScope(company_id=None),
     features=FeatureSpec(by_name=False),
     learner=TreeSettings(trees=500, min_leaf_rows=20, learning_rate=0.05),
     search=backtest_search(),

@@ -77,7 +77,17 @@ class Location:
         system.mkdirs(path)
         return self
 
-    def temporary_child(self, label: str) -> Location:
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[Location]:
+        """Create a new folder in this one, and remove it when the block ends."""
+        child = (self / unique_name(label)).make_folder()
+        try:
+            yield child
+        finally:
+            system, path = child._open()
+            system.delete(path, True)
+
+    def child_until_exit(self, label: str) -> Location:
         """Create a new folder in this one, to be removed when the application ends."""
         child = (self / unique_name(label)).make_folder()
         system, path = child._open()

@@ -10,7 +10,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -26,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 _setup_lock = threading.RLock()
 _staging_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_short_lived_folder: ContextVar[Location | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -50,13 +53,28 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """An unused path for intermediate data, which lasts until the application ends."""
+    """An unused path for intermediate data. Outside :func:`short_lived_scratch` it lasts as long as the application."""
+    return (_short_lived_folder.get() or _staging_folder(spark)) / unique_name(label)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages during the block, so that a job that never ends does not pile it up."""
+    with _staging_folder(spark).temporary_child("block") as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
+
+
+def _staging_folder(spark: SparkSession) -> Location:
     shared = shared_folder(spark)
     with _setup_lock:
         folders = _staging_folders.setdefault(spark.sparkContext, {})
         if str(shared) not in folders:
-            folders[str(shared)] = str(shared.temporary_child("shelfcast-staging"))
-    return Location(spark, folders[str(shared)]) / unique_name(label)
+            folders[str(shared)] = str(shared.child_until_exit("shelfcast-staging"))
+    return Location(spark, folders[str(shared)])
 
 
 def output_folder(spark: SparkSession, output_dir: PathName | Location | None) -> Location:

@@ -7,15 +7,16 @@ the rows it changes, and reading is an anti-join of the older rows against the n
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from shelfcast.errors import ConcurrentWrite, ShelfcastError
-from shelfcast.operators.joins import join_on_keys
+from shelfcast.operators.joins import join_on_keys, restrict_to
 from shelfcast.schemas import record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import Location, unique_name
@@ -27,6 +28,18 @@ MAX_PATCH_SHARE = 0.25
 # A patch holds new rows and, once for each key it replaces, a claim that hides that key's older rows.
 _PATCH_COLUMNS = record(_patch=IntegerType(), _is_row=BooleanType(), _claims_key=BooleanType())
 
+# Picks rows by their own values, as a filter or a semi-join does, and leaves their columns alone.
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def rows_of(keys: DataFrame) -> Narrowing:
+    """Narrow to the rows that agree with some row of ``keys``."""
+    return partial(restrict_to, keys=keys)
+
 
 class CommitLog:
     """The numbered descriptions of a folder's states. There is one writer at a time."""
@@ -63,10 +76,16 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self._layouts
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, narrow: Narrowing = all_rows) -> DataFrame:
+        """The table's current rows, or those among them that ``narrow`` keeps.
+
+        Narrowing comes before the anti-join, so looking up a few keys never shuffles the whole table.
+        """
         layout = self._layouts[name]
         base = self._scan(layout["base"], StructType.fromJson(layout["schema"]))
-        return _overlay(base, self._patches(layout, layout["patches"]), layout["key"]) if layout["patches"] else base
+        if not layout["patches"]:
+            return narrow(base)
+        return _overlay(base, self._patches(layout, layout["patches"]), layout["key"], narrow)
 
     def pin(self, name: str, rules: object) -> None:
         """Note the rules that the tables are built by. Tables that were built by others cannot be continued."""
@@ -81,13 +100,6 @@ class Tables:
         """Make ``rows`` the whole table."""
         self._layouts[name] = {"schema": rows.schema.jsonValue(), "base": [self._write(name, rows)], "patches": []}
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table that is only ever appended to, and return them as stored."""
-        self.declare(name, rows.schema)
-        folder = self._write(name, rows)
-        self._layouts[name]["base"].append(folder)
-        return self._scan([folder], rows.schema)
-
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows by their unique ``key``, in which nulls match. Returns the rows as stored."""
         self.declare(name, rows.schema)
@@ -126,7 +138,7 @@ class Tables:
             self.replace(name, self.read(name))
             return
         patches, key = self._patches(layout, layout["patches"]), layout["key"]
-        rows = _overlay(self._scan([], StructType.fromJson(layout["schema"])), patches, key)
+        rows = _overlay(self._scan([], StructType.fromJson(layout["schema"])), patches, key, all_rows)
         layout["patches"] = []
         self.replace_groups(name, patches.where("_claims_key").select(*key).distinct(), rows)
 
@@ -153,11 +165,11 @@ def transaction(root: Location) -> Iterator[Tables]:
     tables.commit()
 
 
-def _overlay(base: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+def _overlay(base: DataFrame, patches: DataFrame, key: Sequence[str], narrow: Narrowing) -> DataFrame:
     """The rows of the base and the patches whose key no later patch has claimed."""
     claims = patches.where("_claims_key").select(*key, F.col("_patch").alias("_claimed_in"))
     rows = base.withColumn("_patch", F.lit(0)).unionByName(patches.where("_is_row").drop("_is_row", "_claims_key"))
-    return join_on_keys(rows, claims, key, "left_anti", F.col("_patch") < F.col("_claimed_in")).drop("_patch")
+    return join_on_keys(narrow(rows), claims, key, "left_anti", F.col("_patch") < F.col("_claimed_in")).drop("_patch")
 
 
 def _flagged(rows: DataFrame, is_row: bool, claims_key: bool) -> DataFrame:

@@ -24,7 +24,7 @@ from shelfcast.session import small_frame
 from shelfcast.settings import PRODUCTION, QUICK, Settings
 from shelfcast.sources.files import Location, PathName
 from shelfcast.sources.scratch import output_folder
-from shelfcast.sources.store import Tables, transaction
+from shelfcast.sources.store import Narrowing, Tables, all_rows, transaction
 from shelfcast.streaming.feed import Feed, follow
 
 OPENING_PRODUCTS = "opening_products"
@@ -107,16 +107,17 @@ class LiveForecast:
 
     def score(self, tables: Tables, touched: DataFrame | None) -> None:
         """Score the ``touched`` series again, or all of them if it is ``None`` or the forecast month has moved."""
-        latest, extract, spec = self.ledger.latest_month(tables), self.ledger.extract(tables), self.model.spec
+        latest, spec = self.ledger.latest_month(tables), self.model.spec
 
-        def forecast(panel: DataFrame) -> DataFrame:
-            upcoming = upcoming_features(add_row_features(panel, spec), spec, day_literal(latest), self.recency_months)
+        def forecast(narrow: Narrowing) -> DataFrame:
+            history = add_row_features(self.ledger.extract(tables, narrow), spec)
+            upcoming = upcoming_features(history, spec, day_literal(latest), self.recency_months)
             return self.model.forecast(upcoming).select(*ISSUED_FORECAST.names)
 
         if touched is None or tables.notes["latest_month"] != str(latest):
-            FORECAST.replace(tables, forecast(extract))
+            FORECAST.replace(tables, forecast(all_rows))
         else:
-            FORECAST.refresh(tables, touched, extract, forecast)
+            FORECAST.refresh(tables, touched, forecast)
         tables.notes["latest_month"] = str(latest)
 
 

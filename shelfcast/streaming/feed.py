@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Location, PathName, publishing
+from shelfcast.sources.scratch import short_lived_scratch
 from shelfcast.sources.store import Tables
 from shelfcast.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -76,7 +77,8 @@ def follow(
     stream, tables = feed.read(spark, TABLE_SCHEMAS[table]), Tables(home)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(tables, batch)
+        with short_lived_scratch(spark):
+            apply_batch(tables, batch)
         tables.notes["batch_id"] = batch_id
         tables.commit()
 

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.export_rollup import combine_totals, monthly_totals, with_mean_price
-from shelfcast.operators.joins import restrict_to
 from shelfcast.operators.uploads import accepted_lines, validate_uploads, rejected_lines
 from shelfcast.schemas import SALE_LINE, SERIES_MONTH_BY_ID, TEXT, record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder, stage
-from shelfcast.sources.store import Tables, transaction
+from shelfcast.sources.store import Tables, rows_of, transaction
 from shelfcast.streaming.feed import Feed, follow
 
-FILES, LINES, TOTALS = "files", "lines", "monthly_totals"
+FILES, QUARANTINE, TOTALS = "files", "quarantine", "monthly_totals"
 
 
 def stream_export_files(
@@ -31,22 +30,18 @@ def stream_export_files(
 
 
 def take_in_files(tables: Tables, files: DataFrame) -> None:
-    """Validate the files whose text is new, keep their lines, and add the accepted ones to the monthly totals.
+    """Validate the files whose text is new, quarantine their bad lines, and add the rest to the monthly totals.
 
     Copies are found by digest, so the texts themselves are never grouped. The batch's digests and totals
     are staged, which lets Spark look them up in the large tables without shuffling those.
     """
     first_copies = files.groupBy(F.sha2("csv_text", 256).alias("digest")).agg(F.min("file_name").alias("file_name"))
     digests = stage(first_copies, "digests")
-    seen = restrict_to(tables.read(FILES), digests.select("digest"))
-    new_files = tables.append(FILES, digests.join(seen, "digest", "left_anti"))
-    validated = tables.append(LINES, validate_uploads(files.join(new_files, "file_name", "left_semi")))
+    unseen = digests.join(tables.read(FILES, rows_of(digests.select("digest"))), "digest", "left_anti")
+    new_files = tables.upsert(FILES, unseen, ["digest"])
+    validated = stage(validate_uploads(files.join(new_files, "file_name", "left_semi")), "lines")
+    tables.upsert(QUARANTINE, rejected_lines(validated), ["file_name", "line_no"])
 
     added = stage(monthly_totals(accepted_lines(validated)), "added")
-    so_far = restrict_to(tables.read(TOTALS), added.select(*SERIES_MONTH_BY_ID))
+    so_far = tables.read(TOTALS, rows_of(added.select(*SERIES_MONTH_BY_ID)))
     tables.upsert(TOTALS, combine_totals(so_far, added), SERIES_MONTH_BY_ID)
-
-
-def quarantined(tables: Tables) -> DataFrame:
-    """The files and lines that the stream has rejected so far, with their reasons."""
-    return rejected_lines(tables.read(LINES))

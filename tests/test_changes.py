@@ -119,7 +119,7 @@ def test_a_resent_upload_counts_once_across_batches_and_restarts(spark, tmp_path
         return uploads.stream_export_files(spark, "", feed=feed, output_dir=tmp_path)
 
     assert values(stop_twice_then_finish(monkeypatch, run), "line_count", "quantity", "unit_price") == [(3, 6, 12)]
-    quarantine = uploads.quarantined(Tables(Location(spark, tmp_path / "live_uploads")))
+    quarantine = Tables(Location(spark, tmp_path / "live_uploads")).read(uploads.QUARANTINE)
     assert values(quarantine, "reason", "raw_line") == [("bad_header", "no header"), ("field_count", "cut off")]
 
 

@@ -142,7 +142,9 @@ def test_bare_trees_get_their_encodings_back_with_a_warning(history, model, mode
     assert_same_rows(repaired.score(history.test), model.score(history.test))
 
 
-def test_a_model_with_other_features_is_refused(history, model):
+def test_a_model_of_another_company_or_with_other_features_is_refused(history, model):
+    with pytest.raises(ShelfcastError, match="company 151's"):
+        history.adopt(replace(model, company_id=151))
     with pytest.raises(ShelfcastError, match="other features"):
         history.adopt(replace(model, spec=FeatureSpec(lags=(1, 2, 3))))
 

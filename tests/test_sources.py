@@ -18,7 +18,7 @@ from shelfcast.sources import store
 from shelfcast.sources.csv_files import FLAT_EXPORT, PURCHASE_LIST
 from shelfcast.sources.database import SalesDatabase, embedded_copy
 from shelfcast.sources.files import Location, publishing
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import short_lived_scratch, stage
 from shelfcast.sources.store import Tables, transaction
 from shelfcast.sources.tables import read_sales
 from shelfcast.sources.upload_folder import read_upload_folder, unpack_uploads
@@ -62,6 +62,13 @@ def test_staged_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(tmp_path) in file for file in staged.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_staged_in_its_block(spark):
+    lasting = stage(spark.range(5), "lasting").inputFiles()[0]
+    with short_lived_scratch(spark):
+        passing = stage(spark.range(5), "passing").inputFiles()[0]
+    assert [Location(spark, file).exists() for file in (lasting, passing)] == [True, False]
+
+
 def test_concurrent_actions_keep_their_order_their_job_properties_and_their_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
