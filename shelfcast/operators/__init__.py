@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks, which know nothing about where their input is stored."""
+"""DataFrame-to-DataFrame building blocks, which read no input table and publish no output."""

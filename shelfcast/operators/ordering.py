@@ -17,7 +17,8 @@ def number_rows(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]
     """Add ``row_position``, counting from 0 without gaps in ``order``. Also returns the row count.
 
     A range-partitioned sort numbers the rows of each partition; adding the sizes of the partitions
-    before it makes the numbers global. Only one row per partition is collected.
+    before it makes the numbers global. Only one row per partition is collected. ``order`` should
+    identify a row, and ``table`` should be cheap to read twice, since the sort samples it first.
     """
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = stage(
@@ -46,7 +47,9 @@ def number_within(table: DataFrame, group: Sequence[str], order: Sequence[str])
 
 def exact_quantiles(table: DataFrame, column: str, shares: Sequence[Fraction]) -> tuple[list[float | None], int]:
     """The values at ascending ranks ``ceil(share * n)`` among the ``n`` non-null ones, and ``n``."""
-    numbered, count = number_rows(table.select(column).dropna(), [column])
+    # Ranges cannot split equal keys, so a serial number keeps a very common value out of a single task.
+    serial = stage(table.select(column, F.monotonically_increasing_id().alias("_tie")).dropna(), "values")
+    numbered, count = number_rows(serial, [column, "_tie"])
     positions = [max(math.ceil(share * count), 1) - 1 for share in shares]
     found = dict(numbered.where(F.col("row_position").isin(positions)).select("row_position", column).collect())
     return [found.get(position) for position in positions], count

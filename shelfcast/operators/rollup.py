@@ -17,8 +17,6 @@ from shelfcast.session import fits_broadcast
 from shelfcast.settings import SalesScope
 from shelfcast.sources.scratch import Measured, stage
 
-RAW_SERIES_MONTH = (*SERIES_MONTH_BY_ID, "raw_name", "product_name")
-
 
 @dataclass(frozen=True)
 class Extract:
@@ -79,6 +77,11 @@ def demand_lines(lines: DataFrame, scope: SalesScope) -> DataFrame:
     return with_series_month(lines.where(in_scope(scope) & F.col("product_id").isNotNull()))
 
 
+def rollup_keys(scope: SalesScope) -> tuple[str, ...]:
+    """What identifies a monthly row."""
+    return (*SERIES_MONTH_BY_ID, "raw_name", "product_name") if scope.by_raw_name else SERIES_MONTH
+
+
 def monthly_rollup(demand: DataFrame, keys: Sequence[str] = SERIES_MONTH) -> DataFrame:
     """Net ``quantity``, unweighted mean ``unit_price`` and ``line_count`` per series and month."""
     return demand.groupBy(*keys).agg(
@@ -127,7 +130,6 @@ def monthly_extract(lines: DataFrame, scope: SalesScope) -> Extract:
 
     The lines are read once; eligibility comes from the much smaller roll-up.
     """
-    keys = RAW_SERIES_MONTH if scope.by_raw_name else SERIES_MONTH
-    rollup = stage(monthly_rollup(demand_lines(lines, scope), keys), "rollup")
+    rollup = stage(monthly_rollup(demand_lines(lines, scope), rollup_keys(scope)), "rollup")
     extract = keep_eligible(rollup, scope.min_months)
     return replace(extract, rows=extract.rows.drop("line_count"))

@@ -13,8 +13,8 @@ from shelfcast.functions.dates import day_literal, month_range
 from shelfcast.model.bundle import ModelStore
 from shelfcast.operators.features import add_row_features
 from shelfcast.operators.horizon import features_as_of, latest_month
-from shelfcast.operators.rollup import monthly_rollup, with_qualifying_month
-from shelfcast.plans.history import History, stored_demand
+from shelfcast.operators.rollup import with_qualifying_month
+from shelfcast.plans.history import History, stored_rollup
 from shelfcast.schemas import ISSUED_FORECAST
 from shelfcast.settings import QUICK, Settings
 from shelfcast.sources.files import Location, PathName, put_in_place
@@ -39,7 +39,7 @@ def forecast_backfill(
     """
     folder, spec = output_folder(spark, output_dir), settings.features
     table, models = folder / "forecast_history", ModelStore(folder / "backfill_model")
-    rollup = stage(monthly_rollup(stored_demand(spark, data_dir, settings.scope)), "rollup")
+    rollup = stage(stored_rollup(spark, data_dir, settings.scope), "rollup")
     panel = with_qualifying_month(rollup, settings.scope.min_months)
 
     split = day_literal(settings.split_date)

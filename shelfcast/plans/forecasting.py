@@ -65,7 +65,7 @@ def forecast_intervals(
     model = history.fit()
     residuals = model.score(history.test).select((F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
     tail = Fraction(100 - coverage_percent, 200)
-    offsets, count = exact_quantiles(stage(residuals, "residuals"), "residual", [tail, 1 - tail])
+    offsets, count = exact_quantiles(residuals, "residual", [tail, 1 - tail])
 
     ends = {end: F.lit(offset).cast("double") for end, offset in zip(("low", "high"), offsets)}
     bounds = {end: to_units(F.col(PREDICTION) + offset) for end, offset in ends.items()}

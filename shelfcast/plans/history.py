@@ -23,6 +23,8 @@ from shelfcast.operators.rollup import (
     join_counted_sales,
     join_sale_lines,
     monthly_extract,
+    monthly_rollup,
+    rollup_keys,
 )
 from shelfcast.schemas import PREDICTION
 from shelfcast.settings import SalesScope, Settings
@@ -52,6 +54,11 @@ def stored_demand(spark: SparkSession, data_dir: PathName, scope: SalesScope) ->
     return demand_lines(stored_lines(spark, data_dir, scope), scope)
 
 
+def stored_rollup(spark: SparkSession, data_dir: PathName, scope: SalesScope) -> DataFrame:
+    """The monthly roll-up of the stored sales, rarely sold products included."""
+    return monthly_rollup(stored_demand(spark, data_dir, scope), rollup_keys(scope))
+
+
 def stored_extract(spark: SparkSession, data_dir: PathName, scope: SalesScope) -> Extract:
     """The monthly extract of the stored sales."""
     return monthly_extract(stored_lines(spark, data_dir, scope), scope)

@@ -78,6 +78,8 @@ class RollupLedger:
     """The demand lines in scope and their monthly roll-up by ``grain``."""
 
     def __init__(self, scope: SalesScope, grain: tuple[str, ...] = SERIES_MONTH) -> None:
+        if scope.by_raw_name:
+            raise ValueError("stored tables are kept by cleaned name; by_raw_name is for one-off extracts")
         self.scope = scope
         self.rollup = DerivedTable("monthly_rollup", grain)
 

@@ -9,8 +9,8 @@ from shelfcast.functions.dates import day_literal
 from shelfcast.operators.export_rollup import export_panel, parse_dates
 from shelfcast.operators.horizon import is_recent
 from shelfcast.operators.joins import restrict_to
-from shelfcast.operators.rollup import monthly_rollup, product_regularity
-from shelfcast.plans.history import History, all_stored_lines, stored_demand, stored_lines
+from shelfcast.operators.rollup import product_regularity
+from shelfcast.plans.history import History, all_stored_lines, stored_demand, stored_lines, stored_rollup
 from shelfcast.schemas import COMPANY_PRODUCT, MEASURES, SALE_LINE, SERIES, SERIES_MONTH
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
@@ -40,7 +40,7 @@ def eligible_sale_lines(spark: SparkSession, data_dir: PathName, *, settings: Se
 
 def all_products_rollup(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The monthly roll-up with its line counts, including the products that sell too rarely to be forecast."""
-    return monthly_rollup(stored_demand(spark, data_dir, settings.scope))
+    return stored_rollup(spark, data_dir, settings.scope)
 
 
 def forecast_calendar(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:

@@ -45,6 +45,8 @@ class SalesScope:
 class FeatureSpec:
     """What identifies a series and which features describe it.
 
+    The jobs that show ``lag_1``, ``roll_3`` or ``roll_6`` beside a forecast need those to be among them.
+
     Attributes:
         by_name: Identify a product by id and name, so that a reused id starts a new series.
         lags: How many rows back each lag feature looks.

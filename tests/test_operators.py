@@ -77,6 +77,12 @@ def test_exact_quantiles_round_their_rank_up(spark, count, expected):
     assert ordering.exact_quantiles(spark.range(count, 0, -1), "id", shares) == (expected, count)
 
 
+def test_exact_quantiles_count_every_tie_and_no_null(spark):
+    column = small_frame(spark, zip([1.0] + [5.0] * 7 + [9.0, 9.5] + [None] * 20), "value double")
+    shares = [Fraction(tenths, 10) for tenths in (1, 2, 8, 9)]
+    assert ordering.exact_quantiles(column, "value", shares) == ([1, 5, 5, 9], 10)
+
+
 def groups_by_brute_force(pairs):
     groups = {product: {product} for product, _ in pairs}
     for name in {name for _, name in pairs if name}:
