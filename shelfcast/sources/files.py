@@ -43,9 +43,15 @@ class Location:
         system, path = self._open()
         return Location(self.spark, system.makeQualified(path).getParent().toString())
 
+    @property
+    def absolute(self) -> str:
+        """The full path, with its scheme."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     @property
     def url(self) -> str:
-        """The absolute address, with its scheme."""
+        """The full path with its special characters escaped."""
         system, path = self._open()
         return system.makeQualified(path).toUri().toASCIIString()
 
@@ -112,12 +118,15 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
+        self.write_bytes(json.dumps(content, indent=1, default=str).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self.parent / unique_name(".draft")
         system, path = draft._open()
         stream = system.create(path, False)
         try:
-            stream.write(json.dumps(content, indent=1, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -131,6 +140,11 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def default_work_area(spark: SparkSession) -> Location:
+    """The folder that the session's default file system sets aside for intermediate data."""
+    return Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def input_file_names(table: DataFrame) -> list[str]:
     """The URL-encoded names of the files that Spark has listed for a table."""
     return _base_names(table.sparkSession, table._jdf.inputFiles())

@@ -8,8 +8,8 @@ broadcasts it only when it is under the session's broadcast threshold.
 from __future__ import annotations
 
 import logging
-import tempfile
 import threading
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.session import is_local
-from shelfcast.sources.files import Location, PathName, unique_name
+from shelfcast.sources.files import Location, PathName, default_work_area, unique_name
 from shelfcast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -32,24 +32,24 @@ _short_lived_folder: ContextVar[Location | None] = ContextVar("short_lived_folde
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without; it gets a temporary one."""
-    context = spark.sparkContext
-    with _setup_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder is None:
-            if not is_local(spark):
-                raise ShelfcastError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-            folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    """The folder named by ``spark.checkpoint.dir``, or else the work area of the default file system.
+
+    A cluster whose default file system is each machine's own disk has to name a folder.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return Location(spark, named)
+    folder = default_work_area(spark) / "shelfcast"
+    if folder.url.startswith("file:") and not is_local(spark):
+        raise ShelfcastError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return folder
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Point Spark's reliable checkpoints at the shared folder, unless they have a place already."""
     with _setup_lock:
-        folder = shared_folder(spark)
         if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(str(folder))
+            spark.sparkContext.setCheckpointDir(str(shared_folder(spark)))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -91,6 +91,18 @@ def stage(table: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Dat
     return write_table(table, scratch_folder(table.sparkSession, label), partition_by)
 
 
+def stage_bucketed(table: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`stage`, in buckets of ``key``: joins and groupings on that key then leave the rows in place."""
+    spark = table.sparkSession
+    name = f"shelfcast_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, label)
+    table.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder.absolute, compression="zstd")
+    stored = spark.table(name)
+    # The frame remembers its layout and an external table's files outlive it, so the catalogue can stay clean.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class Measured:
     """A table with aggregates that are taken while it is written, at no extra pass over it."""
 
