@@ -51,7 +51,8 @@ class LanguageTraining:
 
     Attributes:
         clustered_texts: The most texts of one language that its centroids are fitted on.
-        outlier_share: The share of a language's training texts that lie beyond its rejection distance.
+        outlier_share: The share of a language's training texts that are ignored in setting its rejection distance.
+        leeway: By what share a cosine may fall short of those training texts', which the centroids flatter.
         max_languages: More distinct labels than this are refused, which bounds the model's size.
     """
 
@@ -59,6 +60,7 @@ class LanguageTraining:
     clustered_texts: int = 2000
     iterations: int = 8
     outlier_share: float = 0.002
+    leeway: float = 0.25
     max_languages: int = 256
 
 
@@ -121,7 +123,7 @@ def fit_languages(documents: DataFrame, training: LanguageTraining = LanguageTra
         owners=centroids.rows[::FEATURES].copy(),
         radii=np.ones((len(clusters), _LENGTH_CLASSES)),
     )
-    return replace(model, radii=_rejection_radii(model, labelled, training.outlier_share))
+    return replace(model, radii=_rejection_radii(model, labelled, training))
 
 
 @cache
@@ -217,7 +219,7 @@ def _cluster(idf: np.ndarray, training: LanguageTraining, sample: pa.Table) -> p
     return pa.table({"lang": sample["lang"][:1], "centroids": [centroids.ravel()]})[: len(centroids)]
 
 
-def _rejection_radii(model: LanguageModel, labelled: DataFrame, outlier_share: float) -> np.ndarray:
+def _rejection_radii(model: LanguageModel, labelled: DataFrame, training: LanguageTraining) -> np.ndarray:
     """The cosine distance within which a language's texts of each length class lie, all but the outliers."""
     distances = (
         model._with_verdict(labelled, "lang_pred", "score", "length_class")
@@ -230,7 +232,8 @@ def _rejection_radii(model: LanguageModel, labelled: DataFrame, outlier_share: f
         histograms[model.languages.index(language), length_class][hundredths] = texts
     radii = np.zeros_like(model.radii)
     for place, histogram in histograms.items():
-        radii[place] = np.searchsorted(histogram.cumsum(), (1 - outlier_share) * histogram.sum()) / 100
+        usual = np.searchsorted(histogram.cumsum(), (1 - training.outlier_share) * histogram.sum()) / 100
+        radii[place] = usual + training.leeway * (1 - usual)
     # Shorter texts are noisier, so no class is held to a smaller distance than a longer one.
     radii = np.maximum.accumulate(radii[:, ::-1], axis=1)[:, ::-1]
     return np.minimum.accumulate(np.where(radii > 0, radii, 1), axis=1)

@@ -32,7 +32,7 @@ from shelfcast.llm.core.words import Words, byte_set, eight_bytes, first_bytes,
 from shelfcast.sources.scratch import Measured, stage
 
 # The first so many bytes of a word are terms too, which ties the inflections of one stem together.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _WORD_BYTES = byte_set(bytes(byte for byte in range(256) if byte >= 128 or chr(byte).isalnum()))
 _COUNTED_AT_ONCE = 1 << 22
@@ -57,7 +57,7 @@ class ToxicityTraining:
     max_terms: int = 8192
     min_evidence: float = 10.0
     min_lift: float = 3.0
-    penalty: float = 0.5
+    penalty: float = 1.0
     steps: int = 400
     flag_grades: int = 3
 
