@@ -77,15 +77,14 @@ class Normalizer:
         self._map = CharacterMap(model.character_map) if model.character_map else None
 
     def normalize(self, texts: Ragged) -> Aligned:
-        aligned = self._replace(texts)
-        present = texts.lengths > 0
+        aligned, becomes_space = self._replace(texts)
+        origins = texts.offsets[:-1]
         if self._model.squeeze_spaces:
-            aligned = _without_extra_spaces(aligned)
-            present = aligned.texts.lengths > 0
+            others = np.flatnonzero(np.append(~becomes_space, True))
+            aligned, origins = _without_extra_spaces(aligned), others[np.searchsorted(others, origins)]
+        present = origins < texts.offsets[1:]
         if self._model.add_space and not self._model.space_as_suffix:
-            firsts = np.append(aligned.sources, 0)[aligned.texts.offsets[:-1]]
-            origin = firsts if self._model.squeeze_spaces else texts.offsets[:-1]
-            aligned = _with_space(aligned, present, aligned.texts.offsets[:-1], origin)
+            aligned = _with_space(aligned, present, aligned.texts.offsets[:-1], origins)
         if self._model.squeeze_spaces:
             aligned = _without_trailing(aligned, " " + SPACE_MARK * self._model.escape_spaces)
         if self._model.add_space and self._model.space_as_suffix:
@@ -99,11 +98,14 @@ class Normalizer:
         choices = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
         return re.compile(b"(?=(" + choices + b"))") if symbols else None
 
-    def _replace(self, texts: Ragged) -> Aligned:
-        """Going from left to right, replace the longest key at each place. Other bytes stand for themselves."""
-        size = len(texts.values)
+    def _replace(self, texts: Ragged) -> tuple[Aligned, np.ndarray]:
+        """Going from left to right, replace the longest key at each place. Other bytes stand for themselves.
+
+        Also tells which source bytes turn into one plain space.
+        """
+        size, becomes_space = len(texts.values), texts.values == SPACE
         if self._map is None and self._protected is None:
-            return Aligned(texts, np.arange(size), texts.offsets[1:])
+            return Aligned(texts, np.arange(size), texts.offsets[1:]), becomes_space
         pool, (consumed, targets, sizes) = texts.values, np.zeros((3, size), np.int32)
         if self._map:
             consumed, targets, sizes = self._map.longest_prefixes(texts)
@@ -116,10 +118,11 @@ class Normalizer:
 
         chosen = _leftmost_disjoint(consumed)
         copied_from, produced = np.arange(size), np.ones(size, np.int64)
-        produced[ranges(chosen, consumed[chosen])] = 0
+        matched, is_space = ranges(chosen, consumed[chosen]), (sizes[chosen] == 1) & (pool[targets[chosen]] == SPACE)
+        produced[matched], becomes_space[matched] = 0, np.repeat(is_space, consumed[chosen])
         copied_from[chosen], produced[chosen] = targets[chosen], sizes[chosen]
         replaced = Ragged(pool[ranges(copied_from, produced)], offsets_of(produced)[texts.offsets])
-        return Aligned(replaced, np.repeat(np.arange(size), produced), texts.offsets[1:])
+        return Aligned(replaced, np.repeat(np.arange(size), produced), texts.offsets[1:]), becomes_space
 
 
 def _leftmost_disjoint(consumed: np.ndarray) -> np.ndarray:
