@@ -70,14 +70,38 @@ class Island:
 
     def _refit(self, packing: np.ndarray, displaced: np.ndarray) -> np.ndarray:
         in_use = np.bincount(packing[~displaced], minlength=packing.max() + 1) > 0
-        items = np.flatnonzero(displaced)
         rest = np.where(displaced, -1, np.cumsum(in_use)[packing] - 1)
-        return self._best_fit(rest, items[np.argsort(-self._sizes[items], kind="stable")])
+        self._trade_up(rest)
+        return self._best_fit(rest, self._unplaced(rest))
+
+    def _unplaced(self, packing: np.ndarray) -> np.ndarray:
+        """The items that have bin -1, largest first."""
+        items = np.flatnonzero(packing < 0)
+        return items[np.argsort(-self._sizes[items], kind="stable")]
+
+    def _room(self, packing: np.ndarray) -> np.ndarray:
+        return self._capacity - self.loads(packing + 1)[1:]
+
+    def _trade_up(self, packing: np.ndarray) -> None:
+        """Let each unplaced item take the place of a smaller one, where that leaves a bin the least room.
+
+        Bins only get fuller, and what remains to be placed gets smaller and so fits more easily.
+        """
+        room, placed = self._room(packing), np.flatnonzero(packing >= 0)
+        movable = placed[room[packing[placed]] > 0]
+        bins, sizes = packing[movable], self._sizes[movable]
+        for item in self._unplaced(packing):
+            size = self._sizes[item]
+            left = room[bins] + sizes - size
+            possible = np.flatnonzero((sizes < size) & (left >= 0))
+            if len(possible):
+                place = possible[left[possible].argmin()]
+                packing[item], packing[movable[place]] = bins[place], -1
+                movable[place], sizes[place], room[bins[place]] = item, size, left[place]
 
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each of the ``items``, which have bin -1, into the fullest bin that takes it, or else a new one."""
-        placed, base = packing >= 0, len(packing)
-        room = self._capacity - np.bincount(packing[placed], self._sizes[placed]).astype(np.int64)
+        room, base = self._room(packing), len(packing)
         # An open bin is the single number room * base + bin, so that the sorted list is ordered by room.
         open_bins = np.sort((room * base + np.arange(len(room)))[room > 0]).tolist()
         chosen, count = [], len(room)

@@ -118,7 +118,7 @@ def _run_epoch(epoch: int, capacity: int, breeding: Breeding, individuals: pa.Ta
     population = sorted(arrived, key=np.ndarray.tobytes)
     if epoch == 0:
         # The first founder of the first island is plain best fit decreasing, so the result is never worse than that.
-        population += [island.founder(0.01 * (home + number)) for number in range(breeding.population)]
+        population += [island.founder(0.01 * (home + number) ** 3) for number in range(breeding.population)]
     population = island.evolve(population, breeding.population, breeding.children)
 
     addressed = [(home, packing) for packing in population] + [((home + 1) % breeding.islands, population[0])]
