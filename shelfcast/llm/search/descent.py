@@ -69,7 +69,8 @@ def build_graph(nodes: DataFrame, node_count: int, dimensions: int, descent: Des
 
     def descend(meetings: DataFrame, graph: DataFrame, step: int) -> tuple[DataFrame, int]:
         compare = partial(_compare_members, dimensions, descent.degree, step)
-        return improve(graph, gathered(meetings, graph).mapInArrow(compare, LIST_SCHEMA), descent.degree, step)
+        proposals = gathered(meetings, graph).mapInArrow(compare, LIST_SCHEMA)
+        return improve(graph, node_count, proposals, descent.degree, step)
 
     draws = F.sequence(F.lit(0), F.lit((descent.degree - 1) // _PROPOSALS_PER_MEETING))
     dealt = nodes.select("node", F.explode(draws).alias("draw"))
@@ -119,7 +120,8 @@ def _compare_members(
 
         scores = (vectors @ vectors.transpose(0, 2, 1))[meeting, seat]
         taken = np.arange(seats) < members.lengths[meeting, None]
-        useful = taken & (is_new[meeting] | is_new[meeting, seat, None]) & (scores > rows["to_beat"].to_numpy()[:, None])
+        strangers = is_new[meeting] | is_new[meeting, seat, None]
+        useful = taken & strangers & (scores > rows["to_beat"].to_numpy()[:, None])
         useful[np.arange(len(rows)), seat] = False
         scores[~useful] = -np.inf
         useful &= scores >= np.sort(scores)[:, -min(_PROPOSALS_PER_MEETING, seats), None]

@@ -19,6 +19,9 @@ from shelfcast.llm.core.staging import stage_with_total
 
 LIST_SCHEMA = "node long, code binary, links array<long>, scores array<float>, steps array<int>"
 
+# The lists are written anew in every step, so they should not end up in many tiny files.
+_LINKS_PER_FILE = 1 << 20
+
 
 def pack_codes(dimensions: int, vectors: pa.Array) -> pa.Array:
     """Vectors as the half-precision directions that steer the search. Shorter ones are filled up with zeros."""
@@ -51,10 +54,11 @@ def entry_score(size: int) -> Column:
     return F.coalesce(F.get("scores", size - 1), F.lit(float("-inf")).cast("float"))
 
 
-def improve(lists: DataFrame, proposals: DataFrame, size: int, step: int) -> tuple[DataFrame, int]:
-    """Merge proposals into the lists, and count the links that entered in this ``step``."""
+def improve(lists: DataFrame, count: int, proposals: DataFrame, size: int, step: int) -> tuple[DataFrame, int]:
+    """Merge proposals into ``count`` lists and stage them. Also returns how many links entered in this ``step``."""
+    files = max(count * size // _LINKS_PER_FILE, lists.sparkSession.sparkContext.defaultParallelism)
     ordered = lists.union(proposals).repartition("node").sortWithinPartitions("node", F.isnull("code"))
-    merged = ordered.mapInArrow(partial(_merge_sorted, size), LIST_SCHEMA)
+    merged = ordered.mapInArrow(partial(_merge_sorted, size), LIST_SCHEMA).coalesce(files)
     return stage_with_total(merged, "lists", F.sum(F.size("steps") - F.size(F.array_remove("steps", step))))
 
 
@@ -66,7 +70,9 @@ def proposals_of(nodes: np.ndarray, links: np.ndarray, scores: np.ndarray, size:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, condense: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda rows: rows
+    batches: Iterable[pa.RecordBatch],
+    key: str,
+    condense: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda rows: rows,
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, between its groups. ``condense`` is applied to each first."""
     unfinished = None

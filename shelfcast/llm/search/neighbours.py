@@ -4,11 +4,16 @@ Equal vectors are one node, so copies cannot fill each other's lists. All querie
 together: each keeps a beam of the nearest nodes it has seen, and every hop is one join that expands the
 nodes which entered the beams in the hop before. The search ends when no beam changes. Half-precision
 directions steer it; the final scores and order come from the original vectors in double precision.
+
+How wide a beam must be depends on the data and grows with its size. The search therefore measures its
+own recall, by comparing some of the queries with every node, and widens the beams until that suffices.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.core.arrays import Ragged
 from shelfcast.llm.core.batches import ship_library, slices
-from shelfcast.llm.core.staging import releasing_shuffles
+from shelfcast.llm.core.staging import releasing_shuffles, stage_with_total
 from shelfcast.llm.search.descent import Descent, build_graph, empty_lists
 from shelfcast.llm.search.lists import (
     LIST_SCHEMA,
@@ -34,8 +39,28 @@ from shelfcast.llm.search.lists import (
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.sources.scratch import Measured, stage
 
+logger = logging.getLogger(__name__)
+
 _SALTS = 16
 _COMPONENTS_AT_ONCE = 1 << 19
+# Single-precision scores that differ by less than this count as tied.
+_SCORE_NOISE = 1e-5
+
+
+@dataclass(frozen=True)
+class Beam:
+    """How thoroughly queries search.
+
+    Attributes:
+        width: The nodes that a query keeps at first. It is doubled, up to ``max_width``, while the
+            recall is below ``min_recall``; if that does not help, a warning gives the recall reached.
+        probes: The most queries that the recall is measured on.
+    """
+
+    width: int = 256
+    max_width: int = 8192
+    min_recall: float = 0.95
+    probes: int = 256
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -64,20 +89,19 @@ class NeighbourIndex:
             self._count, self._dimensions = measured["nodes"], measured["dimensions"] or 1
             self._graph = build_graph(self._with_code(self._nodes), self._count, self._dimensions, descent)
 
-    def search(self, queries: DataFrame, beam: int = 96) -> DataFrame:
+    def search(self, queries: DataFrame, beam: Beam = Beam()) -> DataFrame:
         """The nearest rows found for each usable row of ``queries``, other than the one with its own id.
 
-        A query starts at its own vector, if that is in the graph, and at one node chosen by a hash. A
-        wider ``beam`` finds more of the true neighbours and costs more.
+        A query starts at its own vector, if that is in the graph, and at one node chosen by a hash.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score``. Ties go to the smaller id.
         """
         with releasing_shuffles(self._spark):
             queries = stage(usable_vectors(queries), "queries")
-            distinct = stage(queries.groupBy("vector").agg(F.min("vec_id").alias("node")), "searches")
-            beams = self._walk(distinct, max(beam, self._neighbours + 1))
-        return self._ranked(queries, self._rescored(distinct, beams))
+            searches, search_count = stage_with_total(self._searches(queries), "searches", F.count("*"))
+            beams = self._walk(searches, search_count, beam)
+        return self._ranked(queries, self._rescored(searches.select("node", "vector"), beams))
 
     def _with_code(self, table: DataFrame) -> DataFrame:
         dimensions = self._dimensions
@@ -87,28 +111,51 @@ class NeighbourIndex:
 
         return table.withColumn("code", F.arrow_udf(code, "binary")(F.slice("vector", 1, dimensions)))
 
-    def _walk(self, searches: DataFrame, width: int) -> DataFrame:
+    def _searches(self, queries: DataFrame) -> DataFrame:
+        """One search per distinct query vector, numbered by ``node``, with the ``links`` at which it starts."""
         group = self._descent.random_group(self._count, F.lit(0)).alias("group")
         entries = self._nodes.groupBy(group).agg(F.min("node").alias("entry"))
-        starts = (
-            searches.join(self._nodes.select("vector", F.col("node").alias("home")), "vector", "left")
+        return self._with_code(
+            queries.groupBy("vector")
+            .agg(F.min("vec_id").alias("node"))
+            .join(self._nodes.select("vector", F.col("node").alias("home")), "vector", "left")
             .select("*", group)
             .join(entries, "group", "left")
+            .select("node", "vector", F.array_compact(F.array("home", "entry")).alias("links"))
         )
-        starts = stage(self._with_code(starts), "starts")
-        beams = empty_lists(starts)
-        frontier = starts.withColumns(
-            {"links": F.array_compact(F.array("home", "entry")), "to_beat": F.lit(float("-inf")).cast("float")}
-        )
+
+    def _walk(self, searches: DataFrame, search_count: int, beam: Beam) -> DataFrame:
+        """Every search's final beam."""
+        width, bars = max(beam.width, self._neighbours + 1), self._true_bars(searches, beam.probes)
+        beams, frontier = empty_lists(searches), searches.withColumn("to_beat", F.lit(float("-inf")).cast("float"))
         for hop in count():
             visits = frontier.select(F.col("node").alias("search"), "code", "to_beat", F.explode("links").alias("node"))
             expanded = self._graph.join(visits.hint("shuffle_hash"), "node")
             proposals = expanded.mapInArrow(partial(_score_members, self._dimensions, width, hop), LIST_SCHEMA)
-            beams, entered = improve(beams, proposals, width, hop)
+            beams, entered = improve(beams, search_count, proposals, width, hop)
+            to_expand = F.filter("links", lambda _, place: F.get("steps", place) == hop)
             if not entered:
-                return beams
-            just_entered = F.filter("links", lambda _, place: F.get("steps", place) == hop)
-            frontier = beams.withColumns({"links": just_entered, "to_beat": entry_score(width)})
+                recall = self._recall(beams, bars)
+                if recall >= beam.min_recall or width >= min(beam.max_width, self._count):
+                    level = logging.INFO if recall >= beam.min_recall else logging.WARNING
+                    logger.log(level, "Recall is %.3f with beams of %d nodes", recall, width)
+                    return beams
+                width, to_expand = 2 * width, F.col("links")
+            frontier = beams.withColumns({"links": to_expand, "to_beat": entry_score(width)})
+
+    def _true_bars(self, searches: DataFrame, probes: int) -> DataFrame:
+        """For a bounded sample of searches, how many nodes they should find and the score of the last of those."""
+        sample = searches.orderBy(F.xxhash64("node"), "node").limit(probes).select("node", "code").toArrow()
+        compare = partial(_compare_with_all, sample, self._dimensions, self._neighbours + 1)
+        proposals = self._with_code(self._nodes).select("node", "code").mapInArrow(compare, LIST_SCHEMA)
+        lists = empty_lists(self._spark.createDataFrame(sample))
+        best, _ = improve(lists, len(sample), proposals, self._neighbours + 1, 0)
+        return best.select("node", F.size("links").alias("wanted"), F.array_min("scores").alias("bar"))
+
+    def _recall(self, beams: DataFrame, bars: DataFrame) -> float:
+        found = F.size(F.filter("scores", lambda score: score >= F.col("bar") - _SCORE_NOISE))
+        missed = F.avg(F.greatest(F.col("wanted") - found, F.lit(0)))
+        return 1 - (beams.join(F.broadcast(bars), "node").agg(missed).first()[0] or 0) / self._neighbours
 
     def _rescored(self, searches: DataFrame, beams: DataFrame) -> DataFrame:
         """Per searched ``vector``, the ``nearest`` rows in its beam by exact cosine, one more than is asked for."""
@@ -144,7 +191,21 @@ def _distinct_vectors(vectors: DataFrame, kept_ids: int) -> DataFrame:
     )
 
 
-def _score_members(dimensions: int, width: int, hop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_with_all(
+    searches: pa.Table, dimensions: int, size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Propose to a few searches the best nodes of every batch."""
+    wanted = unpack_codes(searches["code"].combine_chunks(), dimensions)
+    for batch in filter(len, batches):
+        scores, kept = wanted @ unpack_codes(batch["code"], dimensions).T, min(size, len(batch))
+        best = np.argpartition(scores, -kept)[:, -kept:]
+        links, link_scores = batch["node"].to_numpy()[best], np.take_along_axis(scores, best, axis=1)
+        yield proposals_of(searches["node"].to_numpy().repeat(kept), links.ravel(), link_scores.ravel(), size, 0)
+
+
+def _score_members(
+    dimensions: int, width: int, hop: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Propose to each search the members of its visited nodes that would enter its beam."""
     for batch in batches:
         found = []
