@@ -53,7 +53,7 @@ def fit_ranker(
     paired with at least ``rivals`` documents of the other kind. Null labels and ids are ignored, and a
     document with several labels has the lowest. Without both kinds, all texts get the same merit.
     """
-    describe = text_function(documents.sparkSession, lambda texts: pa.array(list(style_features(texts))), "array<double>")
+    describe = text_function(documents.sparkSession, _feature_lists, "array<double>")
     examples = labelled_texts(documents, _one_label_each(labels), max_examples)
     table = examples.select("doc_id", "label", describe("text").alias("features")).toArrow().sort_by("doc_id")
     width = style_features(pa.array([""])).shape[1]
@@ -92,6 +92,10 @@ def cut_at_quantile(ranked: DataFrame, labels: DataFrame, reject_share: float |
     return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    return pa.array(list(style_features(texts)))
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("label")).dropna()
 

@@ -56,7 +56,7 @@ class NearDuplicates:
             self._roots = self._connect()
 
     def components(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``n_shingles``, the smallest ``component_id`` in reach, and ``kept`` if its own."""
+        """Per input row: ``doc_id``, ``n_shingles``, the least id in reach as ``component_id``, and ``kept``."""
         labelled = self._with_first().withColumn("component_id", F.col("first.doc_id"))
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
         return labelled.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

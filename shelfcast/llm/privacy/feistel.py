@@ -1,4 +1,4 @@
-"""Keyed permutations of ``range(size)`` for any size: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
+"""Keyed permutations of a range of any size: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
 
 from __future__ import annotations
 

@@ -34,7 +34,8 @@ class Pseudonymizer:
         if not kinds or set(kinds) - set(FORMATS):
             raise ValueError(f"kinds must be some of {', '.join(FORMATS)}")
         self._key, self._step = key.encode() if isinstance(key, str) else key, -1 if restore else 1
-        patterns = (f"{form.before}(?P<{kind}>{form.value}){form.after}" for kind, form in FORMATS.items() if kind in kinds)
+        chosen = {kind: form for kind, form in FORMATS.items() if kind in kinds}
+        patterns = (f"{form.before}(?P<{kind}>{form.value}){form.after}" for kind, form in chosen.items())
         self._pattern, self._telltale = re.compile("|".join(patterns), re.ASCII), re.compile(f"{_TELLTALE}.*")
 
     def rewrite(self, text: str) -> tuple[str, list[dict]]:

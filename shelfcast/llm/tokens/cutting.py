@@ -49,7 +49,8 @@ class DocumentTokenizer:
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         calls = (texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
-        return [found.ids for call in calls for found in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        results = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return [encoding.ids for result in results for encoding in result]
 
 
 def cut_documents(documents: DataFrame, tokenizer_file: PathName, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -54,7 +54,7 @@ class Island:
         return self._refit(packing, np.isin(packing, dissolved))
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """Breed ``children``, each replacing the worst packing if it is better. Returns the best ``size``, best first."""
+        """Breed ``children``, each replacing a worse packing. Returns the best ``size`` packings, best first."""
         ranked = {self.cost(packing): packing for packing in population}
         for _ in range(children):
             parents = [ranked[cost] for cost in sorted(ranked)]

@@ -22,7 +22,7 @@ from shelfcast.llm.tokens.genetic import Island
 from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.scratch import stage
 
-_INDIVIDUAL = "pool long, island long, sizes array<int>, packing array<int>, bins long, evenness long"
+_PACKING = "pool long, island long, sizes array<int>, packing array<int>, bins long, evenness long"
 _ISLANDS_PER_TASK = 256
 
 
@@ -56,8 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, breeding: Breeding = Br
     pieces = pieces.drop("sequence_id", "offset")
     fits = F.col("length").between(1, capacity)
     size = F.when(fits, F.col("length")).otherwise(F.raise_error(f"every length must be between 1 and {capacity}"))
-    keys = (size.cast("int").alias("size"), F.xxhash64("*").alias("tie"), F.monotonically_increasing_id().alias("serial"))
-    stored = stage(pieces.select(*keys, F.struct("*").alias("piece")), "pieces")
+    keyed = pieces.select(size.cast("int"), F.xxhash64("*"), F.monotonically_increasing_id(), F.struct("*"))
+    stored = stage(keyed.toDF("size", "tie", "serial", "piece"), "pieces")
     numbered, count = number_rows(stored.drop("piece"), ["size", "tie", "serial"])
 
     position = F.col("row_position")
@@ -87,15 +87,15 @@ def _breed(items: DataFrame, count: int, capacity: int, breeding: Breeding) -> D
     pool_count = max(math.ceil(count / breeding.pool_size), 1)
     members = F.sort_array(F.collect_list(F.struct("item", "serial", "size", "bin"))).alias("members")
     pools = stage(items.groupBy(F.pmod("lot", F.lit(pool_count)).alias("pool")).agg(members), "pools")
-    islands = F.explode(F.sequence(F.lit(0), F.lit(breeding.islands - 1).cast("long"))).alias("island")
-    individuals = pools.select("pool", islands, F.col("members.size").alias("sizes"), F.col("members.bin").alias("packing"))
+    islands = F.explode(F.sequence(F.lit(0), F.lit(breeding.islands - 1).cast("long")))
+    packings = pools.select("pool", islands, "members.size", "members.bin").toDF("pool", "island", "sizes", "packing")
     # The rows are small and the work is not, so the tasks are counted here instead of being sized by bytes.
     island_count = pool_count * breeding.islands
     tasks = min(island_count, group_count(items.sparkSession, island_count, _ISLANDS_PER_TASK))
     for epoch in range(breeding.epochs):
-        by_island = individuals.repartition(tasks, "pool", "island").groupBy("pool", "island")
-        individuals = each_group(by_island, _run_epoch, _INDIVIDUAL, epoch, capacity, breeding)
-    best = individuals.groupBy("pool").agg(F.min(F.struct("bins", "evenness", "packing"))["packing"].alias("packing"))
+        by_island = packings.repartition(tasks, "pool", "island").groupBy("pool", "island")
+        packings = each_group(by_island, _run_epoch, _PACKING, epoch, capacity, breeding)
+    best = packings.groupBy("pool").agg(F.min(F.struct("bins", "evenness", "packing"))["packing"].alias("packing"))
 
     placed = pools.join(best, "pool").select("pool", F.inline(F.arrays_zip("members", "packing")))
     same_bin, size = Window.partitionBy("pool", "packing"), F.col("members.size")
@@ -109,12 +109,12 @@ def _breed(items: DataFrame, count: int, capacity: int, breeding: Breeding) -> D
     )
 
 
-def _run_epoch(epoch: int, capacity: int, breeding: Breeding, individuals: pa.Table) -> pa.Table:
+def _run_epoch(epoch: int, capacity: int, breeding: Breeding, packings: pa.Table) -> pa.Table:
     """Breed one island for one epoch. Its best packing is returned twice, once addressed to the next island."""
-    pool, home = individuals["pool"][0].as_py(), individuals["island"][0].as_py()
-    sizes = individuals["sizes"][0].values.to_numpy()
+    pool, home = packings["pool"][0].as_py(), packings["island"][0].as_py()
+    sizes = packings["sizes"][0].values.to_numpy()
     island = Island(sizes, capacity, np.random.default_rng([breeding.seed, pool, home, epoch]))
-    arrived = (np.unique(packing.values.to_numpy(), return_inverse=True)[1] for packing in individuals["packing"])
+    arrived = (np.unique(packing.values.to_numpy(), return_inverse=True)[1] for packing in packings["packing"])
     population = sorted(arrived, key=np.ndarray.tobytes)
     if epoch == 0:
         # The first founder of the first island is plain best fit decreasing, so the result is never worse than that.
