@@ -2,6 +2,7 @@
 
 They also suit joining a table with its own aggregate. Spark rewrites null-safe keys, so each side gets
 a plain shuffle of its own, and only that shape lets adaptive execution split a hot key's partition.
+Nor can a later window reuse the join's partitioning, which would put the hot key into one task again.
 """
 
 from __future__ import annotations

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_literal, month_start
 from shelfcast.functions.names import clean_name
 from shelfcast.functions.numbers import finite, mean_price
+from shelfcast.operators.joins import join_on_keys, restrict_to
 from shelfcast.schemas import COMPANY_PRODUCT, PRICE, SERIES_MONTH, SERIES_MONTH_BY_ID
-from shelfcast.session import fits_broadcast
 from shelfcast.settings import SalesScope
 from shelfcast.sources.scratch import Measured, stage
 
@@ -50,18 +50,8 @@ def in_scope(scope: SalesScope) -> Column:
 
 
 def join_counted_sales(header: DataFrame, detail: DataFrame, scope: SalesScope) -> DataFrame:
-    """:func:`join_sale_lines` for the sales in scope only, moving as little of the detail table as possible.
-
-    The planner cannot tell how few headers a company has, and would shuffle every company's lines to
-    find out. Staging those headers shows their size, so a small company's are broadcast instead. Their
-    id range lets the scan skip the lines of older history.
-    """
-    sales = header.where(is_counted_sale(scope))
-    if fits_broadcast(sales):
-        return join_sale_lines(sales, detail)
-    ids = Measured(sales, first=F.min("sale_id"), last=F.max("sale_id"))
-    staged = stage(ids.table, "sales")
-    return join_sale_lines(staged, detail.where(F.col("sale_id").between(ids["first"], ids["last"])))
+    """:func:`join_sale_lines` for the sales in scope only. Adaptive execution picks the join from their real size."""
+    return join_sale_lines(header.where(is_counted_sale(scope)), detail)
 
 
 def with_series_month(lines: DataFrame) -> DataFrame:
@@ -113,8 +103,8 @@ def keep_eligible(rollup: DataFrame, min_months: int) -> Extract:
     """
     products = product_regularity(rollup, min_months).where("eligible")
     eligible = Measured(products, rows=F.sum("rollup_rows"), latest=F.max("last_month"))
-    kept = rollup.join(stage(eligible.table.select(*COMPANY_PRODUCT), "eligible"), list(COMPANY_PRODUCT), "left_semi")
-    return Extract(kept.select(*rollup.columns), eligible["rows"] or 0, eligible["latest"])
+    kept = restrict_to(rollup, stage(eligible.table.select(*COMPANY_PRODUCT), "eligible"))
+    return Extract(kept, eligible["rows"] or 0, eligible["latest"])
 
 
 def with_qualifying_month(rollup: DataFrame, min_months: int) -> DataFrame:
@@ -122,7 +112,7 @@ def with_qualifying_month(rollup: DataFrame, min_months: int) -> DataFrame:
     # The set is bounded by the calendar, not by the number of rows.
     months = F.array_sort(F.collect_set("month_start"))
     products = rollup.groupBy(*COMPANY_PRODUCT).agg(F.get(months, min_months - 1).alias("qualifying_month"))
-    return rollup.join(stage(products.dropna(), "qualifying"), list(COMPANY_PRODUCT))
+    return join_on_keys(rollup, stage(products.dropna(), "qualifying"), COMPANY_PRODUCT)
 
 
 def monthly_extract(lines: DataFrame, scope: SalesScope) -> Extract:

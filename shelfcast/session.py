@@ -43,12 +43,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's estimate of a table's size is within the session's broadcast threshold."""
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow lets the planner see its true size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
