@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.model.learner import fit_trees, training_vectors
-from shelfcast.operators.accuracy import NEGLIGIBLE
+from shelfcast.operators.accuracy import NEGLIGIBLE, exact_variance
 from shelfcast.operators.encoding import Encodings
 from shelfcast.operators.folds import FoldPlan, assign_folds
 from shelfcast.schemas import LABEL
@@ -38,7 +38,7 @@ class FoldedVectors:
     @cached_property
     def label_variance(self) -> dict[int, float]:
         """The population variance of each fold's validation labels."""
-        return dict(self.all.groupBy("valid_fold").agg(F.var_pop(LABEL)).collect())
+        return dict(self.all.groupBy("valid_fold").agg(exact_variance(LABEL)).collect())
 
 
 @dataclass(frozen=True)

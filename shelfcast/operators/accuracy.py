@@ -27,6 +27,11 @@ def baseline_mae() -> Column:
     return F.avg(F.abs(F.col("actual") - to_units(BASELINE_FEATURE))).alias("baseline_mae")
 
 
+def exact_variance(column: str) -> Column:
+    """Aggregate: the population variance. Merging partial results leaves a residue, so equal values are tested for."""
+    return F.when(F.min(column) == F.max(column), 0.0).otherwise(F.var_pop(column))
+
+
 def regression_metrics(pairs: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
     """Accuracy of ``predicted`` against ``actual`` per group, in one aggregation with those in ``also``.
 
@@ -45,7 +50,7 @@ def regression_metrics(pairs: DataFrame, by: Sequence[str], *also: Column) -> Da
             F.count("*").alias("n"),
             F.avg("actual").alias("mean_actual"),
             F.avg("predicted").alias("mean_predicted"),
-            F.var_pop("actual").alias("actual_variance"),
+            exact_variance("actual").alias("actual_variance"),
             F.avg(error).alias("bias"),
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),

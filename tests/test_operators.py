@@ -34,6 +34,12 @@ def test_metrics_and_the_edge_cases_of_r2(spark):
     assert accuracy.regression_metrics(pairs.where("actual > 9"), []).isEmpty()
 
 
+@pytest.mark.parametrize("partitions", [2, 3, 7])
+def test_constant_actuals_have_no_variance_however_they_are_partitioned(spark, partitions):
+    pairs = spark.range(26, numPartitions=partitions).selectExpr("expm1(log1p(2D)) actual", "2.5D predicted")
+    assert values(accuracy.regression_metrics(pairs, []), "actual_variance", "r2") == [(0, 0)]
+
+
 def test_worst_products_come_in_order_with_ties_to_the_lower_id(spark):
     errors = small_frame(spark, [(4, 2.0), (1, 0.5), (3, 2.0), (2, 7.0), (5, 2.0)], "product_id bigint, mae double")
     worst = accuracy.worst_products(errors, 3).collect()
@@ -157,3 +163,15 @@ def test_frequent_products_are_found_among_more_products_than_the_sketch_holds(s
     for _, product, lines, estimate in busy:
         assert lines == 100_000
         assert math.isclose(estimate, shares[product] * lines, abs_tol=0.0025 * lines)
+
+
+def test_no_frequent_product_of_a_warehouse_is_missed(spark, larger_sample_shop):
+    lines = run_sql(extraction_sql.lines_in_scope(extraction_sql.STORED_LINES), larger_sample_shop)
+    counts = Counter(pair for pair in values(lines, "warehouse_id", "product_id") if None not in pair)
+    totals = Counter(warehouse for warehouse, _ in counts.elements())
+    report = profiling.approx_frequent_products(spark, larger_sample_shop, min_share=0.02)
+    found = {(row["warehouse_id"], row["product_id"]): row for row in records(report)}
+    assert found.keys() >= {pair for pair, count in counts.items() if count >= 0.02 * totals[pair[0]]} != set()
+    for pair, row in found.items():
+        assert row["warehouse_lines"] == totals[pair[0]]
+        assert row["approx_lines"] == pytest.approx(counts[pair], abs=0.005 * totals[pair[0]])
