@@ -145,16 +145,30 @@ def default_work_area(spark: SparkSession) -> Location:
     return Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
 
 
-def input_file_names(table: DataFrame) -> list[str]:
-    """The URL-encoded names of the files that Spark has listed for a table."""
-    return _base_names(table.sparkSession, table._jdf.inputFiles())
+def listed_files(table: DataFrame) -> DataFrame:
+    """The ``url`` of every file that Spark has listed for a table. The list stays in the JVM, where it is already."""
+    spark = table.sparkSession
+    urls = spark._jsparkSession.createDataset(
+        getattr(spark._jvm, "scala.Predef").genericWrapArray(table._jdf.inputFiles()).toSeq(),
+        getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
+    )
+    return DataFrame(urls.toDF(), spark).toDF("url")
 
 
 def put_in_place(finished: Location, target: Location) -> None:
     """Make a finished folder the new ``target``. An earlier one is kept in ``_superseded`` beside it."""
+    settle(target)
     if target.exists():
-        target.move_to(target.parent / "_superseded" / unique_name(target.name))
+        target.move_to(_outgoing(target))
     finished.move_to(target)
+    settle(target)
+
+
+def settle(target: Location) -> None:
+    """End an exchange of ``target``: file the earlier folder away, or put it back if a stop left none in its place."""
+    outgoing = _outgoing(target)
+    if outgoing.exists():
+        outgoing.move_to(outgoing.parent / unique_name(target.name) if target.exists() else target)
 
 
 @contextmanager
@@ -164,11 +178,16 @@ def publishing(target: Location) -> Iterator[Location]:
     Unlike Spark's overwrite mode, a run that stops halfway neither destroys the earlier output nor
     leaves a partial one where readers look.
     """
+    settle(target)
     incoming = target.parent / unique_name("_incoming")
     yield incoming
     put_in_place(incoming, target)
 
 
+def _outgoing(target: Location) -> Location:
+    return target.parent / "_superseded" / f"outgoing-{target.name}"
+
+
 def _base_names(spark: SparkSession, paths: JavaArray) -> list[str]:
     # Joined in the JVM, because fetching a long listing element by element takes a call for each.
     joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
