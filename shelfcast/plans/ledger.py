@@ -5,7 +5,8 @@ The tables form a chain, and each update hands the keys it touched to the next::
     changes -> demand lines -> monthly roll-up -> products -> extract, features or forecast
 
 A touched group is derived again from its current rows instead of adjusted by a difference, so taking
-a sale back never leaves a rounding residue. Only touched rows are aggregated and written.
+a sale back never leaves a rounding residue. Only touched rows are aggregated and written, and the
+demand lines and the roll-up are stored by month, so that only the touched months are read.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from shelfcast.operators.joins import restrict_to
 from shelfcast.operators.rollup import demand_lines, monthly_rollup, product_regularity
 from shelfcast.schemas import COMPANY_PRODUCT, MEASURES, SERIES_MONTH
 from shelfcast.settings import SalesScope
-from shelfcast.sources.scratch import stage
-from shelfcast.sources.store import Narrowing, Tables, all_rows, rows_of
+from shelfcast.sources.scratch import Measured, stage
+from shelfcast.sources.store import MONTH, Narrowing, Tables, all_rows, in_months, rows_of
 
-CHANGES, DEMAND = "latest_changes", "demand_lines"
+CHANGES, DEMAND, SALE_MONTHS = "latest_changes", "demand_lines", "sale_months"
+
+# Sales are numbered roughly in order of time, so 2 ** 10 consecutive ids lie in very few months.
+_ID_RANGE_BITS = 10
 
 
 def accept_changes(tables: Tables, changes: DataFrame) -> DataFrame:
@@ -39,6 +43,12 @@ def accept_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     return tables.upsert(CHANGES, unapplied_changes(changes, applied), ["sale_id"])
 
 
+def stage_with_months(rows: DataFrame, label: str) -> tuple[DataFrame, list[date]]:
+    """Stage monthly rows, and note their months on the way. The calendar bounds that list."""
+    measured = Measured(rows, months=F.collect_set(MONTH))
+    return stage(measured.table, label), measured["months"]
+
+
 @dataclass(frozen=True)
 class DerivedTable:
     """A stored table in which the rows of each ``key`` depend only on the source rows with that key.
@@ -61,9 +71,15 @@ class DerivedTable:
 
         ``derive`` computes the table's rows from its source, read with the narrowing that it is given.
         """
-        keys = stage(touched.select(*self.key).distinct(), "touched")
+        by_month = MONTH in self.key
+        distinct = touched.select(*self.key).distinct()
+        keys, months = stage_with_months(distinct, "touched") if by_month else (stage(distinct, "touched"), None)
         hashes = self._hashed(keys).select("key_hash")
-        rows = derive(lambda source: source.join(hashes.toDF("_hash"), self._hash() == F.col("_hash"), "left_semi"))
+
+        def of_touched_keys(source: DataFrame) -> DataFrame:
+            return source.join(hashes.toDF("_hash"), self._hash() == F.col("_hash"), "left_semi")
+
+        rows = derive(in_months(months, of_touched_keys) if by_month else of_touched_keys)
         tables.replace_groups(self.name, hashes, self._hashed(rows))
         return keys
 
@@ -90,15 +106,24 @@ class RollupLedger:
 
     def open(self, tables: Tables, lines: DataFrame) -> None:
         """Store the state that ``lines`` give before any change."""
-        tables.replace(DEMAND, self._demand(lines))
-        self.rollup.replace(tables, self._roll_up(tables.read(DEMAND)))
+        demand = self._demand(lines)
+        tables.declare(DEMAND, demand.schema, by_month_and=["sale_id"])
+        tables.replace(DEMAND, demand)
+        rollup = self._roll_up(tables.read(DEMAND))
+        tables.declare(self.rollup.name, rollup.schema, by_month_and=COMPANY_PRODUCT)
+        self.rollup.replace(tables, rollup)
 
     def update(self, tables: Tables, changes: DataFrame) -> DataFrame:
         """Apply changes, and return the keys of the roll-up that they touched."""
+        if SALE_MONTHS not in tables:
+            tables.replace(SALE_MONTHS, _sale_months(tables.read(DEMAND)))
         fresh = accept_changes(tables, changes)
         sales = fresh.select("sale_id")
-        taken_back = tables.read(DEMAND, rows_of(sales))
+        # A change does not say in which month its sale was before, so a small index of id ranges is asked.
+        earlier = tables.read(SALE_MONTHS, rows_of(sales.select(_id_range()))).agg(F.collect_set(MONTH)).first()[0]
+        taken_back = tables.read(DEMAND, in_months(earlier, rows_of(sales)))
         added = tables.replace_groups(DEMAND, sales, self._demand(changed_lines(fresh)))
+        tables.upsert(SALE_MONTHS, _sale_months(added), ["id_range", MONTH])
         touched = taken_back.unionByName(added)
         return self.rollup.refresh(tables, touched, lambda narrow: self._roll_up(tables.read(DEMAND, narrow)))
 
@@ -144,3 +169,11 @@ class ExtractLedger(RollupLedger):
 
     def _count_months(self, tables: Tables, narrow: Narrowing) -> DataFrame:
         return product_regularity(self.rollup.read(tables, narrow), self.scope.min_months)
+
+
+def _id_range() -> Column:
+    return F.shiftright("sale_id", _ID_RANGE_BITS).alias("id_range")
+
+
+def _sale_months(demand: DataFrame) -> DataFrame:
+    return demand.select(_id_range(), MONTH).distinct()

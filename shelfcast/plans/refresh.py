@@ -17,7 +17,7 @@ from shelfcast.operators.features import add_features
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.operators.rollup import join_sale_lines
 from shelfcast.plans.history import stored_lines
-from shelfcast.plans.ledger import DerivedTable, ExtractLedger, accept_changes
+from shelfcast.plans.ledger import CHANGES, DerivedTable, ExtractLedger, accept_changes
 from shelfcast.schemas import SALE_DETAIL, SALE_LINE, SERIES, SERIES_MONTH
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
@@ -43,7 +43,9 @@ def merge_sale_changes(spark: SparkSession, data_dir: PathName, *, output_dir: P
         fresh = accept_changes(tables, read_table(spark, data_dir, "sale_change"))
         tables.replace_groups(HEADER, fresh.select("sale_id"), changed_headers(fresh))
         tables.replace_groups(DETAIL, fresh.select("sale_id"), changed_lines(fresh).select(*SALE_DETAIL.names))
-    lines = join_sale_lines(tables.read(HEADER), tables.read(DETAIL))
+    # An unchanged sale's lines were never patched and a changed one's are in its change, so they need no anti-join.
+    unchanged = join_sale_lines(tables.read(HEADER).where(F.isnull("change_id")), tables.read_base(DETAIL))
+    lines = unchanged.unionByName(changed_lines(tables.read(CHANGES)))
     return lines.select("sale_id", "sale_detail_id", "change_id", "status_id", *SALE_LINE.names)
 
 

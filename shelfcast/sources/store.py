@@ -7,8 +7,10 @@ the rows it changes, and reading is an anti-join of the older rows against the n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from shelfcast.errors import ConcurrentWrite, ShelfcastError
+from shelfcast.functions.dates import day_literal
 from shelfcast.operators.joins import join_on_keys, restrict_to
 from shelfcast.schemas import record
 from shelfcast.session import small_frame
@@ -25,6 +28,8 @@ from shelfcast.sources.files import Location, unique_name
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
 
+MONTH = "month_start"
+
 # A patch holds new rows and, once for each key it replaces, a claim that hides that key's older rows.
 _PATCH_COLUMNS = record(_patch=IntegerType(), _is_row=BooleanType(), _claims_key=BooleanType())
 
@@ -41,6 +46,11 @@ def rows_of(keys: DataFrame) -> Narrowing:
     return partial(restrict_to, keys=keys)
 
 
+def in_months(months: Collection[date], narrow: Narrowing) -> Narrowing:
+    """Narrow further to some months. Of a table that is stored by month, no other month's files are opened."""
+    return lambda rows: narrow(rows.where(F.col(MONTH).isin([day_literal(month) for month in months])))
+
+
 class CommitLog:
     """The numbered descriptions of a folder's states. There is one writer at a time."""
 
@@ -48,18 +58,25 @@ class CommitLog:
         self._folder = root / "_commits"
 
     def latest(self) -> tuple[int, dict]:
-        """The current version and its description; ``(0, {})`` before the first commit."""
-        names = [name for name in self._folder.children() if name.removesuffix(".json").isdigit()]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), (self._folder / names[-1]).read_json()
+        """The current version and its description; ``(0, {})`` before the first commit.
+
+        Versions have no gaps, so a binary search finds the last one without listing them.
+        """
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=lambda version: not self._file(version).exists())
+        return version, self._file(version).read_json() if version else {}
 
     def commit(self, version: int, description: dict) -> None:
         try:
-            (self._folder / f"{version:012d}.json").write_json(description)
+            self._file(version).write_json(description)
         except FileExistsError as error:
             raise ConcurrentWrite(f"another run has committed version {version} in {self._folder}") from error
 
+    def _file(self, version: int) -> Location:
+        return self._folder / f"{version:012d}.json"
+
 
 class Tables:
     """The tables of a folder as of one commit, along with any changes made through this object.
@@ -72,6 +89,7 @@ class Tables:
         self.version, description = CommitLog(root).latest()
         self.notes: dict = description.get("notes", {})
         self._layouts: dict = description.get("tables", {})
+        self._bases: dict[str, DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._layouts
@@ -81,8 +99,7 @@ class Tables:
 
         Narrowing comes before the anti-join, so looking up a few keys never shuffles the whole table.
         """
-        layout = self._layouts[name]
-        base = self._scan(layout["base"], StructType.fromJson(layout["schema"]))
+        layout, base = self._layouts[name], self.read_base(name)
         if not layout["patches"]:
             return narrow(base)
         return _overlay(base, self._patches(layout, layout["patches"]), layout["key"], narrow)
@@ -92,13 +109,32 @@ class Tables:
         if self.notes.setdefault(name, repr(rules)) != repr(rules):
             raise ShelfcastError(f"{self._root} was built for {self.notes[name]}; use a new folder for {rules!r}")
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Make ``name`` an empty table unless it exists."""
-        self._layouts.setdefault(name, {"schema": schema.jsonValue(), "base": [], "patches": []})
+    def read_base(self, name: str) -> DataFrame:
+        """The table without its patches. That is current for every key that has never been replaced."""
+        schema, folders = StructType.fromJson(self._layouts[name]["schema"]), self._layouts[name]["base"]
+        # A base never changes, so a stream lists its files once and not for every batch.
+        if name not in self._bases:
+            self._bases[name] = self._scan(folders, schema).select(*schema.names)
+        return self._bases[name]
+
+    def declare(self, name: str, schema: StructType, by_month_and: Sequence[str] = ()) -> None:
+        """Make ``name`` an empty table unless it exists.
+
+        With ``by_month_and``, its base is partitioned by month and sorted by these columns within each.
+        """
+        layout = {"schema": schema.jsonValue(), "by_month_and": list(by_month_and), "base": [], "patches": []}
+        self._layouts.setdefault(name, layout)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._layouts[name] = {"schema": rows.schema.jsonValue(), "base": [self._write(name, rows)], "patches": []}
+        """Make ``rows`` the whole table, in the layout it was declared with."""
+        self.declare(name, rows.schema)
+        layout = self._layouts[name]
+        if order := layout.get("by_month_and"):
+            base = self._write(name, rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *order), MONTH)
+        else:
+            base = self._write(name, rows)
+        layout.update(schema=rows.schema.jsonValue(), base=[base], patches=[])
+        self._bases.pop(name, None)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows by their unique ``key``, in which nulls match. Returns the rows as stored."""
@@ -145,9 +181,9 @@ class Tables:
     def _patches(self, layout: dict, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders, StructType([*StructType.fromJson(layout["schema"]), *_PATCH_COLUMNS]))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{unique_name('part')}"
-        rows.write.parquet(str(self._root / folder))
+        rows.write.parquet(str(self._root / folder), partitionBy=partition_by)
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

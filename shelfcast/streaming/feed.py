@@ -7,8 +7,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,11 +34,15 @@ class Feed:
         files_per_batch: The most files that one micro-batch takes.
         interval: How often to look for new files, such as ``"5 minutes"``. The job then runs until it
             is stopped. With ``None`` it works off what has arrived and returns.
+        state_partitions: Into how many parts a stream's state is divided. The first start fixes this for
+            good, so choose it for the size that the feed will reach. ``None`` takes the session's number
+            of shuffle partitions.
     """
 
     folder: PathName
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         # By default Spark ignores a file that is dated a week before the newest one.
@@ -50,12 +52,14 @@ class Feed:
 
 def replay(table: DataFrame, folder: Location, batches: int = REPLAY_BATCHES) -> Feed:
     """Deal a stored table out into a feed of several batches. A restarted job finds the same files again."""
+    cores = folder.spark.sparkContext.defaultParallelism
     if not folder.exists():
-        files_per_batch = math.ceil(folder.spark.sparkContext.defaultParallelism / batches)
+        files_per_batch = math.ceil(cores / batches)
         with publishing(folder) as incoming:
             table.repartition(files_per_batch * batches).write.parquet(str(incoming))
     files = sum(name.endswith(".parquet") for name in folder.children())
-    return Feed(str(folder), math.ceil(files / batches))
+    # A replay does not grow, so the present cores are the right measure for its state.
+    return Feed(str(folder), math.ceil(files / batches), state_partitions=cores)
 
 
 def follow(
@@ -84,7 +88,7 @@ def follow(
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = (transform(stream) if transform else stream).writeStream.outputMode("update").trigger(**trigger)
-    with _state_defaults(spark):
+    with _state_settings(spark, feed.state_partitions):
         query = writer.foreachBatch(commit_batch).start(checkpointLocation=str(home / "checkpoint"))
     try:
         query.awaitTermination()
@@ -94,29 +98,24 @@ def follow(
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Let each ``change_id`` through once, however often and however late it is delivered again.
-
-    Streaming deduplication has no map-side step, so the copies within each Arrow batch are dropped
-    first. Otherwise a storm of redeliveries of one change would all be shuffled to one task.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["change_id"].to_numpy(), return_index=True)[1])
-
-    return changes.mapInArrow(without_copies, changes.schema).dropDuplicates(["change_id"])
+    """Let each ``change_id`` through once, however often and however late it is delivered again."""
+    return changes.dropDuplicates(["change_id"])
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves unset, just while a query starts and copies them."""
-    # A stream's state partitions are never coalesced, so by default there is one for each core.
-    defaults = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set the number of state partitions, and the state store if the session names none, while a query starts."""
+    wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_STORE.items()}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

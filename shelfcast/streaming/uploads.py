@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.export_rollup import combine_totals, monthly_totals, with_mean_price
-from shelfcast.operators.uploads import accepted_lines, validate_uploads, rejected_lines
-from shelfcast.schemas import SALE_LINE, SERIES_MONTH_BY_ID, TEXT, record
+from shelfcast.operators.uploads import accepted_lines, rejected_lines, validate_uploads
+from shelfcast.plans.ledger import stage_with_months
+from shelfcast.schemas import SALE_LINE, SERIES_BY_ID, SERIES_MONTH_BY_ID, TEXT, record
 from shelfcast.session import small_frame
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder, stage
-from shelfcast.sources.store import Tables, rows_of, transaction
+from shelfcast.sources.store import Tables, in_months, rows_of, transaction
 from shelfcast.streaming.feed import Feed, follow
 
 FILES, QUARANTINE, TOTALS = "files", "quarantine", "monthly_totals"
@@ -25,7 +26,7 @@ def stream_export_files(
     if TOTALS not in Tables(home):
         with transaction(home) as opening:
             opening.declare(FILES, record(digest=TEXT, file_name=TEXT))
-            opening.declare(TOTALS, monthly_totals(small_frame(spark, [], SALE_LINE)).schema)
+            opening.declare(TOTALS, monthly_totals(small_frame(spark, [], SALE_LINE)).schema, SERIES_BY_ID)
     return with_mean_price(follow(spark, data_dir, "export_file", feed, home, take_in_files).read(TOTALS))
 
 
@@ -42,6 +43,6 @@ def take_in_files(tables: Tables, files: DataFrame) -> None:
     validated = stage(validate_uploads(files.join(new_files, "file_name", "left_semi")), "lines")
     tables.upsert(QUARANTINE, rejected_lines(validated), ["file_name", "line_no"])
 
-    added = stage(monthly_totals(accepted_lines(validated)), "added")
-    so_far = tables.read(TOTALS, rows_of(added.select(*SERIES_MONTH_BY_ID)))
+    added, months = stage_with_months(monthly_totals(accepted_lines(validated)), "added")
+    so_far = tables.read(TOTALS, in_months(months, rows_of(added.select(*SERIES_MONTH_BY_ID))))
     tables.upsert(TOTALS, combine_totals(so_far, added), SERIES_MONTH_BY_ID)

@@ -17,7 +17,7 @@ from shelfcast.session import side_by_side, small_frame
 from shelfcast.sources import store
 from shelfcast.sources.csv_files import FLAT_EXPORT, PURCHASE_LIST
 from shelfcast.sources.database import SalesDatabase, embedded_copy
-from shelfcast.sources.files import Location, publishing
+from shelfcast.sources.files import Location, publishing, settle
 from shelfcast.sources.scratch import short_lived_scratch, stage
 from shelfcast.sources.store import Tables, transaction
 from shelfcast.sources.tables import read_sales
@@ -53,6 +53,31 @@ def test_publishing_replaces_a_folder_only_on_success_and_keeps_the_earlier_one(
     assert len(list(tmp_path.glob("_superseded/*/first.json"))) == 1
 
 
+def test_a_stop_in_the_middle_of_an_exchange_is_undone_at_the_next_start(root, monkeypatch):
+    def stop_before_the_new_folder_moves(source, target, move_to=Location.move_to):
+        if source.name.startswith("_incoming"):
+            raise ZeroDivisionError
+        move_to(source, target)
+
+    target = root / "report"
+    (target / "first.json").write_json({})
+    monkeypatch.setattr(Location, "move_to", stop_before_the_new_folder_moves)
+    with pytest.raises(ZeroDivisionError), publishing(target) as incoming:
+        (incoming / "second.json").write_json({})
+    assert not target.exists()
+    settle(target)
+    assert target.children() == ["first.json"]
+
+
+def test_the_latest_commit_is_found_without_listing_the_log(root, monkeypatch):
+    monkeypatch.delattr(Location, "children")
+    log = store.CommitLog(root)
+    assert log.latest() == (0, {})
+    for version in range(1, 11):
+        log.commit(version, {"number": version})
+        assert log.latest() == (version, {"number": version})
+
+
 def test_staged_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -150,6 +175,21 @@ def test_a_foreign_export_is_bound_by_header_name_and_split_where_it_can_be(spar
         assert export.rdd.getNumPartitions() == (1 if "\n" in name else 2)
 
 
+def test_a_line_break_in_one_export_file_leaves_the_others_splittable(spark, root, tmp_path):
+    (tmp_path / "broken.csv").write_text('IdProduct,NameProduct\n1,"tea\ngreen"\n')
+    (tmp_path / "plain.csv").write_text("IdProduct,NameProduct\n" + "2,rice\n" * 100)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        export = FLAT_EXPORT.read(root)
+        assert values(export, "product_id", "product_name") == [(1, "tea\ngreen")] + [(2, "rice")] * 100
+        assert export.rdd.getNumPartitions() > 5
+
+
+def test_an_unreadable_number_fails_the_read(root, tmp_path):
+    (tmp_path / "export.csv").write_text('IdProduct,Quantity\n"",1\n7,many\n')
+    with pytest.raises(SPARK_FAILURES, match="unreadable Quantity: many"):
+        FLAT_EXPORT.read(root).collect()
+
+
 def test_export_files_with_different_headers_fail_instead_of_mixing_columns(root, tmp_path):
     (tmp_path / "a.csv").write_text("IdProduct,IdCompany\n1,2\n")
     (tmp_path / "b.csv").write_text("IdCompany,IdProduct\n2,1\n")
