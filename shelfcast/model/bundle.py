@@ -1,7 +1,8 @@
 """Saving a model with its encodings, global mean and metrics as one unit.
 
 Every save goes to a new folder and counts only once its description has been committed. A partly
-saved bundle is therefore never loaded, and the one before it stays usable.
+saved bundle is therefore never loaded, and the one before it stays usable. A folder that holds nothing
+but trees saved by Spark ML is adopted as a model without encodings or metrics.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from datetime import date
 
 from pyspark.ml.regression import GBTRegressionModel
 
-from shelfcast.errors import ModelNotFound
+from shelfcast.errors import ModelNotFound, ShelfcastError
 from shelfcast.model.forecaster import Forecaster
 from shelfcast.operators.encoding import Encodings
 from shelfcast.settings import FeatureSpec, TreeSettings
@@ -47,7 +48,7 @@ class ModelStore:
             "features": asdict(model.spec),
             "learner": asdict(model.learner),
             "company_id": model.company_id,
-            "split_date": model.split_date.isoformat(),
+            "split_date": model.split_date and model.split_date.isoformat(),
             "train_rows": model.train_rows,
             "has_encodings": model.encodings is not None,
             "global_mean": model.encodings.global_mean if model.encodings else None,
@@ -55,15 +56,20 @@ class ModelStore:
         }
         self._log.commit(version + 1, description)
 
+    def note_metrics(self, metrics: dict[str, float | None]) -> None:
+        """Replace the saved model's metrics, leaving its files as they are."""
+        version, description = self._log.latest()
+        self._log.commit(version + 1, description | {"last_metrics": metrics})
+
     def exists(self) -> bool:
         """Whether a save has been completed."""
-        return self._log.latest()[0] > 0
+        return self._log.latest()[0] > 0 or self._holds_bare_trees()
 
     def find(self) -> Forecaster | None:
         """The saved model, or ``None`` if no save has been completed."""
         _, description = self._log.latest()
         if not description:
-            return None
+            return self._bare_model() if self._holds_bare_trees() else None
         folder, features = self.root / description["folder"], description["features"]
         spec = FeatureSpec(**{**features, "lags": tuple(features["lags"]), "windows": tuple(features["windows"])})
         encodings = None
@@ -76,7 +82,7 @@ class ModelStore:
             spec=spec,
             learner=TreeSettings(**description["learner"]),
             company_id=description["company_id"],
-            split_date=date.fromisoformat(description["split_date"]),
+            split_date=description["split_date"] and date.fromisoformat(description["split_date"]),
             train_rows=description["train_rows"],
             encodings=encodings,
             metrics=description.get("last_metrics"),
@@ -88,3 +94,16 @@ class ModelStore:
         if model is None:
             raise ModelNotFound(f"no model is saved in {self.root}; train one first")
         return model
+
+    def _holds_bare_trees(self) -> bool:
+        return (self.root / "metadata").exists() and (self.root / "data" / "_SUCCESS").exists()
+
+    def _bare_model(self) -> Forecaster:
+        """Trees that Spark ML saved by themselves. They are taken to read the standard features."""
+        trees, spec = GBTRegressionModel.load(str(self.root)), FeatureSpec()
+        if trees.numFeatures != len(spec.model_columns):
+            raise ShelfcastError(f"the trees in {self.root} do not read the standard features")
+        learner = TreeSettings(
+            trees.getNumTrees, 2 ** trees.getMaxDepth(), trees.getMinInstancesPerNode(), 2 * trees.getStepSize()
+        )
+        return Forecaster(trees, spec, learner, company_id=None, split_date=None, train_rows=0, encodings=None)

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import product
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughHistory, ShelfcastError
 from shelfcast.functions.numbers import whole_units
-from shelfcast.model.learner import VECTOR, fit_trees, training_vectors, with_vector
+from shelfcast.model.learner import VECTOR, fit_trees, split_gains, training_vectors, with_vector
 from shelfcast.model.tuning import FoldedVectors, SearchResult, cross_validate
 from shelfcast.operators.accuracy import split_metrics
 from shelfcast.operators.encoding import Encodings, fit_encodings
@@ -32,12 +31,25 @@ class Accuracy:
 
     splits: Mapping[str, Row]
 
+    @classmethod
+    def of(cls, scored: DataFrame) -> Accuracy:
+        """Measure scored examples, and log the figures."""
+        splits = {row.split: row for row in sorted(split_metrics(scored).collect(), reverse=True)}
+        for row in splits.values():
+            r2 = "undefined" if row.r2 is None else f"{row.r2:.3f}"
+            logger.info("%s: %d rows, MAE %.3f, RMSE %.3f, R2 %s", row.split, row.n, row.mae, row.rmse, r2)
+        return cls(splits)
+
     def rows(self, split: str) -> int:
         return self.figure(split, "n") or 0
 
     def figure(self, split: str, name: str) -> float | None:
         return self.splits[split][name] if split in self.splits else None
 
+    def figures(self) -> dict[str, float | None]:
+        """The errors under the names they are saved by: ``train_mae``, ``test_r2`` and so on."""
+        return {f"{split}_{name}": row[name] for split, row in self.splits.items() for name in ("mae", "rmse", "r2")}
+
     def table(self, spark: SparkSession) -> DataFrame:
         schema = "split string, n bigint, actual_variance double, mae double, rmse double, r2 double"
         return small_frame(spark, self.splits.values(), schema)
@@ -47,14 +59,15 @@ class Accuracy:
 class Forecaster:
     """A model that was fitted on ``train_rows`` rows of ``company_id`` from before ``split_date``.
 
-    ``encodings`` and ``metrics`` are ``None`` if it was saved without them.
+    ``encodings`` and ``metrics`` are ``None`` if it was saved without them. Of trees that were saved by
+    themselves, neither the company nor the split date is known, and ``train_rows`` is 0.
     """
 
     trees: GBTRegressionModel
     spec: FeatureSpec
     learner: TreeSettings
     company_id: int | None
-    split_date: date
+    split_date: date | None
     train_rows: int
     encodings: Encodings | None
     metrics: dict[str, float | None] | None = None
@@ -63,13 +76,15 @@ class Forecaster:
         """Add the encodings and ``prediction_log`` to feature rows."""
         if self.encodings is None:
             raise ShelfcastError("this model has no encodings; call ready_for() first")
-        return self.trees.transform(with_vector(self.encodings.apply(features), self.spec)).drop(VECTOR)
+        return self.score_encoded(self.encodings.apply(features))
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Add ``prediction_log`` to feature rows that have this model's encodings already."""
+        return self.trees.transform(with_vector(encoded, self.spec)).drop(VECTOR)
 
     def forecast(self, upcoming: DataFrame) -> DataFrame:
         """Score rows of a future month, adding that month as ``date`` and the units to buy."""
-        return self.score(upcoming).withColumns(
-            {"date": F.col("month_start"), "predicted_quantity": whole_units(PREDICTION)}
-        )
+        return as_forecast(self.score(upcoming))
 
     def ready_for(self, settings: Settings, training_rows: Callable[[], DataFrame]) -> Forecaster:
         """Check that a loaded model suits the settings, and rebuild its encodings if it has none."""
@@ -87,21 +102,16 @@ class Forecaster:
 
     def measure(self, examples: DataFrame) -> Accuracy:
         """Score the examples once, and log and return the accuracy in each of their splits."""
-        metrics = split_metrics(self.score(examples))
-        splits = {row.split: row for row in sorted(metrics.collect(), reverse=True)}
-        for row in splits.values():
-            r2 = "undefined" if row.r2 is None else f"{row.r2:.3f}"
-            logger.info("%s: %d rows, MAE %.3f, RMSE %.3f, R2 %s", row.split, row.n, row.mae, row.rmse, r2)
-        return Accuracy(splits)
+        return Accuracy.of(self.score(examples))
 
     def with_metrics(self, accuracy: Accuracy) -> Forecaster:
-        """The same model, remembering its accuracy as ``train_mae``, ``test_r2`` and so on."""
-        figures = product(accuracy.splits, ("mae", "rmse", "r2"))
-        return replace(self, metrics={f"{split}_{name}": accuracy.figure(split, name) for split, name in figures})
+        """The same model, remembering its accuracy."""
+        return replace(self, metrics=accuracy.figures())
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by the squared error that splits on them remove."""
-        gains = dict(zip(self.spec.model_columns, self.trees.featureImportances.toArray().tolist(), strict=True))
+        by_number = split_gains(spark, self.trees)
+        gains = {name: by_number.get(number, 0.0) for number, name in enumerate(self.spec.model_columns)}
         total = sum(gains.values())
         rows = [
             (name, gains[name], 100 * gains[name] / total if total else None, rank)
@@ -110,14 +120,23 @@ class Forecaster:
         return small_frame(spark, rows, "feature string, gain double, pct double, gain_rank int")
 
 
+def as_forecast(scored: DataFrame) -> DataFrame:
+    """Add to scored rows of a future month that month as ``date``, and the units to buy."""
+    return scored.withColumns({"date": F.col("month_start"), "predicted_quantity": whole_units(PREDICTION)})
+
+
 def fit_forecaster(train: DataFrame, settings: Settings) -> Forecaster:
     """Fit encodings and trees on complete feature rows, with the learner's settings as given."""
-    spec = settings.features
-    encodings = fit_encodings(train, spec)
-    rows = encodings.train_rows
-    if rows == 0:
+    encodings = fit_encodings(train, settings.features)
+    if encodings.train_rows == 0:
         raise NotEnoughHistory("there are no training rows")
-    vectors = training_vectors(encodings.apply(train), spec, rows, time_order(train, spec))
+    return fit_encoded(encodings.apply(train), encodings, settings)
+
+
+def fit_encoded(encoded: DataFrame, encodings: Encodings, settings: Settings) -> Forecaster:
+    """Fit trees on the training rows that ``encodings`` were learned from and have been applied to."""
+    spec = settings.features
+    vectors = training_vectors(encoded, spec, encodings.train_rows, time_order(encoded, spec))
     return _fit(vectors, settings.learner, encodings, settings)
 
 

@@ -7,18 +7,18 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import LABEL, PREDICTION
 from shelfcast.settings import FeatureSpec, TreeSettings
-from shelfcast.sources.scratch import enable_checkpoints
+from shelfcast.sources.scratch import enable_checkpoints, scratch_folder
 
 VECTOR = "feature_vector"
 
-# Every level of every tree shuffles one histogram per partition. Tasks smaller than the first figure
-# cost more than they compute; tasks up to the second still cache comfortably.
-MIN_TASK_ROWS = 10_000
+# Every level of every tree shuffles one histogram per partition, while each partition's share of the rows
+# shrinks. The sum of both costs is least when the partitions grow with the square root of the rows.
+SINGLE_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 2_000_000
 
 
@@ -34,13 +34,11 @@ def training_vectors(
     """Checkpoint the vectors and labels of ``rows`` rows, laid out evenly by their ``identity``.
 
     The learner picks its bin edges from a seeded sample, which depends on the layout. Making the
-    layout a function of the training rows alone makes a fit repeatable. The checkpoint lets the many
-    passes of a fit recover from a lost executor without going back to the sale lines.
+    layout a function of the training rows alone gives the same fit on any cluster. The checkpoint lets
+    the many passes of a fit recover from a lost executor without going back to the sale lines.
     """
-    spark = encoded.sparkSession
-    enable_checkpoints(spark)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    partitions = max(busy_cores, math.ceil(rows / MAX_TASK_ROWS), 1)
+    enable_checkpoints(encoded.sparkSession)
+    partitions = math.ceil(max(math.sqrt(rows / SINGLE_TASK_ROWS), rows / MAX_TASK_ROWS, 1))
     placed = encoded.withColumn("_place", F.xxhash64(*identity))
     laid_out = placed.repartition(partitions, "_place").sortWithinPartitions("_place")
     return with_vector(laid_out, spec).select(VECTOR, LABEL, *keep).checkpoint()
@@ -56,7 +54,22 @@ def fit_trees(vectors: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
         maxIter=settings.trees,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        stepSize=settings.learning_rate,
+        # Spark's squared loss has no factor of a half, so each later tree is fitted to twice the residual.
+        stepSize=settings.learning_rate / 2,
         maxBins=settings.bins,
         seed=settings.seed,
     ).fit(vectors)
+
+
+def split_gains(spark: SparkSession, trees: GBTRegressionModel) -> dict[int, float]:
+    """By feature number, how much the splits on it lower the summed squared error of the training rows.
+
+    A tree with weight ``w`` that was fitted to twice the residual delivers ``w * (1 - w)`` of its own
+    gain; the first tree delivers all of its gain. Spark's own importances ignore these weights.
+    """
+    folder = scratch_folder(spark, "trees")
+    trees.save(str(folder))
+    shares = F.lit([1.0, *(weight * (1 - weight) for weight in trees.treeWeights[1:])])
+    splits = spark.read.parquet(str(folder / "data")).select("treeID", "nodeData.*").where(F.col("leftChild") >= 0)
+    gain = F.col("gain") * F.col("rawCount") * shares[F.col("treeID")]
+    return dict(splits.groupBy("split.featureIndex").agg(F.sum(gain)).collect())

@@ -8,16 +8,19 @@ others, splitting hot categories adaptively.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import join_on_keys
 from shelfcast.schemas import LABEL
+from shelfcast.session import small_frame
 from shelfcast.settings import FeatureSpec
 from shelfcast.sources.files import Location
-from shelfcast.sources.scratch import Measured, scratch_folder
+from shelfcast.sources.scratch import Measured, scratch_folder, stage
+from shelfcast.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -25,11 +28,13 @@ class Encodings:
     """Per category column, a table of ``category``, ``n`` and ``encoded_value``.
 
     ``global_mean`` stands in for unseen and null categories. It is ``None`` if nothing was trained on.
+    ``movable_files`` is a folder of this run that holds the maps in their saved form already.
     """
 
     maps: Mapping[str, DataFrame]
     global_mean: float | None
     train_rows: int
+    movable_files: Location | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_te`` for every encoded column."""
@@ -51,7 +56,10 @@ class Encodings:
         return reduce(DataFrame.unionByName, labelled)
 
     def write(self, folder: Location) -> None:
-        _write_by_key(self.table(), folder, list(self.maps))
+        if self.movable_files:
+            self.movable_files.move_to(folder)
+        else:
+            _write_by_key(self.table(), folder, list(self.maps))
 
     @classmethod
     def read(cls, folder: Location, keys: Sequence[str], global_mean: float | None, train_rows: int) -> Encodings:
@@ -76,28 +84,69 @@ def fit_encodings(train: DataFrame, spec: FeatureSpec) -> Encodings:
     partitioned, and so is every model trained on it.
     """
     keys = spec.category_columns
-    exact = train.withColumn("_label", F.col(LABEL).cast("decimal(18,15)"))
-    sums = (
-        categories_of(exact, keys, keep=["_label"])
-        .groupBy("key_name", "category")
-        .agg(F.count("_label").alias("n"), F.sum("_label").cast("decimal(38,15)").alias("label_sum"))
-    )
     # Every key's categories cover all rows, so the ratio of the grand totals is the global mean.
-    measured = Measured(sums, n=F.sum("n"), label_sum=F.sum("label_sum"))
+    measured = Measured(_label_sums(train, keys), n=F.sum("n"), label_sum=F.sum("label_sum"))
     folder = scratch_folder(train.sparkSession, "encodings")
     _write_by_key(measured.table, folder, keys)
     global_mean = float(measured["label_sum"] / measured["n"]) if measured["n"] else None
 
-    prior = F.lit(global_mean).cast("double") * spec.smoothing
-    smoothed = F.try_divide(F.col("label_sum").cast("double") + prior, F.col("n") + spec.smoothing)
+    smoothed = _smoothed(F.lit(global_mean).cast("double"), spec)
     stored = _read_by_key(folder, keys, "category string, n bigint, label_sum decimal(38,15)")
-    maps = {
-        key: values.where(F.col("category").isNotNull()).select("category", "n", smoothed.alias("encoded_value"))
-        for key, values in stored.items()
-    }
+    maps = {key: values.dropna(subset="category").select("category", "n", smoothed) for key, values in stored.items()}
     return Encodings(maps, global_mean, (measured["n"] or 0) // len(keys))
 
 
+class CompanyEncodings:
+    """What :func:`fit_encodings` gives for each company by itself, learned for all at once and stored in ``folder``."""
+
+    def __init__(self, train: DataFrame, spec: FeatureSpec, folder: Location) -> None:
+        spark, self._keys = train.sparkSession, spec.category_columns
+        sums = stage(_label_sums(train.withColumn("_company", F.col("company_id")), self._keys, "_company"), "sums")
+        totals = sums.where(F.col("key_name") == "company_id").collect()
+        self._totals = {row["_company"]: (float(row.label_sum / row.n), row.n) for row in totals}
+        means = [(company, mean) for company, (mean, _) in self._totals.items()]
+        self._means = small_frame(spark, means, "_company bigint, _mean double")
+        maps = join_on_keys(sums.dropna(subset="category"), self._means, ["_company"]).select(
+            "_company", "key_name", "category", "n", _smoothed(F.col("_mean"), spec)
+        )
+        layout = ["_company", "key_name"]
+        self._folder, self._maps = folder, write_table(maps.hint("rebalance", *layout), folder, layout)
+
+    def train_rows(self, company: int) -> int:
+        return self._totals[company][1] if company in self._totals else 0
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Encode each row as its own company does. The rows of companies without training rows drop."""
+        rows = join_on_keys(rows.withColumn("_company", F.col("company_id")), self._means, ["_company"])
+        for key in self._keys:
+            values = self._maps.where(F.col("key_name") == key).select("_company", "category", "encoded_value")
+            keyed = rows.withColumn("category", F.col(key).cast("string"))
+            found = join_on_keys(keyed, values, ["_company", "category"], "left")
+            rows = found.withColumn(f"{key}_te", F.coalesce("encoded_value", "_mean")).drop("category", "encoded_value")
+        return rows.drop("_company", "_mean")
+
+    def of(self, company: int) -> Encodings:
+        """One company's encodings. Writing them moves their files, so call :meth:`apply` and use its result first."""
+        folder = self._folder / f"_company={company}"
+        for key in self._keys:
+            (folder / f"key_name={key}").make_folder()
+        return replace(Encodings.read(folder, self._keys, *self._totals[company]), movable_files=folder)
+
+
+def _label_sums(train: DataFrame, keys: Sequence[str], *groups: str) -> DataFrame:
+    exact = train.withColumn("_label", F.col(LABEL).cast("decimal(18,15)"))
+    return (
+        categories_of(exact, keys, keep=["_label", *groups])
+        .groupBy(*groups, "key_name", "category")
+        .agg(F.count("_label").alias("n"), F.sum("_label").cast("decimal(38,15)").alias("label_sum"))
+    )
+
+
+def _smoothed(global_mean: Column, spec: FeatureSpec) -> Column:
+    total = F.col("label_sum").cast("double") + global_mean * spec.smoothing
+    return F.try_divide(total, F.col("n") + spec.smoothing).alias("encoded_value")
+
+
 def _write_by_key(table: DataFrame, folder: Location, keys: Sequence[str]) -> None:
     table.write.parquet(str(folder), partitionBy="key_name")
     for key in keys:

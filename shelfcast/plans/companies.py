@@ -3,100 +3,141 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
-from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.model.bundle import ModelStore
-from shelfcast.model.forecaster import Forecaster, fit_forecaster
-from shelfcast.model.review import review_fresh, review_saved
+from shelfcast.model.forecaster import Accuracy, as_forecast, fit_encoded
+from shelfcast.model.review import review_each
+from shelfcast.operators.accuracy import in_units, regression_metrics
+from shelfcast.operators.encoding import CompanyEncodings
 from shelfcast.operators.features import TRAIN, add_features, add_row_features, split_complete
 from shelfcast.operators.horizon import upcoming_features
+from shelfcast.operators.joins import join_on_keys
 from shelfcast.operators.purchasing import in_list_order, purchase_rows
 from shelfcast.plans.history import stored_extract
-from shelfcast.schemas import COUNT, DAY, SERIES, SERIES_COLUMNS, record
-from shelfcast.session import side_by_side
-from shelfcast.settings import QUICK, Settings
+from shelfcast.schemas import DAY, DOUBLE, LABEL, PREDICTION, SERIES, SERIES_COLUMNS, TEXT, record
+from shelfcast.session import side_by_side, small_frame
+from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.csv_files import PURCHASE_LIST
-from shelfcast.sources.files import Location, PathName
+from shelfcast.sources.files import Location, PathName, put_in_place
 from shelfcast.sources.scratch import output_folder, scratch_folder, stage
-from shelfcast.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
-_RESULT = record(date=DAY, **SERIES_COLUMNS, train_rows=COUNT, predicted_quantity=COUNT)
+# Next month's rows are those without a split.
+_SCORED = record(month_start=DAY, **SERIES_COLUMNS, split=TEXT, **{LABEL: DOUBLE, PREDICTION: DOUBLE})
 
 
 def forecast_all_companies(
     spark: SparkSession,
     data_dir: PathName,
     *,
-    settings: Settings = QUICK,
+    settings: Settings = PRODUCTION,
     output_dir: PathName | None = None,
     force_retrain: bool = False,
 ) -> DataFrame:
     """Give every company its own model, verdict and purchase list, and return all their forecasts.
 
-    Extraction and features are computed for all companies together and stored by company. Each model
-    is then a distributed fit that reads only its company's files, so a company with most of the sales
-    gets most of the cluster. A saved model is used as it is, so a stopped run does not start over. A
-    company with too little history is skipped and keeps null quantities.
+    Extraction, features, encodings, metrics and lists are each one Spark query over all companies. Only
+    fitting, saving and applying the trees is done by company, as many at a time as the cluster has cores.
+    Each fit is distributed and reads only its company's files, so a company with most of the sales gets
+    most of the cluster. A saved model is used as it is, so a stopped run does not start over. A company
+    with too little history is skipped and keeps null quantities.
     """
-    examples, upcoming, companies = _prepare(spark, data_dir, settings)
-    folder, scored = output_folder(spark, output_dir), scratch_folder(spark, "company-forecasts").make_folder()
-
-    def serve(company: Row) -> None:
-        own, home = F.col("company_id") == company.company_id, folder / f"company_{company.company_id}"
-        report = company.asDict()
-        if company.skipped:
-            logger.warning("Company %d is skipped: it has %d training rows", company.company_id, company.train_rows)
-        else:
-            own_settings = replace(settings, scope=replace(settings.scope, company_id=company.company_id))
-            model, verdict = _load_or_fit(examples.where(own), home, own_settings, force_retrain)
-            forecast = model.forecast(upcoming.where(own)).withColumn("train_rows", F.lit(company.train_rows))
-            stored = write_table(forecast.to(_RESULT), scored / home.name)
-            PURCHASE_LIST.publish(in_list_order(purchase_rows(stored, settings.missing_name)), home / "purchase_list")
-            report |= verdict.asDict()
-        (home / "runs").add_json("run", report)
-
-    # The largest companies start first, so that the small ones fill the gaps they leave.
-    queue = sorted(companies.collect(), key=lambda company: -company.train_rows)
-    side_by_side(spark, serve, queue, settings.parallel_fits)
-
-    skipped = upcoming.join(companies.where("skipped"), "company_id").withColumnRenamed("month_start", "date")
-    forecasts = spark.read.schema(_RESULT).parquet(str(scored), recursiveFileLookup=True)
-    return forecasts.unionByName(skipped.select("date", *SERIES, "train_rows"), allowMissingColumns=True)
-
-
-def _prepare(spark: SparkSession, data_dir: PathName, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All companies' complete rows and next month's rows, and one row per company on whether to train it."""
+    rows, companies = _prepare(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir)
+    with folder.temporary_child("_incoming") as incoming:
+        encodings = CompanyEncodings(rows.where(F.col("split") == TRAIN), settings.features, incoming / "encodings")
+        sizes = {company: encodings.train_rows(company) for company in companies}
+        # The largest companies start first, so that the small ones fill the gaps they leave.
+        served = sorted((each for each in sizes if sizes[each] > settings.search.folds), key=sizes.get, reverse=True)
+        scored, fitted = _score_by_company(rows, encodings, served, folder, settings, force_retrain)
+        forecasts = as_forecast(scored.where(F.isnull("split")))
+        _publish_lists(forecasts, served, incoming / "lists", folder, settings)
+    _report(scored, sizes, fitted, folder, settings)
+
+    counts = small_frame(spark, sizes.items(), "company_id bigint, train_rows bigint")
+    upcoming = rows.where(F.isnull("split")).select(F.col("month_start").alias("date"), *SERIES)
+    skipped = join_on_keys(upcoming, counts.where(F.col("train_rows") <= settings.search.folds), ["company_id"])
+    forecasts = join_on_keys(forecasts, counts, ["company_id"]).select(*skipped.columns, "predicted_quantity")
+    return forecasts.unionByName(skipped, allowMissingColumns=True)
+
+
+def _home(folder: Location, company: int) -> Location:
+    return folder / f"company_{company}"
+
+
+def _prepare(spark: SparkSession, data_dir: PathName, settings: Settings) -> tuple[DataFrame, list[int]]:
+    """All companies' complete rows together with their rows for next month, and the companies."""
     spec = settings.features
     panel = stored_extract(spark, data_dir, replace(settings.scope, company_id=None)).rows
     calendar = stage(panel.groupBy("company_id").agg(F.max("month_start").alias("latest_month")), "company-months")
-    # Ranges of the series key suit the series windows and also keep each company in few files.
-    panel = panel.join(calendar, "company_id").repartitionByRange(*SERIES)
-
+    panel = join_on_keys(panel, calendar, ["company_id"])
     complete = split_complete(add_features(panel, spec), settings.split_date)
     future = upcoming_features(add_row_features(panel, spec), spec, F.col("latest_month"), settings.recency_months)
-    by_company = partial(stage, label="by-company", partition_by=["company_id"])
-    examples, upcoming = side_by_side(spark, by_company, [complete, future], workers=2)
-
-    sizes = examples.groupBy("company_id").agg(F.count_if(F.col("split") == TRAIN).alias("train_rows"))
-    companies = calendar.select("company_id").join(sizes, "company_id", "left").fillna({"train_rows": 0})
-    companies = companies.withColumn("skipped", F.col("train_rows") <= settings.search.folds)
-    return examples, upcoming, stage(companies, "companies")
-
-
-def _load_or_fit(examples: DataFrame, home: Location, settings: Settings, refit: bool) -> tuple[Forecaster, Row]:
-    """One company's model and the verdict on it."""
-    models, subject = ModelStore(home / "model"), f"The model of {home.name}"
-    train = examples.where(F.col("split") == TRAIN)
-    if not refit and (saved := models.find()):
-        model = saved.ready_for(settings, lambda: train)
-        return model, review_saved(home.spark, model, settings.quality, subject)
-    model = fit_forecaster(train, settings)
-    accuracy = model.measure(examples)
-    models.save(model.with_metrics(accuracy))
-    return model, review_fresh(home.spark, accuracy, settings.quality, subject)
+    rows = stage(complete.unionByName(future, allowMissingColumns=True), "company-rows")
+    return rows, [row.company_id for row in calendar.collect()]
+
+
+def _score_by_company(
+    rows: DataFrame, encodings: CompanyEncodings, served: list[int], folder: Location, settings: Settings, refit: bool
+) -> tuple[DataFrame, set[int]]:
+    """Score each company's rows with its saved or newly fitted model. Also returns who has a new one."""
+    spark, encoded = rows.sparkSession, encodings.apply(rows)
+    inputs, outputs = scratch_folder(spark, "by-company"), scratch_folder(spark, "scored").make_folder()
+    by_owner = encoded.withColumn("owner", F.col("company_id")).hint("rebalance", "owner")
+    by_owner.write.parquet(str(inputs), partitionBy="owner")
+
+    def serve(company: int) -> bool:
+        own = spark.read.schema(encoded.schema).parquet(str(inputs / f"owner={company}"))
+        train, models = own.where(F.col("split") == TRAIN), ModelStore(_home(folder, company) / "model")
+        own_settings = replace(settings, scope=replace(settings.scope, company_id=company))
+        saved = None if refit else models.find()
+        if saved:
+            scored = saved.ready_for(own_settings, lambda: train).score(own.drop(*settings.features.encoded_columns))
+        else:
+            model = fit_encoded(train, encodings.of(company), own_settings)
+            models.save(model)
+            scored = model.score_encoded(own)
+        scored.to(_SCORED).write.parquet(str(_home(outputs, company)))
+        return saved is None
+
+    workers = max(settings.parallel_fits, spark.sparkContext.defaultParallelism)
+    fitted = set(compress(served, side_by_side(spark, serve, served, workers)))
+    return spark.read.schema(_SCORED).parquet(str(outputs), recursiveFileLookup=True), fitted
+
+
+def _publish_lists(
+    forecasts: DataFrame, companies: Iterable[int], incoming: Location, folder: Location, settings: Settings
+) -> None:
+    """Write all purchase lists in one sorted pass, then move each to its company."""
+    purchases = purchase_rows(forecasts, settings.missing_name, "company_id")
+    PURCHASE_LIST.write(in_list_order(purchases, "company_id"), incoming, partition_by=["company_id"])
+    for company in companies:
+        own = incoming / f"company_id={company}"
+        if not own.exists():
+            PURCHASE_LIST.write_header(own)
+        put_in_place(own, _home(folder, company) / "purchase_list")
+
+
+def _report(scored: DataFrame, sizes: dict[int, int], fitted: set[int], folder: Location, settings: Settings) -> None:
+    """Measure all models in one aggregation, and leave each company the verdict or the news that it was skipped."""
+    splits = defaultdict(dict)
+    for row in regression_metrics(in_units(scored.dropna(subset="split")), ["company_id", "split"]).collect():
+        splits[row.company_id][row.split] = row
+    accuracies = {company: Accuracy(own) for company, own in splits.items()}
+    verdicts = review_each(folder.spark, accuracies, settings.quality)
+    for company, train_rows in sizes.items():
+        home, skipped = _home(folder, company), company not in verdicts
+        if skipped:
+            logger.warning("Company %d is skipped: it has %d training rows", company, train_rows)
+        if company in fitted:
+            ModelStore(home / "model").note_metrics(accuracies[company].figures())
+        facts = {"company_id": company, "train_rows": train_rows, "skipped": skipped}
+        (home / "runs").add_json("run", facts if skipped else facts | verdicts[company].asDict())

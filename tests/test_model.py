@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ModelNotFound, NotEnoughHistory, ShelfcastError
 from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import fit_forecaster, tune_forecaster
-from shelfcast.model.learner import fit_trees
+from shelfcast.model.learner import fit_trees, training_vectors
 from shelfcast.model.review import review_saved
 from shelfcast.model.tuning import FoldedVectors, SearchResult, cross_validate
-from shelfcast.operators.folds import FoldPlan
+from shelfcast.operators.encoding import fit_encodings
+from shelfcast.operators.folds import FoldPlan, assign_folds
 from shelfcast.plans.history import History
 from shelfcast.settings import BACKTEST, PRODUCTION, FeatureSpec, QualityLimits, Search
 from shelfcast.sources.files import Location
@@ -48,6 +49,55 @@ def test_neither_test_quantities_nor_partitioning_change_the_model(history, mode
     assert_same_rows(History(altered, SMALL).fit().score(history.examples), model.score(history.examples))
 
 
+def test_a_large_fit_is_the_same_on_a_small_and_a_large_cluster(spark, monkeypatch):
+    spec, count = SMALL.features, 100_000
+    features = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(9973)) / 9973 for name in spec.model_columns}
+
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(count, numPartitions=cores).withColumns(features)
+        rows = rows.withColumn("quantity_log", F.col("lag_1") * F.col("roll_3"))
+        vectors = training_vectors(rows, spec, count, ["id"], keep=["id"])
+        return fit_trees(vectors, SMALL_TREES).transform(vectors).select("id", "prediction_log").toArrow().sort_by("id")
+
+    assert predictions(2) == predictions(4)
+
+
+def test_a_tree_corrects_the_labelled_share_of_the_residual(spark):
+    spec = SMALL.features
+    rows = spark.range(40).withColumns({name: F.lit(0.0) for name in spec.model_columns})
+    rows = rows.withColumns({"lag_1": F.col("id") % 2, "lag_3": F.floor(F.col("id") / 20)})
+    rows = rows.withColumn("quantity_log", 8 * F.col("lag_1") + 2 * F.col("lag_3"))
+    vectors = training_vectors(rows, spec, 40, ["id"])
+    scored = fit_trees(vectors, replace(STUMP, learning_rate=0.1)).transform(vectors)
+    assert sorted(set(values(scored, "prediction_log"))) == pytest.approx([0.9, 1.1, 8.9, 9.1])
+
+
+def test_the_gains_add_up_to_the_fall_in_squared_training_error(spark, history):
+    fitted = fit_forecaster(history.train, replace(SMALL, learner=replace(SMALL_TREES, trees=6)))
+    labels, predictions = zip(*values(fitted.score(history.train), "quantity_log", "prediction_log"))
+    fall = len(labels) * pvariance(labels) - math.dist(labels, predictions) ** 2
+    assert sum(values(fitted.importances(spark), "gain")) == pytest.approx(fall)
+
+
+def test_trees_saved_by_themselves_are_adopted(history, model, models):
+    model.trees.save(str(models.root))
+    assert models.exists()
+    bare = models.load()
+    assert (bare.encodings, bare.metrics, bare.learner) == (None, None, model.learner)
+    assert_same_rows(history.adopt(bare).score(history.test), model.score(history.test))
+
+
+def test_folds_with_constant_labels_score_an_r2_of_zero(history):
+    numbered, _ = assign_folds(stage(history.train.limit(104), "rows"), SMALL.features, 3)
+    label = F.when(F.isnull("valid_fold"), 5.0).otherwise(math.log1p(2))
+    train = stage(numbered.withColumn("quantity_log", label).select(*history.train.columns), "constant")
+    vectors = FoldedVectors(train, fit_encodings(train, SMALL.features), SMALL.features, 3)
+    vectors.all = vectors.all.repartition(2)
+    assert [vectors.label_variance[fold] for fold in range(3)] == [0, 0, 0]
+    assert cross_validate(vectors, Search((STUMP,), 3, "r2"), 3).scores[0][0] == 0
+
+
 def test_a_missing_feature_counts_as_zero(history, model):
     upcoming = history.upcoming.where(F.isnull("lag_1"))
     filled = upcoming.fillna(0.0, list(SMALL.features.history_columns))
