@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import to_units
-from shelfcast.model.forecaster import tune_forecaster
+from shelfcast.model.forecaster import Accuracy, tune_forecaster
 from shelfcast.operators import accuracy
 from shelfcast.operators.export_rollup import compare_price_floors, export_panel
-from shelfcast.operators.features import add_calendar
+from shelfcast.operators.features import TEST, add_calendar
 from shelfcast.operators.folds import time_order
 from shelfcast.plans.history import History
 from shelfcast.plans.ingestion import load_export, set_aside_undated
 from shelfcast.plans.preparation import encoded_examples
-from shelfcast.schemas import LABEL, SERIES_BY_ID, SERIES_MONTH_BY_ID
-from shelfcast.settings import BACKTEST, QUICK_BACKTEST, QUICK_TREES, Settings, backtest_search
+from shelfcast.schemas import LABEL, PREDICTION, SERIES_BY_ID, SERIES_MONTH_BY_ID
+from shelfcast.settings import BACKTEST, Settings
 from shelfcast.sources.csv_files import COMPARISON_REPORT
 from shelfcast.sources.files import Location, PathName
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import output_folder, stage
 from shelfcast.sources.tables import read_table
 
-QUICK_WHOLE_GRID = replace(QUICK_BACKTEST, search=backtest_search((QUICK_TREES // 2, QUICK_TREES)))
-
 
 def comparison_report(
     spark: SparkSession,
     data_dir: PathName,
     *,
-    settings: Settings = QUICK_BACKTEST,
+    settings: Settings = BACKTEST,
     output_dir: PathName | None = None,
     export_csv: PathName | None = None,
 ) -> DataFrame:
@@ -46,8 +44,9 @@ def comparison_report(
         export = load_export(Location(spark, export_csv), folder)
     history = History(export_panel(export, settings.scope.price_floor), settings)
     model, _ = tune_forecaster(history.train, settings)
-    model = model.with_metrics(model.measure(history.examples))
-    rows = accuracy.comparison_rows(model.score(history.test), SERIES_BY_ID)
+    scored = stage(model.score(history.examples).select(*SERIES_MONTH_BY_ID, "split", LABEL, PREDICTION), "scored")
+    model = model.with_metrics(Accuracy.of(scored))
+    rows = accuracy.comparison_rows(scored.where(F.col("split") == TEST), SERIES_BY_ID)
     COMPARISON_REPORT.publish(rows, folder / "comparison_report")
     (folder / "runs").add_json("backtest", {"learner": asdict(model.learner), "metrics": model.metrics})
     return rows
@@ -79,25 +78,25 @@ def export_model_input(spark: SparkSession, data_dir: PathName, *, settings: Set
 
 
 def grid_search_r2(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = BACKTEST, model_dir: PathName | None = None
 ) -> DataFrame:
     """Every back-test candidate's R2 on every time-ordered fold, with the winner marked."""
     return _history(spark, data_dir, settings).search("r2", model_dir)
 
 
-def backtest_metrics(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_BACKTEST) -> DataFrame:
+def backtest_metrics(spark: SparkSession, data_dir: PathName, *, settings: Settings = BACKTEST) -> DataFrame:
     """The back-test model's train and test accuracy in units."""
     history = _history(spark, data_dir, settings)
     return accuracy.split_metrics(history.fit().score(history.examples))
 
 
-def feature_importance(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_BACKTEST) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: PathName, *, settings: Settings = BACKTEST) -> DataFrame:
     """The features ranked by their share of the back-test model's gain."""
     return _history(spark, data_dir, settings).fit().importances(spark)
 
 
 def top_error_products(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_BACKTEST, products: int = 10
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = BACKTEST, products: int = 10
 ) -> DataFrame:
     """The products on which the back-test model errs most."""
     history = _history(spark, data_dir, settings)
@@ -106,7 +105,7 @@ def top_error_products(
     return accuracy.worst_products(shown, products)
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_BACKTEST) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, data_dir: PathName, *, settings: Settings = BACKTEST) -> DataFrame:
     """Every point of the chart of actual against predicted demand, with the ends of its identity line."""
     history = _history(spark, data_dir, settings)
     actual = to_units(LABEL)

@@ -1,4 +1,7 @@
-"""Jobs that tell how far the production model can be trusted."""
+"""Jobs that tell how far the production model can be trusted.
+
+Given a ``model_dir``, a report is about the model that is saved there; otherwise it fits one of its own.
+"""
 
 from __future__ import annotations
 
@@ -16,30 +19,37 @@ from shelfcast.operators.quality import is_low_quality
 from shelfcast.operators.rollup import demand_lines
 from shelfcast.plans.history import History, lines_after_changes
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.settings import PRODUCTION, QUICK, Settings
+from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.csv_files import VALIDATION_REPORT
 from shelfcast.sources.files import Location, PathName
-from shelfcast.sources.scratch import output_folder
+from shelfcast.sources.scratch import Measured, output_folder, stage
 
 
 def validation_report(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, output_dir: PathName | None = None
+    spark: SparkSession,
+    data_dir: PathName,
+    *,
+    settings: Settings = PRODUCTION,
+    model_dir: PathName | None = None,
+    output_dir: PathName | None = None,
 ) -> DataFrame:
     """Actual against predicted units for every test row, also written as CSV for review."""
     history = History.stored(spark, data_dir, settings)
-    return write_validation(history.fit(), history.test, output_folder(spark, output_dir) / "validation_report")
+    target = output_folder(spark, output_dir) / "validation_report"
+    return write_validation(history.model(model_dir), history.test, target)
 
 
 def write_validation(model: Forecaster, test: DataFrame, target: Location) -> DataFrame:
-    """Publish and return the validation rows. Without test rows nothing is written."""
-    rows = accuracy.validation_rows(model.score(test), model.spec.series_columns)
-    if not test.isEmpty():
+    """Score the test rows once, then publish and return them. Without test rows nothing is written."""
+    scored = Measured(accuracy.validation_rows(model.score(test), model.spec.series_columns), rows=F.count("*"))
+    rows = stage(scored.table, "validation")
+    if scored["rows"]:
         VALIDATION_REPORT.publish(rows, target)
     return rows
 
 
 def holdout_evaluate(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
 ) -> DataFrame:
     """A saved model's accuracy on the test period, with its saved encodings and without training again.
 
@@ -52,7 +62,7 @@ def holdout_evaluate(
     return metrics.select("n", "unseen_product_rows", "actual_variance", "mae", "rmse", "r2")
 
 
-def quality_gate(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Fit a model and warn if it overfits or explains too little of the test period."""
     history = History.stored(spark, data_dir, settings)
     measured = history.fit().measure(history.examples)
@@ -60,10 +70,12 @@ def quality_gate(spark: SparkSession, data_dir: PathName, *, settings: Settings
     return gate_table(spark, measured, settings.quality)
 
 
-def error_by_product(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
+def error_by_product(
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
+) -> DataFrame:
     """Each product's test error and bias, and whether the model beats a moving average for it."""
     history = History.stored(spark, data_dir, settings)
-    errors = accuracy.product_errors(history.fit().score(history.test))
+    errors = accuracy.product_errors(history.model(model_dir).score(history.test))
     return errors.select("product_id", "test_rows", "mean_actual", "baseline_mae", "mae", "bias", "beats_baseline")
 
 
@@ -76,7 +88,7 @@ def baseline_accuracy(spark: SparkSession, data_dir: PathName, *, settings: Sett
 
 
 def rolling_origin_backtest(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, step_months: int = 3
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, step_months: int = 3
 ) -> DataFrame:
     """Move the split date forward step by step, retraining each time, to see whether accuracy holds.
 
@@ -105,11 +117,14 @@ def rolling_origin_backtest(
     )
 
 
-def forecast_vs_realized(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
+def forecast_vs_realized(
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
+) -> DataFrame:
     """The forecast from the stored sales against what the change feed then brought for that month."""
     history = History.stored(spark, data_dir, settings)
     month = history.latest_month and shift_month(history.latest_month, 1)
     scope = replace(settings.scope, history_start=month or date.max)
     lines = demand_lines(lines_after_changes(spark, data_dir, scope), scope)
     realized = lines.where(F.col("month_start") == day_literal(month))
-    return accuracy.reconcile(history.forecast(history.fit), realized).select(day_literal(month).alias("date"), "*")
+    forecast = history.forecast(lambda: history.model(model_dir))
+    return accuracy.reconcile(forecast, realized).select(day_literal(month).alias("date"), "*")

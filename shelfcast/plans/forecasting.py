@@ -1,4 +1,7 @@
-"""Jobs that look ahead: next month, next quarter, ranges and order totals."""
+"""Jobs that look ahead: next month, next quarter, ranges and order totals.
+
+Given a ``model_dir``, they use the model that is saved there, and so agree with its published purchase list.
+"""
 
 from __future__ import annotations
 
@@ -17,14 +20,14 @@ from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.operators.purchasing import in_list_order, order_totals, purchase_rows
 from shelfcast.plans.history import History
 from shelfcast.schemas import LABEL, PREDICTION, SERIES
-from shelfcast.settings import PRODUCTION, QUICK, Settings
+from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.csv_files import PURCHASE_LIST
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder, stage
 
 
 def forecast_next_month(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
 ) -> DataFrame:
     """Next month's whole units for every recently sold series, from the saved model.
 
@@ -35,14 +38,19 @@ def forecast_next_month(
 
 
 def forecast_next_quarter(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, months_ahead: int = 3
+    spark: SparkSession,
+    data_dir: PathName,
+    *,
+    settings: Settings = PRODUCTION,
+    model_dir: PathName | None = None,
+    months_ahead: int = 3,
 ) -> DataFrame:
     """Forecast several months by feeding each month's prediction back in as history.
 
     The whole panel is read once. The steps then work on the last few rows of each series.
     """
     history, spec = History.stored(spark, data_dir, settings), settings.features
-    model, latest = history.fit(), day_literal(history.latest_month)
+    model, latest = history.model(model_dir), day_literal(history.latest_month)
     known = add_row_features(stage(recent_tail(history.panel, spec), "recent-rows"), spec).drop("quantity")
     forecasts = []
     for horizon in range(1, months_ahead + 1):
@@ -58,11 +66,16 @@ def forecast_next_quarter(
 
 
 def forecast_intervals(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, coverage_percent: int = 80
+    spark: SparkSession,
+    data_dir: PathName,
+    *,
+    settings: Settings = PRODUCTION,
+    model_dir: PathName | None = None,
+    coverage_percent: int = 80,
 ) -> DataFrame:
     """Next month's forecasts with a range around each, from the model's errors in the test period."""
     history = History.stored(spark, data_dir, settings)
-    model = history.fit()
+    model = history.model(model_dir)
     residuals = model.score(history.test).select((F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
     tail = Fraction(100 - coverage_percent, 200)
     offsets, count = exact_quantiles(residuals, "residual", [tail, 1 - tail])
@@ -79,10 +92,12 @@ def forecast_intervals(
     )
 
 
-def purchase_totals(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
+def purchase_totals(
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
+) -> DataFrame:
     """One order quantity per warehouse and product, with totals per product and per warehouse."""
     history = History.stored(spark, data_dir, settings)
-    return order_totals(history.forecast(history.fit))
+    return order_totals(history.forecast(lambda: history.model(model_dir)))
 
 
 def baseline_purchase_list(

@@ -29,7 +29,7 @@ from shelfcast.operators.rollup import (
 from shelfcast.schemas import PREDICTION
 from shelfcast.settings import SalesScope, Settings
 from shelfcast.sources.files import Location, PathName
-from shelfcast.sources.scratch import output_folder, stage
+from shelfcast.sources.scratch import Measured, output_folder, stage
 from shelfcast.sources.tables import read_sales, read_table
 
 
@@ -102,10 +102,19 @@ class History:
         """The feature rows without nulls, with their ``split``, for a job that reads them once."""
         return split_complete(self.features, self.settings.split_date)
 
-    @cached_property
+    @property
     def examples(self) -> DataFrame:
         """:attr:`complete_rows`, staged for the several passes that training makes."""
-        return stage(self.complete_rows, "examples")
+        return self._staged_examples[0]
+
+    @property
+    def example_count(self) -> int:
+        return self._staged_examples[1]
+
+    @cached_property
+    def _staged_examples(self) -> tuple[DataFrame, int]:
+        counted = Measured(self.complete_rows, rows=F.count("*"))
+        return stage(counted.table, "examples"), counted["rows"]
 
     @property
     def train(self) -> DataFrame:
@@ -140,6 +149,10 @@ class History:
         """A model fitted on the training period, without tuning."""
         return fit_forecaster(self.train, self.settings)
 
+    def model(self, model_dir: PathName | None) -> Forecaster:
+        """The model saved in ``model_dir``, which must exist. With ``None``, one is fitted for this report alone."""
+        return self.fit() if model_dir is None else self.saved_model(model_dir)
+
     def adopt(self, saved: Forecaster) -> Forecaster:
         """Make a loaded model ready to score this history, rebuilding its encodings if it has none."""
         return saved.ready_for(self.settings, lambda: self.train)

@@ -18,7 +18,7 @@ from shelfcast.operators.quality import retraining_verdicts, with_health
 from shelfcast.plans.history import History, lines_after_changes
 from shelfcast.schemas import PREDICTION, SERIES, SERIES_MONTH
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.settings import PRODUCTION, QUICK, Settings
+from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.tables import read_table
@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 
 def model_bundle_round_trip(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
 ) -> DataFrame:
     """Fit, save and restore a model, and show next month's prediction before and after for every series."""
     history, models = History.stored(spark, data_dir, settings), ModelStore(output_folder(spark, model_dir))
@@ -42,7 +42,7 @@ def model_bundle_round_trip(
 
 
 def encodings_rebuild(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
 ) -> DataFrame:
     """The test rows' encodings under a saved model, refitted on the training period if it has none.
 
@@ -75,7 +75,7 @@ def retrain_and_promote(
     spark: SparkSession,
     data_dir: PathName,
     *,
-    settings: Settings = QUICK,
+    settings: Settings = PRODUCTION,
     model_dir: PathName | None = None,
     trial_months: int = 3,
 ) -> DataFrame:

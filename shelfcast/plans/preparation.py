@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ def build_features(spark: SparkSession, data_dir: PathName, *, settings: Setting
     return History.stored(spark, data_dir, settings).features
 
 
+def features_by_raw_name(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
+    """The features of an extract that has a row for each name as typed, as a roll-up made in the database has.
+
+    Spellings of one product stay one series. Within a month they follow each other in code-point order,
+    so a lag can read another spelling of the same month.
+    """
+    return build_features(spark, data_dir, settings=replace(settings, scope=replace(settings.scope, by_raw_name=True)))
+
+
 def split_complete_rows(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """The feature rows without nulls, marked as train or test by the split date."""
     return History.stored(spark, data_dir, settings).complete_rows

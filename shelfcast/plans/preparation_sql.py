@@ -1,12 +1,14 @@
 """Features, encodings and folds in DuckDB SQL: a second, independent statement of the results for the tests."""
 
-from shelfcast.plans.extraction_sql import MONTHLY_EXTRACT, SERIES
+from shelfcast.plans.extraction_sql import MONTHLY_EXTRACT, RAW_NAME_EXTRACT, SERIES
 
 HISTORY_FEATURES = "lag_1, lag_3, lag_6, roll_3, roll_6, roll_12"
 CATEGORIES = ("company_id", "product_key", "branch_id", "warehouse_id")
 
 
-def features_of(panel: str, product_key: str = "CAST(product_id AS VARCHAR) || '_' || product_name") -> str:
+def features_of(
+    panel: str, product_key: str = "CAST(product_id AS VARCHAR) || '_' || product_name", order: str = "month_start"
+) -> str:
     """Any monthly panel with its features."""
     identified = " AND ".join(f"{key} IS NOT NULL" for key in CATEGORIES)
     history = {f"lag_{rows}": f"lag(quantity_log, {rows}) OVER series" for rows in (1, 3, 6)} | {
@@ -23,7 +25,7 @@ def features_of(panel: str, product_key: str = "CAST(product_id AS VARCHAR) || '
                    CASE WHEN unit_price > -1 THEN ln(1 + unit_price) END AS unit_price_log
             FROM ({panel})
         )
-        WINDOW series AS (PARTITION BY {", ".join(CATEGORIES)} ORDER BY month_start)
+        WINDOW series AS (PARTITION BY {", ".join(CATEGORIES)} ORDER BY {order})
     """
 
 
@@ -77,6 +79,7 @@ def upcoming_features_of(panel: str) -> str:
 
 
 FEATURES = features_of(MONTHLY_EXTRACT)
+RAW_NAME_FEATURES = features_of(RAW_NAME_EXTRACT, order="month_start, raw_name")
 COMPLETE_ROWS = complete_rows_of(FEATURES)
 ACTIVE_SERIES = placeholders_of(MONTHLY_EXTRACT)
 UPCOMING_FEATURES = upcoming_features_of(MONTHLY_EXTRACT)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.model.bundle import ModelStore
@@ -12,21 +10,19 @@ from shelfcast.model.tuning import FoldedVectors, error_curve
 from shelfcast.operators.encoding import fit_encodings
 from shelfcast.plans.history import History
 from shelfcast.schemas import LABEL, PREDICTION, SERIES_MONTH
-from shelfcast.settings import PRODUCTION, QUICK, QUICK_TREES, Settings, production_search
+from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import PathName
 from shelfcast.sources.scratch import output_folder
 
-QUICK_WHOLE_GRID = replace(QUICK, search=production_search(QUICK_TREES))
-
 
-def fit_and_score(spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK) -> DataFrame:
+def fit_and_score(spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION) -> DataFrame:
     """Fit one model without tuning and score every train and test row on the log scale."""
     history = History.stored(spark, data_dir, settings)
     return history.fit().score(history.examples).select(*SERIES_MONTH, "split", LABEL, PREDICTION)
 
 
 def train_forecaster(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
 ) -> DataFrame:
     """Tune, train and save the demand model, and return its train and test accuracy in units."""
     history = History.stored(spark, data_dir, settings)
@@ -37,7 +33,7 @@ def train_forecaster(
 
 
 def grid_search_mae(
-    spark: SparkSession, data_dir: PathName, *, settings: Settings = QUICK_WHOLE_GRID, model_dir: PathName | None = None
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, model_dir: PathName | None = None
 ) -> DataFrame:
     """Every production candidate's mean absolute error on every time-ordered fold, with the winner marked."""
     scores = History.stored(spark, data_dir, settings).search("mae", model_dir)

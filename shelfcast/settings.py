@@ -180,8 +180,8 @@ BACKTEST = Settings(
     search=backtest_search(),
 )
 
-# The quick presets use the same rows, features and folds with short ensembles and two candidates.
-# Spark gives the first tree full weight, so a short ensemble is already a usable model.
+# For a first look at new data only; no job uses these unless it is told to. They keep the rows, features
+# and folds, but have short ensembles and two candidates.
 QUICK_TREES = 5
 QUICK = replace(
     PRODUCTION,

@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import io
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import replace
 from pathlib import Path
@@ -14,14 +15,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.settings import BACKTEST, PRODUCTION, Search, TreeSettings
+from shelfcast.settings import BACKTEST, PRODUCTION, Search, TreeSettings, backtest_search, production_search
 from shelfcast.sources.tables import TABLE_SCHEMAS
 
-# For tests of what surrounds a model. Its accuracy is tested with each job's default settings.
+# For tests of what surrounds a model. Its accuracy is tested with ensembles of full length.
 SMALL_TREES = TreeSettings(trees=2, leaves=8, min_leaf_rows=2)
 STUMP = replace(SMALL_TREES, leaves=2)
 SMALL = replace(PRODUCTION, learner=SMALL_TREES, search=Search((STUMP, SMALL_TREES), folds=5, metric="mae"))
 SMALL_BACKTEST = replace(BACKTEST, learner=SMALL_TREES, search=Search((STUMP, SMALL_TREES), folds=3, metric="r2"))
+FULL_LENGTH = replace(PRODUCTION, search=production_search(100, leaves=(2, 4), min_leaf_rows=(30,)))
+FULL_LENGTH_BACKTEST = replace(
+    BACKTEST,
+    learner=replace(BACKTEST.learner, trees=100),
+    search=backtest_search((100,), leaves=(2, 4), min_leaf_rows=(20,), learning_rates=(0.05,)),
+)
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
@@ -93,6 +100,18 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    before = context.getLocalProperty("spark.jobGroup.id")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", before)
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

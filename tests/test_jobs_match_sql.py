@@ -40,6 +40,7 @@ STATEMENTS = {
     ingestion.quarantine_export_lines: ingestion_sql.QUARANTINED_LINES,
     ingestion.write_flat_export: ingestion_sql.FLAT_EXPORT_LINES,
     preparation.build_features: preparation_sql.FEATURES,
+    preparation.features_by_raw_name: preparation_sql.RAW_NAME_FEATURES,
     preparation.split_complete_rows: preparation_sql.COMPLETE_ROWS,
     preparation.target_encode_fit: preparation_sql.ENCODINGS,
     preparation.model_input: preparation_sql.MODEL_INPUT,

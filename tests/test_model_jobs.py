@@ -1,5 +1,7 @@
 """The jobs around a model: their rows and figures against SQL, and their predictions against held-out demand."""
 
+import csv
+import inspect
 import json
 import math
 from collections import Counter
@@ -8,24 +10,29 @@ from datetime import date
 from statistics import correlation, fmean, pvariance
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelNotFound
+from shelfcast.jobs import all_jobs
 from shelfcast.model.bundle import ModelStore
-from shelfcast.plans import backfill, backtest, companies, evaluation, forecasting, lifecycle, training
+from shelfcast.plans import backfill, backtest, companies, evaluation, forecasting, lifecycle, monthly_runs, training
 from shelfcast.plans.backtest_sql import EXPORT_MODEL_INPUT
 from shelfcast.plans.extraction_sql import FINITE_QUANTITY, STORED_LINES, extract_of, lines_in_scope
 from shelfcast.plans.preparation_sql import MODEL_INPUT, NEXT_MONTH_MODEL_INPUT, upcoming_features_of
 from shelfcast.plans.refresh_sql import CURRENT_FEATURES, MERGED_LINES
 from shelfcast.schemas import SERIES, SERIES_MONTH
-from shelfcast.settings import SalesScope
+from shelfcast.settings import BACKTEST, PRODUCTION, SalesScope, backtest_search, production_search
 from shelfcast.sources.files import Location
 from tests import shops
 from tests.support import (
+    FULL_LENGTH,
+    FULL_LENGTH_BACKTEST,
     SMALL,
     SMALL_BACKTEST,
     SMALL_TREES,
     STUMP,
     assert_same_rows,
+    counting_jobs,
     folder_contents,
     read_csv_folder,
     records,
@@ -81,7 +88,8 @@ def upcoming(untidy_shop):
 
 
 def test_the_tuned_model_beats_the_mean_and_serves_later_jobs_unchanged(spark, larger_sample_shop, tmp_path):
-    metrics = by_key(training.train_forecaster(spark, larger_sample_shop, model_dir=tmp_path), ["split"])["test",]
+    trained = training.train_forecaster(spark, larger_sample_shop, settings=FULL_LENGTH, model_dir=tmp_path)
+    metrics = by_key(trained, ["split"])["test",]
     assert metrics["mae"] < 0.9 * mae_of_the_mean(records(run_sql(MODEL_INPUT, larger_sample_shop)))
 
     saved = folder_contents(tmp_path)
@@ -99,13 +107,23 @@ def test_the_tuned_model_beats_the_mean_and_serves_later_jobs_unchanged(spark, l
     assert folder_contents(tmp_path) == saved
 
 
+def test_no_job_has_a_shortened_model_by_default():
+    parameters = [inspect.signature(job).parameters.get("settings") for job in all_jobs().values()]
+    assert {parameter.default for parameter in parameters if parameter} == {PRODUCTION, BACKTEST}
+    assert {each.trees for each in (PRODUCTION.learner, *PRODUCTION.search.candidates)} == {100}
+    assert {each.trees for each in (BACKTEST.learner, *BACKTEST.search.candidates)} == {500, 1000}
+
+
 def test_the_back_test_model_beats_the_mean(spark, larger_sample_shop):
-    metrics = by_key(backtest.backtest_metrics(spark, larger_sample_shop), ["split"])
-    assert metrics["test",]["mae"] < 0.9 * mae_of_the_mean(records(run_sql(EXPORT_MODEL_INPUT, larger_sample_shop)))
+    bar = 0.9 * mae_of_the_mean(records(run_sql(EXPORT_MODEL_INPUT, larger_sample_shop)))
+    metrics = by_key(backtest.backtest_metrics(spark, larger_sample_shop, settings=FULL_LENGTH_BACKTEST), ["split"])
+    assert metrics["test",]["mae"] < bar
+    comparison = backtest.comparison_report(spark, larger_sample_shop, settings=FULL_LENGTH_BACKTEST)
+    assert fmean(values(comparison, "abs_error")) < bar
 
 
 def test_history_and_product_bring_most_of_the_gain(spark, larger_sample_shop):
-    importance = backtest.feature_importance(spark, larger_sample_shop)
+    importance = backtest.feature_importance(spark, larger_sample_shop, settings=FULL_LENGTH_BACKTEST)
     ranks, features, shares = zip(*values(importance, "gain_rank", "feature", "pct"))
     assert ranks == tuple(range(1, 14))
     assert list(shares) == sorted(shares, reverse=True)
@@ -113,12 +131,57 @@ def test_history_and_product_bring_most_of_the_gain(spark, larger_sample_shop):
     assert sum(share for name, share in zip(features, shares) if name.startswith(("lag", "roll", "product"))) > 50
 
 
-@pytest.mark.parametrize("job", [forecasting.forecast_next_month, evaluation.holdout_evaluate])
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasting.forecast_next_month,
+        forecasting.forecast_next_quarter,
+        forecasting.forecast_intervals,
+        forecasting.purchase_totals,
+        evaluation.holdout_evaluate,
+        evaluation.validation_report,
+        evaluation.error_by_product,
+        evaluation.forecast_vs_realized,
+    ],
+)
 def test_a_named_model_folder_must_hold_a_model(spark, seasonal_shop, tmp_path, job):
     with pytest.raises(ModelNotFound):
         job(spark, seasonal_shop, model_dir=tmp_path)
 
 
+def test_totals_from_the_saved_model_add_up_to_its_published_list(spark, seasonal_shop, tmp_path):
+    published = monthly_runs.monthly_forecast_run(spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
+    other_learner = replace(SMALL, learner=STUMP)
+    totals = forecasting.purchase_totals(spark, seasonal_shop, settings=other_learner, model_dir=tmp_path / "model")
+    listed, ordered = Counter(), Counter()
+    for row in records(published):
+        listed[row["product_id"], row["warehouse_id"]] += row["predicted_quantity"]
+    for row in records(totals):
+        ordered[row["product_id"], row["warehouse_id"]] += row["order_quantity"]
+    assert ordered == listed
+
+
+def test_the_gate_rates_a_model_by_its_train_and_test_r2(spark, untidy_shop, scored):
+    def r2(split):
+        rows = [row for row in scored if row["split"] == split]
+        variance = pvariance([math.expm1(row["quantity_log"]) for row in rows])
+        return 1 - fmean(error**2 for error in unit_errors(rows)) / variance
+
+    (gate,) = records(evaluation.quality_gate(spark, untidy_shop, settings=SMALL))
+    assert pick(gate, "train_r2", "test_r2") == pytest.approx([r2("train"), r2("test")])
+    assert gate["gap"] == gate["train_r2"] - gate["test_r2"]
+    assert pick(gate, "overfit", "low_quality") == [gate["gap"] > 0.15, r2("test") < 0.4]
+    assert gate["train_rows"] + gate["test_rows"] == len(scored) > gate["train_rows"]
+
+
+def test_the_baseline_list_is_written_as_it_is_returned(spark, seasonal_shop, tmp_path):
+    listed = records(forecasting.baseline_purchase_list(spark, seasonal_shop, output_dir=tmp_path))
+    _, rows = read_csv_folder(tmp_path / "purchase_list")
+    assert rows == [[str(value) for value in row.values()] for row in listed]
+    order = [pick(row, "product_name", "warehouse_id") for row in listed]
+    assert order == sorted(order) != []
+
+
 def test_every_example_is_scored(untidy_shop, scored):
     assert Counter(tuple(pick(row, *SERIES_MONTH)) for row in scored) == Counter(
         values(run_sql(MODEL_INPUT, untidy_shop), *SERIES_MONTH)
@@ -269,6 +332,24 @@ def test_a_search_prefers_real_trees_to_stumps(spark, seasonal_shop, job, settin
     assert [row["train_rows"] + row["valid_rows"] for row in winner[:-1]] == [row["train_rows"] for row in winner[1:]]
 
 
+@pytest.mark.parametrize(
+    ("job", "settings", "candidates", "folds"),
+    [
+        (training.grid_search_mae, replace(PRODUCTION, search=production_search(trees=1)), 15, 5),
+        (backtest.grid_search_r2, replace(BACKTEST, search=backtest_search(trees=(1, 2))), 16, 3),
+    ],
+    ids=["mae", "r2"],
+)
+def test_a_search_scores_its_whole_grid_on_every_fold(spark, seasonal_shop, job, settings, candidates, folds):
+    best = values(job(spark, seasonal_shop, settings=settings), "is_best")
+    assert (len(best), sum(best)) == (candidates * folds, folds)
+
+
+def test_the_curve_has_a_point_for_each_of_a_hundred_trees(spark, seasonal_shop):
+    stumps = replace(PRODUCTION, learner=replace(PRODUCTION.learner, leaves=2))
+    assert values(training.boosting_curve(spark, seasonal_shop, settings=stumps), "trees") == list(range(1, 101))
+
+
 def test_training_error_falls_with_every_tree(spark, seasonal_shop):
     curve = training.boosting_curve(spark, seasonal_shop, settings=replace(SMALL, learner=replace(STUMP, trees=12)))
     trees, train, valid, best = zip(*values(curve, "trees", "train_rmse", "valid_rmse", "is_best"))
@@ -308,6 +389,19 @@ def test_the_comparison_is_the_same_from_a_table_and_from_a_csv_file(spark, seas
         assert derived == [actual - predicted, abs(actual - predicted), math.ceil(predicted)]
 
 
+def test_a_fully_quoted_export_with_empty_ids_gives_the_report_of_the_table(spark, seasonal_shop, tmp_path):
+    columns = ("create_date", "company_id", "branch_id", "warehouse_id", "product_id", "quantity", "unit_price")
+    lines = shops.seasonal_shop().rows["sales_export"]
+    without_ids = [lines[0] | {column: None} for column in columns[1:5]]
+    export = tmp_path / "export.csv"
+    with export.open("w", newline="") as stream:
+        writer = csv.writer(stream, quoting=csv.QUOTE_ALL)
+        writer.writerow("CreateDate IdCompany IdBranchCompany IdWarehouse IdProduct Quantity UnitPrice".split())
+        writer.writerows([line.get(column) for column in columns] for line in [*lines, *without_ids])
+    report = backtest.comparison_report(spark, "", settings=SMALL_BACKTEST, export_csv=export)
+    assert_same_rows(report, backtest.comparison_report(spark, seasonal_shop, settings=SMALL_BACKTEST))
+
+
 @pytest.mark.parametrize(("saved", "retrained", "kept"), [(STUMP, SMALL_TREES, 1), (SMALL_TREES, STUMP, 0)])
 def test_only_a_better_model_replaces_the_saved_one(spark, seasonal_shop, tmp_path, saved, retrained, kept):
     lifecycle.model_bundle_round_trip(spark, seasonal_shop, settings=replace(SMALL, learner=saved), model_dir=tmp_path)
@@ -380,3 +474,24 @@ def test_each_company_gets_its_own_month_model_list_and_verdict(spark, seasonal_
     again = companies.forecast_all_companies(spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
     assert_same_rows(again, everyone)
     assert len(list(tmp_path.glob("company_*/model/bundle-*"))) == 2
+    assert ModelStore(Location(spark, tmp_path / "company_150" / "model")).load().metrics["test_r2"] > 0.4
+
+
+def test_only_the_fits_take_more_jobs_with_more_companies(spark, seasonal_shop, tmp_path, monkeypatch):
+    def uncounted(*arguments, side_by_side=companies.side_by_side):
+        with counting_jobs(spark):
+            return side_by_side(*arguments)
+
+    def shared_jobs(data_dir):
+        with counting_jobs(spark) as jobs:
+            forecasts = companies.forecast_all_companies(spark, data_dir, settings=replace(SMALL, learner=STUMP))
+        return jobs(), forecasts.dropna(subset="predicted_quantity").select("company_id").distinct().count()
+
+    header, detail = (spark.read.parquet(f"{seasonal_shop}/sale_{table}.parquet") for table in ("header", "detail"))
+    copies = F.explode(F.array(*(F.col("company_id") + 10 * copy for copy in range(4))))
+    header.withColumn("company_id", copies).write.parquet(f"{tmp_path}/sale_header.parquet")
+    detail.write.parquet(f"{tmp_path}/sale_detail.parquet")
+    monkeypatch.setattr(companies, "side_by_side", uncounted)
+    (few_jobs, few), (many_jobs, many) = shared_jobs(seasonal_shop), shared_jobs(tmp_path)
+    assert (few, many) == (2, 8)
+    assert many_jobs <= few_jobs + 2
