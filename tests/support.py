@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.settings import BACKTEST, PRODUCTION, Search, TreeSettings, backtest_search, production_search
-from shelfcast.sources.tables import TABLE_SCHEMAS
 
 # For tests of what surrounds a model. Its accuracy is tested with ensembles of full length.
 SMALL_TREES = TreeSettings(trees=2, leaves=8, min_leaf_rows=2)
@@ -34,10 +33,8 @@ FULL_LENGTH_BACKTEST = replace(
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
