@@ -21,13 +21,14 @@ from shelfcast.plans import (
     products,
     profiling,
     refresh,
+    reports,
     steps,
     training,
 )
 from shelfcast.streaming import demand, sales, uploads
 
 JOB_MODULES = (
-    *(monthly_runs, companies, forecasting, backfill),
+    *(monthly_runs, companies, forecasting, reports, backfill),
     *(training, evaluation, lifecycle, backtest),
     *(ingestion, extraction, preparation, steps, products, profiling),
     *(refresh, sales, demand, uploads),

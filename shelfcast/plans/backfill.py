@@ -13,6 +13,7 @@ from shelfcast.functions.dates import day_literal, month_range
 from shelfcast.model.bundle import ModelStore
 from shelfcast.operators.features import add_row_features
 from shelfcast.operators.horizon import features_as_of, latest_month
+from shelfcast.operators.purchasing import order_outcomes
 from shelfcast.operators.rollup import with_qualifying_month
 from shelfcast.plans.history import History, stored_rollup
 from shelfcast.schemas import ISSUED_FORECAST
@@ -37,9 +38,27 @@ def forecast_backfill(
     and replaces those in ``redo``, always with the model that the first run saved. The sale lines are
     rolled up once and each series is sorted once, however many months there are to fill.
     """
-    folder, spec = output_folder(spark, output_dir), settings.features
-    table, models = folder / "forecast_history", ModelStore(folder / "backfill_model")
     rollup = stage(stored_rollup(spark, data_dir, settings.scope), "rollup")
+    return _backfill(rollup, settings, output_folder(spark, output_dir), redo)[0]
+
+
+def purchase_list_scorecard(
+    spark: SparkSession, data_dir: PathName, *, settings: Settings = PRODUCTION, output_dir: PathName | None = None
+) -> DataFrame:
+    """Per past month and warehouse, the units that the list would have over-bought and missed, beside the fallback's.
+
+    The forecasts are those of :func:`forecast_backfill`; months that ``output_dir`` holds already are reused.
+    """
+    rollup = stage(stored_rollup(spark, data_dir, settings.scope), "rollup")
+    forecasts, months = _backfill(rollup, settings, output_folder(spark, output_dir), redo=())
+    return order_outcomes(forecasts, rollup.where(F.col("month_start").isin([day_literal(month) for month in months])))
+
+
+def _backfill(
+    rollup: DataFrame, settings: Settings, folder: Location, redo: Collection[date]
+) -> tuple[DataFrame, list[date]]:
+    """Complete the table of issued forecasts, and return it with the months that it covers."""
+    table, models, spec = folder / "forecast_history", ModelStore(folder / "backfill_model"), settings.features
     panel = with_qualifying_month(rollup, settings.scope.min_months)
 
     split = day_literal(settings.split_date)
@@ -54,7 +73,7 @@ def forecast_backfill(
         upcoming = features_as_of(add_row_features(panel, spec), spec, months, settings.recency_months)
         forecasts = model.forecast(upcoming.where(F.col("qualifying_month") < F.col("month_start")))
         _store_months(forecasts.select(*ISSUED_FORECAST.names), months, table)
-    return spark.read.schema(ISSUED_FORECAST).parquet(str(table)).select(*ISSUED_FORECAST.names)
+    return folder.spark.read.schema(ISSUED_FORECAST).parquet(str(table)).select(*ISSUED_FORECAST.names), every_month
 
 
 def _store_months(forecasts: DataFrame, months: Sequence[date], table: Location) -> None:

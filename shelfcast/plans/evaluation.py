@@ -75,7 +75,11 @@ def error_by_product(
 ) -> DataFrame:
     """Each product's test error and bias, and whether the model beats a moving average for it."""
     history = History.stored(spark, data_dir, settings)
-    errors = accuracy.product_errors(history.model(model_dir).score(history.test))
+    return product_report(history, history.model(model_dir))
+
+
+def product_report(history: History, model: Forecaster) -> DataFrame:
+    errors = accuracy.product_errors(model.score(history.test))
     return errors.select("product_id", "test_rows", "mean_actual", "baseline_mae", "mae", "bias", "beats_baseline")
 
 
@@ -122,9 +126,13 @@ def forecast_vs_realized(
 ) -> DataFrame:
     """The forecast from the stored sales against what the change feed then brought for that month."""
     history = History.stored(spark, data_dir, settings)
+    return against_realized(history, history.forecast(lambda: history.model(model_dir)), data_dir)
+
+
+def against_realized(history: History, forecast: DataFrame, data_dir: PathName) -> DataFrame:
+    """Set next month's forecast against that month's sales once the change feed in ``data_dir`` is applied."""
     month = history.latest_month and shift_month(history.latest_month, 1)
-    scope = replace(settings.scope, history_start=month or date.max)
-    lines = demand_lines(lines_after_changes(spark, data_dir, scope), scope)
+    scope = replace(history.settings.scope, history_start=month or date.max)
+    lines = demand_lines(lines_after_changes(forecast.sparkSession, data_dir, scope), scope)
     realized = lines.where(F.col("month_start") == day_literal(month))
-    forecast = history.forecast(lambda: history.model(model_dir))
     return accuracy.reconcile(forecast, realized).select(day_literal(month).alias("date"), "*")

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
-from shelfcast.functions.numbers import to_units, whole_units
-from shelfcast.operators.accuracy import BASELINE_FEATURE
+from shelfcast.functions.numbers import to_units
+from shelfcast.model.forecaster import Forecaster
 from shelfcast.operators.features import add_row_features
 from shelfcast.operators.horizon import recent_tail, upcoming_features
 from shelfcast.operators.ordering import exact_quantiles
-from shelfcast.operators.purchasing import in_list_order, order_totals, purchase_rows
+from shelfcast.operators.purchasing import baseline_units, in_list_order, order_totals, purchase_rows
 from shelfcast.plans.history import History
 from shelfcast.schemas import LABEL, PREDICTION, SERIES
 from shelfcast.settings import PRODUCTION, Settings
@@ -45,12 +45,14 @@ def forecast_next_quarter(
     model_dir: PathName | None = None,
     months_ahead: int = 3,
 ) -> DataFrame:
-    """Forecast several months by feeding each month's prediction back in as history.
+    """Forecast several months by feeding each month's prediction back in as history."""
+    history = History.stored(spark, data_dir, settings)
+    return recursive_forecast(history, history.model(model_dir), months_ahead)
 
-    The whole panel is read once. The steps then work on the last few rows of each series.
-    """
-    history, spec = History.stored(spark, data_dir, settings), settings.features
-    model, latest = history.model(model_dir), day_literal(history.latest_month)
+
+def recursive_forecast(history: History, model: Forecaster, months_ahead: int = 3) -> DataFrame:
+    """One row per series and ``horizon``. The panel is read once; the steps work on each series' last few rows."""
+    settings, spec, latest = history.settings, history.settings.features, day_literal(history.latest_month)
     known = add_row_features(stage(recent_tail(history.panel, spec), "recent-rows"), spec).drop("quantity")
     forecasts = []
     for horizon in range(1, months_ahead + 1):
@@ -75,7 +77,11 @@ def forecast_intervals(
 ) -> DataFrame:
     """Next month's forecasts with a range around each, from the model's errors in the test period."""
     history = History.stored(spark, data_dir, settings)
-    model = history.model(model_dir)
+    return forecast_ranges(history, history.model(model_dir), coverage_percent)
+
+
+def forecast_ranges(history: History, model: Forecaster, coverage_percent: int = 80) -> DataFrame:
+    """Next month's predictions, shifted by the exact outer quantiles of the test residuals."""
     residuals = model.score(history.test).select((F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
     tail = Fraction(100 - coverage_percent, 200)
     offsets, count = exact_quantiles(residuals, "residual", [tail, 1 - tail])
@@ -105,9 +111,7 @@ def baseline_purchase_list(
 ) -> DataFrame:
     """Publish a purchase list from moving averages, for when no model can be trusted."""
     history = History.stored(spark, data_dir, settings)
-    forecast = history.upcoming.withColumns(
-        {"date": F.col("month_start"), "predicted_quantity": whole_units(F.zeroifnull(BASELINE_FEATURE))}
-    )
+    forecast = history.upcoming.withColumns({"date": F.col("month_start"), "predicted_quantity": baseline_units()})
     purchases = purchase_list(forecast, settings)
     if history.latest_month is None:
         return purchases

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.model.bundle import ModelStore
-from shelfcast.model.forecaster import Forecaster, fit_forecaster, tune_forecaster
+from shelfcast.model.forecaster import Accuracy, Forecaster, fit_forecaster, tune_forecaster
 from shelfcast.operators import horizon
 from shelfcast.operators.changes import current_lines
 from shelfcast.operators.features import TEST, TRAIN, add_features, add_row_features, split_complete
@@ -164,6 +164,13 @@ class History:
         models.save(model)
         return model
 
+    def tune_and_save(self, models: ModelStore) -> Accuracy:
+        """Tune, refit the winner and save it with its metrics, which are returned."""
+        model, _ = tune_forecaster(self.train, self.settings)
+        accuracy = model.measure(self.examples)
+        models.save(model.with_metrics(accuracy))
+        return accuracy
+
     def search(self, metric: str, model_dir: PathName | None) -> DataFrame:
         """Tune by ``metric`` and return every score. The refitted winner is saved if there is a ``model_dir``."""
         spark, settings = self.panel.sparkSession, self.settings

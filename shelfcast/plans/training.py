@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.model.bundle import ModelStore
-from shelfcast.model.forecaster import tune_forecaster
 from shelfcast.model.tuning import FoldedVectors, error_curve
 from shelfcast.operators.encoding import fit_encodings
 from shelfcast.plans.history import History
@@ -26,10 +25,7 @@ def train_forecaster(
 ) -> DataFrame:
     """Tune, train and save the demand model, and return its train and test accuracy in units."""
     history = History.stored(spark, data_dir, settings)
-    model, _ = tune_forecaster(history.train, settings)
-    accuracy = model.measure(history.examples)
-    ModelStore(output_folder(spark, model_dir)).save(model.with_metrics(accuracy))
-    return accuracy.table(spark)
+    return history.tune_and_save(ModelStore(output_folder(spark, model_dir))).table(spark)
 
 
 def grid_search_mae(

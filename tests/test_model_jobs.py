@@ -15,11 +15,29 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ModelNotFound
 from shelfcast.jobs import all_jobs
 from shelfcast.model.bundle import ModelStore
-from shelfcast.plans import backfill, backtest, companies, evaluation, forecasting, lifecycle, monthly_runs, training
+from shelfcast.plans import (
+    backfill,
+    backtest,
+    companies,
+    evaluation,
+    forecasting,
+    lifecycle,
+    monthly_runs,
+    reports,
+    training,
+)
 from shelfcast.plans.backtest_sql import EXPORT_MODEL_INPUT
 from shelfcast.plans.extraction_sql import FINITE_QUANTITY, STORED_LINES, extract_of, lines_in_scope
-from shelfcast.plans.preparation_sql import MODEL_INPUT, NEXT_MONTH_MODEL_INPUT, upcoming_features_of
+from shelfcast.plans.preparation_sql import (
+    COMPLETE_ROWS,
+    MODEL_INPUT,
+    NEXT_MONTH_MODEL_INPUT,
+    complete_rows_of,
+    encoded,
+    upcoming_features_of,
+)
 from shelfcast.plans.refresh_sql import CURRENT_FEATURES, MERGED_LINES
+from shelfcast.plans.steps_sql import ALL_PRODUCTS_ROLLUP
 from shelfcast.schemas import SERIES, SERIES_MONTH
 from shelfcast.settings import BACKTEST, PRODUCTION, SalesScope, backtest_search, production_search
 from shelfcast.sources.files import Location
@@ -142,6 +160,8 @@ def test_history_and_product_bring_most_of_the_gain(spark, larger_sample_shop):
         evaluation.validation_report,
         evaluation.error_by_product,
         evaluation.forecast_vs_realized,
+        reports.saved_model_reports,
+        reports.saved_model_test_rows,
     ],
 )
 def test_a_named_model_folder_must_hold_a_model(spark, seasonal_shop, tmp_path, job):
@@ -161,6 +181,53 @@ def test_totals_from_the_saved_model_add_up_to_its_published_list(spark, seasona
     assert ordered == listed
 
 
+def test_all_reports_of_one_saved_model_agree(spark, untidy_shop, upcoming, tested, tmp_path):
+    rows = by_key(reports.saved_model_reports(spark, untidy_shop, settings=SMALL, output_dir=tmp_path))
+    assert rows.keys() == upcoming.keys()
+    assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 6
+    test_rows, orders = Counter(tuple(pick(row, *SERIES)) for row in tested), Counter()
+    for key, row in rows.items():
+        orders[key[2:]] += max(row["predicted_quantity"], 0)
+    for key, row in rows.items():
+        assert row["predicted_quantity"] == math.ceil(rounded_units(row["prediction_log"]))
+        assert row["error"] == row["actual_quantity"] - row["predicted_quantity"]
+        assert row["order_quantity"] == row["listed_quantity"] == orders[key[2:]]
+        assert row["test_rows"] == test_rows[key]
+        assert (row["product_mae"] is not None) == any(each["product_id"] == row["product_id"] for each in tested)
+
+
+def test_current_test_rows_are_scored_with_the_encodings_of_the_stored_sales(spark, untidy_shop):
+    result = reports.saved_model_test_rows(spark, untidy_shop, settings=SMALL)
+    current = f"SELECT * FROM ({complete_rows_of(CURRENT_FEATURES)}) WHERE split = 'test'"
+    features = result.drop("prediction_log", "error")
+    assert_same_rows(features, run_sql(encoded(current, COMPLETE_ROWS), untidy_shop).select(features.columns))
+    for quantity, prediction, error in values(result, "quantity", "prediction_log", "error"):
+        assert error == pytest.approx(quantity - math.expm1(prediction))
+
+
+def test_the_scorecard_sets_each_series_order_against_its_demand(spark, untidy_shop, tmp_path):
+    scorecard = backfill.purchase_list_scorecard(spark, untidy_shop, settings=SMALL, output_dir=tmp_path)
+    same_series = " AND ".join(f"issued.{name} IS NOT DISTINCT FROM sold.{name}" for name in SERIES)
+    outcomes = ", ".join(
+        f"""CAST(sum({kind}units) AS BIGINT) AS {kind}ordered, sum(greatest({kind}units - wanted, 0)) AS {kind}surplus,
+            sum(greatest(wanted - {kind}units, 0)) AS {kind}shortfall"""
+        for kind in ("", "baseline_")
+    )
+    sql = f"""
+        SELECT day AS date, site AS warehouse_id, count(date) AS forecast_series,
+               count(date) FILTER (wanted = 0) AS unsold_series, sum(wanted) AS demand, {outcomes}
+        FROM (
+            SELECT date, coalesce(date, month_start) AS day, coalesce(issued.warehouse_id, sold.warehouse_id) AS site,
+                   greatest(quantity, 0) AS wanted, greatest(predicted_quantity, 0) AS units,
+                   greatest(ceil(round_even((exp(roll_6) - 1) * 100, 0) / 100), 0) AS baseline_units
+            FROM read_parquet('{tmp_path}/forecast_history/*/*.parquet', hive_partitioning = true) issued
+            FULL JOIN ({ALL_PRODUCTS_ROLLUP}) sold ON date = month_start AND {same_series}
+        )
+        WHERE day BETWEEN '2025-01-01' AND '2026-01-01' GROUP BY day, site
+    """
+    assert_same_rows(scorecard, run_sql(sql, untidy_shop))
+
+
 def test_the_gate_rates_a_model_by_its_train_and_test_r2(spark, untidy_shop, scored):
     def r2(split):
         rows = [row for row in scored if row["split"] == split]
@@ -301,8 +368,8 @@ def test_a_restored_model_predicts_the_same(spark, untidy_shop, upcoming):
     assert rows.keys() == upcoming.keys()
     for key, row in rows.items():
         assert row["prediction_before"] == row["prediction_after"]
-        encoded = SMALL.features.encoded_columns
-        assert pick(row, *encoded) == pytest.approx(pick(upcoming[key], *encoded))
+        columns = SMALL.features.encoded_columns
+        assert pick(row, *columns) == pytest.approx(pick(upcoming[key], *columns))
 
 
 def test_each_origin_trains_on_earlier_rows_and_tests_on_a_quarter(spark, untidy_shop):

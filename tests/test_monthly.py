@@ -12,6 +12,7 @@ from shelfcast import cli
 from shelfcast.errors import NotEnoughHistory, SchemaError
 from shelfcast.jobs import all_jobs
 from shelfcast.model.bundle import ModelStore
+from shelfcast.operators.purchasing import purchase_rows
 from shelfcast.plans import extraction, monthly_runs
 from shelfcast.plans.monthly import (
     ExportedSales,
@@ -23,7 +24,9 @@ from shelfcast.plans.monthly import (
     run_monthly_forecast,
 )
 from shelfcast.plans.monthly_runs import DrillStop, stop_at
+from shelfcast.plans.preparation_sql import NEXT_MONTH_MODEL_INPUT, UPCOMING_FEATURES
 from shelfcast.plans.profiling_sql import STAGE_ROW_COUNTS
+from shelfcast.schemas import SERIES
 from shelfcast.settings import Search
 from shelfcast.sources.database import embedded_copy
 from shelfcast.sources.files import Location
@@ -126,6 +129,29 @@ def test_every_source_gives_the_same_list(spark, seasonal_shop, first_list, trai
     assert_same_rows(run_monthly_forecast(spark, extract, trained_outputs, SMALL).purchases, first_list)
 
 
+def test_a_first_run_on_a_database_returns_the_forecast_behind_its_list(spark, seasonal_shop, first_list, tmp_path):
+    forecast = monthly_runs.monthly_forecast_from_database(spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
+    features = f"SELECT month_start AS date, {', '.join(SERIES)}, unit_price, lag_1, roll_6 FROM ({UPCOMING_FEATURES})"
+    assert_same_rows(forecast.drop("predicted_quantity"), run_sql(features, seasonal_shop))
+    assert_same_rows(purchase_rows(forecast, SMALL.missing_name), first_list)
+    assert len(read_csv_folder(tmp_path / "purchase_list")[1]) == first_list.num_rows
+
+
+def test_bare_trees_are_adopted_without_training_and_left_as_they_are(spark, seasonal_shop, tmp_path, caplog):
+    adopt = partial(monthly_runs.adopt_bare_model, spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
+    result, encoded = adopt().toArrow(), [*SERIES, *SMALL.features.encoded_columns]
+    assert_same_rows(result.select(encoded), run_sql(NEXT_MONTH_MODEL_INPUT, seasonal_shop).select(encoded))
+    assert result["prediction_before"] == result["prediction_log"]
+    assert set(values(result, "model_source", "encodings_source")) == {("loaded", "rebuilt")}
+    assert "no encodings" in caplog.text and "no metrics" in caplog.text
+    assert len(read_csv_folder(tmp_path / "purchase_list")[1]) == result.num_rows
+    assert not (tmp_path / "validation_report").exists()
+
+    saved = folder_contents(tmp_path / "model")
+    assert_same_rows(adopt().drop("prediction_before"), result.drop_columns("prediction_before"))
+    assert folder_contents(tmp_path / "model") == saved
+
+
 def test_uploads_are_quarantined_trained_on_and_forecast(spark, seasonal_shop, tmp_path):
     purchases = monthly_runs.monthly_forecast_from_csv(spark, seasonal_shop, settings=SMALL, output_dir=tmp_path)
     assert values(purchases, "product_id", "warehouse_id") == [(p, w) for p in range(1, 21) for w in (1, 2)]
