@@ -20,7 +20,7 @@ from shelfcast.llm.search.neighbours import NeighbourIndex
 from shelfcast.llm.tokens.cutting import cut_documents
 from shelfcast.llm.tokens.lexicon import tokenizer_file
 from shelfcast.llm.tokens.packing import pack_pieces
-from shelfcast.llm.tokens.pieces import decode_pieces, encode_pieces
+from shelfcast.llm.tokens.pieces import encode_pieces
 from shelfcast.sources.files import Location, PathName
 
 logger = logging.getLogger(__name__)
@@ -67,11 +67,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: PathName) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: PathName, tokenizer_dir: PathName | None = None) -> DataFrame:
     """Every document's token count, with digests of its SentencePiece ids and of the text they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).select(
+    return encode_pieces(_texts(spark, data_dir), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.zeroifnull(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0)).cast("long").alias("spanned_bytes"),
     )
 

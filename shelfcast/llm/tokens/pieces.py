@@ -72,19 +72,24 @@ class PieceCodec:
         return ids, widths.values
 
 
-def encode_pieces(documents: DataFrame, model_file: PathName) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: PathName, decode: bool = False) -> DataFrame:
     """Replace every whole ``text`` by its ``ids`` and their byte spans, ``starts`` and exclusive ``ends``.
 
     The ids are those of the sentencepiece library, without begin or end ids. A piece that stands for no
     source byte, such as the space added in front, has an empty span. A null text is empty and has no
     pieces. Rows are treated one by one; other columns pass through, except those with the new names.
+
+    With ``decode``, the text that the ids stand for is added as ``decoded``. That gives what
+    :func:`decode_pieces` would, without a second Python worker in every task.
     """
     model = documents.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, list]:
-        return np.arange(len(texts)), [rows.to_lists() for rows in _codec(model.value).encode(texts)]
+        codec = _codec(model.value)
+        columns = [rows.to_lists() for rows in codec.encode(texts)]
+        return np.arange(len(texts)), [*columns, codec.decode(columns[0])] if decode else columns
 
-    added = "ids array<int>, starts array<int>, ends array<int>"
+    added = "ids array<int>, starts array<int>, ends array<int>" + (", decoded string" if decode else "")
     return expand_texts(spread(documents), encode, added, TOKENIZED_AT_ONCE)
 
 

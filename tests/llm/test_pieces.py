@@ -63,12 +63,12 @@ def test_documents_make_the_round_trip_and_their_spans_tile_them(spark):
     library = SentencePieceProcessor(model_file=str(model))
     rows = [*ODD_ROWS, (1, "Many  words,\nagain and again. " * 80_000)]
     corpus = documents(spark, rows).selectExpr("*", "coalesce(text, '') original")
-    result = records(decode_pieces(encode_pieces(corpus, model), model))
+    result = records(decode_pieces(encode_pieces(corpus, model, decode=True), model))
     assert len(result) == len(rows)
     for row in result:
         source = row["original"].encode()
         assert row["ids"] == library.encode(row["original"])
-        assert row["text"] == row["original"].replace("▁", " ")
+        assert row["text"] == row["decoded"] == row["original"].replace("▁", " ")
         assert b"".join(source[start:end] for start, end in zip(row["starts"], row["ends"])) == source
         assert row["value"] == "the caller's value"
 
