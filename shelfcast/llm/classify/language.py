@@ -191,7 +191,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     rates = [(language, 1.25 * limit / size) for language, size in sizes.items()]
     return (
         labelled.join(F.broadcast(small_frame(labelled.sparkSession, rates, "lang string, rate double")), "lang")
-        .where(F.col("draw") < F.col("rate"))
+        .where((F.col("draw") < F.col("rate")) & F.col("text").rlike(r"\p{L}"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
         .where(F.col("place") <= limit)

@@ -19,6 +19,8 @@ from shelfcast.sources.files import PathName
 
 # The larger a slice of text, the smaller the share of its words that has to be looked up.
 TOKENIZED_AT_ONCE = 1 << 21
+# Text without spaces makes very long words, so their ids count against the capacity too.
+_IDS_PER_WORD = 8
 
 
 def tokenizer_file(name: str, folder: PathName | None = None) -> Path:
@@ -44,8 +46,9 @@ class Lexicon:
         return Ragged(ids.values, ids.offsets[np.searchsorted(borders, texts.offsets)])
 
     def _look_up(self, words: np.ndarray) -> Ragged:
-        if len(self._numbers) > self._capacity:
-            kept = self._capacity // 2
+        most_ids = self._capacity * _IDS_PER_WORD
+        if len(self._ids) > self._capacity or len(self._ids.values) > most_ids:
+            kept = min(self._capacity // 2, np.searchsorted(self._ids.offsets[1:], most_ids // 2))
             self._numbers, self._ids = dict(islice(self._numbers.items(), kept)), self._ids.take(np.arange(kept))
         numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(numbers < 0)

@@ -56,7 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, breeding: Breeding = Br
     pieces = pieces.drop("sequence_id", "offset")
     fits = F.col("length").between(1, capacity)
     size = F.when(fits, F.col("length")).otherwise(F.raise_error(f"every length must be between 1 and {capacity}"))
-    keyed = pieces.select(size.cast("int"), F.xxhash64("*"), F.monotonically_increasing_id(), F.struct("*"))
+    hashable = (pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "<" not in kind and kind != "variant")
+    keyed = pieces.select(size.cast("int"), F.xxhash64(*hashable), F.monotonically_increasing_id(), F.struct("*"))
     stored = stage(keyed.toDF("size", "tie", "serial", "piece"), "pieces")
     numbered, count = number_rows(stored.drop("piece"), ["size", "tie", "serial"])
 

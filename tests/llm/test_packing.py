@@ -57,6 +57,7 @@ def test_the_sequences_hold_every_document_in_order(spark):
     library = Tokenizer.from_file(str(file))
     rows = [*ODD_ROWS, *((count, " the" * count) for count in (14, 15, 16, 31, 32, 20_000))]
     corpus = documents(spark, rows).selectExpr("*", "coalesce(text, '') original", "monotonically_increasing_id() line")
+    corpus = corpus.selectExpr("*", "map('a', 1) tags")
     packed = pack_pieces(cut_documents(corpus, file, capacity), capacity)
     sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in records(assemble_sequences(packed))}
 
