@@ -14,6 +14,8 @@ from shelfcast.operators.features import add_calendar, history_features, series_
 from shelfcast.schemas import LABEL
 from shelfcast.settings import FeatureSpec
 
+OUTLOOK = "_outlook"
+
 
 def latest_month(panel: DataFrame) -> date | None:
     """The last month with sales in the whole panel, complete or not; ``None`` if it is empty."""
@@ -45,10 +47,25 @@ def upcoming_features(history: DataFrame, spec: FeatureSpec, latest: Column, rec
     deriving features again, but is read off each series' last row, which saves a shuffle. History is
     never cut by date, because twelve rows of a slow seller can span years.
     """
-    last_rows = _outlook(history, spec).where(
-        F.col("_next_sale").isNull() & is_recent(F.col("month_start"), latest, recency_months)
-    )
-    return _move_to_month(last_rows, F.add_months(latest, 1))
+    return upcoming_of(with_outlook(history, spec), spec, latest, recency_months)
+
+
+def with_outlook(history: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add the history features and, on each series' last row, those of the row after it as ``OUTLOOK``.
+
+    One window pass thus serves both training and forecasting.
+    """
+    window = series_window(history, spec)
+    ahead = F.struct(*(value.alias(name) for name, value in history_features(window, spec, rows_ahead=1).items()))
+    is_last = F.lead("month_start").over(window).isNull()
+    return history.withColumns({**history_features(window, spec), OUTLOOK: F.when(is_last, ahead)})
+
+
+def upcoming_of(rows: DataFrame, spec: FeatureSpec, latest: Column, recency_months: int) -> DataFrame:
+    """:func:`upcoming_features` from rows that have been through :func:`with_outlook`."""
+    last_rows = rows.where(F.isnotnull(OUTLOOK) & is_recent(F.col("month_start"), latest, recency_months))
+    ahead = last_rows.withColumns({name: F.col(OUTLOOK)[name] for name in spec.history_columns}).drop(OUTLOOK)
+    return _move_to_month(ahead, F.add_months(latest, 1))
 
 
 def features_as_of(history: DataFrame, spec: FeatureSpec, months: Sequence[date], recency_months: int) -> DataFrame:
@@ -59,12 +76,14 @@ def features_as_of(history: DataFrame, spec: FeatureSpec, months: Sequence[date]
     """
     target = F.add_months("month_start", F.col("_ahead"))
     still_last = F.col("_next_sale").isNull() | (target <= F.col("_next_sale"))
+    window = series_window(history, spec)
+    ahead = {**history_features(window, spec, rows_ahead=1), "_next_sale": F.lead("month_start").over(window)}
     served = (
-        _outlook(history, spec)
+        history.withColumns(ahead)
         .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(recency_months + 1))))
         .where(still_last & target.isin([day_literal(month) for month in months]))
     )
-    return _move_to_month(served, target).drop("_ahead")
+    return _move_to_month(served, target).drop("_ahead", "_next_sale")
 
 
 def recent_tail(history: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -74,17 +93,10 @@ def recent_tail(history: DataFrame, spec: FeatureSpec) -> DataFrame:
     return history.withColumn("_far_ahead", far_ahead).where(F.col("_far_ahead").isNull()).drop("_far_ahead")
 
 
-def _outlook(history: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Each row with the history features of the row after it, and the month in which that row came."""
-    window = series_window(history, spec)
-    next_sale = F.lead("month_start").over(window)
-    return history.withColumns({**history_features(window, spec, rows_ahead=1), "_next_sale": next_sale})
-
-
 def _move_to_month(outlook: DataFrame, month: Column) -> DataFrame:
     price = _or_free(F.col("unit_price"))
     moved = outlook.withColumns({"month_start": month, "unit_price": price, "unit_price_log": to_log(price)})
-    return add_calendar(moved).drop("quantity", LABEL, "_next_sale")
+    return add_calendar(moved).drop("quantity", LABEL)
 
 
 def _or_free(price: Column) -> Column:

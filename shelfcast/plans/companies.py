@@ -16,8 +16,8 @@ from shelfcast.model.forecaster import Accuracy, as_forecast, fit_encoded
 from shelfcast.model.review import review_each
 from shelfcast.operators.accuracy import in_units, regression_metrics
 from shelfcast.operators.encoding import CompanyEncodings
-from shelfcast.operators.features import TRAIN, add_features, add_row_features, split_complete
-from shelfcast.operators.horizon import upcoming_features
+from shelfcast.operators.features import TRAIN, add_row_features, split_complete
+from shelfcast.operators.horizon import OUTLOOK, upcoming_of, with_outlook
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.operators.purchasing import in_list_order, purchase_rows
 from shelfcast.plans.history import stored_extract
@@ -78,11 +78,11 @@ def _prepare(spark: SparkSession, data_dir: PathName, settings: Settings) -> tup
     spec = settings.features
     panel = stored_extract(spark, data_dir, replace(settings.scope, company_id=None)).rows
     calendar = stage(panel.groupBy("company_id").agg(F.max("month_start").alias("latest_month")), "company-months")
-    panel = join_on_keys(panel, calendar, ["company_id"])
-    complete = split_complete(add_features(panel, spec), settings.split_date)
-    future = upcoming_features(add_row_features(panel, spec), spec, F.col("latest_month"), settings.recency_months)
-    rows = stage(complete.unionByName(future, allowMissingColumns=True), "company-rows")
-    return rows, [row.company_id for row in calendar.collect()]
+    history = add_row_features(join_on_keys(panel, calendar, ["company_id"]), spec)
+    windowed = stage(with_outlook(history, spec), "company-rows")
+    complete = split_complete(windowed.drop(OUTLOOK), settings.split_date)
+    future = upcoming_of(windowed, spec, F.col("latest_month"), settings.recency_months)
+    return complete.unionByName(future, allowMissingColumns=True), [row.company_id for row in calendar.collect()]
 
 
 def _score_by_company(

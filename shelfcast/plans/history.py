@@ -15,7 +15,7 @@ from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import Accuracy, Forecaster, fit_forecaster, tune_forecaster
 from shelfcast.operators import horizon
 from shelfcast.operators.changes import current_lines
-from shelfcast.operators.features import TEST, TRAIN, add_features, add_row_features, split_complete
+from shelfcast.operators.features import TEST, TRAIN, add_features, add_row_features, none_null, split_complete
 from shelfcast.operators.rollup import (
     Extract,
     demand_lines,
@@ -113,8 +113,16 @@ class History:
 
     @cached_property
     def _staged_examples(self) -> tuple[DataFrame, int]:
-        counted = Measured(self.complete_rows, rows=F.count("*"))
-        return stage(counted.table, "examples"), counted["rows"]
+        """Each series' last row is staged along with the examples, so that forecasting needs no second window."""
+        complete = none_null(self._windowed.drop(horizon.OUTLOOK).columns)
+        counted = Measured(self._windowed.where(complete | F.isnotnull(horizon.OUTLOOK)), rows=F.count_if(complete))
+        self._windowed = stage(counted.table, "examples")
+        return split_complete(self._windowed.drop(horizon.OUTLOOK), self.settings.split_date), counted["rows"]
+
+    @cached_property
+    def _windowed(self) -> DataFrame:
+        spec = self.settings.features
+        return horizon.with_outlook(add_row_features(self.panel, spec), spec)
 
     @property
     def train(self) -> DataFrame:
@@ -134,7 +142,7 @@ class History:
     def upcoming(self) -> DataFrame:
         """Next month's features of every recently sold series."""
         spec, latest = self.settings.features, day_literal(self.latest_month)
-        return horizon.upcoming_features(add_row_features(self.panel, spec), spec, latest, self.settings.recency_months)
+        return horizon.upcoming_of(self._windowed, spec, latest, self.settings.recency_months)
 
     def forecast(self, get_model: Callable[[], Forecaster]) -> DataFrame:
         """Next month's forecast per series. A history without rows has none, and needs no model for that."""
