@@ -20,7 +20,7 @@ def anchor_runs(pieces: Ragged, window: int, anchor: int) -> tuple[np.ndarray, n
     windows therefore have equal anchors, and never lie in one run. Every piece must hold a window.
 
     Returns:
-        For each run: the anchor's hash, the piece, the first window's start in it, and the number of windows.
+        For each run: a 63-bit hash of the anchor, the piece, the first window's start in it, and the window count.
     """
     loaded = min(anchor, 8)
     hashes = _widen(mix(first_bytes(eight_bytes(pieces.values), loaded)), loaded, anchor, _hash_pair)
@@ -34,7 +34,7 @@ def anchor_runs(pieces: Ragged, window: int, anchor: int) -> tuple[np.ndarray, n
     owners = np.searchsorted(pieces.offsets, borders[:-1], "right") - 1
     inside = borders[:-1] < stops[owners]
     starts, owners = borders[:-1][inside], owners[inside]
-    return least[starts].view(np.int64), owners, starts - pieces.offsets[owners], np.diff(borders)[inside]
+    return (mix(least[starts]) >> 1).view(np.int64), owners, starts - pieces.offsets[owners], np.diff(borders)[inside]
 
 
 def _widen(values: np.ndarray, width: int, target: int, combine: Callable[..., np.ndarray]) -> np.ndarray:

@@ -17,9 +17,9 @@ Hashes only choose addresses. Bytes decide every removal, so the result is exact
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +27,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.core.arrays import Ragged
-from shelfcast.llm.core.batches import each_group, text_slices
+from shelfcast.llm.core.batches import each_group
 from shelfcast.llm.core.blocks import Blocks, id_order
 from shelfcast.llm.core.staging import group_count, releasing_shuffles, stage_with_total
 from shelfcast.llm.core.words import Words, byte_set
-from shelfcast.llm.dedup.anchors import anchor_runs
+from shelfcast.llm.dedup.addressing import PART_BITS, address_windows
 from shelfcast.llm.dedup.suffixes import repeated_windows
-from shelfcast.sources.scratch import scratch_folder, short_lived_scratch, stage
-from shelfcast.sources.tables import write_table
-
-# A document is handled in parts of 2 ** 14 windows, and addressed in 2 ** 13 cells of 2 ** 10 windows.
-_PART_BITS, _CELL_BITS, _CELL_NUMBER_BITS = 14, 10, 13
-_HASHED_AT_ONCE = 1 << 18
+from shelfcast.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -53,7 +48,7 @@ class Sharding:
 
     anchor_bytes: int = 32
     crowd: int = 1024
-    shard_bytes: int = 1 << 19
+    shard_bytes: int = 1 << 18
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
@@ -88,8 +83,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, sharding: Sharding =
 def _later_windows(blocks: Blocks, length: int, sharding: Sharding) -> DataFrame:
     """The windows that also start earlier, as ranges of starts: ``row``, ``start`` and exclusive ``stop``."""
     pieces, later, addressed, load = _parts(blocks.rows, length), [], [], 0
-    for anchor, crowd in ((min(sharding.anchor_bytes, length), sharding.crowd), (length, None)):
-        stretches = _address_windows(pieces, length, anchor, crowd)
+    for anchor, crowd in ((min(sharding.anchor_bytes, length), sharding.crowd), (length, math.inf)):
+        stretches = address_windows(pieces, length, anchor, crowd)
         segments, size = _distinct_segments(blocks, stretches, length)
         later.append(stretches.join(segments, ["row", "start"], "left_anti").select("row", "start", "stop"))
         addressed.append(segments.where(F.isnotnull("cell")))
@@ -109,32 +104,13 @@ def _parts(rows: DataFrame, length: int) -> DataFrame:
     last_window = F.length(content).cast("long") - length
     return (
         rows.where(last_window >= 0)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.shiftright(last_window, _PART_BITS))))
-        .withColumn("start", F.shiftleft("part", _PART_BITS))
-        .withColumn("bytes", _bytes_of(content, F.col("start"), F.lit((1 << _PART_BITS) + length - 1)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.shiftright(last_window, PART_BITS))))
+        .withColumn("start", F.shiftleft("part", PART_BITS))
+        .withColumn("bytes", _bytes_of(content, F.col("start"), F.lit((1 << PART_BITS) + length - 1)))
         .select("precedence", "row", "part", "start", "bytes")
     )
 
 
-def _address_windows(pieces: DataFrame, length: int, anchor: int, crowd: int | None) -> DataFrame:
-    """The stretches of windows that may be repeats, each with its ``cell``; null for a crowded anchor."""
-    spark = pieces.sparkSession
-    target = scratch_folder(spark, "stretches")
-    with short_lived_scratch(spark):
-        schema = "anchor long, row long, start long, windows long"
-        runs = pieces.select("row", "start", "bytes").mapInArrow(partial(_find_anchors, length, anchor), schema)
-        runs = stage(runs, "anchors")
-        cell = F.shiftleft("row", _CELL_NUMBER_BITS) + F.shiftright("start", _CELL_BITS) % (1 << _CELL_NUMBER_BITS)
-        home = F.min(cell) if crowd is None else F.when(F.count("*") <= crowd, F.min(cell))
-        homes = runs.groupBy("anchor").agg(home.alias("cell"), (F.count("*") > 1).alias("recurs")).where("recurs")
-        suspects = runs.join(stage(homes, "homes"), "anchor").withColumns(
-            {"part": F.shiftright("start", _PART_BITS), "stop": F.col("start") + F.col("windows")}
-        )
-        in_order = Window.partitionBy("row", "part").orderBy("start")
-        continues = (F.lag("stop").over(in_order) == F.col("start")) & (F.lag("cell").over(in_order) == F.col("cell"))
-        return write_table(_join_ranges(suspects, ["row", "part"], continues, F.min("cell").alias("cell")), target)
-
-
 def _distinct_segments(blocks: Blocks, stretches: DataFrame, length: int) -> tuple[DataFrame, int]:
     """The bytes of the stretches, each string once at its earliest place; and the size of those with a cell."""
     parts = _parts(blocks.at(stretches.select("row").distinct()), length).withColumnRenamed("start", "part_start")
@@ -151,22 +127,16 @@ def _distinct_segments(blocks: Blocks, stretches: DataFrame, length: int) -> tup
 
 def _covered_bytes(windows: DataFrame, length: int) -> DataFrame:
     """Per ``row``, the sorted maximal byte ranges that disjoint ranges of window starts cover."""
-    covered = windows.withColumn("stop", F.col("stop") + length - 1)
-    touches = F.lag("stop").over(Window.partitionBy("row").orderBy("start")) >= F.col("start")
-    span = F.struct("start", F.col("stop").alias("end"))
-    merged = _join_ranges(covered, ["row"], touches)
-    return merged.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("removed"))
-
-
-def _join_ranges(table: DataFrame, keys: Sequence[str], continues: Column, *also: Column) -> DataFrame:
-    """Merge each range of ``start`` and ``stop`` into the one before it, where it ``continues`` that one."""
-    so_far = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("row").orderBy("start")
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     return (
-        table.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("serial", F.sum("opens").over(so_far))
-        .groupBy(*keys, "serial")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), *also)
-        .drop("serial")
+        windows.withColumn("end", F.col("stop") + length - 1)
+        .withColumn("opens", F.when(F.lag("end").over(in_order) >= F.col("start"), 0).otherwise(1))
+        .withColumn("serial", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("row", "serial")
+        .agg(span.alias("span"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list("span")).alias("removed"))
     )
 
 
@@ -174,15 +144,6 @@ def _bytes_of(content: Column, start: Column, count: Column) -> Column:
     return F.substring(content, (start + 1).cast("int"), count.cast("int"))
 
 
-def _find_anchors(length: int, anchor: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, offsets = batch["row"].to_numpy(), batch["start"].to_numpy()
-        for part in text_slices(batch["bytes"], _HASHED_AT_ONCE):
-            hashes, pieces, starts, windows = anchor_runs(Ragged.of_bytes(batch["bytes"][part]), length, anchor)
-            starts += offsets[part][pieces]
-            yield pa.record_batch({"anchor": hashes, "row": rows[part][pieces], "start": starts, "windows": windows})
-
-
 def _search_shard(length: int, shard: pa.Table) -> pa.Table:
     ordered = shard.sort_by([(key, "ascending") for key in ("no_id", "doc_id", "tie", "row", "start")])
     segments = Ragged.of_bytes(ordered["bytes"].combine_chunks())

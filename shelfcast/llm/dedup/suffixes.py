@@ -19,15 +19,25 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int64)
     smaller = _is_smaller_than_next(text)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
-
-    rough = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
+    # The text counts as a ring, so that the last suffix is induced like any other: as the first one's neighbour.
+    after_smaller = np.roll(smaller, 1)
+    is_leftmost, is_peak = smaller & ~after_smaller, after_smaller & ~smaller
+    leftmost, peaks = np.flatnonzero(is_leftmost), np.flatnonzero(is_peak)
+    upwards, downwards = _Sweep(text, ~smaller, leftmost), _Sweep(text.max() - text, smaller, peaks)
+
+    def induce(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Order the larger suffixes from the sorted ``seeds`` upwards, then the smaller ones from those downwards."""
+        larger_ones = upwards.run(seeds)
+        return larger_ones, downwards.run(larger_ones[is_peak[larger_ones]][::-1])[::-1]
+
+    _, rough = induce(leftmost[np.argsort(text[leftmost])])
     ordered = rough[is_leftmost[rough]]
     names = _name_substrings(text, leftmost, ordered)
     if names.max() + 1 < len(names):
         ordered = leftmost[suffix_array(names)]
-    return _induce(text, smaller, ordered)
+    # Within a bucket the larger suffixes come first.
+    suffixes = np.concatenate(induce(ordered))
+    return suffixes[np.argsort(text[suffixes], kind="stable")]
 
 
 def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -36,8 +46,8 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     before[suffixes] = np.roll(suffixes, 1)
     # Where both suffixes follow the same symbol, the value is one less than at the position to the left.
     irreducible = np.flatnonzero(np.roll(text, 1) != text[before - 1])
-    match_ends = np.zeros_like(suffixes)
-    match_ends[irreducible] = irreducible + _match_lengths(text, irreducible, before[irreducible])
+    match_ends = np.arange(len(text))
+    match_ends[irreducible] += _match_lengths(text, irreducible, before[irreducible])
     return np.maximum.accumulate(match_ends) - np.arange(len(text))
 
 
@@ -73,38 +83,32 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray
     return by_position[leftmost]
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order the larger suffixes from the sorted ``seeds`` upwards, then the smaller ones from those downwards."""
-    top = int(text.max())
-    totals = np.bincount(text)
-    smaller_sizes = np.bincount(text[smaller], minlength=top + 1)
-    larger_sizes = totals - smaller_sizes
-    ascending = _sweep(text, ~smaller, larger_sizes, seeds)
-    descending = _sweep(top - text, smaller, smaller_sizes[::-1], ascending[::-1])
-
-    starts = offsets_of(totals)[:-1]
-    suffixes = np.empty(len(text), np.int64)
-    suffixes[ranges(starts, larger_sizes)] = ascending
-    suffixes[ranges(starts + larger_sizes, smaller_sizes)] = descending[::-1]
-    suffixes[0] = len(text) - 1
-    return suffixes
-
+class _Sweep:
+    """A scan of the buckets in order that appends each suffix's left neighbour, if ``wanted``, to its own bucket.
 
-def _sweep(symbols: np.ndarray, wanted: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Scan the buckets in order, appending each suffix's left neighbour, if it is ``wanted``, to its own bucket.
-
-    A bucket holds its ``sizes`` induced suffixes and then its seeds. Returns the induced ones.
+    A bucket holds its induced suffixes and then its ``seeds``, which each run takes in another order.
     """
-    seed_sizes = np.bincount(symbols[seeds], minlength=len(sizes))
-    bounds = offsets_of(sizes + seed_sizes)
-    slots = np.empty(bounds[-1], np.int32)
-    slots[ranges(bounds[:-1] + sizes, seed_sizes)] = seeds
-    buckets = np.roll(np.where(wanted, symbols, -1), 1)
-    if len(slots) >= _BULK_BUCKET * len(sizes):
-        _scan_in_bulk(slots, buckets, bounds, sizes)
-    else:
-        _scan_one_by_one(memoryview(slots), memoryview(buckets), memoryview(bounds.astype(np.int32)))
-    return slots[ranges(bounds[:-1], sizes)]
+
+    def __init__(self, symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> None:
+        alphabet = int(symbols.max()) + 1
+        self._buckets = np.roll((symbols + 1) * wanted - 1, 1)
+        self._sizes = np.bincount(self._buckets + 1, minlength=alphabet + 1)[1:]
+        seed_sizes = np.bincount(symbols[seeds], minlength=alphabet)
+        self._bounds = offsets_of(self._sizes + seed_sizes)
+        self._induced_slots = ranges(self._bounds[:-1], self._sizes)
+        self._seed_slots = ranges(self._bounds[:-1] + self._sizes, seed_sizes)
+
+    def run(self, seeds: np.ndarray) -> np.ndarray:
+        """The wanted suffixes, in the order that the sorted seeds induce."""
+        slots = np.empty(self._bounds[-1], np.int32)
+        slots[self._seed_slots] = seeds
+        if len(slots) >= _BULK_BUCKET * len(self._sizes):
+            _scan_in_bulk(slots, self._buckets, self._bounds, self._sizes)
+        else:
+            _scan_one_by_one(memoryview(slots), memoryview(self._buckets), memoryview(self._bounds.astype(np.int32)))
+        induced = slots[self._induced_slots].astype(np.int64)
+        induced[induced < 0] = len(self._buckets) - 1
+        return induced
 
 
 def _scan_one_by_one(slots: memoryview, buckets: memoryview, heads: memoryview) -> None:
