@@ -113,6 +113,8 @@ def _secret(secret: str, permutation: Permutation) -> str | None:
 
 # A number is not taken out of the middle of a longer word, decimal or dashed code.
 _BEFORE, _AFTER = r"(?<![\w+])(?<!\d[.-])", r"(?!\w|[.-]\d)"
+_MAILBOX, _DOMAIN = r"[\wÀ-ÿ.%+-]", r"(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+_ASSIGNMENT = r"(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
 _PHONE_NUMBERS = (
     r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
     r"\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
@@ -131,10 +133,8 @@ class Format(NamedTuple):
 
 # Of two kinds that match at one place, the first wins.
 FORMATS = {
-    "email": Format(r"[\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email, r"(?<![\w.%+-])", r"\b"),
-    "secret": Format(
-        r"[\w+/-]{8,512}", _secret, r"(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?", r"(?![\w+/-])"
-    ),
+    "email": Format(rf"{_MAILBOX}{{1,64}}@{_DOMAIN}", _email, f"(?<!{_MAILBOX})", r"\b"),
+    "secret": Format(r"[\w+/-]{8,512}", _secret, _ASSIGNMENT, rf"(?![\w+/-]|{_MAILBOX}{{0,64}}@{_DOMAIN})"),
     "access_key": Format(r"A[KS]IA[A-Z\d]{16}", _access_key),
     "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
     "card": Format(r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}", _card),
