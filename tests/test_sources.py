@@ -9,12 +9,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from shelfcast.errors import ConcurrentWrite, SchemaError
+from shelfcast.errors import ConcurrentWrite, SchemaError, ShelfcastError
 from shelfcast.functions.csv_fields import BYTE_ORDER_MARK
 from shelfcast.plans import ingestion
 from shelfcast.schemas import TILL_NAMES
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.sources import store
+from shelfcast.sources import scratch, store
 from shelfcast.sources.csv_files import FLAT_EXPORT, PURCHASE_LIST
 from shelfcast.sources.database import SalesDatabase, embedded_copy
 from shelfcast.sources.files import Location, publishing, settle
@@ -87,6 +87,24 @@ def test_staged_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(tmp_path) in file for file in staged.inputFiles())
 
 
+def test_without_a_named_folder_only_a_local_session_may_use_the_local_disk(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.shared_folder(spark).url.startswith("file:")
+    monkeypatch.setattr(scratch, "is_local", lambda _: False)
+    with pytest.raises(ShelfcastError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(spark)
+
+
+def test_a_bucketed_table_is_joined_in_place_and_leaves_the_catalogue_clean(spark):
+    bucketed = scratch.stage_bucketed(spark.range(100), "numbers", "id", 4)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = bucketed.join(spark.range(90, 110), "id")
+        assert final_plan(joined).count("Exchange") == 1
+    assert values(joined, "id") == list(range(90, 100))
+    assert not spark.catalog.listTables(pattern="shelfcast*")
+
+
 def test_short_lived_scratch_removes_only_what_was_staged_in_its_block(spark):
     lasting = stage(spark.range(5), "lasting").inputFiles()[0]
     with short_lived_scratch(spark):
