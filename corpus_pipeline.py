@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: quality, exact copies, near copies, personal data, packing.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read
-again, so a lost executor never sends the job back further than one stage.
+again, so a lost executor never sends the job back further than one stage, and the stage's own working
+tables can be removed.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from shelfcast.llm.privacy.pseudonyms import pseudonymize
 from shelfcast.llm.tokens.cutting import cut_documents
 from shelfcast.llm.tokens.lexicon import tokenizer_file
 from shelfcast.llm.tokens.packing import pack_pieces
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import scratch_folder, short_lived_scratch
+from shelfcast.sources.tables import write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that rank below the cut which ``labels`` suggests. Without poor examples, all stay.
 
-    A null text is scored as an empty one, and equal texts share their fate.
+    A null text is scored as an empty one, and equal texts share their fate. The texts are scored once to
+    find the cut and once to apply it, which saves storing a copy of the corpus.
     """
     labels = read_corpus(spark, sf_dir, "labels")
     ranked = fit_ranker(docs, labels).with_merit(_wrapped(docs)).drop("text")
@@ -66,7 +69,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the packed pieces."""
     docs = read_corpus(spark, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        result_folder = scratch_folder(spark, name)
+        with short_lived_scratch(spark):
+            docs = write_table(apply(spark, docs, sf_dir), result_folder)
     return docs
 
 

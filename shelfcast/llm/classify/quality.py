@@ -18,7 +18,6 @@ from shelfcast.llm.classify.examples import MAX_EXAMPLES, labelled_texts, sigmoi
 from shelfcast.llm.classify.style import style_features
 from shelfcast.llm.core.batches import spread, text_function, whole_text
 from shelfcast.operators.joins import join_on_keys
-from shelfcast.sources.scratch import stage
 
 # Merits are log odds, clipped to this range and counted in bins, which bounds the histogram of any corpus.
 MERIT_LIMIT = 64
@@ -84,9 +83,8 @@ def cut_at_quantile(ranked: DataFrame, labels: DataFrame, reject_share: float |
     The threshold is the ``reject_share`` quantile of all rows' merits; equal merits are never separated.
     By default that share is the one at which the fewest labelled rows fall on the wrong side, and without
     labels it is 0. ``score`` is the chance of being preferred to a document at the threshold, and
-    ``predicted`` is 1 if that is at least a half. The rows are staged, as they are read twice.
+    ``predicted`` is 1 if that is at least a half. ``ranked`` is read twice, so stage it if it is narrow.
     """
-    ranked = stage(ranked, "ranked")
     threshold = _threshold(_histogram(ranked, _one_label_each(labels)), reject_share)
     score = 1 / (1 + F.exp(threshold - F.col("merit")))
     return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})

@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
@@ -40,7 +41,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        folder = scratch_folder(spark, "library")
+        # Executors that start later need the archive too, so it must outlast any short-lived scratch of the caller.
+        folder = Context().run(scratch_folder, spark, "library")
         target = folder / f"{folder.name}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.url)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.core.batches import ship_library, spread
+from shelfcast.llm.core.batches import ship_library
+from shelfcast.llm.core.staging import most_buckets
 from shelfcast.sources.scratch import stage_bucketed
 
 BITMAP_SCHEMA = "block long, bitmap array<long>"
@@ -30,9 +31,10 @@ class Blocks:
     def __init__(self, documents: DataFrame, **derived: Column) -> None:
         spark = documents.sparkSession
         ship_library(spark)
-        documents = spread(documents)
-        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        keys = _one_key_per_bucket(spark, min(documents.rdd.getNumPartitions(), most) or 1)
+        partitions, cores = documents.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+        if partitions < cores:
+            documents, partitions = documents.repartition(cores), cores
+        keys = _one_key_per_bucket(spark, min(partitions, most_buckets(spark)))
         self._block_of_row = F.from_json(F.lit(str(keys)), "array<long>")[F.shiftright("row", _SLOT_BITS).cast("int")]
         addressed = documents.coalesce(len(keys)).select(
             F.monotonically_increasing_id().alias("row"),

@@ -33,3 +33,7 @@ def stage_with_total(table: DataFrame, label: str, total: Column) -> tuple[DataF
 def group_count(spark: SparkSession, load: int, per_group: int) -> int:
     """Enough groups that each gets at most ``per_group`` of the load, and every shuffle partition has work."""
     return max(math.ceil(load / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def most_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))

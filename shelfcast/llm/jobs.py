@@ -22,6 +22,7 @@ from shelfcast.llm.tokens.lexicon import tokenizer_file
 from shelfcast.llm.tokens.packing import pack_pieces
 from shelfcast.llm.tokens.pieces import encode_pieces
 from shelfcast.sources.files import Location, PathName
+from shelfcast.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
 
@@ -87,8 +88,8 @@ def quality_scores(spark: SparkSession, data_dir: PathName) -> DataFrame:
     """Every document's quality score. The labels of a third are ``held_out`` of training, to judge the model by."""
     texts, held_out = _texts(spark, data_dir), in_fold(1, 3)
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
-    scored = cut_at_quantile(fit_ranker(texts, labels).with_merit(texts).drop("text"), labels)
-    return scored.select("doc_id", _held_out(held_out), "score", "predicted")
+    ranked = stage(fit_ranker(texts, labels).with_merit(texts).drop("text"), "ranked")
+    return cut_at_quantile(ranked, labels).select("doc_id", _held_out(held_out), "score", "predicted")
 
 
 def packed_pieces(spark: SparkSession, data_dir: PathName, tokenizer_dir: PathName | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.core.arrays import Ragged, run_starts
-from shelfcast.llm.core.staging import group_count
+from shelfcast.llm.core.staging import group_count, most_buckets
 from shelfcast.llm.search.lists import LIST_SCHEMA, entry_score, improve, proposals_of, unpack_codes, whole_groups
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.sources.scratch import stage_bucketed
@@ -85,8 +85,7 @@ def build_graph(nodes: DataFrame, node_count: int, dimensions: int, descent: Des
 
     final = gathered(_neighbourhoods(graph, -1, descent.degree).union(lasting), graph)
     table = final.mapInArrow(_list_members, "node long, members array<long>, codes binary")
-    most_buckets = int(nodes.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return stage_bucketed(table, "graph", "node", min(tasks, most_buckets))
+    return stage_bucketed(table, "graph", "node", min(tasks, most_buckets(nodes.sparkSession)))
 
 
 def _neighbourhoods(graph: DataFrame, last_step: int, degree: int) -> DataFrame:

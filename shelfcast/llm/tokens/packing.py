@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.core.batches import each_group, ship_library
+from shelfcast.llm.core.batches import each_group
+from shelfcast.llm.core.blocks import Blocks
 from shelfcast.llm.core.staging import group_count, stage_with_total
 from shelfcast.llm.tokens.genetic import Island
 from shelfcast.operators.ordering import number_rows
@@ -52,23 +53,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, breeding: Breeding = Br
     separately, and other columns pass through. Sequence ids are unique but not consecutive. The same rows
     give the same sequences on any cluster. No rows give no rows.
     """
-    ship_library(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     fits = F.col("length").between(1, capacity)
     size = F.when(fits, F.col("length")).otherwise(F.raise_error(f"every length must be between 1 and {capacity}"))
     hashable = (pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "<" not in kind and kind != "variant")
-    keyed = pieces.select(size.cast("int"), F.xxhash64(*hashable), F.monotonically_increasing_id(), F.struct("*"))
-    stored = stage(keyed.toDF("size", "tie", "serial", "piece"), "pieces")
-    numbered, count = number_rows(stored.drop("piece"), ["size", "tie", "serial"])
+    stored = Blocks(pieces, size=size.cast("int"), tie=F.xxhash64(*hashable)).rows
+    numbered, count = number_rows(stored.select("size", "tie", "row"), ["size", "tie", "row"])
 
     position = F.col("row_position")
-    alone = numbered.select("serial", "size", position.alias("item"), position.alias("bin"), position.alias("lot"))
+    alone = numbered.select("row", "size", position.alias("item"), position.alias("bin"), position.alias("lot"))
     is_loose = F.col("load") < breeding.well_filled * capacity
     packed, loose = stage_with_total(_breed(alone, count, capacity, breeding), "packed", F.count_if(is_loose))
     if loose and count > breeding.pool_size:
         leftovers = packed.where(is_loose).withColumn("lot", F.xxhash64("bin"))
         packed = packed.where(~is_loose).unionByName(_breed(leftovers, loose, capacity, breeding))
-    return stored.join(packed, "serial").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
+    return stored.join(packed, "row").select("document.*", F.col("bin").alias("sequence_id"), "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _breed(items: DataFrame, count: int, capacity: int, breeding: Breeding) -> DataFrame:
     """Improve on the packing in ``bin``, pooling the items by ``lot``. A new bin is named after its first ``item``."""
     pool_count = max(math.ceil(count / breeding.pool_size), 1)
-    members = F.sort_array(F.collect_list(F.struct("item", "serial", "size", "bin"))).alias("members")
+    members = F.sort_array(F.collect_list(F.struct("item", "row", "size", "bin"))).alias("members")
     pools = stage(items.groupBy(F.pmod("lot", F.lit(pool_count)).alias("pool")).agg(members), "pools")
     islands = F.explode(F.sequence(F.lit(0), F.lit(breeding.islands - 1).cast("long")))
     packings = pools.select("pool", islands, "members.size", "members.bin").toDF("pool", "island", "sizes", "packing")
@@ -101,7 +100,7 @@ def _breed(items: DataFrame, count: int, capacity: int, breeding: Breeding) -> D
     placed = pools.join(best, "pool").select("pool", F.inline(F.arrays_zip("members", "packing")))
     same_bin, size = Window.partitionBy("pool", "packing"), F.col("members.size")
     return placed.select(
-        "members.serial",
+        "members.row",
         "members.size",
         "members.item",
         F.min("members.item").over(same_bin).alias("bin"),
