@@ -101,7 +101,7 @@ def keep_eligible(rollup: DataFrame, min_months: int) -> Extract:
 
     A join does this where a window would put a best-seller's rows of every site into one task.
     """
-    products = product_regularity(rollup, min_months).where("eligible")
+    products = product_regularity(rollup, min_months).where("eligible").dropna(subset=COMPANY_PRODUCT)
     eligible = Measured(products, rows=F.sum("rollup_rows"), latest=F.max("last_month"))
     kept = restrict_to(rollup, stage(eligible.table.select(*COMPANY_PRODUCT), "eligible"))
     return Extract(kept, eligible["rows"] or 0, eligible["latest"])
