@@ -26,7 +26,8 @@ from shelfcast.llm.core.staging import releasing_shuffles, stage_with_total
 from shelfcast.llm.dedup.shingles import SKETCH_TYPE, Resemblance, link_tile, screen_tile
 from shelfcast.operators.components import component_roots
 from shelfcast.operators.joins import join_on_keys
-from shelfcast.sources.scratch import stage
+from shelfcast.sources.scratch import scratch_folder, short_lived_scratch, stage
+from shelfcast.sources.tables import write_table
 
 # In a tile, a document takes one place, and one more for every so many shingles.
 SHINGLES_PER_PLACE = 2048
@@ -52,8 +53,10 @@ class NearDuplicates:
             summary = text_function(spark, rule.sketches, SKETCH_TYPE)("text")
             self._blocks = Blocks(documents, doc_id=F.col("doc_id"), summary=summary)
             self._rows = self._blocks.rows.select("row", "doc_id", "summary.*")
-            self._sets = stage(_distinct_sets(self._rows), "sets")
-            self._roots = self._connect()
+            result_folder = scratch_folder(spark, "components")
+            with short_lived_scratch(spark):
+                self._sets = stage(_distinct_sets(self._rows), "sets")
+                self._firsts = write_table(_first_in_reach(self._sets, self._connect()), result_folder)
 
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, the least id in reach as ``component_id``, and ``kept``."""
@@ -67,10 +70,7 @@ class NearDuplicates:
 
     def _with_first(self) -> DataFrame:
         """Every row with the ``first`` row of its component."""
-        sets = _with_component(self._sets.select("row", "set_digest", "first"), self._roots)
-        firsts = sets.groupBy("component").agg(F.min("first").alias("first"))
-        by_set = join_on_keys(sets.select("set_digest", "component"), firsts, ["component"])
-        rows = join_on_keys(self._rows, by_set, ["set_digest"], "left")
+        rows = join_on_keys(self._rows, self._firsts, ["set_digest"], "left")
         return rows.withColumn("first", F.coalesce("first", _precedence()))
 
     def _connect(self) -> DataFrame:
@@ -152,6 +152,13 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
+def _first_in_reach(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each ``set_digest``, the ``first`` row of its whole component."""
+    placed = _with_component(sets.select("row", "set_digest", "first"), roots)
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    return join_on_keys(placed.select("set_digest", "component"), firsts, ["component"]).drop("component")
+
+
 def _with_component(table: DataFrame, roots: DataFrame) -> DataFrame:
     joined = table.join(roots.withColumnRenamed("node", "row"), "row", "left")
     return joined.withColumn("component", F.coalesce("parent", "row")).drop("parent")
