@@ -6,16 +6,16 @@ Every rewriter returns a valid value of the same kind and length, or ``None`` if
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
+from shelfcast.llm.privacy.dates import DATE_PATTERN, permute_date
 from shelfcast.llm.privacy.feistel import Permutation
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-
 _DIGITS = (digits,)
+_HEXADECIMAL = (digits, "abcdef")
 _ALPHANUMERIC = (digits, ascii_lowercase, ascii_uppercase)
 # The values of an address byte that is written with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -80,26 +80,28 @@ def _ip_address(address: str, permutation: Permutation) -> str | None:
     return ".".join(map(str, permutation.symbols(octets, alphabets)))
 
 
-def _date(written: str, permutation: Permutation) -> str | None:
-    """The day itself is permuted, so it stays one day in all three notations."""
-    separator = next(char for char in written if char not in digits)
-    order = {"-": ("year", "month", "day"), ".": ("day", "month", "year"), "/": ("month", "day", "year")}[separator]
+def _ipv6_address(address: str, permutation: Permutation) -> str | None:
     try:
-        day = date(**dict(zip(order, map(int, written.split(separator)), strict=True)))
+        IPv6Address(address)
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    other = FIRST_DAY + timedelta(permutation.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1))
-    return separator.join(f"{getattr(other, field):02}" for field in order)
+    return _hexadecimal(address, permutation)
+
+
+def _hexadecimal(address: str, permutation: Permutation) -> str | None:
+    return _in_any_case(address, _HEXADECIMAL, permutation) if _has_digit(address) else None
 
 
 def _email(address: str, permutation: Permutation) -> str:
-    """The top-level domain and the pattern of capitals stay; an address is the same in any case."""
+    """The top-level domain stays."""
     name, dot, top_level = address.rpartition(".")
-    permuted = permutation.text(name.lower(), _ALPHANUMERIC)
-    cased = (new.upper() if old.isupper() else new for old, new in zip(name, permuted, strict=True))
-    return "".join(cased) + dot + top_level
+    return _in_any_case(name, _ALPHANUMERIC, permutation) + dot + top_level
+
+
+def _in_any_case(value: str, classes: Sequence[str], permutation: Permutation) -> str:
+    """Permute a value that is the same in any case, and keep its pattern of capitals."""
+    permuted = permutation.text(value.lower(), classes)
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, permuted, strict=True))
 
 
 def _access_key(key: str, permutation: Permutation) -> str:
@@ -108,11 +110,17 @@ def _access_key(key: str, permutation: Permutation) -> str:
 
 def _secret(secret: str, permutation: Permutation) -> str | None:
     """An assigned value without any digit is taken for prose or for the name of a variable."""
-    return permutation.text(secret, _ALPHANUMERIC) if any(char in digits for char in secret) else None
+    return permutation.text(secret, _ALPHANUMERIC) if _has_digit(secret) else None
+
+
+def _has_digit(value: str) -> bool:
+    return any(char in digits for char in value)
 
 
 # A number is not taken out of the middle of a longer word, decimal or dashed code.
 _BEFORE, _AFTER = r"(?<![\w+])(?<!\d[.-])", r"(?!\w|[.-]\d)"
+_HEX = r"[\dA-Fa-f]"
+_AROUND_GROUPS = r"(?<!\w)(?<![\d:][:-])", r"(?!\w|[.:-][\w:])"
 _MAILBOX, _DOMAIN = r"[\wÀ-ÿ.%+-]", r"(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _ASSIGNMENT = r"(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
 _PHONE_NUMBERS = (
@@ -140,6 +148,8 @@ FORMATS = {
     "card": Format(r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5}", _card),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip_address": Format(r"(?:\d{1,3}\.){3}\d{1,3}", _ip_address),
-    "date": Format(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date, after=r"(?![./-]?\d)"),
+    "mac_address": Format("|".join(mark.join([_HEX * 2] * 6) for mark in ":-"), _hexadecimal, *_AROUND_GROUPS),
+    "ipv6_address": Format(rf"{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}", _ipv6_address, *_AROUND_GROUPS),
+    "date": Format(DATE_PATTERN, permute_date, after=r"(?![./-]?\d)"),
     "phone": Format("|".join(_PHONE_NUMBERS), _phone),
 }

@@ -9,7 +9,7 @@ shape remain visible: this is pseudonymisation, not anonymisation.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,13 +42,10 @@ class Pseudonymizer:
         """The text with its pseudonyms, and the ``kind`` and character range of each."""
         pieces, findings, done = [], [], 0
         for line in self._telltale.finditer(text):
-            for match in self._pattern.finditer(text, text.rfind("\n", 0, line.start()) + 1, line.end()):
-                kind = match.lastgroup
-                pseudonym = FORMATS[kind].rewrite(match[kind], Permutation(self._key, kind, self._step))
-                if pseudonym is not None:
-                    pieces += text[done : match.start(kind)], pseudonym
-                    done = match.end(kind)
-                    findings.append({"kind": kind, "start": match.start(kind), "end": done})
+            for kind, start, pseudonym in self._pseudonyms(text, text.rfind("\n", 0, line.start()) + 1, line.end()):
+                pieces += text[done:start], pseudonym
+                done = start + len(pseudonym)
+                findings.append({"kind": kind, "start": start, "end": done})
         return "".join([*pieces, text[done:]]), findings
 
     def rewrite_all(self, texts: pa.Array) -> pa.StructArray:
@@ -59,6 +56,17 @@ class Pseudonymizer:
         findings = pa.array([next(found) if searched else [] for searched in suspect.to_pylist()], _FINDINGS)
         return struct_of({"text": rewritten, "findings": findings})
 
+    def _pseudonyms(self, text: str, start: int, stop: int) -> Iterator[tuple[str, int, str]]:
+        """The kind, place and pseudonym of each valid value. An invalid match may still hold a valid value."""
+        while match := self._pattern.search(text, start, stop):
+            kind = match.lastgroup
+            pseudonym = FORMATS[kind].rewrite(match[kind], Permutation(self._key, kind, self._step))
+            if pseudonym is None:
+                start = match.start() + 1
+            else:
+                yield kind, match.start(kind), pseudonym
+                start = match.end()
+
 
 def pseudonymize(
     documents: DataFrame, key: str | bytes, kinds: Collection[str] = tuple(FORMATS), restore: bool = False
