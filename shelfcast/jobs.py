@@ -22,13 +22,14 @@ from shelfcast.plans import (
     profiling,
     refresh,
     reports,
+    smoothing,
     steps,
     training,
 )
 from shelfcast.streaming import demand, sales, uploads
 
 JOB_MODULES = (
-    *(monthly_runs, companies, forecasting, reports, backfill),
+    *(monthly_runs, companies, forecasting, smoothing, reports, backfill),
     *(training, evaluation, lifecycle, backtest),
     *(ingestion, extraction, preparation, steps, products, profiling),
     *(refresh, sales, demand, uploads),

@@ -157,6 +157,7 @@ class Settings:
         recency_months: A series is forecast if it sold in the last month or this many before it.
         learner: The learner's settings where a job fits without tuning.
         search: The candidates and folds where a job tunes.
+        half_life: After how many of a series' rows exponential smoothing gives a month half its weight.
         missing_name: What a purchase list calls a product without a name.
         parallel_fits: How many models are fitted side by side, each as distributed Spark jobs.
     """
@@ -168,6 +169,7 @@ class Settings:
     learner: TreeSettings = TreeSettings()
     search: Search = production_search()
     quality: QualityLimits = QualityLimits()
+    half_life: float = 6.0
     missing_name: str = "SIN NOMBRE"
     parallel_fits: int = 10
 

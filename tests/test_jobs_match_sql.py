@@ -24,6 +24,8 @@ from shelfcast.plans import (
     profiling_sql,
     refresh,
     refresh_sql,
+    smoothing,
+    smoothing_sql,
     steps,
     steps_sql,
 )
@@ -58,6 +60,8 @@ STATEMENTS = {
     steps.all_export_months: backtest_sql.EXPORT_MONTHS,
     evaluation.baseline_accuracy: evaluation_sql.BASELINE_ACCURACY,
     forecasting.baseline_purchase_list: forecasting_sql.BASELINE_PURCHASE_LIST,
+    smoothing.smoothed_forecast: smoothing_sql.SMOOTHED_FORECAST,
+    smoothing.smoothed_accuracy: smoothing_sql.SMOOTHED_ACCURACY,
     lifecycle.encodings_rebuild: lifecycle_sql.REBUILT_ENCODINGS,
     lifecycle.saved_model_health: lifecycle_sql.MODEL_HEALTH,
     lifecycle.retrain_queue: lifecycle_sql.RETRAINING_VERDICTS,
