@@ -2,52 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextvars import Context
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-import shelfcast
 from shelfcast.llm.core.arrays import offsets_of
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.shipping import ship_library
 
 # Text is worked on in slices of about this size, whose temporary arrays fit the processor's caches.
 SLICE_BYTES = 1 << 19
 
-_shipping = threading.Lock()
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, whether or not it is installed there."""
-    package = Path(shelfcast.__file__).parent
-    with _shipping:
-        # A package that is not a folder came from an archive, which spark-submit has distributed already.
-        if spark.sparkContext in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.write(module, module.relative_to(package.parent))
-        # Executors that start later need the archive too, so it must outlast any short-lived scratch of the caller.
-        folder = Context().run(scratch_folder, spark, "library")
-        target = folder / f"{folder.name}.zip"
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(target.url)
-        _shipped_to.add(spark.sparkContext)
-
 
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few partitions to do so."""
