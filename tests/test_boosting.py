@@ -8,9 +8,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.model import learner, passes
-from shelfcast.model.learner import VECTOR, fit_trees, training_vectors
-from shelfcast.settings import TreeSettings
-from tests.support import SMALL, counting_jobs
+from shelfcast.model.learner import VECTOR, fit_trees, training_vectors, validation_losses
+from shelfcast.model.tuning import FoldedVectors, cross_validate
+from shelfcast.operators.encoding import fit_encodings
+from shelfcast.plans.history import History
+from shelfcast.settings import Search, TreeSettings
+from tests.support import SMALL, SMALL_TREES, counting_jobs
 
 TREES = TreeSettings(trees=4, leaves=8, min_leaf_rows=30, bins=64)
 
@@ -70,6 +73,30 @@ def test_a_label_that_is_not_a_number_is_an_error(vectors):
         fit_trees(vectors.withColumn("quantity_log", F.lit(float("nan"))), TREES)
 
 
+def test_a_search_takes_no_more_jobs_for_more_candidates(spark, seasonal_shop):
+    train = History.stored(spark, seasonal_shop, SMALL).train
+    folded = FoldedVectors(train, fit_encodings(train, SMALL.features), SMALL.features, folds=2)
+
+    def jobs_for(count):
+        candidates = tuple(replace(SMALL_TREES, min_leaf_rows=rows + 1) for rows in range(count))
+        with counting_jobs(spark) as jobs:
+            assert len(cross_validate(folded, Search(candidates, 2, "mae"), parallel_fits=2).scores) == count
+        return jobs()
+
+    assert jobs_for(7) == jobs_for(1)
+
+
+def test_candidates_that_share_their_passes_score_as_they_do_alone(vectors, monkeypatch):
+    monkeypatch.setattr(learner, "BLOCK_ROWS", 1_000)
+    monkeypatch.setattr(passes, "FITS_PER_PASS", 2)
+    train, valid = vectors.where("id < 11000"), vectors.where("id >= 11000")
+    candidates = [replace(TREES, trees=3, leaves=2), replace(TREES, trees=2, min_leaf_rows=900), replace(TREES, trees=1)]
+    losses = validation_losses(train, 11_000, valid, candidates, power=1, folds=1)
+    for candidate in candidates:
+        wanted = spark_ml_trees(train, candidate).evaluateEachIteration(valid, "absolute")
+        assert losses[candidate] == pytest.approx(list(wanted), abs=1e-12)
+
+
 def test_a_spread_fit_gives_the_trees_of_spark_ml_and_frees_its_caches(spark, vectors, monkeypatch):
     monkeypatch.setattr(learner, "BLOCK_ROWS", 1_000)
     monkeypatch.setattr(passes, "TREES_PER_CACHE", 2)
