@@ -90,7 +90,8 @@ def test_candidates_that_share_their_passes_score_as_they_do_alone(vectors, monk
     monkeypatch.setattr(learner, "BLOCK_ROWS", 1_000)
     monkeypatch.setattr(passes, "FITS_PER_PASS", 2)
     train, valid = vectors.where("id < 11000"), vectors.where("id >= 11000")
-    candidates = [replace(TREES, trees=3, leaves=2), replace(TREES, trees=2, min_leaf_rows=900), replace(TREES, trees=1)]
+    stumps, coarse = replace(TREES, trees=3, leaves=2), replace(TREES, trees=2, min_leaf_rows=900)
+    candidates = [stumps, coarse, replace(TREES, trees=1)]
     losses = validation_losses(train, 11_000, valid, candidates, power=1, folds=1)
     for candidate in candidates:
         wanted = spark_ml_trees(train, candidate).evaluateEachIteration(valid, "absolute")
