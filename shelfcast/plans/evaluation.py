@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal, month_range, shift_month
-from shelfcast.model.forecaster import Forecaster, fit_forecaster
+from shelfcast.model.forecaster import fit_forecaster
 from shelfcast.model.review import gate_table, review_fresh
 from shelfcast.operators import accuracy
 from shelfcast.operators.quality import is_low_quality
 from shelfcast.operators.rollup import demand_lines
 from shelfcast.plans.history import History, lines_after_changes
 from shelfcast.session import side_by_side, small_frame
-from shelfcast.settings import PRODUCTION, Settings
+from shelfcast.settings import PRODUCTION, FeatureSpec, Settings
 from shelfcast.sources.csv_files import VALIDATION_REPORT
 from shelfcast.sources.files import Location, PathName
 from shelfcast.sources.scratch import Measured, output_folder, stage
@@ -36,12 +36,13 @@ def validation_report(
     """Actual against predicted units for every test row, also written as CSV for review."""
     history = History.stored(spark, data_dir, settings)
     target = output_folder(spark, output_dir) / "validation_report"
-    return write_validation(history.model(model_dir), history.test, target)
+    model = history.model(model_dir)
+    return write_validation(model.score(history.test), model.spec, target)
 
 
-def write_validation(model: Forecaster, test: DataFrame, target: Location) -> DataFrame:
-    """Score the test rows once, then publish and return them. Without test rows nothing is written."""
-    scored = Measured(accuracy.validation_rows(model.score(test), model.spec.series_columns), rows=F.count("*"))
+def write_validation(scored_test: DataFrame, spec: FeatureSpec, target: Location) -> DataFrame:
+    """Read the scored test rows once, then publish and return them. Without test rows nothing is written."""
+    scored = Measured(accuracy.validation_rows(scored_test, spec.series_columns), rows=F.count("*"))
     rows = stage(scored.table, "validation")
     if scored["rows"]:
         VALIDATION_REPORT.publish(rows, target)
@@ -75,11 +76,11 @@ def error_by_product(
 ) -> DataFrame:
     """Each product's test error and bias, and whether the model beats a moving average for it."""
     history = History.stored(spark, data_dir, settings)
-    return product_report(history, history.model(model_dir))
+    return product_report(history.model(model_dir).score(history.test))
 
 
-def product_report(history: History, model: Forecaster) -> DataFrame:
-    errors = accuracy.product_errors(model.score(history.test))
+def product_report(scored_test: DataFrame) -> DataFrame:
+    errors = accuracy.product_errors(scored_test)
     return errors.select("product_id", "test_rows", "mean_actual", "baseline_mae", "mae", "bias", "beats_baseline")
 
 

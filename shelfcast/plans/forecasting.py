@@ -77,18 +77,19 @@ def forecast_intervals(
 ) -> DataFrame:
     """Next month's forecasts with a range around each, from the model's errors in the test period."""
     history = History.stored(spark, data_dir, settings)
-    return forecast_ranges(history, history.model(model_dir), coverage_percent)
+    model = history.model(model_dir)
+    return forecast_ranges(model.score(history.test), model.forecast(history.upcoming), coverage_percent)
 
 
-def forecast_ranges(history: History, model: Forecaster, coverage_percent: int = 80) -> DataFrame:
+def forecast_ranges(scored_test: DataFrame, forecast: DataFrame, coverage_percent: int = 80) -> DataFrame:
     """Next month's predictions, shifted by the exact outer quantiles of the test residuals."""
-    residuals = model.score(history.test).select((F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
+    residuals = scored_test.select((F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
     tail = Fraction(100 - coverage_percent, 200)
     offsets, count = exact_quantiles(residuals, "residual", [tail, 1 - tail])
 
     ends = {end: F.lit(offset).cast("double") for end, offset in zip(("low", "high"), offsets)}
     bounds = {end: to_units(F.col(PREDICTION) + offset) for end, offset in ends.items()}
-    return model.forecast(history.upcoming).select(
+    return forecast.select(
         "date",
         *SERIES,
         F.lit(count).cast("bigint").alias("residual_rows"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import to_units
 from shelfcast.model.bundle import ModelStore
 from shelfcast.model.forecaster import Accuracy
+from shelfcast.operators.accuracy import BASELINE_FEATURE
 from shelfcast.operators.features import TEST
 from shelfcast.operators.joins import join_on_keys
 from shelfcast.operators.purchasing import in_list_order, order_totals, purchase_rows
 from shelfcast.plans.evaluation import against_realized, product_report, write_validation
 from shelfcast.plans.forecasting import forecast_ranges, recursive_forecast
 from shelfcast.plans.history import History, lines_after_changes
-from shelfcast.schemas import PREDICTION, SERIES
+from shelfcast.schemas import LABEL, PREDICTION, SERIES, SERIES_MONTH
+from shelfcast.session import side_by_side
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.csv_files import PURCHASE_LIST
 from shelfcast.sources.files import PathName
@@ -34,8 +37,8 @@ def saved_model_reports(
 ) -> DataFrame:
     """Publish the purchase list and its six reports from one saved model, and show their figures side by side.
 
-    All of them share one extraction. ``model_dir`` must hold a model. Without one, a model is first tuned
-    and saved in a new folder.
+    All of them share one extraction and one scoring of the test period. ``model_dir`` must hold a model.
+    Without one, a model is first tuned and saved in a new folder.
     """
     history, models = History.stored(spark, data_dir, settings), ModelStore(output_folder(spark, model_dir))
     if model_dir is None:
@@ -43,15 +46,19 @@ def saved_model_reports(
     model, folder = history.adopt(models.load()), output_folder(spark, output_dir)
     forecast = stage(history.forecast(lambda: model), "forecast")
     PURCHASE_LIST.publish(in_list_order(purchase_rows(forecast, settings.missing_name)), folder / "purchase_list")
+    scored = stage(model.score(history.test).select(*SERIES_MONTH, LABEL, BASELINE_FEATURE, PREDICTION), "scored")
     reports = {
-        "purchase_totals": order_totals(forecast),
-        "forecast_intervals": forecast_ranges(history, model),
-        "forecast_next_quarter": recursive_forecast(history, model),
-        "forecast_vs_realized": against_realized(history, forecast, data_dir),
-        "validation_report": write_validation(model, history.test, folder / "validation_report"),
-        "error_by_product": product_report(history, model),
+        "purchase_totals": lambda: order_totals(forecast),
+        "forecast_intervals": lambda: forecast_ranges(scored, forecast),
+        "forecast_next_quarter": lambda: recursive_forecast(history, model),
+        "forecast_vs_realized": lambda: against_realized(history, forecast, data_dir),
+        "validation_report": lambda: write_validation(scored, model.spec, folder / "validation_report"),
+        "error_by_product": lambda: product_report(scored),
     }
-    written = {name: publish_table(rows, folder / "reports" / name) for name, rows in reports.items()}
+    # Every report is prepared before any replaces an earlier one, so that a missing input leaves them all alone.
+    rows = dict(zip(reports, side_by_side(spark, operator.call, reports.values(), len(reports))))
+    tables = side_by_side(spark, lambda name: publish_table(rows[name], folder / "reports" / name), rows, len(rows))
+    written = dict(zip(rows, tables))
     return _overview(written, PURCHASE_LIST.read_back(folder / "purchase_list"), settings.missing_name)
 
 

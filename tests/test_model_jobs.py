@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ModelNotFound
 from shelfcast.jobs import all_jobs
 from shelfcast.model.bundle import ModelStore
+from shelfcast.model.forecaster import Forecaster
 from shelfcast.plans import (
     backfill,
     backtest,
@@ -196,6 +197,19 @@ def test_all_reports_of_one_saved_model_agree(spark, untidy_shop, upcoming, test
         assert (row["product_mae"] is not None) == any(each["product_id"] == row["product_id"] for each in tested)
 
 
+def test_the_reports_share_one_scoring_of_the_test_period(spark, seasonal_shop, tmp_path, monkeypatch):
+    lifecycle.model_bundle_round_trip(spark, seasonal_shop, settings=SMALL, model_dir=tmp_path)
+    score, has_labels = Forecaster.score, []
+
+    def noting_score(model, features):
+        has_labels.append("quantity_log" in features.columns)
+        return score(model, features)
+
+    monkeypatch.setattr(Forecaster, "score", noting_score)
+    reports.saved_model_reports(spark, seasonal_shop, settings=SMALL, model_dir=tmp_path)
+    assert Counter(has_labels) == {True: 1, False: 4}
+
+
 def test_current_test_rows_are_scored_with_the_encodings_of_the_stored_sales(spark, untidy_shop):
     result = reports.saved_model_test_rows(spark, untidy_shop, settings=SMALL)
     current = f"SELECT * FROM ({complete_rows_of(CURRENT_FEATURES)}) WHERE split = 'test'"
