@@ -1,18 +1,23 @@
 """The learner gives Spark ML's trees, in few jobs."""
 
+import gc
+import pickle
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.model import learner, passes
+from shelfcast.model.boosting import ROOT, Block, Split, Tree
 from shelfcast.model.learner import VECTOR, fit_trees, training_vectors, validation_losses
 from shelfcast.model.tuning import FoldedVectors, cross_validate
 from shelfcast.operators.encoding import fit_encodings
 from shelfcast.plans.history import History
 from shelfcast.settings import Search, TreeSettings
+from shelfcast.sources.shipping import ship_library
 from tests.support import SMALL, SMALL_TREES, counting_jobs
 
 TREES = TreeSettings(trees=4, leaves=8, min_leaf_rows=30, bins=64)
@@ -107,3 +112,35 @@ def test_a_spread_fit_gives_the_trees_of_spark_ml_and_frees_its_caches(spark, ve
     found = predictions(fit_trees(vectors, settings), vectors)
     assert set(cached()) <= before
     assert found == pytest.approx(predictions(spark_ml_trees(vectors, settings), vectors), abs=1e-12)
+
+
+def test_a_fit_over_many_blocks_per_task_gives_the_trees_of_spark_ml(vectors, monkeypatch):
+    many = vectors.withColumn("id", F.explode(F.sequence(F.col("id") * 10, F.col("id") * 10 + 9))).checkpoint()
+    assert many.count() > 2 * passes.CACHED_BLOCK_ROWS
+    monkeypatch.setattr(learner, "BLOCK_ROWS", 1_000)
+    settings = replace(TREES, trees=2)
+    wanted = predictions(spark_ml_trees(many, settings), vectors)
+    assert predictions(fit_trees(many, settings), vectors) == pytest.approx(wanted, abs=1e-12)
+
+
+def test_a_block_keeps_a_repeated_label_once_and_still_counts_every_row():
+    numbers = np.arange(30_000)
+    codes, labels = np.array([numbers % 7, numbers % 200], np.uint8), np.log1p(numbers % 90)
+    content = pickle.dumps(Block(codes, labels, [7, 200]))
+    assert len(content) < 4 * len(labels)
+
+    trees = {0: Tree(1.0), 1: Tree(1.0, splits={ROOT: Split(0, 2, 1.0)})}
+    found = pickle.loads(content).histograms(trees, {0: {ROOT}, 1: {3}})
+    for key, rows in {(0, ROOT): numbers, (1, 3): codes[0] > 2}.items():
+        places = np.concatenate([codes[0, rows], codes[1, rows] + 7])
+        wanted = [np.bincount(places, np.tile(labels[rows] ** power, 2)) for power in range(3)]
+        assert np.array_equal(found[key], wanted)
+
+
+def test_a_worker_that_has_made_a_pass_no_longer_searches_its_libraries_for_garbage(spark):
+    def is_searched(blocks):
+        passes._count({}, {}, blocks)
+        return [any(each is vars(np) for each in gc.get_objects())]
+
+    ship_library(spark)
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(is_searched).collect() == [False]
