@@ -15,7 +15,7 @@ from shelfcast.functions.dates import day_literal
 from shelfcast.functions.numbers import to_units
 from shelfcast.model.forecaster import Forecaster
 from shelfcast.operators.features import add_row_features
-from shelfcast.operators.horizon import recent_tail, upcoming_features
+from shelfcast.operators.horizon import features_after, packed_tails, recent_tail
 from shelfcast.operators.ordering import exact_quantiles
 from shelfcast.operators.purchasing import baseline_units, in_list_order, order_totals, purchase_rows
 from shelfcast.plans.history import History
@@ -51,16 +51,18 @@ def forecast_next_quarter(
 
 
 def recursive_forecast(history: History, model: Forecaster, months_ahead: int = 3) -> DataFrame:
-    """One row per series and ``horizon``. The panel is read once; the steps work on each series' last few rows."""
+    """One row per series and ``horizon``. The panel is sorted once; the steps work on one row per series."""
     settings, spec, latest = history.settings, history.settings.features, day_literal(history.latest_month)
-    known = add_row_features(stage(recent_tail(history.panel, spec), "recent-rows"), spec).drop("quantity")
+    recent = add_row_features(recent_tail(history.panel, spec), spec)
+    tails = stage(packed_tails(recent, spec, latest, settings.recency_months), "tails")
+    carried = tails.drop("quantity").columns
     forecasts = []
     for horizon in range(1, months_ahead + 1):
-        upcoming = upcoming_features(known, spec, F.add_months(latest, horizon - 1), settings.recency_months)
+        upcoming = features_after(tails, spec, F.add_months(latest, horizon))
         forecast = model.forecast(upcoming).withColumn("horizon", F.lit(horizon))
         if horizon < months_ahead:
             forecast = stage(forecast, "horizon")
-            known = known.unionByName(forecast.withColumnRenamed(PREDICTION, LABEL).select(*known.columns))
+            tails = forecast.withColumnRenamed(PREDICTION, LABEL).select(*carried)
         forecasts.append(forecast)
     return reduce(DataFrame.unionByName, forecasts).select(
         *SERIES, "horizon", "date", "lag_1", "roll_3", PREDICTION, "predicted_quantity"

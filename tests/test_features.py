@@ -15,11 +15,12 @@ from shelfcast.functions.dates import day_literal, month_range, shift_month
 from shelfcast.operators.encoding import fit_encodings
 from shelfcast.operators.features import add_features, add_row_features
 from shelfcast.operators.folds import FoldPlan, assign_folds
-from shelfcast.operators.horizon import features_as_of, recent_tail, upcoming_features
+from shelfcast.operators.horizon import TAIL, features_after, features_as_of, packed_tails, recent_tail, upcoming_features
 from shelfcast.plans.history import History
 from shelfcast.session import small_frame
 from shelfcast.settings import PRODUCTION, FeatureSpec
-from tests.support import assert_same_rows, records, values
+from shelfcast.sources.scratch import stage
+from tests.support import assert_same_rows, final_plan, records, values
 
 SPEC = FeatureSpec()
 START = date(2023, 1, 1)
@@ -114,6 +115,22 @@ def test_the_recent_tail_is_all_that_upcoming_features_need(spark):
     assert_same_rows(upcoming_features(tail, SPEC, latest, 4), upcoming_features(history, SPEC, latest, 4))
 
 
+@pytest.mark.parametrize("spec", [SPEC, FeatureSpec(lags=(2, 5), windows=(1, 4))])
+def test_later_months_get_the_features_of_a_window_without_a_shuffle(spark, spec):
+    long = {(1, month): None if month % 5 == 3 else month / 7 for month in range(20)}
+    short, stale, unknown = {(2, 17): 3.0}, {(3, 2): 1.0}, {(4, 18): None, (4, 19): -2.0}
+    panel = panel_of(spark, long | short | stale | unknown).union(panel_of(spark, {(5, 19): 1.0}, name=None))
+    known, months = add_row_features(panel, spec), [day_literal(shift_month(START, month)) for month in (19, 20, 21)]
+    tails = stage(packed_tails(known, spec, months[0], 4), "tails")
+    for latest, month in zip(months, months[1:]):
+        found, wanted = features_after(tails, spec, month), upcoming_features(known, spec, latest, 4)
+        assert "Exchange" not in final_plan(found)
+        assert set(found.columns) == {TAIL, *wanted.columns}
+        assert values(found, *wanted.columns) == values(wanted, *wanted.columns)
+        tails, added = (rows.withColumn("quantity_log", rows["product_id"] / 3) for rows in (found, wanted))
+        known = known.drop("quantity").unionByName(added.drop(*spec.history_columns))
+
+
 def test_encodings_shrink_towards_the_global_mean_which_unknown_keys_get(spark):
     train = panel_of(spark, {(1, 0): math.expm1(1), (1, 1): math.expm1(3), (2, 0): math.expm1(8)})
     encodings = fit_encodings(add_row_features(train, SPEC), SPEC)
