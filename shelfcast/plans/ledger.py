@@ -152,7 +152,8 @@ class ExtractLedger(RollupLedger):
         touched = super().update(tables, changes)
         products = self.products.refresh(tables, touched, partial(self._count_months, tables))
         states = restrict_to(eligible_before.unionByName(self._eligible(tables)), products)
-        turned = states.groupBy(*COMPANY_PRODUCT).count().where(F.col("count") == 1).drop("count")
+        # Staging shows the planner how few these are, so the roll-up is not shuffled to find their rows.
+        turned = stage(states.groupBy(*COMPANY_PRODUCT).count().where(F.col("count") == 1).drop("count"), "turned")
         return touched.unionByName(self.rollup.read(tables, rows_of(turned)).select(*self.rollup.key))
 
     def extract(self, tables: Tables, narrow: Narrowing = all_rows) -> DataFrame:

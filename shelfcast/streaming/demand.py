@@ -86,11 +86,12 @@ def stream_forecast_refresh(
         if not ledger.is_open(start):
             ledger.open(start, stored_lines(spark, data_dir, settings.scope))
         history = History(ledger.extract(start), settings)
+        history.latest_month = ledger.latest_month(start)
         if not models.exists():
             history.fit_and_save(models)
         live = LiveForecast(ledger, history.adopt(models.load()), settings.recency_months)
         # The saved model may have been replaced since the last run, so every series is scored once.
-        live.score(start, touched=None)
+        live.open(start, history)
     return FORECAST.read(follow(spark, data_dir, "sale_change", feed, home, live.update))
 
 
@@ -102,6 +103,11 @@ class LiveForecast:
     model: Forecaster
     recency_months: int
 
+    def open(self, tables: Tables, history: History) -> None:
+        """Score every series of the ledger's ``history``. If a model was fitted on it, its features are at hand."""
+        FORECAST.replace(tables, self._issued(history.upcoming))
+        tables.notes["latest_month"] = str(history.latest_month)
+
     def update(self, tables: Tables, changes: DataFrame) -> None:
         self.score(tables, self.ledger.update(tables, changes))
 
@@ -111,8 +117,7 @@ class LiveForecast:
 
         def forecast(narrow: Narrowing) -> DataFrame:
             history = add_row_features(self.ledger.extract(tables, narrow), spec)
-            upcoming = upcoming_features(history, spec, day_literal(latest), self.recency_months)
-            return self.model.forecast(upcoming).select(*ISSUED_FORECAST.names)
+            return self._issued(upcoming_features(history, spec, day_literal(latest), self.recency_months))
 
         if touched is None or tables.notes["latest_month"] != str(latest):
             FORECAST.replace(tables, forecast(all_rows))
@@ -120,6 +125,9 @@ class LiveForecast:
             FORECAST.refresh(tables, touched, forecast)
         tables.notes["latest_month"] = str(latest)
 
+    def _issued(self, upcoming: DataFrame) -> DataFrame:
+        return self.model.forecast(upcoming).select(*ISSUED_FORECAST.names)
+
 
 def eligibility_moves(before: DataFrame, after: DataFrame, min_months: int) -> DataFrame:
     """Each product's months of sales in two states, and whether it kept, gained or lost its eligibility."""
