@@ -84,19 +84,23 @@ def retrain_and_promote(
     If ``model_dir`` holds no model yet, one is first fitted on the stored sales and saved there.
     """
     models = ModelStore(output_folder(spark, model_dir))
+    found = models.find()
+    if found:
+        stored, current = None, History.of_lines(lines_after_changes(spark, data_dir, settings.scope), settings)
+    else:
+        stored, current = History.stored_and_current(spark, data_dir, settings)
 
     def find_saved() -> Forecaster:
-        return models.find() or History.stored(spark, data_dir, settings).fit_and_save(models)
+        return found or stored.fit_and_save(models)
 
-    def retrain() -> tuple[History, History, Forecaster]:
-        current = History.of_lines(lines_after_changes(spark, data_dir, settings.scope), settings)
+    def retrain() -> tuple[History, Forecaster]:
         if current.latest_month is None:
             raise NotEnoughHistory("the current sales have no rows to retrain on")
         trial_start = shift_month(current.latest_month, 1 - trial_months)
         trial = History(current.panel, replace(settings, split_date=trial_start))
-        return current, trial, trial.fit()
+        return trial, trial.fit()
 
-    saved, (current, trial, retrained) = side_by_side(spark, operator.call, [find_saved, retrain], workers=2)
+    saved, (trial, retrained) = side_by_side(spark, operator.call, [find_saved, retrain], workers=2)
     saved, accuracy = current.adopt(saved), retrained.measure(trial.examples)
     saved_mae, retrained_mae = saved.measure(trial.test).figure(TEST, "mae"), accuracy.figure(TEST, "mae")
     test_rows = accuracy.rows(TEST)

@@ -1,16 +1,18 @@
 """Jobs with several parts do not repeat the work that those have in common."""
 
+import re
 from unittest.mock import patch
 
-from shelfcast.operators import horizon
-from shelfcast.plans.history import stored_lines
+from shelfcast.operators import horizon, rollup
+from shelfcast.plans.history import History, lines_after_changes, stored_lines
 from shelfcast.plans.ledger import ExtractLedger
+from shelfcast.plans.lifecycle import retrain_and_promote
 from shelfcast.sources.files import Location
 from shelfcast.sources.store import Tables
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.demand import stream_forecast_refresh
 from shelfcast.streaming.feed import Feed
-from tests.support import SMALL, assert_same_rows, final_plan
+from tests.support import SMALL, assert_same_rows, configured, final_plan
 
 
 def spying(module, name):
@@ -32,3 +34,23 @@ def test_the_keys_that_a_batch_touched_are_read_without_a_shuffle(spark, untidy_
     ledger.open(tables, stored_lines(spark, untidy_shop, SMALL.scope))
     touched = ledger.update(tables, read_table(spark, untidy_shop, "sale_change"))
     assert "Exchange hashpartitioning" not in final_plan(touched)
+
+
+def staged_rollups(job, spark, data_dir):
+    with spying(rollup, "stage") as staging:
+        job(spark, data_dir, settings=SMALL)
+    return [call.args[0] for call in staging.call_args_list if call.args[1] == "rollup"]
+
+
+def test_retraining_shuffles_the_stored_lines_once_for_both_models(spark, seasonal_shop):
+    (both,) = staged_rollups(retrain_and_promote, spark, seasonal_shop)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.search(r"ReusedExchange \[sale_id.*unit_price", final_plan(both.select("*")))
+
+
+def test_histories_that_are_extracted_together_equal_those_extracted_alone(spark, untidy_shop, empty_shop):
+    for shop in (untidy_shop, empty_shop):
+        for found, lines in zip(History.stored_and_current(spark, shop, SMALL), (stored_lines, lines_after_changes)):
+            wanted = History.of_lines(lines(spark, shop, SMALL.scope), SMALL)
+            assert (found.row_count, found.latest_month) == (wanted.row_count, wanted.latest_month)
+            assert_same_rows(found.panel, wanted.panel)
