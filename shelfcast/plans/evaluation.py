@@ -106,10 +106,11 @@ def rolling_origin_backtest(
         for origin in month_range(settings.split_date, max(months, default=None), step_months)
         if origin > min(months) and any(shift_month(origin, ahead) in months for ahead in range(step_months))
     ]
+    sharing = min(len(origins), settings.parallel_fits)
 
     def evaluate(origin: date) -> tuple:
         start = day_literal(origin)
-        model = fit_forecaster(examples.where(month < start), replace(settings, split_date=origin))
+        model = fit_forecaster(examples.where(month < start), replace(settings, split_date=origin), sharing)
         period = examples.where((month >= start) & (month < F.add_months(start, step_months)))
         test = accuracy.regression_metrics(accuracy.in_units(model.score(period)), [], accuracy.baseline_mae()).first()
         return origin, model.train_rows, test.n, model.encodings.global_mean, test.baseline_mae, test.mae, test.rmse

@@ -3,7 +3,9 @@
 import re
 from unittest.mock import patch
 
+from shelfcast.model import learner
 from shelfcast.operators import horizon, rollup
+from shelfcast.plans.evaluation import rolling_origin_backtest
 from shelfcast.plans.history import History, lines_after_changes, stored_lines
 from shelfcast.plans.ledger import ExtractLedger
 from shelfcast.plans.lifecycle import retrain_and_promote
@@ -54,3 +56,10 @@ def test_histories_that_are_extracted_together_equal_those_extracted_alone(spark
             wanted = History.of_lines(lines(spark, shop, SMALL.scope), SMALL)
             assert (found.row_count, found.latest_month) == (wanted.row_count, wanted.latest_month)
             assert_same_rows(found.panel, wanted.panel)
+
+
+def test_the_fits_of_all_origins_divide_the_cluster_between_them(spark, seasonal_shop):
+    with spying(learner, "_fit_ensembles") as fits:
+        origins = rolling_origin_backtest(spark, seasonal_shop, settings=SMALL).count()
+    assert origins > 1
+    assert [call.args[3:] for call in fits.call_args_list] == [(origins,)] * origins
