@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.model import learner, passes
-from shelfcast.model.boosting import ROOT, Block, Split, Tree
+from shelfcast.model.boosting import ROOT, Bins, Block, Split, Tree, boost
 from shelfcast.model.learner import VECTOR, fit_trees, training_vectors, validation_losses
 from shelfcast.model.tuning import FoldedVectors, cross_validate
 from shelfcast.operators.encoding import fit_encodings
@@ -144,3 +144,50 @@ def test_a_worker_that_has_made_a_pass_no_longer_searches_its_libraries_for_garb
 
     ship_library(spark)
     assert spark.sparkContext.parallelize([], 1).mapPartitions(is_searched).collect() == [False]
+
+
+class TalliedBlock(Block):
+    """Notes how many rows each pass has counted."""
+
+    tally = ()
+
+    def histograms(self, trees, nodes, pending=()):
+        found = super().histograms(trees, nodes, pending)
+        self.tally += (sum(histogram[0, : self.sizes[0]].sum() for histogram in found.values()),)
+        return found
+
+
+def made_up_block(count=40_000):
+    random = np.random.default_rng(1)
+    features = random.random((count, 4))
+    labels = 3 * features[:, 0] ** 8 + features[:, 1] * (features[:, 2] > 0.9) + random.random(count)
+    bins = Bins(features, count, 32)
+    return TalliedBlock(bins.codes(features), labels, bins.sizes), bins
+
+
+def test_carrying_histograms_over_takes_fewer_passes_and_counts_fewer_rows():
+    (plain, bins), (carried, _), fits = made_up_block(), made_up_block(), [replace(TREES, trees=30)]
+    boost(plain, bins, fits)
+    boost(carried, bins, fits, carry_over=True)
+    assert len(carried.tally) < 0.9 * len(plain.tally)
+    assert sum(carried.tally) < 0.7 * sum(plain.tally)
+
+
+@pytest.mark.parametrize("count", [50, 3_000, 40_000])
+def test_carrying_histograms_over_changes_no_prediction(count):
+    shapes = [(200, 8, 30), (9, 1, 30), (9, 2, 30), (20, 64, 900)]
+    fits = [TreeSettings(trees, leaves, min_leaf_rows) for trees, leaves, min_leaf_rows in shapes]
+    (plain, bins), (carried, _) = made_up_block(count), made_up_block(count)
+    boost(plain, bins, fits)
+    boost(carried, bins, fits, carry_over=True)
+    for fit, wanted in plain.predictions.items():
+        assert np.abs(carried.predictions[fit] - wanted).max() < 1e-12
+
+
+def test_pending_trees_count_as_if_added_but_leave_the_block_alone():
+    (added, bins), (behind, _) = made_up_block(), made_up_block()
+    (trees,) = boost(added, bins, [TREES])
+    request = {0: Tree(1.0, splits={ROOT: Split(0, 2, 1.0)})}, {0: {ROOT, 2, 3}}
+    found = behind.histograms(*request, pending=[{0: tree} for tree in trees])
+    assert not behind.predictions
+    assert all(np.array_equal(found[key], wanted) for key, wanted in added.histograms(*request).items())
