@@ -191,3 +191,16 @@ def test_pending_trees_count_as_if_added_but_leave_the_block_alone():
     found = behind.histograms(*request, pending=[{0: tree} for tree in trees])
     assert not behind.predictions
     assert all(np.array_equal(found[key], wanted) for key, wanted in added.histograms(*request).items())
+
+
+def test_a_pass_reads_cached_blocks_that_need_no_decompressing(vectors, monkeypatch):
+    levels, count = [], passes.SpreadRows.histograms
+
+    def noting_level(rows, trees, nodes):
+        levels.append(rows._blocks.getStorageLevel())
+        return count(rows, trees, nodes)
+
+    monkeypatch.setattr(learner, "BLOCK_ROWS", 1_000)
+    monkeypatch.setattr(passes.SpreadRows, "histograms", noting_level)
+    fit_trees(vectors, replace(TREES, trees=passes.TREES_PER_CACHE + 1, leaves=2))
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
