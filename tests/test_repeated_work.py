@@ -9,6 +9,7 @@ from shelfcast.plans.evaluation import rolling_origin_backtest
 from shelfcast.plans.history import History, lines_after_changes, stored_lines
 from shelfcast.plans.ledger import ExtractLedger
 from shelfcast.plans.lifecycle import retrain_and_promote
+from shelfcast.plans.monthly_runs import adopt_bare_model
 from shelfcast.sources.files import Location
 from shelfcast.sources.store import Tables
 from shelfcast.sources.tables import read_table
@@ -63,3 +64,9 @@ def test_the_fits_of_all_origins_divide_the_cluster_between_them(spark, seasonal
         origins = rolling_origin_backtest(spark, seasonal_shop, settings=SMALL).count()
     assert origins > 1
     assert [call.args[3:] for call in fits.call_args_list] == [(origins,)] * origins
+
+
+def test_a_bare_model_is_fitted_and_adopted_on_one_extract(spark, seasonal_shop):
+    with spying(horizon, "with_outlook") as windows:
+        assert len(staged_rollups(adopt_bare_model, spark, seasonal_shop)) == 1
+    assert windows.call_count == 1
