@@ -72,8 +72,11 @@ def saved_model_test_rows(
     """
     models = ModelStore(output_folder(spark, model_dir))
     if model_dir is None:
-        History.stored(spark, data_dir, settings).fit_and_save(models)
-    saved, current = models.load(), History.of_lines(lines_after_changes(spark, data_dir, settings.scope), settings)
+        stored, current = History.stored_and_current(spark, data_dir, settings)
+        stored.fit_and_save(models)
+        saved = models.load()
+    else:
+        saved, current = models.load(), History.of_lines(lines_after_changes(spark, data_dir, settings.scope), settings)
     scored = stage(current.adopt(saved).score(current.complete_rows.where(F.col("split") == TEST)), "scored")
     Accuracy.of(scored)
     return scored.drop("split").withColumn("error", F.col("quantity") - to_units(PREDICTION))

@@ -10,6 +10,7 @@ from shelfcast.plans.history import History, lines_after_changes, stored_lines
 from shelfcast.plans.ledger import ExtractLedger
 from shelfcast.plans.lifecycle import retrain_and_promote
 from shelfcast.plans.monthly_runs import adopt_bare_model
+from shelfcast.plans.reports import saved_model_test_rows
 from shelfcast.sources.files import Location
 from shelfcast.sources.store import Tables
 from shelfcast.sources.tables import read_table
@@ -70,3 +71,7 @@ def test_a_bare_model_is_fitted_and_adopted_on_one_extract(spark, seasonal_shop)
     with spying(horizon, "with_outlook") as windows:
         assert len(staged_rollups(adopt_bare_model, spark, seasonal_shop)) == 1
     assert windows.call_count == 1
+
+
+def test_a_model_and_its_current_test_rows_come_from_one_roll_up(spark, seasonal_shop):
+    assert len(staged_rollups(saved_model_test_rows, spark, seasonal_shop)) == 1
