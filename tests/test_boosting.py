@@ -2,6 +2,7 @@
 
 import gc
 import pickle
+import socket
 from dataclasses import replace
 
 import numpy as np
@@ -146,6 +147,18 @@ def test_a_worker_that_has_made_a_pass_no_longer_searches_its_libraries_for_garb
     assert spark.sparkContext.parallelize([], 1).mapPartitions(is_searched).collect() == [False]
 
 
+def test_a_worker_that_has_made_a_pass_sends_its_results_without_delay(spark):
+    def send_at_once(blocks):
+        passes._count({}, {}, blocks)
+        gc.unfreeze()
+        sockets = [each for each in gc.get_objects() if type(each) is socket.socket and each.fileno() >= 0]
+        gc.freeze()
+        return [bool(each.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)) for each in sockets]
+
+    ship_library(spark)
+    assert set(spark.sparkContext.parallelize([], 1).mapPartitions(send_at_once).collect()) == {True}
+
+
 class TalliedBlock(Block):
     """Notes how many rows each pass has counted."""
 
