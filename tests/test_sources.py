@@ -254,6 +254,18 @@ def test_uploads_survive_the_trip_through_a_folder_whatever_their_names(spark, r
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
 
 
+def test_many_small_uploads_take_no_more_tasks_than_fewer(spark, tmp_path):
+    def tasks_for(count):
+        for number in range(count):
+            (tmp_path / f"{number}.csv").write_text(str(number))
+        uploads = read_upload_folder(Location(spark, tmp_path))
+        assert values(uploads, "csv_text") == sorted(map(str, range(count)))
+        return uploads.rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_for(40 * cores) == tasks_for(120 * cores)
+
+
 def test_extreme_values_survive_the_database(spark, tmp_path):
     shop = Shop()
     names = ["", None, " padded ", "🌿" * 40_000]
