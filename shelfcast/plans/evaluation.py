@@ -17,7 +17,7 @@ from shelfcast.model.review import gate_table, review_fresh
 from shelfcast.operators import accuracy
 from shelfcast.operators.quality import is_low_quality
 from shelfcast.operators.rollup import demand_lines
-from shelfcast.plans.history import History, lines_after_changes
+from shelfcast.plans.history import History, PastOnly, lines_after_changes
 from shelfcast.session import side_by_side, small_frame
 from shelfcast.settings import PRODUCTION, FeatureSpec, Settings
 from shelfcast.sources.csv_files import VALIDATION_REPORT
@@ -56,9 +56,9 @@ def holdout_evaluate(
 
     ``model_dir`` must hold a model. Without one, a model is first fitted and saved in a new folder.
     """
-    history = History.stored(spark, data_dir, settings)
+    history = PastOnly.stored(spark, data_dir, settings)
     model = history.saved_model(model_dir)
-    pairs = accuracy.in_units(model.score(model.encodings.with_unseen_flag(history.test, "product_key")))
+    pairs = accuracy.in_units(model.score_encoded(model.encodings.apply(history.test, flag_unseen="product_key")))
     metrics = accuracy.regression_metrics(pairs, [], F.count_if("unseen").alias("unseen_product_rows"))
     return metrics.select("n", "unseen_product_rows", "actual_variance", "mae", "rmse", "r2")
 

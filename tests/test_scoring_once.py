@@ -3,9 +3,9 @@
 from unittest.mock import patch
 
 from shelfcast.model.forecaster import Forecaster
-from shelfcast.plans import monthly_runs
+from shelfcast.plans import evaluation, monthly_runs
 from shelfcast.plans.history import History
-from tests.support import SMALL
+from tests.support import SMALL, final_plan
 
 
 def test_the_monthly_job_scores_each_example_once(spark, seasonal_shop):
@@ -13,3 +13,8 @@ def test_the_monthly_job_scores_each_example_once(spark, seasonal_shop):
         monthly_runs.monthly_forecast_run(spark, seasonal_shop, settings=SMALL)
     examples = [call.args[1] for call in score.call_args_list if "split" in call.args[1].columns]
     assert sum(rows.count() for rows in examples) == History.stored(spark, seasonal_shop, SMALL).example_count
+
+
+def test_a_holdout_evaluation_joins_each_encoding_once(spark, seasonal_shop):
+    plan = final_plan(evaluation.holdout_evaluate(spark, seasonal_shop, settings=SMALL))
+    assert plan.count("LeftOuter") == len(SMALL.features.category_columns)
