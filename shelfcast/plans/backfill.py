@@ -15,7 +15,7 @@ from shelfcast.operators.features import add_row_features
 from shelfcast.operators.horizon import features_as_of, latest_month
 from shelfcast.operators.purchasing import order_outcomes
 from shelfcast.operators.rollup import with_qualifying_month
-from shelfcast.plans.history import History, stored_rollup
+from shelfcast.plans.history import PastOnly, stored_rollup
 from shelfcast.schemas import ISSUED_FORECAST
 from shelfcast.settings import PRODUCTION, Settings
 from shelfcast.sources.files import Location, PathName, put_in_place
@@ -62,7 +62,7 @@ def _backfill(
     panel = with_qualifying_month(rollup, settings.scope.min_months)
 
     split = day_literal(settings.split_date)
-    at_split = History(panel.where((F.col("month_start") < split) & (F.col("qualifying_month") < split)), settings)
+    at_split = PastOnly(panel.where((F.col("month_start") < split) & (F.col("qualifying_month") < split)), settings)
     model = at_split.adopt(models.find() or at_split.fit_and_save(models))
 
     stored = set(table.make_folder().children())

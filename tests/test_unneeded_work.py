@@ -1,7 +1,7 @@
 """Jobs that only look back derive nothing for a coming month."""
 
 from shelfcast.operators import horizon
-from shelfcast.plans import training
+from shelfcast.plans import backfill, training
 from shelfcast.plans.history import History
 from tests.support import SMALL, assert_same_rows
 from tests.test_repeated_work import spying
@@ -13,3 +13,9 @@ def test_fitting_and_scoring_derives_no_features_of_a_coming_month(spark, untidy
     assert not outlooks.called
     history = History.stored(spark, untidy_shop, SMALL)
     assert_same_rows(scored, history.fit().score(history.examples).select(scored.columns))
+
+
+def test_the_backfills_model_is_fitted_without_features_of_a_coming_month(spark, seasonal_shop):
+    with spying(horizon, "with_outlook") as outlooks:
+        assert backfill.forecast_backfill(spark, seasonal_shop, settings=SMALL).count() > 0
+    assert not outlooks.called
